@@ -1,0 +1,126 @@
+"""Finding the pairs that matter without paying for all of them.
+
+Both searches screen a thinned rating matrix for candidates, then score those on all ratings, so
+every returned value is exact.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from reelkin.operators.cooccurrence import PAIR, aggregate_listed_pairs, aggregate_pairs
+from reelkin.operators.neighbours import both_directions
+from reelkin.operators.ranking import top_k_per
+from reelkin.operators.ratings import CELL, rating_cells
+from reelkin.operators.similarity import (
+    add_up_sums,
+    as_side,
+    ordered_pairs,
+    pair_cosine,
+    summed_terms,
+)
+from reelkin.scaling.sizing import as_lookup
+from reelkin.sources.scratch import checkpoint
+
+_HASH_RANGE = 2**53
+
+# Percentiles are off by at most one part in this many, measured in ranks.
+_RANK_ACCURACY = 2000
+
+
+def high_column_cosines(
+    ratings: DataFrame, threshold: float = 0.3, sketch_size: int = 200
+) -> DataFrame:
+    """Pairs whose whole columns of mean ratings have a cosine of at least ``threshold``.
+
+    Candidates come from threshold sampling (Daliri et al., "Sampling Methods for Inner Product
+    Sketching", 2024). Each user draws one random number, and a unit column keeps an entry ``x`` if
+    the draw is below ``sketch_size * x²``. That leaves about ``sketch_size`` entries per movie,
+    however many raters it has. A pair can be missed only if its unbiased estimate from these
+    entries falls below half the threshold.
+    """
+    means = rating_cells(ratings).select(*CELL, (F.col("total") / F.col("n")).alias("x"))
+    means = checkpoint(means.where(F.col("x") != 0))
+    norms = as_lookup(means.groupBy("movie_id").agg(F.sqrt(F.sum(F.pow("x", 2))).alias("norm")))
+    units = means.join(norms, "movie_id").select(*CELL, F.try_divide("x", "norm").alias("x"))
+
+    draw = F.pmod(F.xxhash64("user_id"), F.lit(_HASH_RANGE)) / _HASH_RANGE
+    sketches = units.where(draw < sketch_size * F.col("x") * F.col("x"))
+    x_a, x_b = F.col("x_a"), F.col("x_b")
+    chance_of_both = F.least(F.lit(1.0), sketch_size * x_a * x_a, sketch_size * x_b * x_b)
+    estimate = F.sum(x_a * x_b / chance_of_both).alias("estimate")
+    estimates = aggregate_pairs(sketches, ["user_id"], [estimate])
+    candidates = estimates.where(F.col("estimate") >= threshold / 2)
+
+    cosine = F.sum(x_a * x_b).alias("cosine")
+    scored = aggregate_listed_pairs(units, ["user_id"], [cosine], candidates)
+    return scored.where(F.col("cosine") >= threshold)
+
+
+def well_supported_pairs(
+    ratings: DataFrame, min_common: int = 20, heavy_movies: int = 250
+) -> DataFrame:
+    """``n_common`` and ``cosine`` of pairs with ``min_common`` co-ratings, sparing heavy raters.
+
+    A rater's cost grows with the square of their history. So each movie sets aside its heaviest
+    raters, among those with more than ``heavy_movies`` movies, as long as they cannot give any pair
+    more than half of ``min_common``. Pairs that reach the other half without them are the
+    candidates, and only these look up what was set aside. No qualifying pair is lost.
+    """
+    budget = min_common // 2
+    cells = checkpoint(rating_cells(ratings))
+    aside = as_lookup(_heaviest_cells(cells, heavy_movies, budget))
+    screened = aggregate_pairs(cells.join(aside, CELL, "left_anti"), ["user_id"], summed_terms())
+    candidates = checkpoint(screened.where(F.col("n_common") >= min_common - budget))
+
+    is_aside = aside.select(*CELL, F.lit(True).alias("aside"))
+    of_heavy_raters = cells.join(aside, "user_id", "left_semi").join(is_aside, CELL, "left")
+    # A co-rating that both movies set aside is found from either end, and counted from one.
+    counts_here = F.col("aside_b").isNull() | (F.col("movie_a") < F.col("movie_b"))
+    missed = (
+        both_directions(candidates.select(*PAIR))
+        .toDF(*PAIR)
+        .join(as_side(aside, "a"), "movie_a")
+        .join(as_side(of_heavy_raters, "b"), ["user_id", "movie_b"])
+        .where(counts_here)
+    )
+    remainders = ordered_pairs(missed).groupBy(*PAIR).agg(*summed_terms())
+    scored = pair_cosine(add_up_sums(candidates.unionByName(remainders)), min_common)
+    return scored.where(F.col("cosine").isNotNull()).select(*PAIR, "n_common", "cosine")
+
+
+def _heaviest_cells(cells: DataFrame, heavy_movies: int, budget: int) -> DataFrame:
+    """Per movie, its heaviest raters' cells, worth at most ``budget`` co-ratings to any pair.
+
+    All movies rank the raters alike. The co-raters that a pair loses therefore all lie in the
+    longer of its two lists, and the pair loses one budget at most.
+    """
+    heavy = (
+        cells.groupBy("user_id")
+        .agg(F.count("*").alias("n_movies"), F.max("n").alias("most_repeats"))
+        .where(F.col("n_movies") > heavy_movies)
+    )
+    of_heavy = cells.join(as_lookup(heavy), "user_id")
+    heaviest = top_k_per(of_heavy, "movie_id", [F.desc("n_movies"), "user_id"], budget)
+    so_far = Window.partitionBy("movie_id").orderBy("place")
+    spent = F.sum(F.col("n") * F.col("most_repeats")).over(so_far)
+    return heaviest.withColumn("spent", spent).where(F.col("spent") <= budget).select(cells.columns)
+
+
+def cosine_quantiles(
+    similarities: DataFrame,
+    supports: Sequence[int] = (1, 2, 5, 20, 100),
+    percents: Sequence[int] = (1, 10, 50, 90, 99),
+) -> DataFrame:
+    """Approximate percentiles of the cosine for each band of support; only sketches are shuffled."""
+    floors = (F.when(F.col("n_common") >= low, low) for low in sorted(supports, reverse=True))
+    cosines = F.percentile_approx("cosine", [pct / 100 for pct in percents], _RANK_ACCURACY)
+    return (
+        similarities.where(F.col("n_common") >= min(supports))
+        .groupBy(F.coalesce(*floors).alias("min_support"))
+        .agg(F.count("*").alias("n_pairs"), cosines.alias("cosines"))
+        .select("*", F.posexplode("cosines").alias("position", "cosine"))
+        .withColumn("pct", F.get(F.lit(list(percents)), F.col("position")))
+        .select("min_support", "pct", "n_pairs", "cosine")
+    )
