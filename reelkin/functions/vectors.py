@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.scalars import as_column, is_finite
 
-# Up to this width a sum written out term by term compiles to faster code than a lambda runs.
-_UNROLLED_WIDTH = 64
-
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row, however often ``body`` uses it inside a lambda."""
@@ -25,13 +22,6 @@ def dot(first: Column | str, second: Column | str) -> Column:
     return _total(F.zip_with(first, second, lambda x, y: x * y))
 
 
-def fixed_width_dot(first: str, second: str, width: int) -> Column:
-    """The dot product of two named columns that both hold ``width`` values."""
-    if not 0 < width <= _UNROLLED_WIDTH:
-        return dot(first, second)
-    return F.expr(" + ".join(f"`{first}`[{i}] * `{second}`[{i}]" for i in range(width)))
-
-
 def squared_distance(first: Column | str, second: Column | str) -> Column:
     """The squared Euclidean distance; null if the lengths differ."""
     return _total(F.zip_with(first, second, lambda x, y: (x - y) * (x - y)))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.defaults import FACTOR_ITERATIONS, LIST_LENGTH, RANK, REGULARISATION, SEED
-from reelkin.functions.vectors import fixed_width_dot
+from reelkin.functions.vectors import dot
 from reelkin.models.least_squares import SideSolver
 from reelkin.operators.ratings import CELL, finite_ratings, rated_links, rating_cells, stack_sides
 from reelkin.scaling.concurrency import run_concurrently
@@ -164,7 +164,7 @@ def side_vectors(factors: DataFrame, side: str) -> DataFrame:
     return own.withColumnRenamed("entity_id", f"{side}_id")
 
 
-def with_predictions(rows: DataFrame, factors: DataFrame, rank: int) -> DataFrame:
+def with_predictions(rows: DataFrame, factors: DataFrame) -> DataFrame:
     """Add ``predicted``, the dot product of user and movie vectors; null if either is unknown."""
 
     def vectors_of(side: str) -> DataFrame:
@@ -173,12 +173,12 @@ def with_predictions(rows: DataFrame, factors: DataFrame, rank: int) -> DataFram
 
     users, movies = run_concurrently(rows.sparkSession, *(partial(vectors_of, s) for s in SIDES))
     joined = rows.join(users, "user_id", "left").join(movies, "movie_id", "left")
-    return joined.select(*rows.columns, fixed_width_dot(*SIDES, rank).alias("predicted"))
+    return joined.select(*rows.columns, dot(*SIDES).alias("predicted"))
 
 
-def fit_error(ratings: DataFrame, factors: DataFrame, rank: int) -> float | None:
+def fit_error(ratings: DataFrame, factors: DataFrame) -> float | None:
     """The root mean squared error of stored factors on the finite ratings they can predict."""
-    predictions = with_predictions(finite_ratings(ratings), factors, rank)
+    predictions = with_predictions(finite_ratings(ratings), factors)
     return scalar(predictions, F.sqrt(F.avg(F.pow(F.col("predicted") - F.col("rating"), 2))))
 
 

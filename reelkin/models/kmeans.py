@@ -18,6 +18,7 @@ from reelkin.defaults import CLUSTER_ITERATIONS, N_CLUSTERS, SEED
 from reelkin.functions.scalars import constant, rounded
 from reelkin.functions.vectors import squared_distance
 from reelkin.scaling.concurrency import run_concurrently
+from reelkin.scaling.sizing import scalar
 from reelkin.sources.scratch import checkpoint
 from reelkin.sources.tables import small_table
 
@@ -89,14 +90,16 @@ def fit_centres(points: DataFrame, settings: ClusterSettings = ClusterSettings()
     # The default solver can fail on vectors that are nearly all zeros.
     kmeans = KMeans(k=k, maxIter=iterations, seed=seed, tol=0.0, weightCol="weight", solver="row")
     model = kmeans.fit(points.withColumn("features", array_to_vector("features")))
-    centres = [list(centre) for centre in {tuple(c.tolist()) for c in model.clusterCenters()}]
-    if len(centres) < k:
-        centres = refine_centres(points, _topped_up(points, sorted(centres), k), iterations)
-    return sorted(centres)
+    centres = sorted(centre.tolist() for centre in model.clusterCenters())
+    filled = scalar(assign_clusters(points, centres), F.collect_set("cluster_id"))
+    if len(filled) == k:
+        return centres
+    centres = _topped_up(points, [centres[cluster] for cluster in sorted(filled)], k)
+    return sorted(refine_centres(points, centres, iterations))
 
 
 def _topped_up(points: DataFrame, centres: Centres, k: int) -> Centres:
-    """Add the farthest points as centres, where a random start drew too few distinct ones."""
+    """Add the farthest points as centres, where a fit left fewer than ``k`` with members."""
     while len(centres) < k:
         farthest = assign_clusters(points, centres).orderBy(F.desc("sq_dist"), "features").first()
         centres = [*centres, farthest.features]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelkin.defaults import LIST_LENGTH, MIN_COMMON, RANK
 from reelkin.functions.genres import genre_cosine
 from reelkin.functions.scalars import rounded
-from reelkin.functions.vectors import fixed_width_dot, unit_vector
+from reelkin.functions.vectors import dot, unit_vector
 from reelkin.operators.catalog import movie_genres, usable_vectors
 from reelkin.operators.changes import standing_ratings
 from reelkin.operators.cooccurrence import PAIR, pair_of
@@ -43,7 +43,7 @@ def pair_signals(
     """The :data:`SIGNALS` of every well-supported pair; a missing vector or genre list gives 0."""
     units = usable_vectors(vectors, width).select("movie_id", unit_vector("features").alias("unit"))
     content = movie_genres(movies).join(units, "movie_id", "full")
-    vector_cosine = F.coalesce(fixed_width_dot("unit_a", "unit_b", width), F.lit(0.0))
+    vector_cosine = F.coalesce(dot("unit_a", "unit_b"), F.lit(0.0))
     return attach_to_both(pair_similarities(ratings, min_common), content, "left").select(
         *PAIR,
         "n_common",

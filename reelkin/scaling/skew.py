@@ -1,5 +1,6 @@
 """Splitting hot keys into shards of bounded size."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -35,6 +36,7 @@ class KeySplit:
         hot: The hot keys with their ``_n_shards``, or None if there are none.
         n_rows: The estimated number of rows in the table.
         n_pairs: The estimated number of unordered pairs of rows that share a key.
+        usual_shards: The number of shards of every key that is not in ``hot``.
     """
 
     keys: list[str]
@@ -43,6 +45,15 @@ class KeySplit:
     hot: DataFrame | None
     n_rows: int
     n_pairs: float
+    usual_shards: int = 1
+
+    @classmethod
+    def of_one_key(
+        cls, key: str, spread_by: str, n_rows: int, limit: int, shard: str
+    ) -> "KeySplit":
+        """The split of a table whose ``n_rows`` are known to share one key."""
+        n_shards = max(1, math.ceil(n_rows / limit))
+        return cls([key], [spread_by], shard, None, n_rows, math.comb(n_rows, 2), n_shards)
 
     @classmethod
     def measure(
@@ -74,7 +85,7 @@ class KeySplit:
     @property
     def shard_columns(self) -> list[str]:
         """The shard column, or nothing when no key needs one."""
-        return [] if self.hot is None else [self.shard]
+        return [] if self.hot is None and self.usual_shards == 1 else [self.shard]
 
     @property
     def group_columns(self) -> list[str]:
@@ -90,9 +101,10 @@ class KeySplit:
         return self._with_shard(rows, lambda n: F.explode(F.sequence(F.lit(0), n - 1)))
 
     def _with_shard(self, rows: DataFrame, pick: Callable[[Column], Column]) -> DataFrame:
+        usual = F.lit(self.usual_shards)
         if self.hot is None:
-            return rows
-        shard = pick(F.coalesce("_n_shards", F.lit(1))).alias(self.shard)
+            return rows.withColumn(self.shard, pick(usual)) if self.shard_columns else rows
+        shard = pick(F.coalesce("_n_shards", usual)).alias(self.shard)
         return rows.join(self.hot, self.keys, "left").select(*rows.columns, shard)
 
     def hot_rows(self, rows: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -45,6 +46,17 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     assert_rows(actual, as_tuples(expected))
 
 
+def assert_is_converged(points: Any, centres: Any, wssse: float) -> np.ndarray:
+    """Assert a clustering's cost, and that another iteration gains under 1%; returns the labels."""
+    points = np.asarray(points)
+    distances = ((points[:, None] - np.asarray(centres)) ** 2).sum(axis=2)
+    nearest = distances.round(12).argmin(axis=1)
+    members = (points[nearest == cluster] for cluster in set(nearest))
+    assert math.isclose(wssse, distances.min(axis=1).sum())
+    assert sum(((own - own.mean(axis=0)) ** 2).sum() for own in members) >= 0.99 * wssse
+    return nearest
+
+
 def _type_name(data_type: pa.DataType) -> str:
     if pa.types.is_list(data_type):
         return f"list of {_type_name(data_type.value_type)}"
