@@ -91,11 +91,13 @@ def fit_centres(points: DataFrame, settings: ClusterSettings = ClusterSettings()
     kmeans = KMeans(k=k, maxIter=iterations, seed=seed, tol=0.0, weightCol="weight", solver="row")
     model = kmeans.fit(points.withColumn("features", array_to_vector("features")))
     centres = sorted(centre.tolist() for centre in model.clusterCenters())
-    filled = scalar(assign_clusters(points, centres), F.collect_set("cluster_id"))
-    if len(filled) == k:
-        return centres
-    centres = _topped_up(points, [centres[cluster] for cluster in sorted(filled)], k)
-    return sorted(refine_centres(points, centres, iterations))
+    for _ in range(k):
+        filled = scalar(assign_clusters(points, centres), F.collect_set("cluster_id"))
+        if len(filled) == k:
+            break
+        restart = _topped_up(points, [centres[cluster] for cluster in sorted(filled)], k)
+        centres = refine_centres(points, restart, iterations)
+    return sorted(centres)
 
 
 def _topped_up(points: DataFrame, centres: Centres, k: int) -> Centres:

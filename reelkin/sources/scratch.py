@@ -36,14 +36,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but through a Parquet table, whose true size the planner sees.
+def sized_checkpoint(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but the planner learns the true size of the rows.
 
-    Loops that join a result with itself need this: a checkpoint inherits the size estimate of its
-    plan, and that estimate would be squared on every pass.
+    Loops that join a result with itself need this. A plain checkpoint inherits the size estimate
+    of its plan, which would be squared on every pass; passing through the cache measures it.
     """
-    spark = rows.sparkSession
-    return _write_and_read(spark, rows, scratch_folder(spark, "table"))
+    cached = rows.select("*").persist()
+    try:
+        return checkpoint(cached)
+    finally:
+        cached.unpersist()
 
 
 @contextmanager
@@ -51,12 +54,7 @@ def temporary_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]
     """The rows as a Parquet table, read through ``spark``, that lasts for the block."""
     folder = OwnFolder(spark, checkpoint_root(spark), "table")
     try:
-        yield _write_and_read(spark, rows, folder.path)
+        rows.write.parquet(f"{folder.path}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
     finally:
         folder.remove()
-
-
-def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
-    path = f"{folder}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)

@@ -12,9 +12,6 @@ from reelkin.scaling.sizing import as_lookup
 from reelkin.sources import folders
 from reelkin.sources.tables import empty_table, marked_writer
 
-# After this many change sets in a row, the next version is written out in full again.
-MAX_CHANGE_SETS = 12
-
 _FULL, _CHANGES = "full", "changes"
 
 
@@ -38,6 +35,9 @@ class VersionedTable:
     Key columns must not be null. Several rows may share a key, and are then replaced together.
     """
 
+    # After this many change sets in a row, the next version is written out in full again.
+    max_change_sets = 12
+
     def __init__(
         self,
         spark: SparkSession,
@@ -105,7 +105,7 @@ class VersionedTable:
         if remove is not None:
             markers = remove.select(*self.key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(markers, allowMissingColumns=True)
-        if 0 < len(_since_last_full(self.versions())) <= MAX_CHANGE_SETS:
+        if 0 < len(_since_last_full(self.versions())) <= self.max_change_sets:
             self._write(changes, _CHANGES, label)
         else:
             untouched = self.read().join(changes.select(*self.key), self.key, "left_anti")

@@ -18,7 +18,7 @@ from reelkin.operators.similarity import (
 )
 from reelkin.scaling.sizing import as_lookup
 from reelkin.scaling.skew import grid_join
-from reelkin.sources.scratch import checkpoint, materialize
+from reelkin.sources.scratch import checkpoint
 from reelkin.sources.tables import SCHEMAS, empty_table
 from reelkin.sources.versioned import VersionedTable
 
@@ -97,7 +97,7 @@ class PairTable:
         new = {name: F.coalesce(f"old.{name}", F.lit(0)) + F.col(name) for name in SUMS}
         remains = new["n_common"] > 0
         shrank_a, shrank_b = (new[s] < _CANCELLED * F.col(f"old.{s}") for s in ("sq_a", "sq_b"))
-        updated = materialize(
+        updated = checkpoint(
             deltas.join(stored, PAIR, "left").select(
                 *PAIR,
                 F.coalesce("old.n_common", F.lit(0)).alias("n_before"),

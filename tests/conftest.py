@@ -2,17 +2,59 @@
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
+from inspect import signature
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.session import get_session
+from reelkin.sources.versioned import VersionedTable
 from tests import odd_tables
 from tests.building import limited_session, make_table
 
 pytest.register_assert_rewrite("tests.comparing")
 
+CONCURRENT_TESTS = 6
+OUTCOME = pytest.StashKey[Future]()
+
+
+@pytest.fixture(scope="module", autouse=True)
+def start_tests_side_by_side(request, tmp_path_factory) -> Iterator[None]:
+    """Start the module's selected ``side_by_side`` tests in threads.
+
+    A job on a few rows leaves most cores idle. Such tests may take parameters, ``tmp_path``,
+    ``either_session``, and fixtures that last for the module or longer.
+    """
+
+    def argument(item: pytest.Function, name: str):
+        parameters = item.callspec.params if hasattr(item, "callspec") else {}
+        if name == "tmp_path":
+            return tmp_path_factory.mktemp("case")
+        if name == "either_session":
+            return request.getfixturevalue(parameters[name])
+        return parameters[name] if name in parameters else request.getfixturevalue(name)
+
+    pool = ThreadPoolExecutor(CONCURRENT_TESTS)
+    for item in request.session.items:
+        if item.module is request.module and item.get_closest_marker("side_by_side"):
+            arguments = {name: argument(item, name) for name in signature(item.function).parameters}
+            item.stash[OUTCOME] = pool.submit(item.function, **arguments)
+    yield
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Report the outcome of a test that was started in a thread, instead of running it again."""
+    if OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[OUTCOME].result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def event_log(tmp_path_factory) -> Path:
@@ -30,12 +72,19 @@ def spark(event_log) -> Iterator[SparkSession]:
         "spark.driver.memory": "6g",
         # Small inputs finish before the optimising compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.default.parallelism": "3",
+        "spark.shuffle.sort.bypassMergeThreshold": "1",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.eventLog.enabled": "true",
         "spark.eventLog.dir": str(event_log),
         "spark.eventLog.compress": "false",
         "spark.eventLog.rolling.enabled": "false",
         "spark.eventLog.excludedPatterns": ",".join(
             [
+                "SparkListenerJobStart",
+                "SparkListenerStageSubmitted",
+                "SparkListenerStageCompleted",
                 "SparkListenerTaskStart",
                 "SparkListenerTaskEnd",
                 "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
@@ -71,12 +120,37 @@ def either_session(request) -> SparkSession:
     return request.getfixturevalue(request.param)
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def table(spark) -> Callable[[str, list], DataFrame]:
     """Builds a DataFrame from a table name or schema, and tuples."""
     return lambda schema, rows: make_table(spark, schema, rows)
 
 
+@pytest.fixture(scope="session")
+def stopping() -> Iterator[Callable[[str, str], AbstractContextManager]]:
+    """A block that must stop just 'before' or 'after' a table below a folder gets a version."""
+    stops, write = set(), VersionedTable._write
+
+    def check(moment: str, stored: VersionedTable) -> None:
+        if any(when == moment and stored.folder.startswith(path) for when, path in stops.copy()):
+            raise RuntimeError("stopped on purpose")
+
+    def write_unless_stopped(stored: VersionedTable, *arguments) -> None:
+        check("before", stored)
+        write(stored, *arguments)
+        check("after", stored)
+
+    @contextmanager
+    def stop(moment: str, folder: str) -> Iterator[None]:
+        stops.add((moment, folder))
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
+        stops.remove((moment, folder))
+
+    with mock.patch.object(VersionedTable, "_write", write_unless_stopped):
+        yield stop
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

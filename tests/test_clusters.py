@@ -11,6 +11,8 @@ from reelkin.plans import clusters, shared_sql, vectors
 from reelkin.sources.runs import read_report, read_stage
 from tests.comparing import as_tuples, assert_is_converged, assert_rows, run_sql
 
+pytestmark = pytest.mark.side_by_side
+
 
 def genre_sets(data_dir):
     statement = f"WITH {shared_sql.CATALOG} SELECT movie_id, genres FROM catalog"

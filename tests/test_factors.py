@@ -22,6 +22,8 @@ from reelkin.sources.tables import read_table
 from tests.building import limited_session
 from tests.comparing import as_tuples, assert_rows, run_sql
 
+pytestmark = pytest.mark.side_by_side
+
 # Users like the movies of their own parity and dislike the others.
 PLANTED = [(u, m, 5 if u % 2 == m % 2 else 1) for u in range(40) for m in range(20)]
 

@@ -15,6 +15,8 @@ from reelkin.sources.runs import read_report
 from reelkin.sources.tables import read_table
 from tests.comparing import as_tuples, assert_rows, run_sql
 
+pytestmark = pytest.mark.side_by_side
+
 
 def rated_links(data_dir):
     statement = f"WITH {shared_sql.FINITE} SELECT DISTINCT user_id, movie_id FROM finite"

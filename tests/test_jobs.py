@@ -1,7 +1,7 @@
 """Whole jobs on text files, and the command line."""
 
 import re
-from concurrent.futures import ThreadPoolExecutor
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -20,16 +20,19 @@ from tests import odd_tables
 from tests.comparing import as_tuples, assert_is_converged, assert_matches_sql, assert_rows, run_sql
 from tests.test_queries_match_sql import STATEMENTS
 
+pytestmark = pytest.mark.side_by_side
+
 QUICK = FactorSettings(iterations=5)
+QUERIES = cli.commands_of(cli.QUERY_MODULES)
 
 
-@pytest.fixture
-def files(tmp_path):
+@pytest.fixture(scope="module")
+def files(tmp_path_factory):
     """The odd archive as text files of ratings, movies and features."""
     tables, paths = odd_tables.build(), []
     for kind in ("rating", "movie", "feature"):
         lines = (row[-1] or "" for row in sorted(tables[f"{kind}_lines"]))
-        path = tmp_path / f"{kind}s.dat"
+        path = tmp_path_factory.mktemp("archive") / f"{kind}s.dat"
         path.write_text("\n".join(line for line in lines if "\n" not in line), encoding="utf-8")
         paths.append(str(path))
     return paths
@@ -43,7 +46,7 @@ def accepted(data_dir, statement):
 def assert_lists_the_nearest(spark, found, output, data_dir):
     factors = read_stage(spark, output, "factors").where("side = 'movie'").collect()
     vectors = {row.entity_id: np.array(row.features) for row in factors}
-    units = {movie: vector / np.linalg.norm(vector) for movie, vector in vectors.items()}
+    units = {movie: y / np.linalg.norm(y) for movie, y in vectors.items() if y.any()}
     best = sorted(units, key=lambda movie: (-(units[movie] @ units[2]).round(6), movie))[:10]
     titles = {row[0]: row[1] for row in as_tuples(run_sql(data_dir, archive_sql.INGEST_MOVIE_LINES))}
     expected = [
@@ -111,7 +114,8 @@ def test_an_anchor_without_a_feature_line_has_no_list(spark, files):
 
 
 def test_a_finished_feature_file_is_clustered_without_the_catalog(spark, files, odd_data, tmp_path):
-    catalog, prepared, output = files[1], str(tmp_path / "prepared"), str(tmp_path / "output")
+    catalog, prepared, output = (str(tmp_path / name) for name in ("movies", "prepared", "output"))
+    shutil.copy(files[1], catalog)
     clustering.build_genre_feature_file(spark, catalog, prepared)
     Path(catalog).write_text("")
     found = clustering.catalog_to_genre_clusters(spark, catalog, output, prepared, ClusterSettings(3))
@@ -134,12 +138,10 @@ def test_a_run_resumes_only_with_the_same_settings(spark, tmp_path):
         Run(spark, str(tmp_path), "job", model=FactorSettings())
 
 
-def test_model_queries_cope_with_empty_tables(spark, empty_data):
-    queries = {n: q for n, q in cli.commands_of(cli.QUERY_MODULES).items() if q not in STATEMENTS}
-    with ThreadPoolExecutor(6) as pool:
-        sizes = pool.map(lambda query: len(query(spark, empty_data).collect()), queries.values())
-    filled = {name: size for name, size in zip(queries, sizes, strict=True) if size}
-    assert filled == {"choose_cluster_count": 5, "factor_training_error": 1, "tune_factor_model": 6}
+@pytest.mark.parametrize("name", [n for n, query in QUERIES.items() if query not in STATEMENTS])
+def test_queries_without_sql_cope_with_empty_tables(spark, empty_data, name):
+    fixed_rows = {"choose_cluster_count": 5, "factor_training_error": 1, "tune_factor_model": 6}
+    assert len(QUERIES[name](spark, empty_data).collect()) == fixed_rows.get(name, 0)
 
 
 def test_a_query_without_tables_of_its_own_writes_its_result(spark, odd_data, tmp_path):

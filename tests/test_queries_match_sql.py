@@ -6,7 +6,6 @@ limits so low that nothing is broadcast and most keys count as hot.
 
 import json
 from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -110,40 +109,25 @@ STATEMENTS = {
     vectors.pair_vector_cosines: vectors_sql.PAIR_VECTOR_COSINES,
 }
 
-SETTINGS = {
-    "sample": ("spark", "sample_data"),
-    "odd": ("spark", "odd_data"),
-    "strained": ("strained", "odd_data"),
-    "empty": ("spark", "empty_data"),
-}
-
 UNSCALABLE_OPERATORS = {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}
 
 
 @pytest.fixture(scope="module")
-def comparisons(request) -> Iterator[dict[tuple, Future]]:
-    """Runs the selected comparisons side by side, as each alone leaves most cores idle."""
-    selected = [
-        (item.callspec.params["query"], item.callspec.params["setting"])
-        for item in request.session.items
-        if item.function is test_query_returns_what_its_sql_states
-    ]
-    pool, pending = ThreadPoolExecutor(6), {}
-    for query, setting in selected:
-        session, data_dir = map(request.getfixturevalue, SETTINGS[setting])
-        pending[query, setting] = pool.submit(_compare, query, session, data_dir)
-    yield pending
-    pool.shutdown(cancel_futures=True)
-
-
-def _compare(query, session, data_dir) -> None:
-    assert_matches_sql(query(session, data_dir), data_dir, STATEMENTS[query])
+def settings(spark, strained, sample_data, odd_data, empty_data):
+    return {
+        "sample": (spark, sample_data),
+        "odd": (spark, odd_data),
+        "strained": (strained, odd_data),
+        "empty": (spark, empty_data),
+    }
 
 
-@pytest.mark.parametrize("setting", SETTINGS)
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("setting", ["sample", "odd", "strained", "empty"])
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_returns_what_its_sql_states(comparisons, query, setting):
-    comparisons[query, setting].result()
+def test_query_returns_what_its_sql_states(settings, query, setting):
+    session, data_dir = settings[setting]
+    assert_matches_sql(query(session, data_dir), data_dir, STATEMENTS[query])
 
 
 def _operators(node: dict) -> Iterator[dict]:

@@ -10,6 +10,8 @@ from reelkin.sources.runs import read_report
 from tests.building import at
 from tests.comparing import assert_rows
 
+pytestmark = pytest.mark.side_by_side
+
 EXAMPLES = ", ".join(f"{name} double" for name in (*SIGNALS, "label", "weight"))
 
 

@@ -11,7 +11,7 @@ from reelkin.scaling.ordering import running_totals, with_next
 from reelkin.scaling.sizing import as_lookup, collect_model, fits_broadcast
 from reelkin.scaling.skew import KeySplit, grid_join
 from reelkin.sources import folders
-from reelkin.sources.scratch import checkpoint, checkpoint_root, materialize, temporary_table
+from reelkin.sources.scratch import checkpoint, checkpoint_root, sized_checkpoint, temporary_table
 from tests.building import executed_plan, limited_session, make_table
 from tests.comparing import assert_rows
 
@@ -106,14 +106,20 @@ def test_placed_edges_are_not_shuffled_again(spark):
 
 
 def test_scratch_tables_live_under_the_shared_checkpoint_folder(spark):
-    root = checkpoint_root(spark).removeprefix("file:")
-    assert all(root in path for path in materialize(spark.range(3)).inputFiles())
     with temporary_table(spark, spark.range(3)) as stored:
         path = stored.inputFiles()[0]
         assert stored.count() == 3
+    assert checkpoint_root(spark).removeprefix("file:") in path
     assert not folders.exists(spark, path)
 
 
+def test_size_estimates_do_not_grow_in_a_loop_of_self_joins(spark):
+    rows = spark.range(100)
+    for _ in range(3):
+        rows = sized_checkpoint(rows.join(rows, "id"))
+    assert int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 10_000
+
+
 def test_a_cluster_must_name_a_shared_checkpoint_folder():
     context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

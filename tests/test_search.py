@@ -13,6 +13,8 @@ from reelkin.search.tiles import Ranking, match_tile
 from tests.building import limited_session, make_table
 from tests.comparing import as_tuples, assert_rows
 
+pytestmark = pytest.mark.side_by_side
+
 
 def units(vectors):
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)

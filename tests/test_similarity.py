@@ -20,6 +20,8 @@ from reelkin.sources.tables import read_table
 from tests.building import executed_plan, limited_session, make_table
 from tests.comparing import as_tuples, assert_rows, run_sql
 
+pytestmark = pytest.mark.side_by_side
+
 # Three users' ratings, by movie.
 TOY = {
     1: {100: 4, 101: 3, 102: 4, 103: 5},

@@ -9,48 +9,43 @@ from pyspark.sql import functions as F
 
 from reelkin.operators.similarity import pair_cosine, pair_stats
 from reelkin.plans import updates, updates_sql
-from reelkin.sources import versioned
 from reelkin.sources.tables import read_table
 from reelkin.sources.versioned import VersionedTable
 from reelkin.stores.anchor_history import AnchorHistory
 from reelkin.stores.latest import Catalog, CurrentRatings, GenreFeatures
 from reelkin.stores.pair_table import PairTable, ratings_after
 from tests import odd_tables
-from tests.building import at
+from tests.building import at, make_table
 from tests.comparing import as_tuples, assert_matches_sql, assert_rows
 
-SCHEMA = "key bigint, value string"
-
-
-class Interrupted(Exception):
-    """Stands for the application being stopped."""
+pytestmark = pytest.mark.side_by_side
 
-
-def interrupt(*_, **__):
-    raise Interrupted
+SCHEMA = "key bigint, value string"
 
 
-@pytest.fixture
-def stored(spark, table, tmp_path):
-    stored = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"])
-    stored.publish(table(SCHEMA, [(1, "a"), (2, "b"), (2, "c"), (3, "d")]))
+def filled_table(spark, folder):
+    stored = VersionedTable(spark, str(folder), SCHEMA, ["key"])
+    stored.publish(make_table(spark, SCHEMA, [(1, "a"), (2, "b"), (2, "c"), (3, "d")]))
     return stored
 
 
-def test_a_merge_inserts_replaces_and_deletes_by_key(stored, table):
+def test_a_merge_inserts_replaces_and_deletes_by_key(spark, table, tmp_path):
+    stored = filled_table(spark, tmp_path)
     stored.merge(table(SCHEMA, [(2, "x"), (4, "y")]), remove=table(SCHEMA, [(2,), (3,), (9,)]))
     stored.merge(table(SCHEMA, [(3, "z")]), remove=table(SCHEMA, [(4,)]))
     assert_rows(stored.read(), [(1, "a"), (2, "x"), (3, "z")])
     assert_rows(stored.read(as_of=2), [(1, "a"), (2, "x"), (4, "y")])
 
 
-def test_a_label_is_written_only_once(stored, table):
+def test_a_label_is_written_only_once(spark, table, tmp_path):
+    stored = filled_table(spark, tmp_path)
     for value in ("first", "replayed"):
         stored.merge(table(SCHEMA, [(1, value)]), label="batch-7")
     assert_rows(stored.read_matching(table("key bigint", [(1,)])), [(1, "first")])
 
 
-def test_a_failed_write_leaves_the_last_version_in_force(stored, table, tmp_path):
+def test_a_failed_write_leaves_the_last_version_in_force(spark, table, tmp_path):
+    stored = filled_table(spark, tmp_path)
     before = as_tuples(stored.read())
     with pytest.raises(PySparkException):
         stored.publish(stored.read().withColumn("value", F.raise_error("stop").cast("string")))
@@ -61,8 +56,9 @@ def test_a_failed_write_leaves_the_last_version_in_force(stored, table, tmp_path
     assert_rows(stored.read(), [*before, (5, "e")])
 
 
-def test_change_sets_are_folded_into_a_full_version(stored, table, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_CHANGE_SETS", 2)
+def test_change_sets_are_folded_into_a_full_version(spark, table, tmp_path):
+    stored = filled_table(spark, tmp_path)
+    stored.max_change_sets = 2
     for key in (1, 2, 3, 4):
         stored.merge(table(SCHEMA, [(10 + key, "new")]), remove=table(SCHEMA, [(key,)]))
     kinds = [version.kind for version in stored.versions()]
@@ -101,13 +97,12 @@ def test_stored_vectors_stay_valid_as_genres_are_added(spark, table, tmp_path):
     assert_rows(store.read(), [(1, [1, 1, 0, 0], None), (2, [1, 0, 1, 0], 7)])
 
 
-def test_updated_pair_sums_equal_a_full_recomputation(spark, table, odd_data, tmp_path, monkeypatch):
+def test_updated_pair_sums_equal_a_full_recomputation(spark, table, odd_data, tmp_path, stopping):
     ratings, events = read_table(spark, odd_data, "ratings"), odd_tables.build()["rating_events"]
     pairs = PairTable(ratings, str(tmp_path))
     pairs.load()
     pairs.apply(table("rating_events", events[::3]))
-    with monkeypatch.context() as patch, pytest.raises(Interrupted):
-        patch.setattr(pairs.sums, "merge", interrupt)
+    with stopping("before", pairs.sums.folder):
         pairs.apply(table("rating_events", events[1::3]))
     pairs.apply(table("rating_events", events[2::3]))
 
@@ -139,7 +134,7 @@ def test_running_a_month_again_replaces_only_that_month(spark, table, tmp_path):
     assert not (newest / "month_start=2025-01-01").exists()
 
 
-def test_a_refresh_picks_up_new_files_and_resumes_after_a_stop(spark, tmp_path, monkeypatch):
+def test_a_refresh_picks_up_new_files_and_resumes_after_a_stop(spark, tmp_path, stopping):
     tables, output = odd_tables.build(), tmp_path / "output"
     events = tables.pop("rating_events")
     data_dir = odd_tables.write_folder(tmp_path, tables)
@@ -147,13 +142,11 @@ def test_a_refresh_picks_up_new_files_and_resumes_after_a_stop(spark, tmp_path,
     updates.refresh_neighbour_lists(spark, data_dir, str(output))
 
     odd_tables.deliver(tmp_path, "rating_events", events[200:])
-    with monkeypatch.context() as patch, pytest.raises(Interrupted):
-        patch.setattr(updates, "co_rater_neighbours", interrupt)
+    with stopping("before", f"{output}/neighbours"):
         updates.refresh_neighbour_lists(spark, data_dir, str(output))
-    assert len(list(output.glob("neighbours/*"))) == 1
+    finished = set(output.glob("*/*"))
 
-    monkeypatch.setattr(VersionedTable, "read_matching", interrupt)
-    lists = updates.refresh_neighbour_lists(spark, data_dir, str(output))
-    assert_matches_sql(lists, data_dir, updates_sql.REFRESH_NEIGHBOUR_LISTS)
-    monkeypatch.setattr(updates, "co_rater_neighbours", interrupt)
-    updates.refresh_neighbour_lists(spark, data_dir, str(output))
+    for _ in range(2):
+        lists = updates.refresh_neighbour_lists(spark, data_dir, str(output))
+        assert_matches_sql(lists, data_dir, updates_sql.REFRESH_NEIGHBOUR_LISTS)
+    assert [version.parent.name for version in set(output.glob("*/*")) - finished] == ["neighbours"]

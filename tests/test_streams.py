@@ -3,18 +3,18 @@
 import time
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from reelkin.plans import streams, streams_sql
 from reelkin.sources.tables import stream_table
 from reelkin.sources.text_files import stream_lines
-from reelkin.sources.versioned import VersionedTable
 from reelkin.streaming.ingest import RatingIngest
 from reelkin.streaming.ratings import MovieTotals, SessionPairs
 from tests import odd_tables
 from tests.building import at
 from tests.comparing import assert_matches_sql, assert_rows
 
+pytestmark = pytest.mark.side_by_side
+
 FEEDS = ["rating_lines", "rating_events", "anchor_requests", "catalog_changes"]
 
 TABLE_STREAMS = {
@@ -28,43 +28,30 @@ TABLE_STREAMS = {
 }
 
 
-@pytest.fixture
-def deliver_third(tmp_path):
-    """Writes the static tables, and returns a function that delivers a third of every feed."""
+def deliver_third(folder, third):
+    """Deliver a third of every feed, and with the first the static tables."""
     tables = odd_tables.build()
-    feeds = {name: tables.pop(name) for name in FEEDS}
-    odd_tables.write_folder(tmp_path, tables)
-
-    def deliver(third):
-        for name, rows in feeds.items():
-            odd_tables.deliver(tmp_path, name, rows[third::3])
-
-    return deliver
+    for name in FEEDS:
+        odd_tables.deliver(folder, name, tables.pop(name)[third::3])
+    if third == 0:
+        odd_tables.write_folder(folder, tables)
 
 
 @pytest.mark.parametrize("stream", TABLE_STREAMS, ids=lambda stream: stream.__name__)
-def test_a_stream_survives_a_failure_between_its_writes(
-    spark, tmp_path, deliver_third, monkeypatch, stream
-):
-    data_dir, output, merge = str(tmp_path), str(tmp_path / "output"), VersionedTable.merge
-
-    def merge_then_fail(*arguments, **options):
-        merge(*arguments, **options)
-        raise RuntimeError("stopped after a write")
-
-    deliver_third(0)
+def test_a_stream_survives_a_stop_between_its_writes(spark, tmp_path, stopping, stream):
+    data_dir, output = str(tmp_path), str(tmp_path / "output")
+    deliver_third(tmp_path, 0)
     assert_matches_sql(stream(spark, data_dir, output), data_dir, TABLE_STREAMS[stream])
-    deliver_third(1)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(VersionedTable, "merge", merge_then_fail)
+    deliver_third(tmp_path, 1)
+    with stopping("after", output):
         stream(spark, data_dir, output)
-    deliver_third(2)
+    deliver_third(tmp_path, 2)
     assert_matches_sql(stream(spark, data_dir, output), data_dir, TABLE_STREAMS[stream])
 
 
-def test_each_rating_line_is_loaded_once_across_restarts(spark, tmp_path, deliver_third):
+def test_each_rating_line_is_loaded_once_across_restarts(spark, tmp_path):
     for third in range(3):
-        deliver_third(third)
+        deliver_third(tmp_path, third)
         loaded = streams.stream_ingest_rating_lines(spark, str(tmp_path), str(tmp_path / "output"))
         assert_matches_sql(loaded, str(tmp_path), streams_sql.ACCEPTED_RATING_LINES)
 

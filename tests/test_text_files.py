@@ -11,13 +11,15 @@ from reelkin.sources.tables import write_table
 from reelkin.sources.text_files import ArchiveReader, FileFormat, read_lines, write_feature_file
 from tests.comparing import assert_rows
 
+pytestmark = pytest.mark.side_by_side
+
 VALUES = ["user_id", "movie_id", "rating"]
 
 
-@pytest.fixture
-def text_file(tmp_path):
+@pytest.fixture(scope="module")
+def text_file(tmp_path_factory):
     def write(*lines, encoding="utf-8"):
-        path = tmp_path / "input.dat"
+        path = tmp_path_factory.mktemp("text") / "input.dat"
         path.write_text("\n".join(lines) + "\n", encoding=encoding)
         return str(path)
 
