@@ -1,36 +1,62 @@
 """The grammar of delimited archive lines."""
 
 import re
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An id and a decimal number, each with optional sign and surrounding spaces.
-ID_PATTERN = r" *([+-]?[0-9]{1,18}) *"
-NUMBER_PATTERN = r" *([+-]?[0-9]{1,18}(?:\.[0-9]+)?) *"
+ID = r" *[+-]?[0-9]{1,18} *"
+NUMBER = r" *[+-]?[0-9]{1,18}(?:\.[0-9]+)? *"
 
 
-def split_fields(line: Column, separator: str) -> Column:
-    """Split at every separator, left to right, and drop trailing empty fields.
+@dataclass(frozen=True)
+class Line:
+    """A line that splits at every separator, left to right.
 
-    Quotes mean nothing, and a null line has no fields.
+    Trailing empty fields do not count, quotes mean nothing, and a null line has no fields. The
+    tests are single matches on the whole line, which is far cheaper than splitting it.
     """
-    if not separator:
-        raise ValueError("The field separator must not be empty")
-    fields = F.split(F.coalesce(line, F.lit("")), re.escape(separator))
-    last_filled = F.try_element_at(F.array_remove(fields, ""), F.lit(-1))
-    n_trailing = F.array_position(F.reverse(fields), last_filled).cast("int") - 1
-    return F.slice(fields, 1, F.coalesce(F.size(fields) - n_trailing, F.lit(0)))
 
+    text: Column
+    separator: str
 
-def is_id(field: Column) -> Column:
-    """True if the whole field is an id."""
-    return field.rlike(rf"\A{ID_PATTERN}\z")
+    def __post_init__(self) -> None:
+        if not re.fullmatch(r"[^0-9+\-. ]+", self.separator):
+            raise ValueError(f"{self.separator!r} cannot separate fields that hold numbers")
 
+    @property
+    def _gap(self) -> str:
+        return f"(?:{re.escape(self.separator)})"
 
-def is_number(field: Column) -> Column:
-    """True if the whole field is a plain decimal number; ``NaN`` and exponents are not."""
-    return field.rlike(rf"\A{NUMBER_PATTERN}\z")
+    def _matches(self, pattern: str) -> Column:
+        return self.text.isNotNull() & self.text.rlike(rf"(?s)\A{pattern}")
+
+    def _skipping(self, n_fields: int) -> str:
+        return rf"(?>.*?(?:{self._gap}|\z)){{{n_fields}}}"
+
+    def has_fields(self, count: int) -> Column:
+        """True if the line has at least ``count`` fields."""
+        return self._matches(f"{self._skipping(count - 1)}{self._gap}*+.")
+
+    def starts_with(self, *patterns: str) -> Column:
+        """True if the first fields match the patterns, such as :data:`ID` and :data:`NUMBER`."""
+        return self._matches(rf"{self._gap.join(patterns)}(?:{self._gap}|\z)")
+
+    def continues_with(self, pattern: str, after: int) -> Column:
+        """True if every field after the first ``after`` matches the pattern."""
+        field = rf"(?>{pattern}(?:{self._gap}|\z))"
+        return self._matches(rf"{self._skipping(after)}{field}*+{self._gap}*+\z")
+
+    def leading_value(self, position: int) -> Column:
+        """The field at ``position``, counted from 1, where it and all before it are numbers."""
+        up_to_it = F.substring_index(self.text, self.separator, position)
+        return F.substring_index(up_to_it, self.separator, -1)
+
+    def pieces(self) -> Column:
+        """All pieces between separators, trailing empty ones included."""
+        return F.split(self.text, self._gap)
 
 
 def quoted(text: Column) -> Column:

@@ -34,7 +34,7 @@ def rounded(value: Column | str, places: int = SCORE_PLACES) -> Column:
     """The value to ``places`` decimals, halves away from zero.
 
     Scores are compared in this form so that summation noise never decides a ranking. Spark's own
-    function goes through ``BigDecimal``, which would dominate the cost of ranking billions of pairs.
+    function goes through ``BigDecimal``, which would dominate the cost of ranking many pairs.
     """
     scale = 10.0**places
     return F.rint(as_column(value) * scale * (1 + sys.float_info.epsilon)) / scale + 0.0

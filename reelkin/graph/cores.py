@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.ratings import rated_links, stack_sides
-from reelkin.scaling.edges import edges_by, iterate
+from reelkin.scaling.edges import edges_by
 from reelkin.sources.scratch import checkpoint
 
-_SWEEPS_PER_CHECK = 2
-
 
 def dense_core(ratings: DataFrame, min_links: int = 10) -> DataFrame:
     """The largest set of users and movies that all have ``min_links`` links within the set.
@@ -29,14 +27,11 @@ def dense_core(ratings: DataFrame, min_links: int = 10) -> DataFrame:
         edges_by(links, "movie_id", "user_id") as by_movie,
         edges_by(links, "user_id", "movie_id") as by_user,
     ):
-
-        def sweep(current: DataFrame) -> DataFrame:
-            return survivors("movie_id", by_user(survivors("user_id", by_movie(current))))
-
         movies = checkpoint(survivors("movie_id", links))
         before, after = None, movies.count()
         while after != before:
-            movies = iterate(movies, sweep, _SWEEPS_PER_CHECK)
+            users = survivors("user_id", by_movie(movies))
+            movies = checkpoint(survivors("movie_id", by_user(users)))
             before, after = after, movies.count()
         users = checkpoint(survivors("user_id", by_movie(movies)))
     return stack_sides(with_all_links("user_id", users), with_all_links("movie_id", movies))

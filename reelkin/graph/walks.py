@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelkin.operators.anchor import lookup_movie
 from reelkin.operators.neighbours import LINK
 from reelkin.operators.ratings import rated_links
-from reelkin.scaling.edges import STEPS_PER_CHECKPOINT, edges_by, iterate
+from reelkin.scaling.edges import edges_by, iterate
 from reelkin.scaling.sizing import scalar
 from reelkin.sources.scratch import checkpoint
 from reelkin.sources.tables import empty_table
@@ -64,6 +64,5 @@ def fewest_hops(links: DataFrame, sources: DataFrame) -> DataFrame:
         origin = {"hops": F.lit(0), "via_id": F.lit(None).cast("bigint")}
         reached, depth = sources.select("movie_id").withColumns(origin), 0
         while scalar(reached, F.max("hops")) == depth:
-            reached = iterate(reached, step, STEPS_PER_CHECKPOINT)
-            depth += STEPS_PER_CHECKPOINT
+            reached, depth = checkpoint(step(step(reached))), depth + 2
     return reached

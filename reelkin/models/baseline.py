@@ -1,7 +1,5 @@
 """The offset model that every rating predictor has to beat."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from reelkin.defaults import SHRINKAGE
 from reelkin.operators.ratings import finite_ratings, rating_cells, stack_sides
 from reelkin.scaling.edges import edges_by, iterate
 from reelkin.scaling.sizing import scalar
+from reelkin.scaling.skew import Transform
 from reelkin.sources.scratch import checkpoint
 
 
@@ -27,7 +26,7 @@ def fit_baseline(ratings: DataFrame, iterations: int = 20, damping: float = SHRI
             F.sum("n").alias("n_ratings"), (unexplained / (F.sum("n") + damping)).alias("offset")
         )
 
-    def half_step(key: str, attach: Callable[[DataFrame], DataFrame], other: DataFrame) -> DataFrame:
+    def half_step(key: str, attach: Transform, other: DataFrame) -> DataFrame:
         return offsets(key, attach(other.drop("n_ratings")))
 
     with (

@@ -2,7 +2,7 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.defaults import RANK
@@ -60,7 +60,8 @@ def genres_from_vectors(movies: DataFrame, vectors: DataFrame, width: int = RANK
     )
     is_training = F.col("role") == "training"
     examples = rows.where(is_training).select("features", F.explode("genres").alias("genre"))
-    known = sorted(row.genre for row in collect_model(examples.select("genre").distinct(), "genres"))
+    genres = collect_model(examples.select("genre").distinct(), "genres")
+    known = sorted(row.genre for row in genres)
     labelled = _classified(rows.where(~is_training), examples, known)
     genre = F.get(constant(known, "array<string>"), F.col("prediction").cast("int"))
     return labelled.select("movie_id", "role", genre.alias("genre"))
@@ -70,6 +71,6 @@ def _classified(rows: DataFrame, examples: DataFrame, genres: list[str]) -> Data
     """Add the position of each row's likeliest genre as ``prediction``."""
     if len(genres) < 2:
         return rows.withColumn("prediction", F.lit(0))
-    label: Column = F.array_position(constant(genres, "array<string>"), F.col("genre")) - 1
+    label = F.array_position(constant(genres, "array<string>"), F.col("genre")) - 1
     classifier = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=30, tol=1e-4)
     return classifier.fit(examples.withColumn("label", label)).transform(rows)

@@ -3,7 +3,6 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
@@ -13,10 +12,9 @@ from reelkin.defaults import FACTOR_ITERATIONS, LIST_LENGTH, RANK, REGULARISATIO
 from reelkin.functions.vectors import dot
 from reelkin.models.least_squares import SideSolver
 from reelkin.operators.ratings import CELL, finite_ratings, rated_links, rating_cells, stack_sides
-from reelkin.scaling.concurrency import run_concurrently
 from reelkin.scaling.limits import Limits
-from reelkin.scaling.ordering import running_totals
-from reelkin.scaling.sizing import as_lookup, scalar
+from reelkin.scaling.ordering import number_rows
+from reelkin.scaling.sizing import as_lookup, broadcast_if_small, scalar
 from reelkin.search.index import VectorIndex
 from reelkin.sources.scratch import checkpoint
 
@@ -80,19 +78,16 @@ class RatingMatrix:
         size = F.count("*").alias("n_ratings")
         users, movies = (rows.groupBy(*self._group, key).agg(size) for key in CELL)
         n_codes = F.ceil(F.col("n_ratings") / (self._block_size * _MAX_BLOCK_SHARE))
-        entities = stack_sides(users, movies).withColumn("n_codes", n_codes)
-        order = ["side", F.desc("n_ratings"), *self._group, "entity_id"]
-        numbered = running_totals(entities, order, codes_so_far=F.col("n_codes"))
-        return checkpoint(numbered.withColumn("code", F.col("codes_so_far") - F.col("n_codes")))
+        part = F.explode(F.sequence(F.lit(1), n_codes)).alias("part")
+        parts = stack_sides(users, movies).select("*", n_codes.alias("n_codes"), part)
+        order = ["side", F.desc("n_ratings"), *self._group, "entity_id", "part"]
+        return number_rows(parts, order, "code").where(F.col("part") == 1)
 
     def _encode(self, rows: DataFrame) -> DataFrame:
-        def codes_of(side: str) -> DataFrame:
+        for side, key in zip(SIDES, CELL, strict=True):
             own = self._entities.where(F.col("side") == side)
             codes = own.select(*self._group, "entity_id", "code", "n_codes")
-            return as_lookup(codes.toDF(*self._group, f"{side}_id", side, f"{side}_codes"))
-
-        lookups = run_concurrently(self._spark, *(partial(codes_of, side) for side in SIDES))
-        for key, lookup in zip(CELL, lookups, strict=True):
+            lookup = broadcast_if_small(codes.toDF(*self._group, key, side, f"{side}_codes"))
             rows = rows.join(lookup, [*self._group, key])
         # Only where both sides are hot can copies of a single row be too many for one code.
         both_hot = (F.col("user_codes") > 1) & (F.col("movie_codes") > 1)
@@ -165,14 +160,11 @@ def side_vectors(factors: DataFrame, side: str) -> DataFrame:
 
 
 def with_predictions(rows: DataFrame, factors: DataFrame) -> DataFrame:
-    """Add ``predicted``, the dot product of user and movie vectors; null if either is unknown."""
-
-    def vectors_of(side: str) -> DataFrame:
-        vectors = side_vectors(factors, side)
-        return as_lookup(vectors.select(f"{side}_id", F.col("features").alias(side)))
-
-    users, movies = run_concurrently(rows.sparkSession, *(partial(vectors_of, s) for s in SIDES))
-    joined = rows.join(users, "user_id", "left").join(movies, "movie_id", "left")
+    """Add ``predicted``, the dot product of two stored vectors; null if either is unknown."""
+    joined = rows
+    for side, key in zip(SIDES, CELL, strict=True):
+        vectors = side_vectors(factors, side).select(key, F.col("features").alias(side))
+        joined = joined.join(broadcast_if_small(vectors), key, "left")
     return joined.select(*rows.columns, dot(*SIDES).alias("predicted"))
 
 

@@ -8,15 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkin.defaults import LIST_LENGTH, MIN_COMMON, RANK
-from reelkin.functions.genres import genre_cosine
 from reelkin.functions.scalars import rounded
-from reelkin.functions.vectors import dot, unit_vector
-from reelkin.operators.catalog import movie_genres, usable_vectors
+from reelkin.operators.catalog import usable_vectors
 from reelkin.operators.changes import standing_ratings
-from reelkin.operators.cooccurrence import PAIR, pair_of
-from reelkin.operators.neighbours import rank_partners
+from reelkin.operators.cooccurrence import pair_of
+from reelkin.operators.neighbours import rank_partners, with_genre_cosine, with_vector_cosine
 from reelkin.operators.ratings import CELL, finite_ratings, rating_cells
-from reelkin.operators.similarity import attach_to_both, pair_similarities
+from reelkin.operators.similarity import pair_similarities
 from reelkin.scaling.sizing import as_lookup
 from reelkin.scaling.skew import grid_join
 from reelkin.sources.scratch import checkpoint
@@ -41,17 +39,10 @@ def pair_signals(
     width: int = RANK,
 ) -> DataFrame:
     """The :data:`SIGNALS` of every well-supported pair; a missing vector or genre list gives 0."""
-    units = usable_vectors(vectors, width).select("movie_id", unit_vector("features").alias("unit"))
-    content = movie_genres(movies).join(units, "movie_id", "full")
-    vector_cosine = F.coalesce(dot("unit_a", "unit_b"), F.lit(0.0))
-    return attach_to_both(pair_similarities(ratings, min_common), content, "left").select(
-        *PAIR,
-        "n_common",
-        "cosine",
-        vector_cosine.alias("vector_cosine"),
-        genre_cosine("genres_a", "genres_b").alias("genre_cosine"),
-        F.log("n_common").alias("log_support"),
-    )
+    usable = usable_vectors(vectors, width)
+    pairs = with_vector_cosine(pair_similarities(ratings, min_common), usable)
+    signals = with_genre_cosine(pairs, movies).withColumn("log_support", F.log("n_common"))
+    return signals.fillna(0.0, ["vector_cosine"])
 
 
 def later_outcomes(ratings: DataFrame, events: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelkin.defaults import LIST_LENGTH
 from reelkin.functions.scalars import constant, utc_date
-from reelkin.functions.vectors import dot, unit_vector
+from reelkin.functions.vectors import unit_vector, vector_cosine
 from reelkin.operators.cooccurrence import PAIR
 from reelkin.operators.ranking import top_k
 from reelkin.operators.ratings import finite_ratings, rating_cells
@@ -75,7 +75,7 @@ def score_against_movie(vectors: DataFrame, anchor: int) -> DataFrame:
     """
     found = lookup_movie(vectors, anchor).select(unit_vector("features")).first()
     direction = constant(found[0] if found else None, "array<double>")
-    scored = vectors.withColumn("cosine", dot(unit_vector("features"), direction))
+    scored = vectors.withColumn("cosine", vector_cosine("features", direction))
     return scored if found else scored.limit(0)
 
 

@@ -103,7 +103,8 @@ def vocabulary_of(rows: DataFrame, order: str = "movie_id") -> list[str]:
 
 def genre_features(movies: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
     """Each movie with its 0/1 ``features`` over the vocabulary."""
-    return movie_genres(movies).select("movie_id", multi_hot("genres", vocabulary).alias("features"))
+    features = multi_hot("genres", vocabulary).alias("features")
+    return movie_genres(movies).select("movie_id", features)
 
 
 def format_feature_lines(

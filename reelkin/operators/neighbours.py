@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.defaults import LIST_LENGTH, MIN_COMMON, SHRINKAGE
-from reelkin.functions.genres import genre_cosine, multi_hot
-from reelkin.functions.vectors import unit_vector
+from reelkin.functions.genres import GenreBits, multi_hot
+from reelkin.functions.vectors import dot, unit_vector
 from reelkin.operators.catalog import movie_genres, vocabulary_of
 from reelkin.operators.cooccurrence import PAIR
 from reelkin.operators.ranking import best_first, top_k_per
@@ -51,18 +51,29 @@ def neighbours_in_clusters(
     return neighbours_from_pairs(pair_similarities(labelled, min_common, ["cluster_id"]), k)
 
 
+def with_genre_cosine(pairs: DataFrame, movies: DataFrame) -> DataFrame:
+    """Add the cosine of each pair's two genre sets; 0 if either is empty or not in the catalog."""
+    bits = GenreBits(vocabulary_of(movies))
+    masks = movie_genres(movies).select("movie_id", bits.mask("genres").alias("mask"))
+    cosine = bits.cosine(F.col("mask_a"), F.col("mask_b")).alias("genre_cosine")
+    return attach_to_both(pairs, masks, "left").select(*pairs.columns, cosine)
+
+
+def with_vector_cosine(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Add the cosine of each pair's two ``features``; null if either is missing or unusable."""
+    units = vectors.select("movie_id", unit_vector("features").alias("unit"))
+    cosine = dot("unit_a", "unit_b").alias("vector_cosine")
+    return attach_to_both(pairs, units, "left").select(*pairs.columns, cosine)
+
+
 def blend_with_genres(
     ratings: DataFrame, movies: DataFrame, k: int = LIST_LENGTH, shrinkage: float = SHRINKAGE
 ) -> DataFrame:
     """Rank co-rated partners by their cosine, shrunk towards their genre cosine."""
     support = F.col("n_common")
     score = (support * F.col("cosine") + shrinkage * F.col("genre_cosine")) / (support + shrinkage)
-    pairs = (
-        attach_to_both(pair_similarities(ratings), movie_genres(movies), "left")
-        .withColumn("genre_cosine", genre_cosine("genres_a", "genres_b"))
-        .select(*PAIR, "n_common", "cosine", "genre_cosine", score.alias("score"))
-    )
-    return rank_partners(pairs, "score", k)
+    pairs = with_genre_cosine(pair_similarities(ratings), movies)
+    return rank_partners(pairs.withColumn("score", score), "score", k)
 
 
 def neighbours_by_genre(movies: DataFrame, ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -78,7 +89,7 @@ def neighbours_by_genre(movies: DataFrame, ratings: DataFrame, k: int = LIST_LEN
     counted = tagged.join(raters, "movie_id", "left").fillna(0, ["n_raters"])
     contenders = top_k_per(counted, "genres", by_audience, k + 1)
     # The search breaks ties by id, so the contenders are given ids in order of audience.
-    contenders = checkpoint(number_rows(contenders, by_audience, "match_id"))
+    contenders = number_rows(contenders, by_audience, "match_id")
     leaders = contenders.where(F.col("place") == 1)
     sets = leaders.select(F.col("match_id").alias("query_id"), "genres")
 

@@ -4,13 +4,11 @@ Each parser keeps every line and all its columns, and adds a ``status`` and the
 which are null unless the status is 'ok'. They work on streams as well as on tables.
 """
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.defaults import FEATURE_WIDTH, SEPARATOR
-from reelkin.functions.fields import ID_PATTERN, NUMBER_PATTERN, is_id, is_number, split_fields
+from reelkin.functions.fields import ID, NUMBER, Line
 from reelkin.functions.vectors import zero_padded
 
 OK = "ok"
@@ -28,22 +26,20 @@ def parse_rating_lines(lines: DataFrame, separator: str = SEPARATOR) -> DataFram
 
     A rejected line is 'blank', 'short', has a 'bad_id' or has a 'bad_rating'.
     """
-    line, gap = F.col("raw_line"), re.escape(separator)
-    # One match settles a good line. Only the rare bad one is split to find out what is wrong.
-    pattern = rf"\A{ID_PATTERN}{gap}{ID_PATTERN}{gap}{NUMBER_PATTERN}(?:{gap}|\z)"
-    fields = split_fields(line, separator)
+    line = Line(F.col("raw_line"), separator)
     status = (
-        F.when(line.rlike(pattern), OK)
-        .when(line.isNull() | (F.trim(line) == ""), "blank")
-        .when(F.size(fields) < 3, "short")
-        .when(~(is_id(F.get(fields, 0)) & is_id(F.get(fields, 1))), "bad_id")
+        F.when(line.starts_with(ID, ID, NUMBER), OK)
+        .when(line.text.isNull() | (F.trim(line.text) == ""), "blank")
+        .when(~line.has_fields(3), "short")
+        .when(~line.starts_with(ID, ID), "bad_id")
         .otherwise("bad_rating")
     )
     return _with_values(
-        lines.withColumn("status", status),
-        user_id=F.regexp_extract(line, pattern, 1).cast("bigint"),
-        movie_id=F.regexp_extract(line, pattern, 2).cast("bigint"),
-        rating=F.regexp_extract(line, pattern, 3).cast("double"),
+        lines,
+        status,
+        user_id=line.leading_value(1).cast("bigint"),
+        movie_id=line.leading_value(2).cast("bigint"),
+        rating=line.leading_value(3).cast("double"),
     )
 
 
@@ -52,10 +48,14 @@ def parse_movie_lines(lines: DataFrame, separator: str = SEPARATOR) -> DataFrame
 
     A rejected line is 'short' or has a 'bad_id'.
     """
-    movie, title, genres = (F.get("_fields", index) for index in range(3))
-    status = F.when(F.size("_fields") < 2, "short").when(~is_id(movie), "bad_id").otherwise(OK)
-    split = _with_fields(lines, separator).withColumn("status", status)
-    return _with_values(split, movie_id=movie.cast("bigint"), title=title, genres=genres)
+    line = Line(F.col("raw_line"), separator)
+    return _with_values(
+        lines,
+        F.when(~line.has_fields(2), "short").when(~line.starts_with(ID), "bad_id").otherwise(OK),
+        movie_id=line.leading_value(1).cast("bigint"),
+        title=F.get(line.pieces(), 1),
+        genres=F.get(line.pieces(), 2),
+    )
 
 
 def parse_feature_lines(
@@ -65,26 +65,22 @@ def parse_feature_lines(
 
     A rejected line is 'short', has a 'bad_id', is 'too_long' or has a 'bad_value'.
     """
-    movie, values = F.get("_fields", 0), F.slice("_fields", 3, F.size("_fields"))
+    line = Line(F.col("raw_line"), separator)
     status = (
-        F.when(F.size("_fields") < 2, "short")
-        .when(~is_id(movie), "bad_id")
-        .when(F.size("_fields") > width + 2, "too_long")
-        .when(~F.forall(values, is_number), "bad_value")
+        F.when(~line.has_fields(2), "short")
+        .when(~line.starts_with(ID), "bad_id")
+        .when(line.has_fields(width + 3), "too_long")
+        .when(~line.continues_with(NUMBER, after=2), "bad_value")
         .otherwise(OK)
     )
-    features = zero_padded(values.cast("array<double>"), width)
-    split = _with_fields(lines, separator).withColumn("status", status)
-    return _with_values(split, movie_id=movie.cast("bigint"), features=features)
-
-
-def _with_fields(lines: DataFrame, separator: str) -> DataFrame:
-    return lines.withColumn("_fields", split_fields(F.col("raw_line"), separator))
+    values = F.array_remove(F.slice(line.pieces(), 3, width), "").cast("array<double>")
+    movie_id = line.leading_value(1).cast("bigint")
+    return _with_values(lines, status, movie_id=movie_id, features=zero_padded(values, width))
 
 
-def _with_values(lines: DataFrame, **values: Column) -> DataFrame:
+def _with_values(lines: DataFrame, status: Column, **values: Column) -> DataFrame:
     guarded = {name: F.when(F.col("status") == OK, value) for name, value in values.items()}
-    return lines.withColumns(guarded).drop("_fields")
+    return lines.withColumn("status", status).withColumns(guarded)
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:

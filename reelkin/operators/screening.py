@@ -30,7 +30,7 @@ _RANK_ACCURACY = 2000
 
 
 def high_column_cosines(
-    ratings: DataFrame, threshold: float = 0.3, sketch_size: int = 200
+    ratings: DataFrame, threshold: float = 0.3, sketch_size: int = 128
 ) -> DataFrame:
     """Pairs whose whole columns of mean ratings have a cosine of at least ``threshold``.
 
@@ -113,7 +113,7 @@ def cosine_quantiles(
     supports: Sequence[int] = (1, 2, 5, 20, 100),
     percents: Sequence[int] = (1, 10, 50, 90, 99),
 ) -> DataFrame:
-    """Approximate percentiles of the cosine for each band of support; only sketches are shuffled."""
+    """Approximate percentiles of the cosine per band of support; only sketches are shuffled."""
     floors = (F.when(F.col("n_common") >= low, low) for low in sorted(supports, reverse=True))
     cosines = F.percentile_approx("cosine", [pct / 100 for pct in percents], _RANK_ACCURACY)
     return (

@@ -45,7 +45,8 @@ def clusters_of(movies: str) -> str:
            len(genres) + sum(weight * (weight - 2 * list_contains(genres, genre)::INT)) AS sq_dist
     FROM {movies}, genre_centroids
     GROUP BY movie_id, genres, cluster_id
-    QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY round(sq_dist, 12), cluster_id) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY movie_id ORDER BY round(sq_dist, 12), cluster_id) = 1)"""
 
 
 # links: every row of pairs, seen from either of its movies.

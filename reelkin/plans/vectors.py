@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.defaults import LIST_ANCHOR, LIST_LENGTH
-from reelkin.functions.vectors import vector_cosine
 from reelkin.models.content import genres_from_vectors, vectors_from_genres
 from reelkin.operators.anchor import lookup_movie, nearest_by_features, score_against_movie
 from reelkin.operators.catalog import attach_titles, usable_vectors
-from reelkin.operators.cooccurrence import PAIR
-from reelkin.operators.similarity import attach_to_both
+from reelkin.operators.neighbours import with_vector_cosine
 from reelkin.plans.pairs import supported_pair_cosines
 from reelkin.search.movies import diverse_movies, nearest_movies
 from reelkin.sources.tables import read_table, read_tables
@@ -54,9 +52,7 @@ def nearest_by_vector(
 def pair_vector_cosines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cosine of the stored vectors beside the co-rater cosine of every supported pair."""
     vectors = read_table(spark, data_dir, "movie_vectors")
-    pairs = attach_to_both(supported_pair_cosines(spark, data_dir), vectors, "left")
-    by_vector = vector_cosine("features_a", "features_b").alias("vector_cosine")
-    return pairs.select(*PAIR, "cosine", by_vector)
+    return with_vector_cosine(supported_pair_cosines(spark, data_dir), vectors).drop("n_common")
 
 
 def request_neighbours_by_vector(

@@ -1,22 +1,17 @@
 """Edge tables that an iterative job joins again and again."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
 from reelkin.scaling.sizing import shuffle_partitions
-from reelkin.scaling.skew import KeySplit
+from reelkin.scaling.skew import KeySplit, Transform
 from reelkin.sources.scratch import checkpoint
 
-# Longer chains of joins take more time to plan than a checkpoint takes to write.
-STEPS_PER_CHECKPOINT = 4
-
 
 @contextmanager
-def edges_by(
-    edges: DataFrame, source: str, target: str
-) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def edges_by(edges: DataFrame, source: str, target: str) -> Iterator[Transform]:
     """Yield a function that joins one row of values per ``source`` node onto its edges.
 
     The edges are partitioned by source once, hot sources over several shards, and cached for the
@@ -38,10 +33,12 @@ def edges_by(
         placed.unpersist()
 
 
-def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
-    """Apply ``step`` repeatedly, cutting the lineage on the way and at the end."""
-    for done in range(1, times + 1):
-        state = step(state)
-        if done % STEPS_PER_CHECKPOINT == 0 or done == times:
-            state = checkpoint(state)
+def iterate(state: DataFrame, step: Transform, times: int) -> DataFrame:
+    """Apply ``step`` repeatedly, with a checkpoint after each pass.
+
+    A lost executor then costs one pass at most. All passes also have the same plan, so they share
+    their generated code, which runs several times faster than compiling one long chain.
+    """
+    for _ in range(times):
+        state = checkpoint(step(state))
     return state

@@ -33,8 +33,23 @@ def running_totals(rows: DataFrame, order: Sequence[Column | str], **amounts: Co
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 along ``order``, which must have no ties."""
-    return running_totals(rows, order, **{name: F.lit(1)})
+    """Number all rows from 1 along ``order``, which must have no ties.
+
+    Rows are numbered within each sorted range, so this needs one shuffle and no window. The result
+    is a plain scan of a checkpoint.
+    """
+    ranged = checkpoint(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()})
+    )
+    ranges = sorted(ranged.groupBy("_range").agg(F.min(name), F.count("*")).collect())
+    shifts, next_number = [0] * (ranges[-1][0] + 1 if ranges else 0), 1
+    for index, first_serial, size in ranges:
+        shifts[index] = next_number - first_serial
+        next_number += size
+    shift = F.get(constant(shifts, "array<bigint>"), F.col("_range"))
+    return ranged.withColumn(name, F.col(name) + shift).drop("_range")
 
 
 def with_next(rows: DataFrame, key: str, order: Sequence[str], value: str, name: str) -> DataFrame:

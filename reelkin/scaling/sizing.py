@@ -5,7 +5,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructType
 
 from reelkin.scaling.limits import Limits
 from reelkin.sources.scratch import checkpoint
@@ -25,6 +25,8 @@ def _bytes_of(value: Column, data_type: DataType) -> Column:
     word = F.lit(_WORD_BYTES).cast("bigint")
     if isinstance(data_type, StringType):
         size = word + F.octet_length(value)
+    elif isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
+        size = word * (1 + F.array_size(value))
     elif isinstance(data_type, ArrayType):
         size = F.aggregate(value, word, lambda n, item: n + _bytes_of(item, data_type.elementType))
     elif isinstance(data_type, StructType):
@@ -40,17 +42,21 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= Limits.of(rows.sparkSession).broadcast_bytes
 
 
-def as_lookup(rows: DataFrame) -> DataFrame:
-    """Prepare the smaller side of a join whose other side may have hot keys.
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Prepare stored rows as the smaller side of a join whose other side may have hot keys.
 
-    The rows are stored and measured. A small table is broadcast, so the other side is not
-    shuffled at all. A large one reaches the join through a plain shuffle, which is the shape in
-    which adaptive execution can split the other side's skewed partitions.
+    A table that measures small is broadcast, so the other side is not shuffled at all. A large one
+    reaches the join through a plain shuffle, which is the shape in which adaptive execution can
+    split the other side's skewed partitions.
     """
-    stored = checkpoint(rows)
     return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Store computed rows, and then treat them like :func:`broadcast_if_small`."""
+    return broadcast_if_small(checkpoint(rows))
+
+
 def collect_model(rows: DataFrame, what: str) -> list[Row]:
     """Fetch the rows of a model, such as genres or centres, refusing an implausible number."""
     limit = Limits.of(rows.sparkSession).model_rows

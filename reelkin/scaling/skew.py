@@ -139,7 +139,9 @@ def _size_summary(
     )
 
 
-def grid_join(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str) -> DataFrame:
+def grid_join(
+    left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str
+) -> DataFrame:
     """Join two tables that may both have many rows, told apart by an id, for one key.
 
     Such a key's result is cut into a grid of tiles, each joining one bounded chunk of either side,

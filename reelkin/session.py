@@ -10,7 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark drop a checkpoint once no DataFrame uses it; long-lived streams depend on this.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A job has more than Spark's default of 100 generated classes; evicting one discards its JIT work.
+    # Keep and share generated classes, since every new one has to be warmed up by the JVM again.
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows iterative jobs noticeably.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -95,7 +95,8 @@ class RequestFollowups(StreamJob):
             rows.join(touched, touched.columns, "left_semi").drop("slot")
             for rows in (requests, events)
         )
-        self.followups.merge(count_followups(requests, events.distinct(), self.seconds), label=label)
+        followups = count_followups(requests, events.distinct(), self.seconds)
+        self.followups.merge(followups, label=label)
 
     def read(self) -> DataFrame:
         return self.followups.read()

@@ -36,7 +36,7 @@ BAD_RATING_LINES = [
     "1234567890123456789::2::3",
 ]
 UNUSUAL_RATING_LINES = [" +7 :: 0231 :: 4.50 ", "7::2::-1::::", "7::2::3:::", "7::17::99::x::y"]
-UNUSUAL_MOVIE_LINES = [None, "", "9", "9::", "x::T::Spy", "9::::Spy", " 9 ::A::B::C", "9:::", "9::T"]
+UNUSUAL_MOVIE_LINES = [None, "", "9", "9::", "x::T::A", "9::::Spy", " 9 ::A::B::C", "9:::", "9::T"]
 UNUSUAL_FEATURE_LINES = [
     None,
     "5",
@@ -107,7 +107,8 @@ def _ratings(rng: random.Random) -> list[tuple]:
         return rng.choice([None, *[at(days=-731 + 73 * rng.randint(-5, 5))] * 15])
 
     popular = MOVIES[:25] * 4 + MOVIES[:-5]
-    rows = [(_hot(rng, 7, USERS), _hot(rng, 17, popular), _rating(rng), when()) for _ in range(2400)]
+    cells = ((_hot(rng, 7, USERS), _hot(rng, 17, popular)) for _ in range(2400))
+    rows = [(*cell, _rating(rng), when()) for cell in cells]
     rows += [(900, movie, 5.0, when()) for movie in MOVIES[:12]]
     rows += [(user, 5000, 0.0, when()) for user in USERS[:8]]
     rows += [(user, movie, 4.0, when()) for user in range(200, 212) for movie in (6000, 6001)]
@@ -123,7 +124,8 @@ def _movies(rng: random.Random) -> list[tuple]:
 
 
 def _vectors(rng: random.Random) -> list[tuple]:
-    vectors = {movie: [rng.gauss(0, 1) for _ in range(20)] for movie in [*MOVIES[:-2], *range(40, 70)]}
+    ids = [*MOVIES[:-2], *range(40, 70)]
+    vectors = {movie: [rng.gauss(0, 1) for _ in range(20)] for movie in ids}
     vectors |= {movie: [x * (1 + movie % 2) for x in vectors[2]] for movie in range(1040, 1056)}
     unusable = [None, [], [1.0], [1.0] * 21, [0.0] * 20]
     unusable += [[odd, *[1.0] * 19] for odd in (None, math.nan, math.inf)]

@@ -102,7 +102,8 @@ def test_predicted_genres_beat_naming_the_commonest(spark, larger_data):
     usable = dict(as_tuples(run_sql(larger_data, f"WITH {shared_sql.USABLE} FROM usable")))
     taught = [genre for movie in usable if movie % 5 for genre in sets.get(movie, [])]
     commonest = max(set(taught), key=taught.count)
-    roles = {m: "test" if sets.get(m) else "untagged" for m in usable if m % 5 == 0 or not sets.get(m)}
+    asked = (movie for movie in usable if movie % 5 == 0 or not sets.get(movie))
+    roles = {movie: "test" if sets.get(movie) else "untagged" for movie in asked}
 
     found = as_tuples(vectors.predict_missing_genres(spark, larger_data))
     assert {movie: role for movie, role, _ in found} == roles

@@ -130,7 +130,7 @@ def test_recommendations_are_the_best_unseen_movies(spark, odd_data, tmp_path):
     users, movies = by_side(read_stage(spark, str(tmp_path), "factors"))
     seen, expected = {row[:2] for row in finite_rows(odd_data)}, []
     for user, x in users.items():
-        unseen = sorted((-(x @ y), movie) for movie, y in movies.items() if (user, movie) not in seen)
+        unseen = sorted((-(x @ y), m) for m, y in movies.items() if (user, m) not in seen)
         expected += [(user, n + 1, movie, -loss) for n, (loss, movie) in enumerate(unseen[:10])]
     assert_rows(found, expected)
 
@@ -177,7 +177,8 @@ def test_no_setting_is_best_without_test_rows(table):
 
 def test_stability_counts_what_the_versions_share(table):
     lists = ([1, 2, 3], [1, 2, 4], [1, 5, 6])
-    versions = [table("movie_id bigint, neighbour_id bigint", [(9, n) for n in ids]) for ids in lists]
+    schema = "movie_id bigint, neighbour_id bigint"
+    versions = [table(schema, [(9, neighbour) for neighbour in ids]) for ids in lists]
     assert_rows(list_stability(versions), [(9, 6, 1, (2 + 1 + 1) / 9, [1])])
 
 
@@ -211,6 +212,7 @@ def test_the_baseline_alternates_movie_and_user_offsets(either_session, odd_data
         ids, position, n = np.unique(keys, return_inverse=True, return_counts=True)
         offsets = np.bincount(position, ratings - ratings.mean() - offset_of_row) / (n + 10)
         offset_of_row = offsets[position]
-        expected[side] = [(side, *row) for row in zip(ids, n, ratings.mean() + offsets, strict=True)]
+        baselines = ratings.mean() + offsets
+        expected[side] = [(side, *row) for row in zip(ids, n, baselines, strict=True)]
     found = fit_baseline(read_table(either_session, odd_data, "ratings"), iterations=6)
     assert_rows(found, expected["movie"] + expected["user"])

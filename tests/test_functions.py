@@ -1,18 +1,19 @@
 """Column expressions."""
 
 import math
+import re
 from datetime import UTC, date, datetime
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
-from reelkin.functions.fields import split_fields
-from reelkin.functions.genres import genre_cosine, genre_set, multi_hot, split_genres
+from reelkin.functions.fields import ID, NUMBER, Line
+from reelkin.functions.genres import GenreBits, genre_set, multi_hot, split_genres
 from reelkin.functions.scalars import constant, is_finite, rounded, utc_date
 from reelkin.functions.vectors import vector_cosine, vector_state
 from reelkin.operators.catalog import genre_features, vocabulary_of
-from tests.building import make_table
+from tests.building import at, make_table
 from tests.comparing import assert_rows
 
 
@@ -20,20 +21,43 @@ def values(rows, column):
     return [row[0] for row in rows.select(column).collect()]
 
 
-def test_fields_split_left_to_right_and_lose_trailing_empties(table):
-    lines = ["".join(chars) for length in range(8) for chars in product("a: ", repeat=length)]
-    expected = [line.split("::") for line in lines]
-    for fields in expected:
-        while fields and not fields[-1]:
-            fields.pop()
-    rows = table("line string", [(line,) for line in [*lines, None]])
-    assert values(rows, split_fields(F.col("line"), "::")) == [*expected, []]
+def fields_of(line):
+    fields = (line or "").split("::")
+    while fields and not fields[-1]:
+        fields.pop()
+    return fields
 
 
-@pytest.mark.parametrize("separator", ["|", ".", "\t", "\\", "$$"])
+def test_matching_whole_lines_agrees_with_splitting_them(table):
+    lines = [None, *("".join(chars) for n in range(8) for chars in product("1: \n", repeat=n))]
+    line = Line(F.col("line"), "::")
+    tests = [*map(line.has_fields, (1, 2, 3)), line.starts_with(ID, ID), line.continues_with(ID, 1)]
+    expected = []
+    for fields in map(fields_of, lines):
+        is_id = [bool(re.fullmatch(ID, field)) for field in fields]
+        counts = [len(fields) >= count for count in (1, 2, 3)]
+        expected.append([*counts, is_id[:2] == [True, True], all(is_id[1:])])
+    assert values(table("line string", [(text,) for text in lines]), F.array(*tests)) == expected
+
+
+def test_very_long_lines_are_matched_whole(table):
+    rows = table("line string", [("1::" + "t" * 500_000 + "::0" * 100_000 + end,) for end in "0x"])
+    line = Line(F.col("line"), "::")
+    tests = F.array(line.has_fields(100_002), line.continues_with(NUMBER, 2))
+    assert values(rows, tests) == [[True, True], [True, False]]
+
+
+@pytest.mark.parametrize("separator", ["|", "*", "\t", "\\", "$$"])
 def test_a_separator_is_taken_literally(table, separator):
-    rows = table("line string", [(f"a{separator}b",)])
-    assert values(rows, split_fields(F.col("line"), separator)) == [["a", "b"]]
+    rows, line = table("line string", [(f"1{separator}2",)]), Line(F.col("line"), separator)
+    parsed = F.struct(line.starts_with(ID, ID), line.leading_value(2), line.pieces())
+    assert values(rows, parsed) == [(True, "2", ["1", "2"])]
+
+
+@pytest.mark.parametrize("separator", ["", " ", ".", "-"])
+def test_a_separator_that_can_be_part_of_a_number_is_refused(spark, separator):
+    with pytest.raises(ValueError, match="cannot separate"):
+        Line(F.col("line"), separator)
 
 
 def test_only_real_numbers_are_finite(table):
@@ -53,7 +77,7 @@ def test_constants_keep_every_bit_and_character(spark):
 
 
 def test_dates_are_in_utc_in_any_session(strained):
-    moments = [datetime(2024, 12, 31, 23, 59, 59, 999999, UTC), datetime(1969, 12, 31, 1, tzinfo=UTC)]
+    moments = [at(microseconds=-1), datetime(1969, 12, 31, 1, tzinfo=UTC)]
     rows = make_table(strained, "moment timestamp", [(moment,) for moment in moments])
     assert values(rows, utc_date("moment")) == [date(2024, 12, 31), date(1969, 12, 31)]
 
@@ -79,10 +103,12 @@ def test_a_lone_genre_still_sets_its_flag(table):
     assert_rows(genre_features(movies, vocabulary_of(movies)), [(3, [1.0])])
 
 
-def test_genre_cosine_is_zero_without_genres(table):
-    pairs = [(["a", "b"], ["b"]), (["a"], []), (None, ["a"])]
-    rows = table("x array<string>, y array<string>", pairs)
-    assert values(rows, genre_cosine("x", "y")) == pytest.approx([0.5**0.5, 0, 0])
+def test_genre_masks_hold_any_number_of_genres(table):
+    genres = [str(n) for n in range(130)]
+    pairs = [(["0", "129"], ["0"]), (genres, genres[:65]), (["1"], []), (None, ["1"])]
+    rows, bits = table("x array<string>, y array<string>", pairs), GenreBits(genres)
+    cosines = values(rows, bits.cosine(bits.mask("x"), bits.mask("y")))
+    assert cosines == pytest.approx([0.5**0.5, 0.5**0.5, 0, 0])
 
 
 def test_vector_cosine_holds_at_any_scale(table):

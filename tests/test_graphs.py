@@ -41,7 +41,8 @@ def test_components_follow_long_chains_and_large_stars(table):
     edges = [*pairwise(chain), *((leaf, 250) for leaf in range(200, 250)), (-7, 2**40)]
     groups = [range(100), range(200, 251), [-7, 2**40], [999]]
     movies = table("movie_id bigint", [(movie,) for group in groups for movie in group])
-    found = connected_components(movies, table("movie_a bigint, movie_b bigint", map(sorted, edges)))
+    pairs = table("movie_a bigint, movie_b bigint", [sorted(edge) for edge in edges])
+    found = connected_components(movies, pairs)
     assert_rows(found, [(movie, min(group), len(group)) for group in groups for movie in group])
 
 
@@ -76,7 +77,9 @@ def test_the_core_is_what_peeling_leaves(either_session, odd_data):
         by_user, by_movie = degrees(core)
         core = [(user, movie) for user, movie in core if min(by_user[user], by_movie[movie]) >= 10]
     sides = zip(("user", "movie"), degrees(core), degrees(links), strict=True)
-    expected = [(side, key, n, whole[key]) for side, kept, whole in sides for key, n in kept.items()]
+    expected = [
+        (side, key, n, whole[key]) for side, kept, whole in sides for key, n in kept.items()
+    ]
     assert 0 < len(core) < len(links)
     assert_rows(graphs.dense_rating_core(either_session, odd_data), expected)
 
@@ -85,7 +88,8 @@ def test_peeling_goes_on_until_a_whole_tail_has_unravelled(table):
     square = [(user, movie, 3.0) for user in (-1, -2) for movie in (0, -1)]
     tail = [(user, movie, 3.0) for user in range(9) for movie in (user, user + 1)]
     found = dense_core(table("ratings", square + tail), min_links=2)
-    assert_rows(found, [("movie", -1, 2, 2), ("movie", 0, 2, 3), ("user", -1, 2, 2), ("user", -2, 2, 2)])
+    movies = [("movie", -1, 2, 2), ("movie", 0, 2, 3)]
+    assert_rows(found, [*movies, ("user", -1, 2, 2), ("user", -2, 2, 2)])
 
 
 def test_planted_communities_are_found(table):

@@ -48,7 +48,7 @@ def assert_lists_the_nearest(spark, found, output, data_dir):
     vectors = {row.entity_id: np.array(row.features) for row in factors}
     units = {movie: y / np.linalg.norm(y) for movie, y in vectors.items() if y.any()}
     best = sorted(units, key=lambda movie: (-(units[movie] @ units[2]).round(6), movie))[:10]
-    titles = {row[0]: row[1] for row in as_tuples(run_sql(data_dir, archive_sql.INGEST_MOVIE_LINES))}
+    titles = dict(row[:2] for row in as_tuples(run_sql(data_dir, archive_sql.INGEST_MOVIE_LINES)))
     expected = [
         (place, movie, titles.get(movie), units[movie] @ units[2], vectors[movie].tolist())
         for place, movie in enumerate(best, start=1)
@@ -62,7 +62,8 @@ def test_similar_by_ratings_runs_from_the_command_line(spark, files, odd_data, t
     arguments = ["job", "similar_by_ratings", "--ratings", files[0], "--output", output]
     cli.run_command(spark, cli.build_parser().parse_args(arguments))
 
-    assert_matches_sql(spark.read.parquet(f"{output}/pairs"), odd_data, archive_sql.SIMILAR_BY_RATINGS)
+    written = spark.read.parquet(f"{output}/pairs")
+    assert_matches_sql(written, odd_data, archive_sql.SIMILAR_BY_RATINGS)
     users = {user for user, _, _ in accepted(odd_data, archive_sql.INGEST_RATING_LINES)}
     assert read_report(spark, output) == {"n_users": len(users)}
     assert not spark.read.parquet(f"{output}/ratings_quarantine").isEmpty()
@@ -118,7 +119,8 @@ def test_a_finished_feature_file_is_clustered_without_the_catalog(spark, files,
     shutil.copy(files[1], catalog)
     clustering.build_genre_feature_file(spark, catalog, prepared)
     Path(catalog).write_text("")
-    found = clustering.catalog_to_genre_clusters(spark, catalog, output, prepared, ClusterSettings(3))
+    three = ClusterSettings(n_clusters=3)
+    found = clustering.catalog_to_genre_clusters(spark, catalog, output, prepared, three)
 
     lines = as_tuples(run_sql(odd_data, archive_sql.BUILD_GENRE_FEATURE_FILE))
     points = np.array([out_line.split("::")[2:] for _, _, out_line in lines], dtype=float)
@@ -153,7 +155,8 @@ def test_a_query_without_tables_of_its_own_writes_its_result(spark, odd_data, tm
 
 def test_options_take_the_types_of_their_parameters():
     parse = cli.build_parser().parse_args
-    job = parse("job similar_by_factors --ratings r --movies m --rank 8 --no-include-anchor".split())
+    command = "job similar_by_factors --ratings r --movies m --rank 8 --no-include-anchor"
+    job = parse(command.split())
     assert (job.rank, job.regularisation, job.include_anchor, job.strict) == (8, 0.01, False, False)
     query = parse("query backfill_anchor_similarity --data-dir d --months 2024-02-01".split())
     assert query.months == [date(2024, 2, 1)]

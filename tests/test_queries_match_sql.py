@@ -144,7 +144,8 @@ def _reads_one_partition(node: dict) -> bool:
 def test_no_executed_plan_has_a_cross_join_row_udf_or_global_window(spark, odd_data, event_log):
     audits.rater_influence(spark, odd_data).collect()
     with next(event_log.glob("local-*")).open() as events:
-        started = (line for line in events if "SQLExecutionStart" in line[:100] and line[-1] == "\n")
+        whole = (line for line in events if line.endswith("\n"))
+        started = (line for line in whole if "SQLExecutionStart" in line[:100])
         plans = [json.loads(line)["sparkPlanInfo"] for line in started]
     operators = [node for plan in plans for node in _operators(plan)]
     windows = [node for node in operators if node["nodeName"] == "Window"]

@@ -50,7 +50,8 @@ def test_roc_areas_count_weights_and_give_ties_half(table):
 
 
 def test_the_blend_predicts_what_held_out_users_like(spark, larger_data, tmp_path):
-    lists = sorted(neighbours.learned_neighbour_ranking(spark, larger_data, str(tmp_path)).collect())
+    found = neighbours.learned_neighbour_ranking(spark, larger_data, str(tmp_path))
+    lists = sorted(found.collect())
     areas = read_report(spark, str(tmp_path))["test_auc"]
     assert areas["score"] > 0.55
     assert areas["score"] >= max(areas.values()) - 0.01

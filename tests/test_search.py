@@ -37,7 +37,7 @@ def brute_force(queries, corpus, k, places=6, barred=()):
 
 
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
-@given(seed=st.integers(0, 2**32), n=st.integers(1, 300), k=st.integers(1, 12), top=st.integers(0, 3))
+@given(st.integers(0, 2**32), st.integers(1, 300), st.integers(1, 12), st.integers(0, 3))
 def test_a_tile_settles_any_number_of_ties_by_id(seed, n, k, top):
     rng = np.random.default_rng(seed)
     queries, corpus = (rng.integers(-top, top + 1, (rows, 2)).astype(float) for rows in (5, n))
@@ -49,13 +49,18 @@ def test_a_tile_settles_any_number_of_ties_by_id(seed, n, k, top):
     assert_rows(found, brute_force(queries, corpus, k, barred=left_out))
 
 
-@pytest.mark.parametrize("limits", [{}, {"tile_vectors": 90}, {"tile_vectors": 30, "cell_vectors": 5}])
+@pytest.mark.parametrize(
+    "limits",
+    [{}, {"tile_vectors": 90}, {"tile_vectors": 30, "cell_vectors": 5}],
+    ids=["one tile", "several tiles", "cells"],
+)
 def test_search_by_dot_product_is_exact_in_every_layout(spark, limits):
     session, rng = limited_session(spark, **limits), np.random.default_rng(1)
     corpus = rng.normal(size=(400, 4)) * rng.lognormal(size=(400, 1))
     queries = rng.normal(size=(60, 4))
     corpus[:3], queries[0] = 0, 0
-    barred = {(q, m) for q, _, m, _ in brute_force(queries, corpus, 3)} | {(1, m) for m in range(396)}
+    barred = {(query, match) for query, _, match, _ in brute_force(queries, corpus, 3)}
+    barred |= {(1, match) for match in range(396)}
 
     found = VectorIndex.for_exact_search(vector_table(session, "match_id", corpus)).search(
         vector_table(session, "query_id", queries),
@@ -108,7 +113,8 @@ def test_diverse_picks_follow_marginal_relevance(spark, table, n_movies):
         picked = []
         while left and len(picked) < 10:
             nearest_pick = cosines[np.ix_(left, picked)].max(axis=1) if picked else 0
-            picked.append(left.pop((0.7 * cosines[anchor, left] - 0.3 * nearest_pick).round(6).argmax()))
+            gains = 0.7 * cosines[anchor, left] - 0.3 * nearest_pick
+            picked.append(left.pop(gains.round(6).argmax()))
             expected.append((anchor, len(picked), picked[-1], cosines[anchor, picked[-1]]))
 
     anchors = table("movie_id bigint", [(0,), (0,), (n_movies - 1,), (999,)])

@@ -146,9 +146,10 @@ def test_setting_heavy_raters_aside_loses_no_pair(either_session):
     assert_rows(found, expected)
 
 
-@pytest.mark.parametrize("sketch_size", [200, 60])
+@pytest.mark.parametrize("sketch_size", [200, 128, 60])
 def test_column_cosines_are_exact_and_nearly_all_found(spark, larger_data, sketch_size):
-    truth = {(a, b): c for a, b, c in as_tuples(run_sql(larger_data, pairs_sql.EXACT_COLUMN_COSINES))}
+    exact = run_sql(larger_data, pairs_sql.EXACT_COLUMN_COSINES)
+    truth = {(a, b): c for a, b, c in as_tuples(exact)}
     ratings = read_table(spark, larger_data, "ratings")
     found = {(a, b): c for a, b, c in as_tuples(high_column_cosines(ratings, 0.3, sketch_size))}
     clear = {pair for pair, cosine in truth.items() if cosine >= 0.35}

@@ -75,7 +75,9 @@ def test_change_sets_are_folded_into_a_full_version(spark, table, tmp_path):
     ],
     ids=["ratings", "catalog"],
 )
-def test_batches_may_come_in_any_order(spark, table, odd_data, tmp_path, kind, base, feed, statement):
+def test_batches_may_come_in_any_order(
+    spark, table, odd_data, tmp_path, kind, base, feed, statement
+):
     store, rows = kind(spark, str(tmp_path)), odd_tables.build()[feed]
     store.load(read_table(spark, odd_data, base))
     for start in (2, 0, 1):
@@ -126,7 +128,8 @@ def test_running_a_month_again_replaces_only_that_month(spark, table, tmp_path):
         return table("ratings", [(1, 231, 4.0, at(days=-70)), *rows])
 
     history = AnchorHistory(spark, str(tmp_path), anchor=231)
-    history.backfill(ratings((1, 5, 2.0, at(days=-40)), (1, 6, 2.0, at(days=-9)), (1, 7, 2.0, at())))
+    one_per_month = [(1, 5, 2.0, at(days=-40)), (1, 6, 2.0, at(days=-9)), (1, 7, 2.0, at())]
+    history.backfill(ratings(*one_per_month))
     history.backfill(ratings((1, 8, -2.0, at(seconds=-1))), [date(2024, 11, 3), date(2024, 12, 1)])
     assert_rows(history.read(), [(8, date(2024, 12, 1), 1, 1, -1), (7, date(2025, 1, 1), 1, 1, 1)])
     newest = Path(history.table.versions()[-1].path)

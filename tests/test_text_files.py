@@ -47,7 +47,8 @@ def test_ratings_ignore_later_fields(spark, text_file):
 
 
 def test_ratings_take_another_separator(spark, text_file):
-    ratings = ArchiveReader(spark, FileFormat(separator=",")).ratings(text_file("7,42,3.5", "1::2::3"))
+    reader = ArchiveReader(spark, FileFormat(separator=","))
+    ratings = reader.ratings(text_file("7,42,3.5", "1::2::3"))
     assert_rows(ratings.select(VALUES), [(7, 42, 3.5)])
 
 
