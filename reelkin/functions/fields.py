@@ -31,7 +31,7 @@ class Line:
         return f"(?:{re.escape(self.separator)})"
 
     def _matches(self, pattern: str) -> Column:
-        return self.text.isNotNull() & self.text.rlike(rf"(?s)\A{pattern}")
+        return F.coalesce(self.text, F.lit("")).rlike(rf"(?s)\A{pattern}")
 
     def _skipping(self, n_fields: int) -> str:
         return rf"(?>.*?(?:{self._gap}|\z)){{{n_fields}}}"

@@ -18,7 +18,7 @@ def ingest_ratings(
     file_format: FileFormat = FileFormat(),
 ) -> DataFrame:
     """Load rating files into a table and a quarantine, and list what became of each line."""
-    run = Run(spark, output, "ingest_ratings", ratings=ratings, file_format=file_format)
+    run = Run(spark, output, "ingest_ratings", file_format=file_format)
     reader = ArchiveReader(spark, file_format, run)
     return _outcomes(reader.ratings(ratings), reader.quarantine("ratings"))
 
@@ -30,7 +30,7 @@ def ingest_movies(
     file_format: FileFormat = FileFormat(),
 ) -> DataFrame:
     """Load a catalog file into a table with one title and one genre list per movie."""
-    run = Run(spark, output, "ingest_movies", movies=movies, file_format=file_format)
+    run = Run(spark, output, "ingest_movies", file_format=file_format)
     lines = ArchiveReader(spark, file_format, run).movies(movies)
     return run.table("catalog", lambda: merge_catalog_lines(lines))
 
@@ -43,8 +43,8 @@ def ingest_features(
     file_format: FileFormat = FileFormat(),
 ) -> DataFrame:
     """Load a feature file into fixed-width vectors, and list what became of each line."""
-    settings = {"features": features, "width": width, "file_format": file_format}
-    reader = ArchiveReader(spark, file_format, Run(spark, output, "ingest_features", **settings))
+    run = Run(spark, output, "ingest_features", width=width, file_format=file_format)
+    reader = ArchiveReader(spark, file_format, run)
     return _outcomes(reader.features(features, width), reader.quarantine("features"))
 
 
@@ -55,7 +55,8 @@ def audit_ratings(
     file_format: FileFormat = FileFormat(),
 ) -> DataFrame:
     """Count the malformed, repeated and off-scale lines of each rating file."""
-    run = Run(spark, output, "audit_ratings", ratings=ratings, file_format=file_format)
+    run = Run(spark, output, "audit_ratings", file_format=file_format)
+    run.pin_input("ratings", ratings)
     parsed = parse_rating_lines(read_lines(spark, ratings, file_format), file_format.separator)
     return run.table("audit", lambda: audit_files(parsed))
 

@@ -71,9 +71,9 @@ def refine_genre_centroids(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Refit the stored centres to the present catalog, keeping their ids, and store them."""
-    run = Run(spark, output, "refine_genre_centroids", data_dir=data_dir)
-    movies = checkpoint(movie_genres(read_table(spark, data_dir, "movies")))
-    start = GenreCentres.from_table(read_table(spark, data_dir, "genre_centroids"), REFIT_PLACES)
+    run = Run(spark, output, "refine_genre_centroids")
+    movies = checkpoint(movie_genres(run.read_input(data_dir, "movies")))
+    start = GenreCentres.from_table(run.read_input(data_dir, "genre_centroids"), REFIT_PLACES)
     refitted = run.table("genre_centroids", lambda: start.refitted(movies).to_table(spark))
     at_start = start.assign(movies).withColumnRenamed("cluster_id", "start_cluster_id")
     at_end = GenreCentres.from_table(refitted, REFIT_PLACES).assign(at_start.drop("sq_dist"))

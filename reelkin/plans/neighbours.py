@@ -33,14 +33,14 @@ def top_neighbours_by_ratings(
     min_common: int = MIN_COMMON,
 ) -> DataFrame:
     """Store a titled list of the most similar movies for every movie."""
-    ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
+    run = Run(spark, output, "top_neighbours_by_ratings", k=k, min_common=min_common)
+    ratings, movies = (run.read_input(data_dir, name) for name in ("ratings", "movies"))
 
     def build() -> DataFrame:
         lists = neighbours.co_rater_neighbours(ratings, k, min_common)
         return attach_titles(lists, movies, "neighbour_id", "neighbour_title")
 
-    settings = {"data_dir": data_dir, "k": k, "min_common": min_common}
-    return Run(spark, output, "top_neighbours_by_ratings", **settings).table("neighbours", build)
+    return run.table("neighbours", build)
 
 
 def top_neighbours_in_cluster(
@@ -82,9 +82,9 @@ def learned_neighbour_ranking(
     The report has the learned weights, and the ROC area of the blend and of each similarity alone
     on users who were kept out of training.
     """
+    run = Run(spark, output, "learned_neighbour_ranking", k=k)
     names = ("ratings", "rating_events", "movies", "movie_vectors")
-    ratings, events, movies, vectors = read_tables(spark, data_dir, *names)
-    run = Run(spark, output, "learned_neighbour_ranking", data_dir=data_dir, k=k)
+    ratings, events, movies, vectors = (run.read_input(data_dir, name) for name in names)
 
     def build() -> DataFrame:
         signals, outcomes = run_concurrently(

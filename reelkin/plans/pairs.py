@@ -14,8 +14,8 @@ def all_pair_similarities(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store the co-rater cosine of every co-rated pair, with the sums behind it."""
-    ratings = read_table(spark, data_dir, "ratings")
-    run = Run(spark, output, "all_pair_similarities", data_dir=data_dir)
+    run = Run(spark, output, "all_pair_similarities")
+    ratings = run.read_input(data_dir, "ratings")
     return run.table("similarities", lambda: similarity.pair_cosine(similarity.pair_stats(ratings)))
 
 

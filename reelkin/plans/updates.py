@@ -11,8 +11,9 @@ from reelkin.operators.neighbours import co_rater_neighbours
 from reelkin.operators.ranking import as_arrays
 from reelkin.scaling.concurrency import run_concurrently
 from reelkin.scaling.sizing import as_lookup
+from reelkin.sources.folders import fingerprint
 from reelkin.sources.scratch import checkpoint, scratch_folder
-from reelkin.sources.tables import read_table, table_fingerprint
+from reelkin.sources.tables import read_table, table_path
 from reelkin.sources.versioned import VersionedTable
 from reelkin.stores.anchor_history import AnchorHistory
 from reelkin.stores.latest import Catalog, CurrentRatings, GenreFeatures
@@ -107,5 +108,5 @@ def _current_catalog(spark: SparkSession, data_dir: str, folder: str) -> Catalog
 
 def _feed(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, str]:
     """A feed and a label for its files, taken first so that it never covers an unread file."""
-    label = f"feed-{table_fingerprint(spark, data_dir, name)}"
+    label = f"feed-{fingerprint(spark, table_path(data_dir, name))}"
     return read_table(spark, data_dir, name), label

@@ -29,7 +29,8 @@ def running_totals(rows: DataFrame, order: Sequence[Column | str], **amounts: Co
         sizes = (per_range[index][name] if index in per_range else 0 for index in ranges)
         starts = constant(list(accumulate(sizes, initial=0)), "array<bigint>")
         totals[name] = F.get(starts, F.col("_range")) + F.sum(amount).over(so_far)
-    return ranged.withColumns(totals).drop("_range")
+    one_range_per_task = ranged.repartitionById(len(ranges) + 1, "_range")
+    return one_range_per_task.withColumns(totals).drop("_range")
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

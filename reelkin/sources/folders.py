@@ -43,14 +43,22 @@ def finished_children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
-def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
-    """The path, size and modification time of every file at or below the path, sorted."""
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of the files at or below the path."""
     files, location = _resolve(spark, path)
-    remaining, found = files.listFiles(location, True), []
-    while remaining.hasNext():
-        status = remaining.next()
-        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
-    return sorted(found)
+    return files.getContentSummary(location).getLength()
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A short text that changes when files of a path or pattern are added, removed or replaced."""
+    files, pattern = _resolve(spark, path)
+    n_files = n_bytes = modified = 0
+    for status in files.globStatus(pattern) or []:
+        content = files.getContentSummary(status.getPath())
+        n_files += content.getFileCount()
+        n_bytes += content.getLength()
+        modified = max(modified, status.getModificationTime())
+    return f"{n_files}-{n_bytes}-{modified}"
 
 
 def move_into_place(spark: SparkSession, draft: str, target: str) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from reelkin.sources import folders
 from reelkin.sources.scratch import scratch_folder
-from reelkin.sources.tables import write_table
+from reelkin.sources.tables import read_table, table_path, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -24,22 +24,38 @@ class Run:
     """A folder with one table per stage of a job, its settings and its report.
 
     Starting the job again on the same folder resumes that run: finished stages are read instead
-    of computed. Resuming with other settings is refused. Without a folder the run goes to scratch
-    space and lasts as long as the application.
+    of computed. Resuming with other settings or changed input is refused, since the finished
+    stages would be stale. Without a folder the run goes to scratch space and lasts as long as the
+    application.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None, job: str, **settings: Any) -> None:
         self.spark = spark
         self.job = job
         self.folder = folder or scratch_folder(spark, job)
-        self._claim(json.loads(json.dumps({"job": job, **settings}, default=asdict)))
-
-    def _claim(self, settings: dict[str, Any]) -> None:
-        path = self.path(SETTINGS_FILE)
+        self._can_resume = folder is not None
+        self._pin(SETTINGS_FILE, json.loads(json.dumps({"job": job, **settings}, default=asdict)))
+
+    def _pin(self, file_name: str, facts: dict[str, Any]) -> None:
+        """Record facts on the first attempt, and hold later attempts to them."""
+        if not self._can_resume:
+            return
+        path = self.path(file_name)
         if not folders.exists(self.spark, path):
-            folders.write_json(self.spark, path, settings)
-        elif (earlier := folders.read_json(self.spark, path)) != settings:
-            raise ValueError(f"{self.folder} holds a run with other settings: {earlier}")
+            folders.write_json(self.spark, path, facts)
+        elif (earlier := folders.read_json(self.spark, path)) != facts:
+            raise ValueError(f"{self.folder} holds another run, with {earlier} instead of {facts}")
+
+    def pin_input(self, name: str, path: str) -> None:
+        """Tie the run to the present state of an input file, folder or pattern."""
+        if self._can_resume:
+            state = {"path": path, "fingerprint": folders.fingerprint(self.spark, path)}
+            self._pin(f"inputs/{name}.json", state)
+
+    def read_input(self, data_dir: str, name: str) -> DataFrame:
+        """Read a table of a data folder, and tie the run to its present state."""
+        self.pin_input(name, table_path(data_dir, name))
+        return read_table(self.spark, data_dir, name)
 
     def path(self, name: str) -> str:
         """Where the run keeps a stage or file."""

@@ -1,6 +1,5 @@
 """The input tables, their declared schemas, and the plain table sink."""
 
-import hashlib
 import posixpath
 from collections.abc import Sequence
 
@@ -49,12 +48,6 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def table_fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:
-    """A short digest that changes whenever a file of the table is added, removed or rewritten."""
-    listing = repr(folders.list_files(spark, table_path(data_dir, name)))
-    return hashlib.sha256(listing.encode()).hexdigest()[:16]
-
-
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:

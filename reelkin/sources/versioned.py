@@ -12,7 +12,8 @@ from reelkin.scaling.sizing import as_lookup
 from reelkin.sources import folders
 from reelkin.sources.tables import empty_table, marked_writer
 
-_FULL, _CHANGES = "full", "changes"
+# A version holds the whole table, one merge's changes, or all changes since the last whole table.
+_FULL, _CHANGES, _FOLDED = "full", "changes", "folded"
 
 
 class Version(NamedTuple):
@@ -27,16 +28,20 @@ class Version(NamedTuple):
 class VersionedTable:
     """A table kept as one Parquet folder per version, for a single writer.
 
-    A version is either the full table or the new rows of some keys, so a merge writes only what
-    changed. It counts once Spark has marked its folder as finished: readers never see half a
-    version, and a stop leaves the last complete one in force. A write whose label is already in
-    the table is skipped, which makes replays harmless. Nothing is overwritten or removed.
+    A merge writes only the keys that changed. A version counts once Spark has marked its folder as
+    finished: readers never see half of one, and a stop leaves the last complete one in force. A
+    write whose label is already in the table is skipped, which makes replays harmless. Nothing is
+    overwritten or removed.
 
     Key columns must not be null. Several rows may share a key, and are then replaced together.
+
+    Attributes:
+        max_change_sets: Once a read has to combine this many change sets, they are folded into one.
+        max_changed_share: If they are by then this large a share of the table, it is rewritten.
     """
 
-    # After this many change sets in a row, the next version is written out in full again.
     max_change_sets = 12
+    max_changed_share = 0.25
 
     def __init__(
         self,
@@ -72,20 +77,14 @@ class VersionedTable:
     def superseded_folders(self) -> list[str]:
         """Folders that the current version no longer needs, for a retention job to expire."""
         versions = self.versions()
-        return [version.path for version in versions[: -len(_since_last_full(versions))]]
+        return [version.path for version in sorted({*versions} - {*_in_use(versions)})]
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current rows, or those of version ``as_of``; none before the first write."""
-        versions = [v for v in self.versions() if as_of is None or v.number <= as_of]
-        if not versions:
+        parts = _in_use([v for v in self.versions() if as_of is None or v.number <= as_of])
+        if not parts:
             return empty_table(self.spark, self.schema)
-        full, *change_sets = map(self._scan, _since_last_full(versions))
-        if not change_sets:
-            return full.select(*self.columns)
-        changes = reduce(DataFrame.unionByName, change_sets)
-        newest = changes.groupBy(*self.key).agg(F.max("_version").alias("_version"))
-        changed = changes.where(~F.col("_removed")).join(newest, newest.columns, "left_semi")
-        return full.join(newest, self.key, "left_anti").unionByName(changed).select(*self.columns)
+        return self._applied(*map(self._scan, parts)).select(*self.columns)
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The current rows that agree with a row of ``wanted`` in all of its columns."""
@@ -101,15 +100,41 @@ class VersionedTable:
         self, rows: DataFrame, remove: DataFrame | None = None, label: str | None = None
     ) -> None:
         """Insert or replace ``rows`` by key, and delete the keys of ``remove`` that get no row."""
+        parts = _in_use(self.versions())
+        if not parts:
+            self.publish(rows, label)
+            return
         changes = self._flagged(rows)
         if remove is not None:
             markers = remove.select(*self.key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(markers, allowMissingColumns=True)
-        if 0 < len(_since_last_full(self.versions())) <= self.max_change_sets:
+        if len(parts) <= self.max_change_sets:
             self._write(changes, _CHANGES, label)
         else:
-            untouched = self.read().join(changes.select(*self.key), self.key, "left_anti")
-            self.publish(untouched.unionByName(rows.select(*self.columns)), label)
+            self._compact(parts, changes.withColumn("_version", F.lit(parts[-1].number + 1)), label)
+
+    def _compact(self, parts: list[Version], changes: DataFrame, label: str | None) -> None:
+        full_size, *change_sizes = (folders.size_in_bytes(self.spark, part.path) for part in parts)
+        full, *change_sets = map(self._scan, parts)
+        if sum(change_sizes) < self.max_changed_share * full_size:
+            self._write(self._newest(*change_sets, changes), _FOLDED, label)
+        else:
+            self._write(self._applied(full, *change_sets, changes), _FULL, label)
+
+    def _newest(self, *change_sets: DataFrame) -> DataFrame:
+        """Each key's rows and removal markers from the last change set that names it."""
+        if len(change_sets) == 1:
+            return change_sets[0]
+        changes = reduce(DataFrame.unionByName, change_sets)
+        newest = changes.groupBy(*self.key).agg(F.max("_version").alias("_version"))
+        return changes.join(newest, newest.columns, "left_semi")
+
+    def _applied(self, full: DataFrame, *change_sets: DataFrame) -> DataFrame:
+        if not change_sets:
+            return full
+        changed_keys = reduce(DataFrame.union, (rows.select(*self.key) for rows in change_sets))
+        changed = self._newest(*change_sets).where(~F.col("_removed"))
+        return full.join(changed_keys, self.key, "left_anti").unionByName(changed)
 
     def _flagged(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.columns, F.lit(False).alias("_removed"))
@@ -123,9 +148,13 @@ class VersionedTable:
             return
         number = self.version_number() + 1
         name = f"{number:010d}.{kind}.{folders.unique_suffix()}.{label or 'unlabelled'}"
-        marked_writer(rows, self.partition_by).parquet(f"{self.folder}/{name}")
+        marked_writer(rows.drop("_version"), self.partition_by).parquet(f"{self.folder}/{name}")
 
 
-def _since_last_full(versions: list[Version]) -> list[Version]:
-    starts = [index for index, version in enumerate(versions) if version.kind == _FULL]
-    return versions[starts[-1] :] if starts else []
+def _in_use(versions: list[Version]) -> list[Version]:
+    """The last full version, followed by the change sets that lead from it to the present."""
+    parts = []
+    for version in versions:
+        earlier = {_FULL: [], _FOLDED: parts[:1], _CHANGES: parts}[version.kind]
+        parts = [*earlier, version]
+    return parts

@@ -34,8 +34,6 @@ STANDING_SCHEMA = (
 )
 _CHANGE_SCHEMA = "is_removal boolean, changed_at timestamp, change_id bigint"
 
-_LOAD = "load"
-
 
 def merge_newer(
     table: VersionedTable,
@@ -81,9 +79,10 @@ class CurrentRatings:
 
     def load(self, ratings: DataFrame) -> None:
         """Fill the table from a ratings table, unless that was done before."""
-        no_event = F.lit(None).cast("bigint").alias("event_id")
-        rows = finite_ratings(ratings).select(*CELL, "rating", "rated_at", no_event)
-        self.table.publish(latest_per_key(rows, CELL, RATING_ORDER), _LOAD)
+        if not self.table.versions():
+            no_event = F.lit(None).cast("bigint").alias("event_id")
+            rows = finite_ratings(ratings).select(*CELL, "rating", "rated_at", no_event)
+            self.table.publish(latest_per_key(rows, CELL, RATING_ORDER))
 
     def apply(self, events: DataFrame, label: str | None = None) -> None:
         """Insert, correct and remove ratings. Batches may repeat and come in any order."""
@@ -103,8 +102,9 @@ class Catalog:
 
     def load(self, movies: DataFrame) -> None:
         """Fill the table from a catalog, unless that was done before."""
-        rows = distinct_movies(movies).withColumn("was_loaded", F.lit(True))
-        self.table.publish(_before_any_change(rows), _LOAD)
+        if not self.table.versions():
+            rows = distinct_movies(movies).withColumn("was_loaded", F.lit(True))
+            self.table.publish(_before_any_change(rows))
 
     def apply(self, changes: DataFrame, label: str | None = None) -> None:
         """Insert, replace and remove movies. Batches may repeat and come in any order."""
@@ -138,9 +138,9 @@ class GenreFeatures:
 
     def load(self, movies: DataFrame) -> None:
         """Encode a catalog, unless that was done before."""
-        if not self.table.has(_LOAD):
-            self.slots.publish(assign_slots(genre_appearances(movies)), _LOAD)
-            self.table.publish(_before_any_change(genre_features(movies, self.vocabulary())), _LOAD)
+        if not self.table.versions():
+            self.slots.publish(assign_slots(genre_appearances(movies)))
+            self.table.publish(_before_any_change(genre_features(movies, self.vocabulary())))
 
     def apply(self, changes: DataFrame) -> None:
         """Give new genres the next slots, then encode changed movies and remove deleted ones."""

@@ -136,10 +136,21 @@ def test_a_run_resumes_only_with_the_same_settings(spark, tmp_path):
     Run(spark, str(tmp_path), "job", model=QUICK).table("stage", lambda: spark.range(3))
     resumed = Run(spark, str(tmp_path), "job", model=QUICK).table("stage", pytest.fail)
     assert resumed.count() == 3
-    with pytest.raises(ValueError, match="other settings"):
+    with pytest.raises(ValueError, match="holds another run"):
         Run(spark, str(tmp_path), "job", model=FactorSettings())
 
 
+def test_a_run_does_not_resume_on_changed_input(spark, tmp_path):
+    def attempt():
+        return Run(spark, str(tmp_path / "output"), "job").read_input(str(tmp_path), "ratings")
+
+    odd_tables.deliver(tmp_path, "ratings", [(1, 2, 3.0)])
+    assert attempt().count() == attempt().count() == 1
+    odd_tables.deliver(tmp_path, "ratings", [(1, 3, 3.0)])
+    with pytest.raises(ValueError, match="holds another run"):
+        attempt()
+
+
 @pytest.mark.parametrize("name", [n for n, query in QUERIES.items() if query not in STATEMENTS])
 def test_queries_without_sql_cope_with_empty_tables(spark, empty_data, name):
     fixed_rows = {"choose_cluster_count": 5, "factor_training_error": 1, "tune_factor_model": 6}

@@ -56,15 +56,21 @@ def test_a_failed_write_leaves_the_last_version_in_force(spark, table, tmp_path)
     assert_rows(stored.read(), [*before, (5, "e")])
 
 
-def test_change_sets_are_folded_into_a_full_version(spark, table, tmp_path):
-    stored = filled_table(spark, tmp_path)
+@pytest.mark.parametrize(("n_rows", "kind"), [(10, "full"), (50_000, "folded")])
+def test_a_table_is_rewritten_only_once_its_changes_are_large(spark, table, tmp_path, n_rows, kind):
+    stored = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    stored.publish(table(SCHEMA, [(key, "old") for key in range(n_rows)]))
     stored.max_change_sets = 2
     for key in (1, 2, 3, 4):
-        stored.merge(table(SCHEMA, [(10 + key, "new")]), remove=table(SCHEMA, [(key,)]))
+        rows = table(SCHEMA, [(-key, "new"), (0, f"edit {key}")])
+        stored.merge(rows, remove=table(SCHEMA, [(key,)]))
+
     kinds = [version.kind for version in stored.versions()]
-    assert kinds == ["full", "changes", "changes", "full", "changes"]
-    assert stored.superseded_folders() == [version.path for version in stored.versions()[:3]]
-    assert_rows(stored.read(), [(key, "new") for key in (11, 12, 13, 14)])
+    assert kinds == ["full", "changes", "changes", kind, "changes"]
+    superseded = stored.versions()[0 if kind == "full" else 1 : 3]
+    assert stored.superseded_folders() == [version.path for version in superseded]
+    kept = [(key, "old") for key in range(5, n_rows)]
+    assert_rows(stored.read(), [*((-key, "new") for key in (1, 2, 3, 4)), (0, "edit 4"), *kept])
 
 
 @pytest.mark.parametrize(
