@@ -6,6 +6,7 @@ A command's options are the parameters of its function, so the two cannot drift
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass
 from datetime import date
@@ -96,11 +97,12 @@ def _add_options(parser: argparse.ArgumentParser, target: Callable) -> None:
             _add_options(parser, parameter.annotation)
             continue
         required = parameter.default is parameter.empty
+        about = re.search(rf"^ +{parameter.name}: (.+)", inspect.getdoc(target), re.MULTILINE)
         parser.add_argument(
             "--" + parameter.name.replace("_", "-"),
             required=required,
             default=None if required else parameter.default,
-            help="path" if required else "default: %(default)s",
+            help="path" if required else f"{about[1] if about else ''} (default: %(default)s)",
             **_option_type(parameter.annotation),
         )
 

@@ -8,7 +8,7 @@ from reelkin.operators.audits import audit_files
 from reelkin.operators.catalog import merge_catalog_lines
 from reelkin.operators.parsing import OK, parse_rating_lines
 from reelkin.sources.runs import Run
-from reelkin.sources.text_files import ArchiveReader, FileFormat, read_lines
+from reelkin.sources.text_files import ArchiveLoader, FileFormat, read_lines
 
 
 def ingest_ratings(
@@ -19,8 +19,8 @@ def ingest_ratings(
 ) -> DataFrame:
     """Load rating files into a table and a quarantine, and list what became of each line."""
     run = Run(spark, output, "ingest_ratings", file_format=file_format)
-    reader = ArchiveReader(spark, file_format, run)
-    return _outcomes(reader.ratings(ratings), reader.quarantine("ratings"))
+    loader = ArchiveLoader(run, file_format)
+    return _outcomes(loader.ratings(ratings), loader.quarantine("ratings"))
 
 
 def ingest_movies(
@@ -31,7 +31,7 @@ def ingest_movies(
 ) -> DataFrame:
     """Load a catalog file into a table with one title and one genre list per movie."""
     run = Run(spark, output, "ingest_movies", file_format=file_format)
-    lines = ArchiveReader(spark, file_format, run).movies(movies)
+    lines = ArchiveLoader(run, file_format).movies(movies)
     return run.table("catalog", lambda: merge_catalog_lines(lines))
 
 
@@ -44,8 +44,8 @@ def ingest_features(
 ) -> DataFrame:
     """Load a feature file into fixed-width vectors, and list what became of each line."""
     run = Run(spark, output, "ingest_features", width=width, file_format=file_format)
-    reader = ArchiveReader(spark, file_format, run)
-    return _outcomes(reader.features(features, width), reader.quarantine("features"))
+    loader = ArchiveLoader(run, file_format)
+    return _outcomes(loader.features(features, width), loader.quarantine("features"))
 
 
 def audit_ratings(

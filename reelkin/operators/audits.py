@@ -13,7 +13,8 @@ from reelkin.scaling.sizing import scalar
 from reelkin.sources.scratch import checkpoint
 
 # The pairs of a user's rows that lie on different movies, from the row count n of each cell.
-_ROW_PAIRS = "(sum(n) * sum(n) - sum(n * n)) div 2"
+# The squares are decimals because they overflow 64 bits long before their difference does.
+_ROW_PAIRS = "(sum(n)::decimal(18) * sum(n) - sum(n::decimal(18) * n)) div 2"
 
 
 def audit_files(parsed: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from reelkin.jobs.similar import ListSettings
 from reelkin.models.factors import FactorSettings
 from reelkin.models.kmeans import ClusterSettings
 from reelkin.operators.parsing import MalformedLineError
+from reelkin.operators.similarity import pairs_for_movie
 from reelkin.plans import archive, archive_sql
 from reelkin.sources.runs import Run, read_report, read_stage
 from tests import odd_tables
@@ -69,6 +70,12 @@ def test_similar_by_ratings_runs_from_the_command_line(spark, files, odd_data, t
     assert not spark.read.parquet(f"{output}/ratings_quarantine").isEmpty()
 
 
+def test_the_table_of_all_pairs_holds_every_anchors_scores(spark, files, odd_data):
+    of_anchor = pairs_for_movie(similar.score_all_pairs(spark, files[0]), 231)
+    scores = of_anchor.drop("dot", "sq_a", "sq_b")
+    assert_matches_sql(scores, odd_data, archive_sql.SIMILAR_BY_RATINGS)
+
+
 def test_a_strict_job_stops_before_it_writes_a_result(spark, files, tmp_path):
     arguments = ["job", "similar_by_ratings", "--ratings", files[0], "--strict"]
     options = cli.build_parser().parse_args([*arguments, "--output", str(tmp_path / "output")])

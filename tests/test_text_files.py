@@ -8,7 +8,15 @@ from reelkin.operators.catalog import format_feature_lines, vocabulary_of
 from reelkin.operators.parsing import MalformedLineError
 from reelkin.sources.runs import Run
 from reelkin.sources.tables import write_table
-from reelkin.sources.text_files import ArchiveReader, FileFormat, read_lines, write_feature_file
+from reelkin.sources.text_files import (
+    ArchiveLoader,
+    FileFormat,
+    read_features,
+    read_lines,
+    read_movies,
+    read_ratings,
+    write_feature_file,
+)
 from tests.comparing import assert_rows
 
 pytestmark = pytest.mark.side_by_side
@@ -42,29 +50,28 @@ def test_lines_are_numbered_in_reading_order_across_files_and_splits(spark, tmp_
 
 
 def test_ratings_ignore_later_fields(spark, text_file):
-    ratings = ArchiveReader(spark).ratings(text_file("1::10::4::999", "1::8589934592::3.5"))
+    ratings = read_ratings(spark, text_file("1::10::4::999", "1::8589934592::3.5"))
     assert_rows(ratings.select(VALUES), [(1, 10, 4.0), (1, 2**33, 3.5)])
 
 
 def test_ratings_take_another_separator(spark, text_file):
-    reader = ArchiveReader(spark, FileFormat(separator=","))
-    ratings = reader.ratings(text_file("7,42,3.5", "1::2::3"))
+    ratings = read_ratings(spark, text_file("7,42,3.5", "1::2::3"), FileFormat(separator=","))
     assert_rows(ratings.select(VALUES), [(7, 42, 3.5)])
 
 
 # The malformed lines in this module are made up for the tests.
 @pytest.mark.parametrize("line", ["1::10", "1.0::10::4", "1::10::NaN", ""])
-def test_strict_reading_names_the_malformed_line(spark, text_file, line):
+def test_reading_fails_by_default_and_names_the_malformed_line(spark, text_file, line):
     with pytest.raises(MalformedLineError, match="'line_id': 2, 'file_name': 'input.dat'"):
-        ArchiveReader(spark, FileFormat(strict=True)).ratings(text_file("1::10::4", line))
+        read_ratings(spark, text_file("1::10::4", line))
 
 
 def test_malformed_lines_are_quarantined_with_their_reason(spark, text_file, tmp_path):
-    reader = ArchiveReader(spark, run=Run(spark, str(tmp_path / "out"), "test"))
-    ratings = reader.ratings(text_file("1::10", "1::10::4", "x::10::4", " ", "1::10::four"))
+    loader = ArchiveLoader(Run(spark, str(tmp_path / "out"), "test"))
+    ratings = loader.ratings(text_file("1::10", "1::10::4", "x::10::4", " ", "1::10::four"))
     assert_rows(ratings, [(2, "input.dat", 1, 10, 4.0)])
     assert_rows(
-        reader.quarantine("ratings"),
+        loader.quarantine("ratings"),
         [
             (1, "input.dat", "short", "1::10"),
             (3, "input.dat", "bad_id", "x::10::4"),
@@ -78,13 +85,13 @@ def test_malformed_lines_are_quarantined_with_their_reason(spark, text_file, tmp
 def test_titles_are_read_untouched(spark, text_file, encoding):
     titles = ["Alpha: Two, The (1995)", '"Quoted" Tale (1990)', "100% Pure (2001)", "Café (1995)"]
     path = text_file(*(f"{n}::{title}::A|B" for n, title in enumerate(titles)), encoding=encoding)
-    movies = ArchiveReader(spark, FileFormat(encoding=encoding)).movies(path)
+    movies = read_movies(spark, path, FileFormat(encoding=encoding))
     assert_rows(movies.select("title", "genres"), [(title, "A|B") for title in titles])
 
 
 def test_feature_lines_are_padded_but_never_cut(spark, text_file):
     path = text_file('1::"T"::1::0', '2::"T"::1::0::', '3::"T"' + "::1" * 19)
-    features = ArchiveReader(spark).features(path).select("movie_id", "features")
+    features = read_features(spark, path, 18, FileFormat()).select("movie_id", "features")
     assert_rows(features, [(movie, [1.0] + [0.0] * 17) for movie in (1, 2)])
 
 
@@ -98,7 +105,7 @@ def test_a_written_feature_file_reads_back_the_same(spark, table, tmp_path):
 
     text = "".join(part.read_text() for part in sorted(folder.glob("part-*")))
     assert text == '2::"Two Lines"::1::1\n2::""::0::0\n1::"Say \\"When\\":"::0::1\n'
-    features = ArchiveReader(spark, FileFormat(strict=True)).features(str(folder), width=2)
+    features = read_features(spark, str(folder), width=2)
     assert_rows(features.drop("file_name"), [(1, 2, [1, 1]), (2, 2, [0, 0]), (3, 1, [0, 1])])
 
 
