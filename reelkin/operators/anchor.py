@@ -8,7 +8,7 @@ from reelkin.functions.scalars import constant, utc_date
 from reelkin.functions.vectors import unit_vector, vector_cosine
 from reelkin.operators.cooccurrence import PAIR
 from reelkin.operators.ranking import top_k
-from reelkin.operators.ratings import finite_ratings, rating_cells
+from reelkin.operators.ratings import rating_cells, single_cells
 from reelkin.operators.similarity import SUMS, as_side, ordered_pairs, pair_cosine, summed_terms
 from reelkin.scaling.sizing import as_lookup
 
@@ -19,11 +19,14 @@ def lookup_movie(rows: DataFrame, movie_id: int) -> DataFrame:
 
 
 def co_ratings(ratings: DataFrame, anchor: int, *also_by: str) -> DataFrame:
-    """Each user's rating cell of the anchor, as side a, beside each of their cells, as side b."""
-    anchor_cells = as_lookup(as_side(rating_cells(lookup_movie(ratings, anchor), *also_by), "a"))
-    by_its_raters = ratings.join(anchor_cells, "user_id", "left_semi")
-    cells = as_side(rating_cells(by_its_raters, *also_by), "b")
-    return anchor_cells.join(cells, "user_id")
+    """Each user's rating cell of the anchor, as side a, beside each of their ratings, as side b.
+
+    Only the anchor's repeats are collapsed. That is enough to keep the join from multiplying rows,
+    and the other ratings are never shuffled while the anchor's cells can be broadcast.
+    """
+    anchor_cells = rating_cells(lookup_movie(ratings, anchor), *also_by)
+    rows = as_side(single_cells(ratings, *also_by), "b")
+    return as_lookup(as_side(anchor_cells, "a")).join(rows, "user_id")
 
 
 def anchor_similarities(ratings: DataFrame, anchor: int, min_common: int = 1) -> DataFrame:
@@ -47,7 +50,7 @@ def monthly_anchor_history(ratings: DataFrame, anchor: int) -> DataFrame:
 
     A pair of ratings counts from the UTC month of the later one.
     """
-    dated = finite_ratings(ratings).where(F.col("rated_at").isNotNull())
+    dated = ratings.where(F.col("rated_at").isNotNull())
     dated = dated.withColumn("month", F.trunc(utc_date("rated_at"), "month"))
     monthly = (
         co_ratings(dated, anchor, "month")

@@ -7,7 +7,7 @@ from reelkin.defaults import RANK, RATING_SCALE
 from reelkin.functions.scalars import is_finite
 from reelkin.functions.vectors import vector_state
 from reelkin.operators.catalog import movie_genres
-from reelkin.operators.ratings import CELL, finite_ratings
+from reelkin.operators.ratings import CELL, rating_cells
 from reelkin.scaling.ordering import running_totals
 from reelkin.scaling.sizing import scalar
 from reelkin.sources.scratch import checkpoint
@@ -83,9 +83,7 @@ def rank_raters(ratings: DataFrame, min_flat_ratings: int = 10) -> DataFrame:
     """Rank all users by the co-rating pairs they create, and flag those who rate all alike."""
     is_flat = (F.sum("n") >= min_flat_ratings) & (F.min("low") == F.max("high"))
     users = checkpoint(
-        finite_ratings(ratings)
-        .groupBy(*CELL)
-        .agg(F.count("*").alias("n"), F.min("rating").alias("low"), F.max("rating").alias("high"))
+        rating_cells(ratings, with_range=True)
         .groupBy("user_id")
         .agg(
             F.sum("n").alias("n_ratings"),

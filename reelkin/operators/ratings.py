@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.scalars import is_finite
@@ -10,6 +10,7 @@ from reelkin.scaling.sizing import as_lookup
 from reelkin.sources.scratch import checkpoint
 
 CELL = ["user_id", "movie_id"]
+CELL_VALUES = ["n", "total", "squares"]
 
 
 class Holdout(NamedTuple):
@@ -28,21 +29,24 @@ def finite_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.where(is_finite("rating"))
 
 
-def rating_cells(ratings: DataFrame, *also_by: Column | str) -> DataFrame:
+def single_cells(ratings: DataFrame, *also_by: str) -> DataFrame:
+    """Each finite rating as a cell of its own; see :func:`rating_cells`."""
+    rating = F.col("rating")
+    values = (F.lit(1).cast("bigint"), rating, rating * rating)
+    named = (value.alias(name) for name, value in zip(CELL_VALUES, values, strict=True))
+    return finite_ratings(ratings).select(*CELL, *also_by, *named)
+
+
+def rating_cells(ratings: DataFrame, *also_by: str, with_range: bool = False) -> DataFrame:
     """Collapse the finite ratings of each user and movie into ``n``, ``total`` and ``squares``.
 
     Every sum over pairs of rows follows from these, so repeats count without being paired.
+    ``with_range`` adds the lowest and highest rating as ``low`` and ``high``.
     """
-    rating = F.col("rating")
-    return (
-        finite_ratings(ratings)
-        .groupBy(*CELL, *also_by)
-        .agg(
-            F.count("*").alias("n"),
-            F.sum(rating).alias("total"),
-            F.sum(rating * rating).alias("squares"),
-        )
-    )
+    aggregates = [F.sum(name).alias(name) for name in CELL_VALUES]
+    if with_range:
+        aggregates += [F.min("total").alias("low"), F.max("total").alias("high")]
+    return single_cells(ratings, *also_by).groupBy(*CELL, *also_by).agg(*aggregates)
 
 
 def rated_links(ratings: DataFrame) -> DataFrame:

@@ -126,18 +126,6 @@ def pearson_pairs(
     It is null if either side is constant. That is decided from the extreme ratings, because a
     variance computed from sums need not come out as exactly zero.
     """
-    rating = F.col("rating")
-    cells = (
-        finite_ratings(ratings)
-        .groupBy(*CELL)
-        .agg(
-            F.count("*").alias("n"),
-            F.sum(rating).alias("total"),
-            F.sum(rating * rating).alias("squares"),
-            F.min(rating).alias("low"),
-            F.max(rating).alias("high"),
-        )
-    )
     moments = [
         *summed_terms(),
         F.sum(F.col("total_a") * F.col("n_b")).alias("sum_a"),
@@ -148,7 +136,7 @@ def pearson_pairs(
     spread = (n * F.col("sq_a") - sum_a * sum_a) * (n * F.col("sq_b") - sum_b * sum_b)
     raw = F.when(F.col("varies") & (spread > 0), (n * F.col("dot") - sum_a * sum_b) / spread**0.5)
     return (
-        aggregate_pairs(cells, ["user_id"], moments)
+        aggregate_pairs(rating_cells(ratings, with_range=True), ["user_id"], moments)
         .where(n >= min_common)
         .select(*PAIR, n, F.when(F.abs(raw) < NOISE, 0.0).otherwise(raw).alias("correlation"))
         .withColumn("shrunk", F.col("correlation") * n / (n + shrinkage))

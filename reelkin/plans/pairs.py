@@ -50,8 +50,8 @@ def ordered_co_ratings(spark: SparkSession, data_dir: str, anchor: int = PAIR_AN
 
 def anchor_pair_terms(spark: SparkSession, data_dir: str, anchor: int = PAIR_ANCHOR) -> DataFrame:
     """What each user adds to the sums of each of the anchor's pairs, to explain its scores."""
-    terms = (term.alias(name) for name, term in similarity.pair_terms().items())
-    return ordered_co_ratings(spark, data_dir, anchor).select("user_id", *PAIR, *terms)
+    by_user = ordered_co_ratings(spark, data_dir, anchor).groupBy("user_id", *PAIR)
+    return by_user.agg(*similarity.summed_terms())
 
 
 def pearson_pair_similarities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,16 +16,19 @@ SUPPORTED_PAIRS_OF_ANCHOR = f"{SUPPORTED_PAIR_COSINES} AND 231 IN (movie_a, movi
 _CELL_PAIRS = f"""
 WITH {FINITE},
 cells AS (
-    SELECT user_id, movie_id, count(*) AS n, sum(rating) AS total, sum(rating * rating) AS squares
-    FROM finite GROUP BY ALL)
+    SELECT user_id, movie_id, count(*) AS n, sum(rating) AS total, sum(rating * rating) AS squares,
+           true AS is_anchor
+    FROM finite WHERE movie_id = 231 GROUP BY user_id, movie_id
+    UNION ALL
+    SELECT user_id, movie_id, 1, rating, rating * rating, false FROM finite)
 SELECT user_id, a.movie_id AS movie_a, a.n AS n_a, a.total AS total_a, a.squares AS squares_a,
        b.movie_id AS movie_b, b.n AS n_b, b.total AS total_b, b.squares AS squares_b
-FROM cells a JOIN cells b USING (user_id)
+FROM cells a JOIN cells b USING (user_id) WHERE a.is_anchor <> b.is_anchor
 """
 
-ANCHOR_CO_RATINGS = f"{_CELL_PAIRS} WHERE movie_a = 231"
+ANCHOR_CO_RATINGS = f"{_CELL_PAIRS} AND a.is_anchor"
 
-ORDERED_CO_RATINGS = f"{_CELL_PAIRS} WHERE movie_a < movie_b AND 231 IN (movie_a, movie_b)"
+ORDERED_CO_RATINGS = f"{_CELL_PAIRS} AND movie_a < movie_b"
 
 ANCHOR_PAIR_TERMS = f"""
 WITH {FINITE}

@@ -76,9 +76,3 @@ def task_count(spark: SparkSession, work: float, per_task: int) -> int:
     cores = spark.sparkContext.defaultParallelism
     most = _MAX_TASK_MULTIPLE * max(cores, shuffle_partitions(spark))
     return min(most, max(cores, math.ceil(work / per_task)))
-
-
-def spread_over_cores(scan: DataFrame) -> DataFrame:
-    """Rebalance a scan of few or unsplittable files before costly per-row work."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan

@@ -65,13 +65,17 @@ class Run:
         """True if an earlier attempt completed the stage."""
         return folders.is_finished(self.spark, self.path(name))
 
+    def read(self, name: str) -> DataFrame:
+        """The table of a finished stage."""
+        return read_stage(self.spark, self.folder, name)
+
     def table(
         self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """The stage's table, built and written first unless it is already finished."""
         if self.is_finished(name):
             logger.info("%s: keeping finished stage %s", self.job, name)
-            return read_stage(self.spark, self.folder, name)
+            return self.read(name)
         rows = build()
         if not folders.exists(self.spark, self.path(name + SCHEMA_SUFFIX)):
             folders.write_json(self.spark, self.path(name + SCHEMA_SUFFIX), rows.schema.jsonValue())

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelkin.functions.scalars import rounded
 from reelkin.operators.changes import given_ratings
 from reelkin.operators.cooccurrence import PAIR
-from reelkin.operators.ratings import CELL, finite_ratings, rating_cells
+from reelkin.operators.ratings import CELL, CELL_VALUES, finite_ratings, rating_cells
 from reelkin.operators.similarity import (
     SUMS,
     as_side,
@@ -27,8 +27,6 @@ PAIR_SCHEMA = (
 )
 CHANGE_SCHEMA = "movie_a bigint, movie_b bigint, n_before bigint, n_common bigint, cosine double"
 
-_CELL_VALUES = ["n", "total", "squares"]
-
 # A sum of squares that shrinks to less than this share has lost too many digits to subtraction.
 _CANCELLED = 1e-4
 
@@ -121,7 +119,7 @@ class PairTable:
 
         def cells(prefix: str, events: DataFrame) -> DataFrame:
             rows = ratings_after(base, events.join(users, "user_id", "left_semi"))
-            return rating_cells(rows).toDF(*CELL, *(prefix + name for name in _CELL_VALUES))
+            return rating_cells(rows).toDF(*CELL, *(prefix + name for name in CELL_VALUES))
 
         both = cells("old_", old_events).join(cells("new_", all_events), CELL, "full")
         return checkpoint(both.fillna(0))
@@ -129,7 +127,7 @@ class PairTable:
 
 def _pair_deltas(cells: DataFrame) -> DataFrame:
     """How the sums move. Only pairs with a changed cell on at least one side are formed."""
-    before, after = (F.array(*(p + name for name in _CELL_VALUES)) for p in ("old_", "new_"))
+    before, after = (F.array(*(p + name for name in CELL_VALUES)) for p in ("old_", "new_"))
     cells = cells.withColumn("changed", before != after)
     # A pair of two changed cells is met from either end, and counted from one.
     counts_here = ~F.col("changed_b") | (F.col("movie_a") < F.col("movie_b"))
