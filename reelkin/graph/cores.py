@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.ratings import rated_links, stack_sides
-from reelkin.scaling.edges import edges_by
+from reelkin.scaling.edges import rating_edges
 from reelkin.sources.scratch import checkpoint
 
 
@@ -23,10 +23,7 @@ def dense_core(ratings: DataFrame, min_links: int = 10) -> DataFrame:
     def with_all_links(key: str, core: DataFrame) -> DataFrame:
         return core.join(links.groupBy(key).agg(F.count("*").alias("all_links")), key)
 
-    with (
-        edges_by(links, "movie_id", "user_id") as by_movie,
-        edges_by(links, "user_id", "movie_id") as by_user,
-    ):
+    with rating_edges(links) as (by_movie, by_user):
         movies = checkpoint(survivors("movie_id", links))
         before, after = None, movies.count()
         while after != before:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelkin.operators.anchor import lookup_movie
 from reelkin.operators.neighbours import LINK
 from reelkin.operators.ratings import rated_links
-from reelkin.scaling.edges import edges_by, iterate
+from reelkin.scaling.edges import edges_by, iterate, rating_edges
 from reelkin.scaling.sizing import scalar
 from reelkin.sources.scratch import checkpoint
 from reelkin.sources.tables import empty_table
@@ -26,10 +26,7 @@ def random_walk(
     at_anchor = (F.col("movie_id") == anchor).cast("double")
     received, degree = F.sum(F.col("mass") / F.col("degree")), F.count("*").alias("degree")
 
-    with (
-        edges_by(links, "movie_id", "user_id") as by_movie,
-        edges_by(links, "user_id", "movie_id") as by_user,
-    ):
+    with rating_edges(links) as (by_movie, by_user):
 
         def step(movies: DataFrame) -> DataFrame:
             users = by_movie(movies).groupBy("user_id").agg(received.alias("mass"), degree)
@@ -55,7 +52,7 @@ def fewest_hops(links: DataFrame, sources: DataFrame) -> DataFrame:
     via_id = F.when(F.col("length") == 0, F.col("via_id")).otherwise(F.col("movie_id"))
     way = F.struct((F.col("hops") + F.col("length")).alias("hops"), via_id.alias("via_id"))
 
-    with edges_by(edges, *LINK) as follow:
+    with edges_by(edges, *LINK, order="movie_id") as follow:
 
         def step(known: DataFrame) -> DataFrame:
             best = follow(known).groupBy("neighbour_id").agg(F.min(way).alias("way"))

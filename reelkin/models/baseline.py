@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelkin.defaults import SHRINKAGE
 from reelkin.operators.ratings import finite_ratings, rating_cells, stack_sides
-from reelkin.scaling.edges import edges_by, iterate
+from reelkin.scaling.edges import iterate, rating_edges
 from reelkin.scaling.sizing import scalar
 from reelkin.scaling.skew import Transform
 from reelkin.sources.scratch import checkpoint
@@ -29,10 +29,7 @@ def fit_baseline(ratings: DataFrame, iterations: int = 20, damping: float = SHRI
     def half_step(key: str, attach: Transform, other: DataFrame) -> DataFrame:
         return offsets(key, attach(other.drop("n_ratings")))
 
-    with (
-        edges_by(cells, "movie_id", "user_id") as by_movie,
-        edges_by(cells, "user_id", "movie_id") as by_user,
-    ):
+    with rating_edges(cells) as (by_movie, by_user):
         movies = iterate(
             offsets("movie_id", cells.withColumn("offset", F.lit(0.0))),
             lambda current: half_step("movie_id", by_user, half_step("user_id", by_movie, current)),

@@ -59,23 +59,25 @@ def high_column_cosines(
 
 
 def well_supported_pairs(
-    ratings: DataFrame, min_common: int = 20, heavy_movies: int = 250
+    ratings: DataFrame, min_common: int = 20, heavy_ratings: int = 250
 ) -> DataFrame:
     """``n_common`` and ``cosine`` of pairs with ``min_common`` co-ratings, sparing heavy raters.
 
     A rater's cost grows with the square of their history. So each movie sets aside its heaviest
-    raters, among those with more than ``heavy_movies`` movies, as long as they cannot give any pair
+    raters, among those with more than ``heavy_ratings`` rows, as long as they cannot give any pair
     more than half of ``min_common``. Pairs that reach the other half without them are the
     candidates, and only these look up what was set aside. No qualifying pair is lost.
     """
     budget = min_common // 2
-    cells = checkpoint(rating_cells(ratings))
-    aside = as_lookup(_heaviest_cells(cells, heavy_movies, budget))
-    screened = aggregate_pairs(cells.join(aside, CELL, "left_anti"), ["user_id"], summed_terms())
+    heavy = as_lookup(ratings.groupBy("user_id").count().where(F.col("count") > heavy_ratings))
+    heavy_cells = checkpoint(rating_cells(ratings.join(heavy, "user_id", "left_semi")))
+    aside = as_lookup(_heaviest_cells(heavy_cells, budget))
+    remaining = rating_cells(ratings.join(aside, CELL, "left_anti"))
+    screened = aggregate_pairs(remaining, ["user_id"], summed_terms())
     candidates = checkpoint(screened.where(F.col("n_common") >= min_common - budget))
 
     is_aside = aside.select(*CELL, F.lit(True).alias("aside"))
-    of_heavy_raters = cells.join(aside, "user_id", "left_semi").join(is_aside, CELL, "left")
+    of_heavy_raters = heavy_cells.join(is_aside, CELL, "left")
     # A co-rating that both movies set aside is found from either end, and counted from one.
     counts_here = F.col("aside_b").isNull() | (F.col("movie_a") < F.col("movie_b"))
     missed = (
@@ -90,19 +92,17 @@ def well_supported_pairs(
     return scored.where(F.col("cosine").isNotNull()).select(*PAIR, "n_common", "cosine")
 
 
-def _heaviest_cells(cells: DataFrame, heavy_movies: int, budget: int) -> DataFrame:
+def _heaviest_cells(cells: DataFrame, budget: int) -> DataFrame:
     """Per movie, its heaviest raters' cells, worth at most ``budget`` co-ratings to any pair.
 
     All movies rank the raters alike. The co-raters that a pair loses therefore all lie in the
     longer of its two lists, and the pair loses one budget at most.
     """
-    heavy = (
-        cells.groupBy("user_id")
-        .agg(F.count("*").alias("n_movies"), F.max("n").alias("most_repeats"))
-        .where(F.col("n_movies") > heavy_movies)
+    raters = cells.groupBy("user_id").agg(
+        F.count("*").alias("n_movies"), F.max("n").alias("most_repeats")
     )
-    of_heavy = cells.join(as_lookup(heavy), "user_id")
-    heaviest = top_k_per(of_heavy, "movie_id", [F.desc("n_movies"), "user_id"], budget)
+    sized = cells.join(as_lookup(raters), "user_id")
+    heaviest = top_k_per(sized, "movie_id", [F.desc("n_movies"), "user_id"], budget)
     so_far = Window.partitionBy("movie_id").orderBy("place")
     spent = F.sum(F.col("n") * F.col("most_repeats")).over(so_far)
     return heaviest.withColumn("spent", spent).where(F.col("spent") <= budget).select(cells.columns)

@@ -1,26 +1,32 @@
 """Edge tables that an iterative job joins again and again."""
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from reelkin.scaling.limits import Limits
 from reelkin.scaling.sizing import shuffle_partitions
 from reelkin.scaling.skew import KeySplit, Transform
 from reelkin.sources.scratch import checkpoint
 
 
 @contextmanager
-def edges_by(edges: DataFrame, source: str, target: str) -> Iterator[Transform]:
+def edges_by(edges: DataFrame, source: str, target: str, order: str) -> Iterator[Transform]:
     """Yield a function that joins one row of values per ``source`` node onto its edges.
 
     The edges are partitioned by source once, hot sources over several shards, and cached for the
     block. Each call then moves only node values, never edges. A lost executor's share of the cache
-    is rebuilt from ``edges``, which should be a checkpoint or a stored table.
+    is rebuilt from ``edges``, which should be a checkpoint or a stored table. Sorting by the end
+    with more nodes, given as ``order``, makes its hash table lookups hit the processor's cache.
     """
     split = KeySplit.measure(edges, [source], [target])
-    partitions = shuffle_partitions(edges.sparkSession)
-    placed = split.scatter(edges).repartition(partitions, *split.group_columns).persist()
+    # A hash join cannot spill, so the partitions grow in number rather than in size.
+    needed = math.ceil(split.n_rows / Limits.of(edges.sparkSession).ratings_per_block)
+    partitions = max(needed, shuffle_partitions(edges.sparkSession))
+    placed = split.scatter(edges).repartition(partitions, *split.group_columns)
+    placed = placed.sortWithinPartitions(order).persist()
 
     def attach(values: DataFrame) -> DataFrame:
         return placed.join(split.replicate(values).hint("shuffle_hash"), split.group_columns)
@@ -33,6 +39,16 @@ def edges_by(edges: DataFrame, source: str, target: str) -> Iterator[Transform]:
         placed.unpersist()
 
 
+@contextmanager
+def rating_edges(cells: DataFrame) -> Iterator[tuple[Transform, Transform]]:
+    """:func:`edges_by` for both ends of stored user-movie cells: by movie, and by user."""
+    with (
+        edges_by(cells, "movie_id", "user_id", order="user_id") as by_movie,
+        edges_by(cells, "user_id", "movie_id", order="user_id") as by_user,
+    ):
+        yield by_movie, by_user
+
+
 def iterate(state: DataFrame, step: Transform, times: int) -> DataFrame:
     """Apply ``step`` repeatedly, with a checkpoint after each pass.
 

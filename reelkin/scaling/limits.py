@@ -16,7 +16,7 @@ class Limits:
         hot_key_rows: A key with more rows than this is split over several tasks.
         chunk_rows: The most rows of one key that meet each other in a task, per side.
         pairs_per_task: The number of co-ratings that a task should sum.
-        ratings_per_block: The most ratings in one block of a factor model.
+        ratings_per_block: The most ratings that one task of an iterative job holds in memory.
         model_rows: The most genres or centre weights in a model that is held in memory.
         tile_vectors: The most vectors that a search task scores its queries against.
         cell_vectors: The number of vectors per cell that a search index aims for.

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkin.functions.scalars import constant
+from reelkin.scaling.sizing import shuffle_partitions
 from reelkin.scaling.skew import KeySplit
 from reelkin.sources.scratch import checkpoint
 
@@ -29,7 +30,7 @@ def running_totals(rows: DataFrame, order: Sequence[Column | str], **amounts: Co
         sizes = (per_range[index][name] if index in per_range else 0 for index in ranges)
         starts = constant(list(accumulate(sizes, initial=0)), "array<bigint>")
         totals[name] = F.get(starts, F.col("_range")) + F.sum(amount).over(so_far)
-    one_range_per_task = ranged.repartitionById(len(ranges) + 1, "_range")
+    one_range_per_task = ranged.repartitionById(shuffle_partitions(rows.sparkSession), "_range")
     return one_range_per_task.withColumns(totals).drop("_range")
 
 

@@ -100,11 +100,18 @@ def test_the_next_row_is_found_for_hot_and_ordinary_keys(strained):
 
 def test_placed_edges_are_not_shuffled_again(spark):
     edges = checkpoint(skewed(spark, 3000))
-    with edges_by(edges, "key", "id") as attach:
+    with edges_by(edges, "key", "id", order="id") as attach:
         plan = executed_plan(attach(spark.range(5).toDF("key")))
     assert "Exchange" not in plan[: plan.index("InMemoryTableScan")]
 
 
+def test_placed_edges_survive_the_loss_of_their_cache(spark):
+    edges = checkpoint(skewed(spark, 3000))
+    with edges_by(edges, "key", "id", order="id") as attach:
+        spark.catalog.clearCache()
+        assert attach(spark.range(1).toDF("key")).count() == 1000
+
+
 def test_scratch_tables_live_under_the_shared_checkpoint_folder(spark):
     with temporary_table(spark, spark.range(3)) as stored:
         path = stored.inputFiles()[0]

@@ -140,7 +140,7 @@ def test_setting_heavy_raters_aside_loses_no_pair(either_session):
         for movie in rng.sample(range(30), size)
     ]
     rows += [(1, 4, 1.0), (4, 9, 2.0), (4, 9, 2.0), (50, 60, 3.0)] + [(50, 61, 1.5)] * 8
-    found = well_supported_pairs(make_table(either_session, "ratings", rows), 8, heavy_movies=10)
+    found = well_supported_pairs(make_table(either_session, "ratings", rows), 8, heavy_ratings=10)
     expected = [(a, b, n, cosine) for a, b, n, *_, cosine in brute_force(rows) if n >= 8]
     assert len(expected) > 50
     assert_rows(found, expected)
