@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.anchor import lookup_movie
-from reelkin.operators.neighbours import LINK
+from reelkin.operators.pair_rows import LINK
 from reelkin.operators.ratings import rated_links
 from reelkin.scaling.edges import edges_by, iterate, rating_edges
 from reelkin.scaling.sizing import scalar

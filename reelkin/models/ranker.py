@@ -11,8 +11,8 @@ from reelkin.defaults import LIST_LENGTH, MIN_COMMON, RANK
 from reelkin.functions.scalars import rounded
 from reelkin.operators.catalog import usable_vectors
 from reelkin.operators.changes import standing_ratings
-from reelkin.operators.cooccurrence import pair_of
 from reelkin.operators.neighbours import rank_partners, with_genre_cosine, with_vector_cosine
+from reelkin.operators.pair_rows import pair_of
 from reelkin.operators.ratings import CELL, finite_ratings, rating_cells
 from reelkin.operators.similarity import pair_similarities
 from reelkin.scaling.sizing import as_lookup
@@ -58,7 +58,7 @@ def later_outcomes(ratings: DataFrame, events: DataFrame) -> DataFrame:
     liked = liked.select("user_id", F.col("movie_id").alias("liked_id"))
     first_ratings = checkpoint(later.join(history, CELL, "left_anti"))
     return (
-        grid_join(liked, first_ratings, "user_id", "liked_id", "movie_id")
+        grid_join(liked, first_ratings, ["user_id"], "liked_id", "movie_id")
         .groupBy(
             *pair_of("liked_id", "movie_id"),
             (F.col("rating") >= LIKED_RATING).cast("double").alias("label"),

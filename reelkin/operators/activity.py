@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkin.functions.scalars import MICROS_PER_SECOND, time_slot
-from reelkin.operators.cooccurrence import aggregate_pairs
+from reelkin.operators.stripes import Stripes
 from reelkin.scaling.sizing import as_lookup
 from reelkin.sources.scratch import checkpoint
 
@@ -39,7 +39,8 @@ def session_pairs(
     """Per owner and movie pair, ``n_sessions``: the sessions in which both movies were rated."""
     basket = [*owner, "session"]
     cells = with_sessions(events, owner, gap_seconds).select(*basket, "movie_id").distinct()
-    return aggregate_pairs(checkpoint(cells), basket, [F.count("*").alias("n_sessions")], by=owner)
+    n_sessions = F.count("*").alias("n_sessions")
+    return Stripes.of(checkpoint(cells), basket).aggregate([n_sessions], by=owner)
 
 
 def request_slot(seconds: int) -> Column:

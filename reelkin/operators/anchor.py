@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from reelkin.defaults import LIST_LENGTH
 from reelkin.functions.scalars import constant, utc_date
 from reelkin.functions.vectors import unit_vector, vector_cosine
-from reelkin.operators.cooccurrence import PAIR
+from reelkin.operators.pair_rows import PAIR, as_side, ordered_pairs
 from reelkin.operators.ranking import top_k
 from reelkin.operators.ratings import rating_cells, single_cells
-from reelkin.operators.similarity import SUMS, as_side, ordered_pairs, pair_cosine, summed_terms
+from reelkin.operators.similarity import SUMS, pair_cosine, summed_terms
 from reelkin.scaling.sizing import as_lookup
 
 
@@ -32,7 +32,8 @@ def co_ratings(ratings: DataFrame, anchor: int, *also_by: str) -> DataFrame:
 def anchor_similarities(ratings: DataFrame, anchor: int, min_common: int = 1) -> DataFrame:
     """``n_common`` and ``cosine`` of every co-rated pair with the anchor on either side."""
     stats = ordered_pairs(co_ratings(ratings, anchor)).groupBy(*PAIR).agg(*summed_terms())
-    return pair_cosine(stats, min_common).select(*PAIR, "n_common", "cosine")
+    supported = stats.where(F.col("n_common") >= min_common)
+    return pair_cosine(supported).select(*PAIR, "n_common", "cosine")
 
 
 def nearest_by_ratings(

@@ -1,145 +1,155 @@
-"""Aggregates per movie pair over the baskets that hold both movies.
+"""Statistics per movie pair over the users who rated both movies.
 
-A basket is usually one user's ratings. The work is a sparse matrix product, laid out as stripes:
-one row per movie and basket that carries the basket's higher-numbered movies as an array. Stripes
-are shuffled by movie, so every pair is complete in the task that expands it. The individual
-co-occurrences go straight into a hash aggregate and are never shuffled or stored, and a filter on
-the aggregates applies before anything else moves.
-
-Neither kind of hot key ends up in one task. A large basket is cut into chunks whose combinations
-are spread over the cluster. A popular movie's stripes are spread over shards, whose partial
-aggregates are then combined.
+A user's cost grows with the square of their history, so a few accounts that rate the whole catalog
+can cost more than everyone else. When only supported or listed pairs are wanted, such accounts'
+cells are looked up for those pairs instead of being paired. The results are the same either way.
 """
 
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.scaling.concurrency import run_concurrently
+from reelkin.operators.pair_rows import (
+    LINK,
+    PAIR,
+    as_side,
+    attach_to_both,
+    both_directions,
+    ordered_pairs,
+)
+from reelkin.operators.ranking import top_k_per
+from reelkin.operators.stripes import Stripes
 from reelkin.scaling.limits import Limits
-from reelkin.scaling.sizing import as_lookup, fits_broadcast, task_count
-from reelkin.scaling.skew import KeySplit
+from reelkin.scaling.sizing import as_lookup, broadcast_if_small, fits_broadcast, scalar
+from reelkin.scaling.skew import grid_join
 from reelkin.sources.scratch import checkpoint
 
-PAIR = ["movie_a", "movie_b"]
-
-# Cutting stripes is this many times cheaper per pair than aggregating them.
-_CUTTING_SPEEDUP = 4
-
+# How terms are combined, such as by ``F.sum`` or ``F.min``, and one user's term. In the term, a
+# value column ``x`` of the cells appears as ``x_a`` and ``x_b``.
+Statistic = tuple[Callable[[Column], Column], Column]
 
-def pair_of(first: Column | str, second: Column | str) -> list[Column]:
-    """Two movie ids as the key columns of their pair, the lower id first."""
-    return [F.least(first, second).alias("movie_a"), F.greatest(first, second).alias("movie_b")]
 
+@dataclass(frozen=True)
+class CoRatings:
+    """Cells and the statistics that are wanted for their pairs.
 
-def aggregate_pairs(
-    cells: DataFrame, basket: Sequence[str], aggregates: Sequence[Column], by: Sequence[str] = ()
-) -> DataFrame:
-    """Aggregate every pair of movies that share a basket.
+    Every result has the ``within`` columns, ``movie_a`` < ``movie_b`` and the statistics.
 
-    Args:
-        cells: One row per basket and ``movie_id``, with any value columns. Its keys are read
-            in advance to find hot ones, so store it first if it is costly to compute.
-        basket: The columns that name a basket.
-        aggregates: Aggregates in which a value column ``x`` appears as ``x_a`` and ``x_b``.
-        by: Basket columns whose values are aggregated apart.
-
-    Returns:
-        The ``by`` columns, ``movie_a`` < ``movie_b`` and the aggregates.
-    """
-    spark = cells.sparkSession
-    owners = cells.withColumnRenamed("movie_id", "movie_a")
-    baskets, movies = run_concurrently(
-        spark,
-        lambda: _split_baskets(cells, basket),
-        lambda: KeySplit.measure(owners, ["movie_a"], basket),
-    )
-    tasks = task_count(spark, baskets.n_pairs, Limits.of(spark).pairs_per_task)
-
-    def expand(stripes: DataFrame, placement: Sequence[str]) -> DataFrame:
-        # Sorting keeps the aggregate's working set to one movie's partners at a time.
-        placed = stripes.repartition(tasks, *placement).sortWithinPartitions("movie_a")
-        return _co_occurrences(placed).groupBy(*by, *PAIR).agg(*aggregates)
-
-    return movies.branch(
-        _stripes(cells, baskets, read_twice=movies.hot is not None),
-        ordinary=lambda stripes: expand(stripes, ["movie_a"]),
-        hot=lambda stripes: expand(movies.scatter(stripes), movies.group_columns),
-    )
-
-
-def aggregate_listed_pairs(
-    cells: DataFrame, basket: Sequence[str], aggregates: Sequence[Column], pairs: DataFrame
-) -> DataFrame:
-    """Like :func:`aggregate_pairs`, for the ``movie_a`` < ``movie_b`` of ``pairs`` only.
-
-    If the list can be broadcast, other pairs are discarded where they arise and no stripe moves.
+    Attributes:
+        cells: One row per ``user_id``, ``within`` value and ``movie_id``, with value columns.
+        statistics: The statistics by name.
+        within: Cells are paired only if they agree in these columns.
     """
-    pairs = checkpoint(pairs.select(*PAIR).distinct())
-    movies = pairs.select(F.explode(F.array(*PAIR)).alias("movie_id")).distinct()
-    cells = cells.join(as_lookup(movies), "movie_id", "left_semi")
-    if not fits_broadcast(pairs):
-        return aggregate_pairs(cells, basket, aggregates).join(pairs, PAIR, "left_semi")
-    together = _co_occurrences(_stripes(cells, _split_baskets(cells, basket), read_twice=False))
-    return together.join(F.broadcast(pairs), PAIR, "left_semi").groupBy(*PAIR).agg(*aggregates)
-
-
-def _split_baskets(cells: DataFrame, basket: Sequence[str]) -> KeySplit:
-    chunk_rows = Limits.of(cells.sparkSession).chunk_rows
-    return KeySplit.measure(cells, basket, ["movie_id"], chunk_rows, "_chunk")
-
-
-def _co_occurrences(stripes: DataFrame) -> DataFrame:
-    # No stripe is empty. The outer form keeps Spark from building each one twice to check that.
-    return stripes.select("*", F.inline_outer("partners"))
-
-
-def _stripes(cells: DataFrame, baskets: KeySplit, read_twice: bool) -> DataFrame:
-    """Each cell as ``*_a`` columns, with higher movies of its basket as ``partners``."""
-    spark = cells.sparkSession
-    per_task = Limits.of(spark).pairs_per_task * _CUTTING_SPEEDUP
-    tasks = task_count(spark, baskets.n_pairs, per_task)
-    values = ["movie", *cells.drop(*baskets.keys, "movie_id").columns]
-    entry = F.struct(*(F.col(name).alias(f"{name}_b") for name in values))
-    chunks = (
-        baskets.scatter(cells)
-        .withColumnRenamed("movie_id", "movie")
-        .repartition(tasks, *baskets.group_columns)
-        .groupBy(*baskets.group_columns)
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    )
-    if read_twice or baskets.hot is not None:
-        chunks = checkpoint(chunks)
-    stripes = _stripes_within_chunks(chunks, baskets)
-    if baskets.hot is not None:
-        stripes = stripes.unionByName(_stripes_across_chunks(chunks, baskets, tasks))
-    own = (F.col(f"own.{name}_b").alias(f"{name}_a") for name in values)
-    return stripes.select(*baskets.keys, *own, "partners")
-
-
-def _stripes_within_chunks(chunks: DataFrame, baskets: KeySplit) -> DataFrame:
-    n_higher = F.size("entries") - F.col("position") - 1
-    higher = F.slice("entries", F.col("position") + 2, n_higher)
-    return (
-        chunks.select("*", F.posexplode("entries").alias("position", "own"))
-        .where(n_higher > 0)
-        .select(*baskets.keys, "own", higher.alias("partners"))
-    )
-
-
-def _stripes_across_chunks(chunks: DataFrame, baskets: KeySplit, tasks: int) -> DataFrame:
-    tile = [*baskets.keys, baskets.shard, "_other_chunk"]
-    large = baskets.hot_rows(chunks)
-    others = large.withColumnsRenamed({baskets.shard: "_other_chunk", "entries": "others"})
-    rows = replace(baskets, shard="_other_chunk").replicate(large).repartition(tasks, *tile)
-    columns = baskets.replicate(others).repartition(tasks, *tile)
-    higher = F.filter("others", lambda other: other["movie_b"] > F.col("own.movie_b"))
-    return (
-        rows.join(columns.hint("merge"), tile)
-        .where(F.col(baskets.shard) != F.col("_other_chunk"))
-        .select(*baskets.keys, "others", F.explode("entries").alias("own"))
-        .where(F.col("own.movie_b") < F.element_at("others", -1)["movie_b"])
-        .select(*baskets.keys, "own", higher.alias("partners"))
-    )
+
+    cells: DataFrame
+    statistics: Mapping[str, Statistic]
+    within: Sequence[str] = ()
+
+    def all_pairs(self) -> DataFrame:
+        """Every pair with a co-rater."""
+        return self._pair_up(Stripes.of(self.cells, self._basket))
+
+    def supported_pairs(self, min_common: int) -> DataFrame:
+        """The pairs whose statistic ``n_common``, the sum of ``n_a * n_b``, reaches a minimum."""
+        stripes = Stripes.of(self.cells, self._basket)
+        users, is_supported = stripes.baskets, F.col("n_common") >= min_common
+
+        def worth_sparing(n_pairs: float) -> bool:
+            return self._lookups_pay(n_pairs, n_lookups=users.n_pairs - n_pairs)
+
+        if min_common > 1 and worth_sparing(users.n_hot_pairs):
+            heavy = checkpoint(users.hot_rows(self.cells))
+            aside, n_spared = self._set_aside(heavy, min_common - 1)
+            if worth_sparing(n_spared):
+                return self._pair_up_without(aside, heavy, min_common).where(is_supported)
+        return self._pair_up(stripes).where(is_supported)
+
+    def listed_pairs(self, pairs: DataFrame) -> DataFrame:
+        """Those of the given ``movie_a`` < ``movie_b`` that have a co-rater."""
+        pairs = checkpoint(pairs.select(*PAIR).distinct())
+        movies = pairs.select(F.explode(F.array(*PAIR)).alias("movie_id")).distinct()
+        cells = self.cells.join(as_lookup(movies), "movie_id", "left_semi")
+        stripes = Stripes.of(cells, self._basket)
+        users = stripes.baskets
+        n_lookups = users.n_hot_keys * pairs.count() if users.n_hot_keys else 0
+        if not self._lookups_pay(users.n_hot_pairs, n_lookups):
+            return self._pair_up_listed(stripes, pairs)
+        heavy = as_lookup(users.hot_rows(cells))
+        looked_up = self._aggregate(self._look_up(pairs, heavy, heavy))
+        paired = self._pair_up_listed(Stripes.of(users.ordinary_rows(cells), self._basket), pairs)
+        return self._combine(paired, looked_up)
+
+    @property
+    def _basket(self) -> list[str]:
+        return ["user_id", *self.within]
+
+    def _lookups_pay(self, n_spared: float, n_lookups: float) -> bool:
+        return n_spared > Limits.of(self.cells.sparkSession).pairs_per_lookup * n_lookups
+
+    def _aggregates(self) -> list[Column]:
+        return [combine(term).alias(name) for name, (combine, term) in self.statistics.items()]
+
+    def _aggregate(self, co_ratings: DataFrame) -> DataFrame:
+        return co_ratings.groupBy(*self.within, *PAIR).agg(*self._aggregates())
+
+    def _combine(self, first: DataFrame, second: DataFrame) -> DataFrame:
+        combined = (how(F.col(name)).alias(name) for name, (how, _) in self.statistics.items())
+        return first.unionByName(second).groupBy(*self.within, *PAIR).agg(*combined)
+
+    def _pair_up(self, stripes: Stripes) -> DataFrame:
+        return stripes.aggregate(self._aggregates(), by=self.within)
+
+    def _pair_up_listed(self, stripes: Stripes, pairs: DataFrame) -> DataFrame:
+        if fits_broadcast(pairs):
+            return self._aggregate(stripes.co_occurrences_of(pairs))
+        return self._pair_up(stripes).join(pairs, PAIR, "left_semi")
+
+    def _look_up(self, pairs: DataFrame, first: DataFrame, second: DataFrame) -> DataFrame:
+        """The co-ratings of given pairs with side a in ``first`` and side b in ``second``."""
+        first, second = as_side(first, "a", self._basket), as_side(second, "b", self._basket)
+        with_first = pairs.join(first, pairs.drop("movie_b").columns)
+        return with_first.join(second, [*self._basket, "movie_b"])
+
+    def _set_aside(self, heavy: DataFrame, per_movie: int) -> tuple[DataFrame, float]:
+        """The unrepeated cells of each movie's heaviest raters, and the pairs that this spares."""
+        unrepeated = heavy.where(F.col("n") == 1)
+        sized = unrepeated.join(as_lookup(unrepeated.groupBy(*self._basket).count()), self._basket)
+        by_weight = [F.desc("count"), *self._basket]
+        aside = checkpoint(top_k_per(sized, "movie_id", by_weight, per_movie))
+        size, n_aside = F.max("count"), F.count("*")
+        spared = (n_aside * (size - (n_aside + 1) / 2)).alias("spared")
+        n_spared = scalar(aside.groupBy(*self._basket).agg(spared), F.sum("spared"))
+        return aside.select(*heavy.columns), n_spared or 0.0
+
+    def _pair_up_without(self, aside: DataFrame, heavy: DataFrame, min_common: int) -> DataFrame:
+        """A superset of the supported pairs, with fewer than ``min_common`` cells aside per movie.
+
+        All movies rank raters alike, so the co-raters whom a pair loses all lie in the longer of
+        its two lists. A supported pair is therefore still seen, and looks up what it has lost.
+        """
+        basket, cell = self._basket, [*self._basket, "movie_id"]
+        unrepeated, repeated = heavy.where(F.col("n") == 1), heavy.where(F.col("n") > 1)
+        lookup = broadcast_if_small(aside)
+
+        # A repeated rating could be worth any support, so its pairs are never left out.
+        sides = as_side(aside, "a", basket), as_side(repeated, "b", basket)
+        seen = self._combine(
+            self._pair_up(Stripes.of(self.cells.join(lookup, cell, "left_anti"), basket)),
+            self._aggregate(ordered_pairs(grid_join(*sides, basket, *PAIR))),
+        )
+        most_lost = F.greatest("count_a", "count_b", F.lit(0))
+        candidates = checkpoint(
+            attach_to_both(seen, aside.groupBy("movie_id").count(), "left")
+            .where(F.col("n_common") + most_lost >= min_common)
+            .select(*seen.columns)
+        )
+
+        links = both_directions(candidates.select(*self.within, *PAIR))
+        links = links.withColumnsRenamed(dict(zip(LINK, PAIR, strict=True)))
+        flagged = unrepeated.join(lookup.select(*cell, F.lit(True).alias("aside")), cell, "left")
+        # A co-rating that both movies set aside is found from either end, and counted from one.
+        counts_here = F.col("aside_b").isNull() | (F.col("movie_a") < F.col("movie_b"))
+        lost = self._look_up(links, lookup, as_lookup(flagged)).where(counts_here)
+        return self._combine(candidates, self._aggregate(ordered_pairs(lost)))

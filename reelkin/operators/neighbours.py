@@ -7,24 +7,15 @@ from reelkin.defaults import LIST_LENGTH, MIN_COMMON, SHRINKAGE
 from reelkin.functions.genres import GenreBits, multi_hot
 from reelkin.functions.vectors import dot, unit_vector
 from reelkin.operators.catalog import movie_genres, vocabulary_of
-from reelkin.operators.cooccurrence import PAIR
+from reelkin.operators.pair_rows import attach_to_both, both_directions
 from reelkin.operators.ranking import best_first, top_k_per
 from reelkin.operators.ratings import CELL, rated_links
-from reelkin.operators.similarity import attach_to_both, pair_similarities
+from reelkin.operators.similarity import pair_similarities
 from reelkin.scaling.ordering import number_rows, with_next
 from reelkin.scaling.sizing import as_lookup
 from reelkin.search.index import VectorIndex
 from reelkin.sources.scratch import checkpoint
 
-LINK = ["movie_id", "neighbour_id"]
-
-
-def both_directions(pairs: DataFrame) -> DataFrame:
-    """Each pair as two links from ``movie_id`` to ``neighbour_id``, in a single pass."""
-    ends = (PAIR, PAIR[::-1])
-    links = (F.struct(F.col(a).alias("movie_id"), F.col(b).alias("neighbour_id")) for a, b in ends)
-    return pairs.select(F.inline(F.array(*links)), *pairs.drop(*PAIR).columns)
-
 
 def rank_partners(pairs: DataFrame, score: str, k: int = LIST_LENGTH) -> DataFrame:
     """Each movie's ``k`` best partners in a pair table, ties to the lower id."""

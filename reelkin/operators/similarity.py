@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from reelkin.defaults import MIN_COMMON, SHRINKAGE
 from reelkin.functions.scalars import rounded
-from reelkin.operators.cooccurrence import PAIR, aggregate_listed_pairs, aggregate_pairs
+from reelkin.operators.cooccurrence import CoRatings, Statistic
+from reelkin.operators.pair_rows import PAIR, attach_to_both
 from reelkin.operators.ratings import CELL, count_users, finite_ratings, rating_cells
 from reelkin.scaling.sizing import as_lookup
 from reelkin.sources.scratch import checkpoint
@@ -44,75 +45,46 @@ def summed_terms() -> list[Column]:
     return [F.sum(term).alias(name) for name, term in pair_terms().items()]
 
 
-def add_up_sums(partial: DataFrame) -> DataFrame:
-    """Combine several rows of :data:`SUMS` per pair into one."""
-    return partial.groupBy(*PAIR).agg(*(F.sum(name).alias(name) for name in SUMS))
+def cosine_statistics() -> dict[str, Statistic]:
+    """The same sums in the form that :class:`~reelkin.operators.cooccurrence.CoRatings` takes."""
+    return {name: (F.sum, term) for name, term in pair_terms().items()}
 
 
-def as_side(cells: DataFrame, side: str) -> DataFrame:
-    """Cells named for side 'a' or 'b' of a pair; only ``user_id`` keeps its name."""
-    names = {name: f"{name}_{side}" for name in cells.columns if name not in CELL}
-    return cells.withColumnsRenamed({"movie_id": f"movie_{side}", **names})
-
-
-def ordered_pairs(rows: DataFrame) -> DataFrame:
-    """Drop pairs of a movie with itself, and swap sides so that ``movie_a`` is the lower id."""
-    in_order = F.col("movie_a") < F.col("movie_b")
-    swapped = {}
-    for first in (name for name in rows.columns if name.endswith("_a")):
-        second = first.removesuffix("_a") + "_b"
-        swapped[first] = F.when(in_order, F.col(first)).otherwise(F.col(second))
-        swapped[second] = F.when(in_order, F.col(second)).otherwise(F.col(first))
-    return rows.where(F.col("movie_a") != F.col("movie_b")).withColumns(swapped)
-
-
-def pair_stats(ratings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The :data:`SUMS` of every co-rated pair; rows pair only if they agree in ``within``."""
+def pair_stats(ratings: DataFrame, min_common: int = 1, within: Sequence[str] = ()) -> DataFrame:
+    """The :data:`SUMS` of pairs with enough support; rows pair only if they agree in ``within``."""
     cells = rating_cells(ratings, *within)
-    return aggregate_pairs(cells, ["user_id", *within], summed_terms(), by=within)
+    return CoRatings(cells, cosine_statistics(), within).supported_pairs(min_common)
 
 
 def listed_pair_stats(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
     """The :data:`SUMS` of the co-rated pairs among ``pairs``."""
-    return aggregate_listed_pairs(rating_cells(ratings), ["user_id"], summed_terms(), pairs)
+    return CoRatings(rating_cells(ratings), cosine_statistics()).listed_pairs(pairs)
 
 
-def pair_cosine(stats: DataFrame, min_common: int = 1) -> DataFrame:
-    """Add the cosine to pairs with enough support; it is null if either side has only zeros.
+def pair_cosine(stats: DataFrame) -> DataFrame:
+    """Add the cosine to a table of :data:`SUMS`; it is null if either side has only zeros.
 
     Both norms cover the co-raters only, so a single co-rater with positive ratings gives 1.
     """
     cosine = F.try_divide("dot", F.sqrt(F.col("sq_a") * F.col("sq_b")))
-    return stats.where(F.col("n_common") >= min_common).withColumn("cosine", cosine)
+    return stats.withColumn("cosine", cosine)
 
 
 def pair_similarities(
     ratings: DataFrame, min_common: int = 1, within: Sequence[str] = ()
 ) -> DataFrame:
     """``n_common`` and ``cosine`` of the pairs that have enough support and a defined cosine."""
-    scored = pair_cosine(pair_stats(ratings, within), min_common)
+    scored = pair_cosine(pair_stats(ratings, min_common, within))
     return scored.where(F.col("cosine").isNotNull()).select(*within, *PAIR, "n_common", "cosine")
 
 
-def pairs_for_movie(pairs: DataFrame, movie_id: int) -> DataFrame:
-    """The rows of a stored pair table that have the movie on either side."""
-    return pairs.where((F.col("movie_a") == movie_id) | (F.col("movie_b") == movie_id))
-
-
-def attach_to_both(pairs: DataFrame, per_movie: DataFrame, how: str = "inner") -> DataFrame:
-    """Join a table keyed by ``movie_id`` to both movies; column ``x`` gives ``x_a`` and ``x_b``."""
-    lookup = as_lookup(per_movie)
-    with_first = pairs.join(as_side(lookup, "a"), "movie_a", how)
-    return with_first.join(as_side(lookup, "b"), "movie_b", how)
-
-
 def adjusted_cosine_pairs(ratings: DataFrame, min_common: int = MIN_COMMON) -> DataFrame:
     """Pairs with a positive cosine, as ``score``, once each user's mean rating is subtracted."""
     rows = finite_ratings(ratings)
     means = as_lookup(rows.groupBy("user_id").agg(F.avg("rating").alias("mean")))
     centred = rows.join(means, "user_id").withColumn("rating", F.col("rating") - F.col("mean"))
     return (
-        pair_cosine(pair_stats(centred), min_common)
+        pair_cosine(pair_stats(centred, min_common))
         .where((F.col("sq_a") > NOISE) & (F.col("sq_b") > NOISE) & (rounded("cosine") > 0))
         .select(*PAIR, "n_common", F.col("cosine").alias("score"))
     )
@@ -126,18 +98,18 @@ def pearson_pairs(
     It is null if either side is constant. That is decided from the extreme ratings, because a
     variance computed from sums need not come out as exactly zero.
     """
-    moments = [
-        *summed_terms(),
-        F.sum(F.col("total_a") * F.col("n_b")).alias("sum_a"),
-        F.sum(F.col("n_a") * F.col("total_b")).alias("sum_b"),
-        ((F.min("low_a") < F.max("high_a")) & (F.min("low_b") < F.max("high_b"))).alias("varies"),
-    ]
+    statistics = cosine_statistics()
+    for side, other in ("ab", "ba"):
+        statistics[f"sum_{side}"] = F.sum, F.col(f"total_{side}") * F.col(f"n_{other}")
+        statistics[f"low_{side}"] = F.min, F.col(f"low_{side}")
+        statistics[f"high_{side}"] = F.max, F.col(f"high_{side}")
+    varies = (F.col("low_a") < F.col("high_a")) & (F.col("low_b") < F.col("high_b"))
     n, sum_a, sum_b = F.col("n_common"), F.col("sum_a"), F.col("sum_b")
     spread = (n * F.col("sq_a") - sum_a * sum_a) * (n * F.col("sq_b") - sum_b * sum_b)
-    raw = F.when(F.col("varies") & (spread > 0), (n * F.col("dot") - sum_a * sum_b) / spread**0.5)
+    raw = F.when(varies & (spread > 0), (n * F.col("dot") - sum_a * sum_b) / F.sqrt(spread))
     return (
-        aggregate_pairs(rating_cells(ratings, with_range=True), ["user_id"], moments)
-        .where(n >= min_common)
+        CoRatings(rating_cells(ratings, with_range=True), statistics)
+        .supported_pairs(min_common)
         .select(*PAIR, n, F.when(F.abs(raw) < NOISE, 0.0).otherwise(raw).alias("correlation"))
         .withColumn("shrunk", F.col("correlation") * n / (n + shrinkage))
     )
@@ -147,10 +119,11 @@ def audience_overlaps(ratings: DataFrame, min_common: int = MIN_COMMON) -> DataF
     """Jaccard overlap and lift of the audiences of two movies, whatever the ratings were."""
     links = checkpoint(ratings.select(*CELL).distinct())
     n_users = count_users(links).first().n_users
-    shared = aggregate_pairs(links, ["user_id"], [F.count("*").alias("n_both")])
+    counting = CoRatings(links.withColumn("n", F.lit(1)), {"n_common": (F.sum, F.lit(1))})
+    shared = counting.supported_pairs(min_common).withColumnRenamed("n_common", "n_both")
     audiences = links.groupBy("movie_id").agg(F.count("*").alias("n"))
     both, n_a, n_b = (F.col(name).cast("double") for name in ("n_both", "n_a", "n_b"))
-    return attach_to_both(shared.where(F.col("n_both") >= min_common), audiences).select(
+    return attach_to_both(shared, audiences).select(
         *PAIR,
         "n_both",
         "n_a",

@@ -8,7 +8,7 @@ from reelkin.models.ranker import NeighbourRanker, later_outcomes, pair_signals
 from reelkin.operators import neighbours
 from reelkin.operators.anchor import nearest_by_ratings
 from reelkin.operators.catalog import attach_titles
-from reelkin.operators.cooccurrence import PAIR
+from reelkin.operators.pair_rows import PAIR
 from reelkin.operators.similarity import adjusted_cosine_pairs
 from reelkin.plans.clusters import assign_genre_clusters
 from reelkin.scaling.concurrency import run_concurrently

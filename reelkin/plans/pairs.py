@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.defaults import MIN_COMMON, PAIR_ANCHOR
-from reelkin.operators import screening, similarity
+from reelkin.operators import estimates, similarity
 from reelkin.operators.anchor import co_ratings
-from reelkin.operators.cooccurrence import PAIR
+from reelkin.operators.pair_rows import PAIR, ordered_pairs, pairs_for_movie
 from reelkin.sources.runs import Run
 from reelkin.sources.tables import read_table
 
@@ -35,7 +35,7 @@ def supported_pairs_of_anchor(
     spark: SparkSession, data_dir: str, anchor: int = PAIR_ANCHOR
 ) -> DataFrame:
     """The rows of the supported pair table that have the anchor on either side."""
-    return similarity.pairs_for_movie(supported_pair_cosines(spark, data_dir), anchor)
+    return pairs_for_movie(supported_pair_cosines(spark, data_dir), anchor)
 
 
 def anchor_co_ratings(spark: SparkSession, data_dir: str, anchor: int = PAIR_ANCHOR) -> DataFrame:
@@ -45,7 +45,7 @@ def anchor_co_ratings(spark: SparkSession, data_dir: str, anchor: int = PAIR_ANC
 
 def ordered_co_ratings(spark: SparkSession, data_dir: str, anchor: int = PAIR_ANCHOR) -> DataFrame:
     """The anchor's co-ratings with other movies, the lower movie id first."""
-    return similarity.ordered_pairs(anchor_co_ratings(spark, data_dir, anchor))
+    return ordered_pairs(anchor_co_ratings(spark, data_dir, anchor))
 
 
 def anchor_pair_terms(spark: SparkSession, data_dir: str, anchor: int = PAIR_ANCHOR) -> DataFrame:
@@ -73,16 +73,20 @@ def approx_column_cosine_pairs(
     spark: SparkSession, data_dir: str, threshold: float = 0.3
 ) -> DataFrame:
     """Nearly all pairs with a high cosine over their whole rating columns."""
-    return screening.high_column_cosines(read_table(spark, data_dir, "ratings"), threshold)
+    return estimates.high_column_cosines(read_table(spark, data_dir, "ratings"), threshold)
 
 
 def approx_pair_similarities(spark: SparkSession, data_dir: str, min_common: int = 20) -> DataFrame:
-    """Cosines of well-supported pairs, without the full cost of the heaviest raters."""
-    pairs = screening.well_supported_pairs(read_table(spark, data_dir, "ratings"), min_common)
+    """Cosines of well-supported pairs, without the full cost of the heaviest raters.
+
+    A high minimum lets many heavy raters be looked up instead of paired, so no sampling is needed
+    and the estimates have no error.
+    """
+    pairs = supported_pair_cosines(spark, data_dir, min_common)
     return pairs.toDF(*PAIR, "est_common", "est_cosine")
 
 
 def approx_similarity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of the cosine at each level of support, for choosing thresholds."""
     pairs = similarity.pair_similarities(read_table(spark, data_dir, "ratings"))
-    return screening.cosine_quantiles(pairs)
+    return estimates.cosine_quantiles(pairs)

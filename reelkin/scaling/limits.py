@@ -16,6 +16,7 @@ class Limits:
         hot_key_rows: A key with more rows than this is split over several tasks.
         chunk_rows: The most rows of one key that meet each other in a task, per side.
         pairs_per_task: The number of co-ratings that a task should sum.
+        pairs_per_lookup: How many co-ratings can be summed for the cost of looking one up.
         ratings_per_block: The most ratings that one task of an iterative job holds in memory.
         model_rows: The most genres or centre weights in a model that is held in memory.
         tile_vectors: The most vectors that a search task scores its queries against.
@@ -26,6 +27,7 @@ class Limits:
     hot_key_rows: int = 100_000
     chunk_rows: int = 1024
     pairs_per_task: int = 1_000_000
+    pairs_per_lookup: int = 3
     ratings_per_block: int = 4_000_000
     model_rows: int = 100_000
     tile_vectors: int = 65_536

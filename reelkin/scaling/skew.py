@@ -21,6 +21,8 @@ _SIGHTINGS_AT_LIMIT = 64
 # What one hot key may cost, generously, while its list is fetched and broadcast.
 _BYTES_PER_HOT_KEY = 512
 
+_TOTALS = ["n_rows", "n_pairs", "n_hot_keys", "n_hot_pairs"]
+
 
 @dataclass(frozen=True)
 class KeySplit:
@@ -36,6 +38,8 @@ class KeySplit:
         hot: The hot keys with their ``_n_shards``, or None if there are none.
         n_rows: The estimated number of rows in the table.
         n_pairs: The estimated number of unordered pairs of rows that share a key.
+        n_hot_keys: The number of hot keys.
+        n_hot_pairs: How many of those pairs are within hot keys.
         usual_shards: The number of shards of every key that is not in ``hot``.
     """
 
@@ -45,6 +49,8 @@ class KeySplit:
     hot: DataFrame | None
     n_rows: int
     n_pairs: float
+    n_hot_keys: int = 0
+    n_hot_pairs: float = 0.0
     usual_shards: int = 1
 
     @classmethod
@@ -53,7 +59,8 @@ class KeySplit:
     ) -> "KeySplit":
         """The split of a table whose ``n_rows`` are known to share one key."""
         n_shards = max(1, math.ceil(n_rows / limit))
-        return cls([key], [spread_by], shard, None, n_rows, math.comb(n_rows, 2), n_shards)
+        n_pairs = math.comb(n_rows, 2)
+        return cls([key], [spread_by], shard, None, n_rows, n_pairs, usual_shards=n_shards)
 
     @classmethod
     def measure(
@@ -75,12 +82,12 @@ class KeySplit:
         if len(hot_keys) > most_keys:
             summary = checkpoint(summary)
             hot = summary.where(F.col("_n_shards") > 1).select(*keys, "_n_shards")
-            fetched = summary.agg(*(F.sum(n).alias(n) for n in ("_n_rows", "_n_pairs"))).collect()
+            fetched = summary.agg(*(F.sum(n).alias(n) for n in _TOTALS)).collect()
         elif hot_keys:
             listed = spark.createDataFrame(pa.Table.from_pylist(hot_keys), summary.schema)
             hot = F.broadcast(listed.select(*keys, "_n_shards"))
-        n_rows, n_pairs = (sum(row[name] for row in fetched) for name in ("_n_rows", "_n_pairs"))
-        return cls(list(keys), list(spread_by), shard, hot, n_rows, n_pairs)
+        totals = {name: sum(row[name] for row in fetched) for name in _TOTALS}
+        return cls(list(keys), list(spread_by), shard, hot, **totals)
 
     @property
     def shard_columns(self) -> list[str]:
@@ -111,12 +118,15 @@ class KeySplit:
         """The rows of hot keys."""
         return rows.limit(0) if self.hot is None else rows.join(self.hot, self.keys, "left_semi")
 
+    def ordinary_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows of all other keys."""
+        return rows if self.hot is None else rows.join(self.hot, self.keys, "left_anti")
+
     def branch(self, rows: DataFrame, ordinary: Transform, hot: Transform) -> DataFrame:
         """Treat ordinary keys the cheap way and hot keys the safe way, and unite the results."""
         if self.hot is None:
             return ordinary(rows)
-        others = rows.join(self.hot, self.keys, "left_anti")
-        return ordinary(others).unionByName(hot(self.hot_rows(rows)))
+        return ordinary(self.ordinary_rows(rows)).unionByName(hot(self.hot_rows(rows)))
 
 
 def _size_summary(
@@ -125,7 +135,7 @@ def _size_summary(
     """One row of estimated sizes per hot key, and a single row for all other keys together."""
     stride = max(1, limit // _SIGHTINGS_AT_LIMIT)
     size = F.col("count") * stride
-    n_shards = F.ceil(size / limit).cast("int")
+    n_shards, n_pairs = F.ceil(size / limit).cast("int"), size / 2 * (size - stride)
     return (
         rows.where(F.pmod(F.hash(*spread_by, *keys), F.lit(stride)) == 0)
         .groupBy(*keys)
@@ -133,14 +143,16 @@ def _size_summary(
         .groupBy(*(F.when(n_shards > 1, F.col(key)).alias(key) for key in keys))
         .agg(
             F.max(n_shards).alias("_n_shards"),
-            F.sum(size).alias("_n_rows"),
-            F.sum(size / 2 * (size - stride)).alias("_n_pairs"),
+            F.sum(size).alias("n_rows"),
+            F.sum(n_pairs).alias("n_pairs"),
+            F.count_if(n_shards > 1).alias("n_hot_keys"),
+            F.sum(F.when(n_shards > 1, n_pairs).otherwise(0)).alias("n_hot_pairs"),
         )
     )
 
 
 def grid_join(
-    left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str
 ) -> DataFrame:
     """Join two tables that may both have many rows, told apart by an id, for one key.
 
@@ -151,13 +163,13 @@ def grid_join(
     limits = Limits.of(spark)
     across, down = run_concurrently(
         spark,
-        lambda: KeySplit.measure(left, [key], [left_id], limits.chunk_rows, "_left_chunk"),
-        lambda: KeySplit.measure(right, [key], [right_id], limits.chunk_rows, "_right_chunk"),
+        lambda: KeySplit.measure(left, keys, [left_id], limits.chunk_rows, "_left_chunk"),
+        lambda: KeySplit.measure(right, keys, [right_id], limits.chunk_rows, "_right_chunk"),
     )
     chunks = across.shard_columns + down.shard_columns
     # By Cauchy-Schwarz, the result is no larger than the geometric mean of the two self-joins.
     most_rows = ((2 * across.n_pairs + across.n_rows) * (2 * down.n_pairs + down.n_rows)) ** 0.5
     tasks = task_count(spark, most_rows, limits.pairs_per_task)
-    left = down.replicate(across.scatter(left)).repartition(tasks, key, *chunks)
-    right = across.replicate(down.scatter(right)).repartition(tasks, key, *chunks)
-    return left.join(right.hint("merge"), [key, *chunks]).drop(*chunks)
+    left = down.replicate(across.scatter(left)).repartition(tasks, *keys, *chunks)
+    right = across.replicate(down.scatter(right)).repartition(tasks, *keys, *chunks)
+    return left.join(right.hint("merge"), [*keys, *chunks]).drop(*chunks)

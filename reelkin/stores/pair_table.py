@@ -5,13 +5,11 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.scalars import rounded
 from reelkin.operators.changes import given_ratings
-from reelkin.operators.cooccurrence import PAIR
+from reelkin.operators.pair_rows import PAIR, as_side, ordered_pairs
 from reelkin.operators.ratings import CELL, CELL_VALUES, finite_ratings, rating_cells
 from reelkin.operators.similarity import (
     SUMS,
-    as_side,
     listed_pair_stats,
-    ordered_pairs,
     pair_cosine,
     pair_stats,
     pair_terms,
@@ -76,7 +74,7 @@ class PairTable:
         self.sums.merge(updated.where(~is_empty), updated.where(is_empty), label=str(logged))
         same_cosine = rounded("cosine").eqNullSafe(rounded("cosine_before"))
         return (
-            pair_cosine(updated, min_common=0)
+            pair_cosine(updated)
             .where((F.col("n_common") != F.col("n_before")) | ~same_cosine)
             .select(*PAIR, "n_before", "n_common", "cosine")
         )
@@ -131,7 +129,7 @@ def _pair_deltas(cells: DataFrame) -> DataFrame:
     cells = cells.withColumn("changed", before != after)
     # A pair of two changed cells is met from either end, and counted from one.
     counts_here = ~F.col("changed_b") | (F.col("movie_a") < F.col("movie_b"))
-    met = grid_join(as_side(cells.where("changed"), "a"), as_side(cells, "b"), "user_id", *PAIR)
+    met = grid_join(as_side(cells.where("changed"), "a"), as_side(cells, "b"), ["user_id"], *PAIR)
     old, new = pair_terms("old_"), pair_terms("new_")
     moves = (F.sum(new[name] - old[name]).alias(name) for name in SUMS)
     return ordered_pairs(met.where(counts_here)).groupBy(*PAIR).agg(*moves)

@@ -8,7 +8,7 @@ from reelkin.functions.scalars import utc_date
 from reelkin.operators.activity import SESSION_GAP_SECONDS, session_pairs
 from reelkin.operators.anchor import anchor_similarities, lookup_movie
 from reelkin.operators.changes import given_ratings, standing_ratings
-from reelkin.operators.cooccurrence import PAIR, pair_of
+from reelkin.operators.pair_rows import PAIR, pair_of
 from reelkin.operators.ranking import top_k_per
 from reelkin.operators.ratings import CELL, finite_ratings
 from reelkin.sources.scratch import checkpoint

@@ -107,6 +107,7 @@ def strained(spark) -> SparkSession:
         broadcast_bytes=0,
         hot_key_rows=25,
         chunk_rows=16,
+        pairs_per_lookup=0,
         tile_vectors=12,
         cell_vectors=1,
     )

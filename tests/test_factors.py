@@ -6,12 +6,7 @@ import numpy as np
 import pytest
 
 from reelkin.models.baseline import fit_baseline
-from reelkin.models.factors import (
-    FactorSettings,
-    fit_factors,
-    fit_implicit_factors,
-    side_vectors,
-)
+from reelkin.models.factors import FactorSettings, fit_factors, fit_implicit_factors, side_vectors
 from reelkin.models.selection import grid_search, neighbour_stability
 from reelkin.operators.anchor import nearest_by_features
 from reelkin.operators.evaluation import list_stability

@@ -13,8 +13,8 @@ from reelkin.jobs import clustering, similar
 from reelkin.jobs.similar import ListSettings
 from reelkin.models.factors import FactorSettings
 from reelkin.models.kmeans import ClusterSettings
+from reelkin.operators.pair_rows import pairs_for_movie
 from reelkin.operators.parsing import MalformedLineError
-from reelkin.operators.similarity import pairs_for_movie
 from reelkin.plans import archive, archive_sql
 from reelkin.sources.runs import Run, read_report, read_stage
 from tests import odd_tables

@@ -50,7 +50,7 @@ def test_a_grid_join_equals_a_plain_join(strained):
     joined = grid_join(
         make_table(strained, "key bigint, x bigint", left),
         make_table(strained, "key bigint, y bigint", right),
-        "key",
+        ["key"],
         "x",
         "y",
     )

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from reelkin.operators.anchor import anchor_similarities, nearest_by_features, nearest_by_ratings
 from reelkin.operators.catalog import attach_titles
+from reelkin.operators.estimates import high_column_cosines
+from reelkin.operators.pair_rows import pairs_for_movie
 from reelkin.operators.ratings import count_users
-from reelkin.operators.screening import high_column_cosines, well_supported_pairs
-from reelkin.operators.similarity import listed_pair_stats, pair_cosine, pair_stats, pairs_for_movie
+from reelkin.operators.similarity import listed_pair_stats, pair_cosine, pair_stats
 from reelkin.plans import genres, genres_sql, pairs, pairs_sql
 from reelkin.sources.tables import read_table
 from tests.building import executed_plan, limited_session, make_table
@@ -131,7 +132,9 @@ def test_titles_never_add_or_drop_rows(table):
     assert_rows(titled, [(1, "B", 5), (2, None, 6), (3, None, 7)])
 
 
-def test_setting_heavy_raters_aside_loses_no_pair(either_session):
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 0])
+@pytest.mark.parametrize("min_common", [2, 8])
+def test_setting_heavy_raters_aside_loses_no_pair(spark, min_common, broadcast_bytes):
     rng = random.Random(3)
     sizes = [30, 30, 26, 22, 19, 15, 14, 13, *[7] * 40]
     rows = [
@@ -139,13 +142,28 @@ def test_setting_heavy_raters_aside_loses_no_pair(either_session):
         for user, size in enumerate(sizes)
         for movie in rng.sample(range(30), size)
     ]
-    rows += [(1, 4, 1.0), (4, 9, 2.0), (4, 9, 2.0), (50, 60, 3.0)] + [(50, 61, 1.5)] * 8
-    found = well_supported_pairs(make_table(either_session, "ratings", rows), 8, heavy_ratings=10)
-    expected = [(a, b, n, cosine) for a, b, n, *_, cosine in brute_force(rows) if n >= 8]
+    rows += [(1, 4, 1.0), (4, 9, 2.0), (4, 9, 2.0), (0, 60, 3.0)] + [(0, 61, 1.5)] * 8
+    rows += [(user, movie, 4.0) for user in range(8) for movie in (70, 71)]
+    limits = {"chunk_rows": 10, "pairs_per_lookup": 0, "broadcast_bytes": broadcast_bytes}
+    found = pair_stats(make_table(limited_session(spark, **limits), "ratings", rows), min_common)
+    expected = [row[:-1] for row in brute_force(rows) if row[2] >= min_common]
     assert len(expected) > 50
     assert_rows(found, expected)
 
 
+def test_a_user_who_rates_a_huge_catalog_is_not_paired_up(spark, table):
+    """Pairing up this user's ratings would take twenty billion steps."""
+    crawler = spark.range(200_000).select(F.lit(9), "id", F.col("id") % 5 + 1.0)
+    ratings = table("ratings", TOY_ROWS).drop("rated_at").union(crawler)
+    on_toy_movies = brute_force(TOY_ROWS + [(9, m, m % 5 + 1.0) for m in range(100, 111)])
+    sums = {row[:2]: row[:-1] for row in on_toy_movies}
+
+    assert_rows(pair_stats(ratings, min_common=2), [row for row in sums.values() if row[2] >= 2])
+    listed = [(101, 102), (104, 108)]
+    found = listed_pair_stats(ratings, table("movie_a bigint, movie_b bigint", listed))
+    assert_rows(found, [sums[pair] for pair in listed])
+
+
 @pytest.mark.parametrize("sketch_size", [200, 128, 60])
 def test_column_cosines_are_exact_and_nearly_all_found(spark, larger_data, sketch_size):
     exact = run_sql(larger_data, pairs_sql.EXACT_COLUMN_COSINES)
