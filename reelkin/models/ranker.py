@@ -15,7 +15,7 @@ from reelkin.operators.neighbours import rank_partners, with_genre_cosine, with_
 from reelkin.operators.pair_rows import pair_of
 from reelkin.operators.ratings import CELL, finite_ratings, rating_cells
 from reelkin.operators.similarity import pair_similarities
-from reelkin.scaling.sizing import as_lookup
+from reelkin.scaling.sizing import keep_matching
 from reelkin.scaling.skew import grid_join
 from reelkin.sources.scratch import checkpoint
 
@@ -52,8 +52,7 @@ def later_outcomes(ratings: DataFrame, events: DataFrame) -> DataFrame:
     outcomes come from ``events`` alone, so no signal computed on ``ratings`` has seen them.
     """
     later = checkpoint(finite_ratings(standing_ratings(events)).select(*CELL, "rating"))
-    active = as_lookup(later.select("user_id").distinct())
-    history = checkpoint(rating_cells(ratings.join(active, "user_id", "left_semi")))
+    history = checkpoint(rating_cells(keep_matching(ratings, later.select("user_id"))))
     liked = history.where(F.col("total") / F.col("n") >= LIKED_RATING)
     liked = liked.select("user_id", F.col("movie_id").alias("liked_id"))
     first_ratings = checkpoint(later.join(history, CELL, "left_anti"))

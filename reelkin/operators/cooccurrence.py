@@ -22,7 +22,13 @@ from reelkin.operators.pair_rows import (
 from reelkin.operators.ranking import top_k_per
 from reelkin.operators.stripes import Stripes
 from reelkin.scaling.limits import Limits
-from reelkin.scaling.sizing import as_lookup, broadcast_if_small, fits_broadcast, scalar
+from reelkin.scaling.sizing import (
+    as_lookup,
+    broadcast_if_small,
+    fits_broadcast,
+    keep_matching,
+    scalar,
+)
 from reelkin.scaling.skew import grid_join
 from reelkin.sources.scratch import checkpoint
 
@@ -69,8 +75,8 @@ class CoRatings:
     def listed_pairs(self, pairs: DataFrame) -> DataFrame:
         """Those of the given ``movie_a`` < ``movie_b`` that have a co-rater."""
         pairs = checkpoint(pairs.select(*PAIR).distinct())
-        movies = pairs.select(F.explode(F.array(*PAIR)).alias("movie_id")).distinct()
-        cells = self.cells.join(as_lookup(movies), "movie_id", "left_semi")
+        movies = pairs.select(F.explode(F.array(*PAIR)).alias("movie_id"))
+        cells = keep_matching(self.cells, movies)
         stripes = Stripes.of(cells, self._basket)
         users = stripes.baskets
         n_lookups = users.n_hot_keys * pairs.count() if users.n_hot_keys else 0

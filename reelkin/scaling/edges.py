@@ -7,7 +7,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from reelkin.scaling.limits import Limits
-from reelkin.scaling.sizing import shuffle_partitions
 from reelkin.scaling.skew import KeySplit, Transform
 from reelkin.sources.scratch import checkpoint
 
@@ -24,7 +23,7 @@ def edges_by(edges: DataFrame, source: str, target: str, order: str) -> Iterator
     split = KeySplit.measure(edges, [source], [target])
     # A hash join cannot spill, so the partitions grow in number rather than in size.
     needed = math.ceil(split.n_rows / Limits.of(edges.sparkSession).ratings_per_block)
-    partitions = max(needed, shuffle_partitions(edges.sparkSession))
+    partitions = max(needed, edges.sparkSession.sparkContext.defaultParallelism)
     placed = split.scatter(edges).repartition(partitions, *split.group_columns)
     placed = placed.sortWithinPartitions(order).persist()
 

@@ -57,6 +57,25 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(checkpoint(rows))
 
 
+def keep_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of a large table that agree with a row of ``wanted`` in all of its columns.
+
+    If the wanted keys are too many to broadcast, a bitmap of their hashes is broadcast instead. Its
+    size is fixed by the limit, and it stops most of the other rows before they are shuffled.
+    """
+    keys = wanted.columns
+    wanted = checkpoint(wanted.to(rows.select(*keys).schema.toNullable()).distinct())
+    if fits_broadcast(wanted):
+        return rows.join(F.broadcast(wanted), keys, "left_semi")
+    n_words = max(1, Limits.of(rows.sparkSession).broadcast_bytes // (4 * _WORD_BYTES))
+    word = F.pmod(F.shiftright(F.xxhash64(*keys), 6), F.lit(n_words))
+    position = F.pmod(F.xxhash64(*keys), F.lit(64)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi").join(wanted, keys, "left_semi")
+
+
 def collect_model(rows: DataFrame, what: str) -> list[Row]:
     """Fetch the rows of a model, such as genres or centres, refusing an implausible number."""
     limit = Limits.of(rows.sparkSession).model_rows

@@ -42,7 +42,7 @@ def sized_checkpoint(rows: DataFrame) -> DataFrame:
     Loops that join a result with itself need this. A plain checkpoint inherits the size estimate
     of its plan, which would be squared on every pass; passing through the cache measures it.
     """
-    cached = rows.select("*").persist()
+    cached = checkpoint(rows).persist()
     try:
         return checkpoint(cached)
     finally:

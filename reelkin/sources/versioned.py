@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelkin.scaling.sizing import as_lookup
+from reelkin.scaling.sizing import keep_matching
 from reelkin.sources import folders
 from reelkin.sources.tables import empty_table, marked_writer
 
@@ -88,9 +88,7 @@ class VersionedTable:
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The current rows that agree with a row of ``wanted`` in all of its columns."""
-        if not self.versions():
-            return self.read()
-        return self.read().join(as_lookup(wanted.distinct()), wanted.columns, "left_semi")
+        return keep_matching(self.read(), wanted) if self.versions() else self.read()
 
     def publish(self, rows: DataFrame, label: str | None = None) -> None:
         """Replace the whole table at once."""

@@ -13,7 +13,7 @@ from reelkin.operators.changes import given_ratings
 from reelkin.operators.ranking import as_arrays
 from reelkin.operators.ratings import CELL, finite_ratings
 from reelkin.scaling.concurrency import run_concurrently
-from reelkin.scaling.sizing import as_lookup
+from reelkin.scaling.sizing import as_lookup, keep_matching
 from reelkin.sources.scratch import checkpoint
 from reelkin.sources.tables import SCHEMAS
 from reelkin.streaming.base import StreamJob
@@ -43,8 +43,7 @@ class RequestAnswers(StreamJob):
         signed_in = F.col("user_id").isNotNull()
         offer = ["user_id", "neighbour_id"]
         # The large ratings table is only scanned, for the few rows that this batch asks about.
-        asked = as_lookup(offers.where(signed_in).select(*offer).distinct())
-        seen = as_lookup(self.rated.join(asked, offer, "left_semi").distinct())
+        seen = as_lookup(keep_matching(self.rated, offers.select(*offer)).distinct())
         unseen = offers.where(signed_in).join(seen, offer, "left_anti")
         shown = unseen.unionByName(offers.where(~signed_in))
         requests = batch.select("request_id", F.col("movie_id").alias("anchor_id"))

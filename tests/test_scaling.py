@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelkin.scaling.edges import edges_by
 from reelkin.scaling.ordering import running_totals, with_next
-from reelkin.scaling.sizing import as_lookup, collect_model, fits_broadcast
+from reelkin.scaling.sizing import as_lookup, collect_model, fits_broadcast, keep_matching
 from reelkin.scaling.skew import KeySplit, grid_join
 from reelkin.sources import folders
 from reelkin.sources.scratch import checkpoint, checkpoint_root, sized_checkpoint, temporary_table
@@ -76,6 +76,14 @@ def test_a_lookup_too_large_to_broadcast_gets_a_skew_aware_join(spark):
     assert "SortMergeJoin(skew=true)" in executed_plan(joined.agg(F.sum("id")))
 
 
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 4000, 0])
+def test_matching_rows_are_kept_with_or_without_a_bitmap(spark, broadcast_bytes):
+    session = limited_session(spark, broadcast_bytes=broadcast_bytes)
+    wanted = session.range(-70, 7000, 7).select(F.col("id").cast("int"))
+    found = keep_matching(session.range(20_000), wanted.union(wanted))
+    assert_rows(found, [(n,) for n in range(0, 7000, 7)])
+
+
 def test_an_oversized_model_is_refused(spark):
     with pytest.raises(ValueError, match="More than 5 genres"):
         collect_model(limited_session(spark, model_rows=5).range(6), "genres")
