@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.defaults import PAIR_ANCHOR
+from reelkin.operators.changes import ratings_after
+from reelkin.operators.evaluation import list_churn
 from reelkin.operators.neighbours import co_rater_neighbours
 from reelkin.operators.ranking import as_arrays
 from reelkin.scaling.concurrency import run_concurrently
 from reelkin.scaling.sizing import as_lookup
 from reelkin.sources.folders import fingerprint
 from reelkin.sources.scratch import checkpoint, scratch_folder
-from reelkin.sources.tables import read_table, table_path
+from reelkin.sources.tables import read_table, read_tables, table_path
 from reelkin.sources.versioned import VersionedTable
 from reelkin.stores.anchor_history import AnchorHistory
 from reelkin.stores.latest import Catalog, CurrentRatings, GenreFeatures
@@ -92,6 +94,13 @@ def refresh_neighbour_lists(
     return published.read()
 
 
+def neighbour_list_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the rating feed would change each movie's list, as a check before publishing."""
+    ratings, events = read_tables(spark, data_dir, "ratings", "rating_events")
+    updated = ratings_after(ratings, checkpoint(events.distinct()))
+    return list_churn(co_rater_neighbours(ratings), co_rater_neighbours(updated))
+
+
 def _current_ratings(spark: SparkSession, data_dir: str, folder: str) -> CurrentRatings:
     store = CurrentRatings(spark, folder)
     store.load(read_table(spark, data_dir, "ratings"))

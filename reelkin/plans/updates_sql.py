@@ -5,6 +5,7 @@ from reelkin.plans.shared_sql import (
     FINITE,
     GIVEN,
     LATEST_CHANGES,
+    NEIGHBOURS,
     PAIRS,
     RANKED_LINKS,
     SLOTS,
@@ -36,15 +37,16 @@ MERGE_RATING_EVENTS = f"WITH {_CURRENT_RATINGS} SELECT * FROM current_ratings"
 
 MERGE_CATALOG_CHANGES = f"WITH {_LIVE_MOVIES} SELECT * FROM live"
 
-UPDATE_PAIR_SIMILARITIES = f"""
-WITH {PAIRS}, {GIVEN},
+_REMAINING = f"""{GIVEN},
 remaining AS (
     SELECT * FROM (FROM finite UNION ALL SELECT user_id, movie_id, rating, rated_at FROM given) r
     WHERE NOT EXISTS (
         FROM rating_events e
         WHERE is_removal AND e.user_id = r.user_id AND e.movie_id = r.movie_id
-          AND (r.rated_at IS NULL OR e.rated_at >= r.rated_at))),
-{pairs_of("remaining", "updated")}
+          AND (r.rated_at IS NULL OR e.rated_at >= r.rated_at)))"""
+
+UPDATE_PAIR_SIMILARITIES = f"""
+WITH {PAIRS}, {_REMAINING}, {pairs_of("remaining", "updated")}
 SELECT movie_a, movie_b, coalesce(pairs.n_common, 0) AS n_before,
        coalesce(updated.n_common, 0) AS n_common, updated.cosine
 FROM pairs FULL JOIN updated USING (movie_a, movie_b)
@@ -90,3 +92,13 @@ lists AS (
 SELECT movie_id, coalesce(ids, []) AS neighbour_ids, coalesce(scores, []) AS cosines
 FROM live LEFT JOIN lists USING (movie_id)
 """
+
+NEIGHBOUR_LIST_CHURN = f"""
+WITH o AS (WITH {NEIGHBOURS} FROM neighbours),
+n AS (WITH {FINITE}, {_REMAINING}, {pairs_of("remaining")}, {RANKED_LINKS} FROM neighbours)
+SELECT movie_id, count(*) FILTER (o.place > 0 AND n.place > 0) AS n_kept,
+       count(n.place) - n_kept AS n_added, count(o.place) - n_kept AS n_dropped,
+       min(neighbour_id) FILTER (o.place = 1)
+           IS DISTINCT FROM min(neighbour_id) FILTER (n.place = 1) AS top_changed
+FROM o FULL JOIN n USING (movie_id, neighbour_id) GROUP BY movie_id
+"""

@@ -8,7 +8,7 @@ from reelkin.operators.anchor import lookup_movie, nearest_by_features, score_ag
 from reelkin.operators.catalog import attach_titles, usable_vectors
 from reelkin.operators.neighbours import with_vector_cosine
 from reelkin.plans.pairs import supported_pair_cosines
-from reelkin.search.movies import diverse_movies, nearest_movies
+from reelkin.search.movies import copy_groups, diverse_movies, nearest_movies
 from reelkin.sources.tables import read_table, read_tables
 
 ANCHOR_LIST_COLUMNS = ["anchor_id", "place", "movie_id", "cosine"]
@@ -79,6 +79,11 @@ def approx_vector_neighbours(
     return nearest_movies(vectors, k, recall=recall)
 
 
+def vector_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies with equal or scaled copies of one vector, which crowd each other's lists."""
+    return copy_groups(usable_vectors(read_table(spark, data_dir, "movie_vectors")))
+
+
 def cold_start_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vector predicted from its genres for each catalog movie that lacks a usable one."""
     return vectors_from_genres(*read_tables(spark, data_dir, "movies", "movie_vectors"))

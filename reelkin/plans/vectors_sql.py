@@ -54,3 +54,10 @@ scores AS (
 SELECT anchor_id, {place_by("cosine", "movie_id", "anchor_id")}, movie_id, title, cosine
 FROM scores LEFT JOIN catalog USING (movie_id) QUALIFY place <= 10
 """
+
+VECTOR_COPY_GROUPS = f"""
+WITH {USABLE}
+SELECT a.movie_id, min(b.movie_id) AS original_id, count(*) AS n_copies
+FROM usable a, usable b WHERE round({cosine_of("a.features", "b.features")}, 6) >= 1
+GROUP BY a.movie_id HAVING n_copies > 1
+"""

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.scalars import rounded
-from reelkin.operators.changes import given_ratings
+from reelkin.operators.changes import ratings_after
 from reelkin.operators.pair_rows import PAIR, as_side, ordered_pairs
-from reelkin.operators.ratings import CELL, CELL_VALUES, finite_ratings, rating_cells
+from reelkin.operators.ratings import CELL, CELL_VALUES, rating_cells
 from reelkin.operators.similarity import (
     SUMS,
     listed_pair_stats,
@@ -29,15 +29,6 @@ CHANGE_SCHEMA = "movie_a bigint, movie_b bigint, n_before bigint, n_common bigin
 _CANCELLED = 1e-4
 
 
-def ratings_after(ratings: DataFrame, events: DataFrame) -> DataFrame:
-    """The ratings plus those of distinct events, less every row that was withdrawn later."""
-    columns = [*CELL, "rating", "rated_at"]
-    rows = finite_ratings(ratings).select(*columns).union(given_ratings(events).select(*columns))
-    removals = events.where("is_removal").groupBy(*CELL).agg(F.max("rated_at").alias("removed_at"))
-    stands = F.col("removed_at").isNull() | (F.col("rated_at") > F.col("removed_at"))
-    return rows.join(as_lookup(removals), CELL, "left").where(stands).select(*columns)
-
-
 class PairTable:
     """The sums behind every co-rater cosine, for fixed base ratings and a growing event log.
 

@@ -74,6 +74,7 @@ def spark(event_log) -> Iterator[SparkSession]:
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # Like executors on a cluster, Python workers cannot import from the working directory.
         "spark.executorEnv.PYTHONSAFEPATH": "1",
+        "spark.stage.maxConsecutiveAttempts": "20",
         "spark.default.parallelism": "3",
         "spark.shuffle.sort.bypassMergeThreshold": "1",
         "spark.sql.artifact.isolation.enabled": "false",

@@ -8,11 +8,12 @@ import pyarrow.parquet as pq
 
 from tests.building import at, to_arrow
 
-MOVIES = [2, 17, 231, -4, 2**33 + 1, *range(1000, 1075)]
-USERS = [7, -3, 2**40 + 5, *range(100, 160)]
+MOVIES = [2, 17, 231, -4, 2**33 + 1, 0, -(2**63), 2**63 - 1, *range(1000, 1075)]
+USERS = [7, -3, 2**40 + 5, 0, -(2**63), 2**63 - 1, *range(100, 160)]
 GENRES = ["Heist", "heist", " Heist", "Spy", "Fable", "Satire", "Étude", "Étude", "🎞"]
+GENRES += ['"\\', "null"]
 TITLES = [None, "", " Padded ", 'The "Quoted" Tale', "100% Pure, Part: Two", "Café", "Ｚ", "🎞"]
-ODD_RATINGS = [None, math.nan, math.inf, -math.inf, 0.0, -1.0, 10.0, 3.3]
+ODD_RATINGS = [None, math.nan, math.inf, -math.inf, 0.0, -1.0, 10.0, 3.3, -0.0]
 
 # Deliberately corrupted lines, made up for the tests.
 BAD_RATING_LINES = [
@@ -98,8 +99,11 @@ def _genres(rng: random.Random) -> str | None:
 
 
 def _moment(rng: random.Random):
-    """Times on a coarse grid, so that ties and gaps of exactly 30 or 60 minutes are common."""
-    return at(days=rng.choice([-400, 0, 0, 0, 1]), minutes=15 * rng.randint(-20, 20))
+    """Times on a coarse grid, so that ties and gaps of exactly 30 or 60 minutes are common.
+
+    Some lie on either side of the start of 1970.
+    """
+    return at(days=rng.choice([-20089, -400, 0, 0, 0, 1]), minutes=15 * rng.randint(-20, 20))
 
 
 def _ratings(rng: random.Random) -> list[tuple]:

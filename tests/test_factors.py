@@ -120,14 +120,36 @@ def test_implicit_factors_rank_rated_movies_above_others(spark, sample_data, lim
     assert np.mean(wins) >= 0.75
 
 
+def best_unseen(rows, users, movies):
+    seen, best = {row[:2] for row in rows}, []
+    for user, x in users.items():
+        unseen = sorted((-(x @ y), m) for m, y in movies.items() if (user, m) not in seen)
+        best += [(user, n + 1, movie, -loss) for n, (loss, movie) in enumerate(unseen[:10])]
+    return best
+
+
 def test_recommendations_are_the_best_unseen_movies(spark, odd_data, tmp_path):
     found = factors.factor_recommendations(spark, odd_data, str(tmp_path), QUICK)
     users, movies = by_side(read_stage(spark, str(tmp_path), "factors"))
-    seen, expected = {row[:2] for row in finite_rows(odd_data)}, []
-    for user, x in users.items():
-        unseen = sorted((-(x @ y), m) for m, y in movies.items() if (user, m) not in seen)
-        expected += [(user, n + 1, movie, -loss) for n, (loss, movie) in enumerate(unseen[:10])]
-    assert_rows(found, expected)
+    assert_rows(found, best_unseen(finite_rows(odd_data), users, movies))
+
+
+def test_stored_vectors_recommend_without_training(either_session, odd_data):
+    rows, movies = finite_rows(odd_data), stored_vectors(odd_data)
+    users = {user: x for user, (_, x) in ridge(rows, movies).items()}
+    found = factors.stored_vector_recommendations(either_session, odd_data)
+    assert_rows(found, best_unseen(rows, users, movies))
+
+
+def test_similar_users_are_nearly_always_among_the_true_nearest(spark, sample_data):
+    tastes = ridge(finite_rows(sample_data), stored_vectors(sample_data))
+    units = {user: x / np.linalg.norm(x) for user, (_, x) in tastes.items() if x.any()}
+    matrix = np.array(list(units.values()))
+    tenth_best = dict(zip(units, np.sort(matrix @ matrix.T)[:, -11], strict=True))
+    found = as_tuples(factors.similar_users(limited_session(spark, cell_vectors=25), sample_data))
+    assert len({(user, other) for user, _, other, _ in found if user != other}) == 10 * len(units)
+    assert [row[3] for row in found] == pytest.approx([units[u] @ units[v] for u, _, v, _ in found])
+    assert np.mean([cosine >= tenth_best[user] - 1e-6 for user, _, _, cosine in found]) >= 0.9
 
 
 def test_every_rated_movie_gets_its_nearest_by_factors(spark, odd_data, tmp_path):

@@ -100,6 +100,8 @@ STATEMENTS = {
     updates.extend_genre_features: updates_sql.EXTEND_GENRE_FEATURES,
     updates.backfill_anchor_similarity: updates_sql.BACKFILL_ANCHOR_SIMILARITY,
     updates.refresh_neighbour_lists: updates_sql.REFRESH_NEIGHBOUR_LISTS,
+    updates.neighbour_list_churn: updates_sql.NEIGHBOUR_LIST_CHURN,
+    vectors.vector_copy_groups: vectors_sql.VECTOR_COPY_GROUPS,
     vectors.nearest_by_vector: vectors_sql.NEAREST_BY_VECTOR,
     vectors.request_neighbours_by_vector: vectors_sql.REQUEST_NEIGHBOURS_BY_VECTOR,
     vectors.anchor_vector: vectors_sql.ANCHOR_VECTOR,

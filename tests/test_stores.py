@@ -7,13 +7,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from reelkin.operators.changes import ratings_after
 from reelkin.operators.similarity import pair_cosine, pair_stats
 from reelkin.plans import updates, updates_sql
 from reelkin.sources.tables import read_table
 from reelkin.sources.versioned import VersionedTable
 from reelkin.stores.anchor_history import AnchorHistory
 from reelkin.stores.latest import Catalog, CurrentRatings, GenreFeatures
-from reelkin.stores.pair_table import PairTable, ratings_after
+from reelkin.stores.pair_table import PairTable
 from tests import odd_tables
 from tests.building import at, make_table
 from tests.comparing import as_tuples, assert_matches_sql, assert_rows
