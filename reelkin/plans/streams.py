@@ -6,6 +6,7 @@ goes on with the new files only. With ``every``, such as '1 minute', it keeps ru
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelkin.defaults import PAIR_ANCHOR
 from reelkin.operators.catalog import attach_titles
 from reelkin.operators.neighbours import co_rater_neighbours
 from reelkin.plans.clusters import stored_centres
@@ -31,11 +32,15 @@ def stream_movie_rating_totals(
 
 
 def stream_anchor_similarity(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    anchor: int = PAIR_ANCHOR,
 ) -> DataFrame:
     """Keep the co-rater cosines against the anchor current as ratings come, change and go."""
     events = stream_table(spark, data_dir, "rating_events")
-    return AnchorSimilarity(spark, output).run(events, every)
+    return AnchorSimilarity(spark, output, anchor).run(events, every)
 
 
 def stream_trending_movies(

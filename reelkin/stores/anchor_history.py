@@ -18,8 +18,8 @@ class AnchorHistory:
 
     def __init__(self, spark: SparkSession, folder: str, anchor: int) -> None:
         self.anchor = anchor
-        month = ["month_start"]
-        self.table = VersionedTable(spark, folder, HISTORY_SCHEMA, key=month, partition_by=month)
+        path, month = f"{folder}/anchor-{anchor}", ["month_start"]
+        self.table = VersionedTable(spark, path, HISTORY_SCHEMA, key=month, partition_by=month)
 
     def backfill(self, ratings: DataFrame, months: Sequence[date] = ()) -> None:
         """Replace the months that the given dates fall in, or all months if none is given."""

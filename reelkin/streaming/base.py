@@ -2,11 +2,13 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from reelkin.sources.scratch import scratch_folder, temporary_table
+from reelkin.sources.runs import Run
+from reelkin.sources.scratch import temporary_table
 from reelkin.sources.versioned import VersionedTable
 
 
@@ -18,14 +20,14 @@ def triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
 class StreamJob(ABC):
     """A stream whose tables and checkpoint live in one folder.
 
-    Starting a job on a folder that was used before resumes it. Spark replays an unfinished
-    micro-batch under the same number, and tables skip a write whose label they already have, so
-    every row counts exactly once.
+    Starting a job on a folder that was used before resumes it, provided the settings are the same.
+    Spark replays an unfinished micro-batch under the same number, and tables skip a write whose
+    label they already have, so every row counts exactly once.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str | None = None, **settings: Any) -> None:
         self.spark = spark
-        self.folder = folder or scratch_folder(spark, "stream")
+        self.folder = Run(spark, folder, type(self).__name__, **settings).folder
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, whose new and updated rows go to :meth:`apply`."""

@@ -19,7 +19,7 @@ class ClusterAssignments(StreamJob):
     def __init__(
         self, spark: SparkSession, centres: GenreCentres, folder: str | None = None
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, centres=centres)
         self.centres = centres
         self.assignments = self._table("assignments", ASSIGNMENT_SCHEMA, ["movie_id"])
 

@@ -63,7 +63,7 @@ class AnchorSimilarity(StreamJob):
     def __init__(
         self, spark: SparkSession, folder: str | None = None, anchor: int = PAIR_ANCHOR
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, anchor=anchor)
         self.anchor = anchor
         self.standing = self._table("standing", STANDING_SCHEMA, CELL)
         self.similarities = self._table("similarities", SIMILARITY_SCHEMA, PAIR)
@@ -98,7 +98,7 @@ class DailyCharts(StreamJob):
     def __init__(
         self, spark: SparkSession, folder: str | None = None, k: int = LIST_LENGTH
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, k=k)
         self.k = k
         self.charts = self._table("charts", CHART_SCHEMA, ["rated_on"])
 
@@ -134,7 +134,7 @@ class SessionPairs(StreamJob):
     def __init__(
         self, spark: SparkSession, folder: str | None = None, gap_seconds: int = SESSION_GAP_SECONDS
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, gap_seconds=gap_seconds)
         self.gap_seconds = gap_seconds
         self.activity = self._table("activity", ACTIVITY_SCHEMA, [*CELL, "rated_at"])
         self.pairs = self._table("pairs", SESSION_PAIR_SCHEMA, PAIR)

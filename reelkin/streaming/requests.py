@@ -64,7 +64,7 @@ class RequestFollowups(StreamJob):
     def __init__(
         self, spark: SparkSession, folder: str | None = None, seconds: int = FOLLOWUP_SECONDS
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, seconds=seconds)
         self.seconds = seconds
         self.requests = self._table("requests", SCHEMAS["anchor_requests"], ["request_id"])
         self.events = self._table("events", EVENT_SCHEMA, ["event_id"])

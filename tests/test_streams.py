@@ -8,7 +8,7 @@ from reelkin.plans import streams, streams_sql
 from reelkin.sources.tables import stream_table
 from reelkin.sources.text_files import stream_lines
 from reelkin.streaming.ingest import RatingIngest
-from reelkin.streaming.ratings import MovieTotals, SessionPairs
+from reelkin.streaming.ratings import AnchorSimilarity, MovieTotals, SessionPairs
 from tests import odd_tables
 from tests.building import at
 from tests.comparing import assert_matches_sql, assert_rows
@@ -68,6 +68,12 @@ def test_text_files_are_loaded_as_they_land(spark, tmp_path):
     assert_rows(job.read("quarantine").drop("file_name"), [("short", "1::2")] * 2)
 
 
+def test_a_stream_does_not_resume_with_another_anchor(spark, tmp_path):
+    AnchorSimilarity(spark, str(tmp_path), anchor=231)
+    with pytest.raises(ValueError, match="holds another run"):
+        AnchorSimilarity(spark, str(tmp_path), anchor=2)
+
+
 def test_a_late_event_joins_two_sessions(spark, tmp_path):
     def counts_after(*movies_and_minutes):
         rows = [(0, 1, movie, None, False, at(minutes=m), at()) for movie, m in movies_and_minutes]
