@@ -5,9 +5,9 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from inspect import signature
-from pathlib import Path
 from unittest import mock
 
+import hypothesis
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +18,16 @@ from tests.building import limited_session, make_table
 
 pytest.register_assert_rewrite("tests.comparing")
 
+# Examples are the same in every run, and how long they take depends on what runs beside them.
+hypothesis.settings.register_profile(
+    "spark",
+    derandomize=True,
+    database=None,
+    deadline=None,
+    suppress_health_check=[hypothesis.HealthCheck.too_slow],
+)
+hypothesis.settings.load_profile("spark")
+
 CONCURRENT_TESTS = 6
 OUTCOME = pytest.StashKey[Future]()
 
@@ -57,13 +67,8 @@ def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
 
 
 @pytest.fixture(scope="session")
-def event_log(tmp_path_factory) -> Path:
-    """The folder in which Spark records every plan that it executes."""
-    return tmp_path_factory.mktemp("events")
-
-
-@pytest.fixture(scope="session")
-def spark(event_log) -> Iterator[SparkSession]:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
+    """A local session whose event log records every plan that the tests execute."""
     settings = {
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
@@ -80,7 +85,7 @@ def spark(event_log) -> Iterator[SparkSession]:
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.ui.explainMode": "simple",
         "spark.eventLog.enabled": "true",
-        "spark.eventLog.dir": str(event_log),
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
         "spark.eventLog.compress": "false",
         "spark.eventLog.rolling.enabled": "false",
         "spark.eventLog.excludedPatterns": ",".join(

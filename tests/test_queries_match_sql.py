@@ -6,6 +6,7 @@ limits so low that nothing is broadcast and most keys count as hot.
 
 import json
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 
@@ -143,11 +144,12 @@ def _reads_one_partition(node: dict) -> bool:
     return exchange is not None and "SinglePartition" in exchange["simpleString"]
 
 
-def test_no_executed_plan_has_a_cross_join_row_udf_or_global_window(spark, odd_data, event_log):
+def test_no_executed_plan_has_a_cross_join_row_udf_or_global_window(spark, odd_data):
     audits.rater_influence(spark, odd_data).collect()
-    with next(event_log.glob("local-*")).open() as events:
-        whole = (line for line in events if line.endswith("\n"))
-        started = (line for line in whole if "SQLExecutionStart" in line[:100])
+    event_log = Path(spark.conf.get("spark.eventLog.dir"))
+    with next(event_log.glob(f"{spark.sparkContext.applicationId}*")).open("rb") as events:
+        whole = (line for line in events if line.endswith(b"\n"))
+        started = (line for line in whole if b"SQLExecutionStart" in line[:100])
         plans = [json.loads(line)["sparkPlanInfo"] for line in started]
     operators = [node for plan in plans for node in _operators(plan)]
     windows = [node for node in operators if node["nodeName"] == "Window"]

@@ -36,8 +36,8 @@ def brute_force(queries, corpus, k, places=6, barred=()):
     return found
 
 
-@settings(max_examples=200, deadline=None, derandomize=True, database=None)
-@given(st.integers(0, 2**32), st.integers(1, 300), st.integers(1, 12), st.integers(0, 3))
+@settings(max_examples=200)
+@given(st.integers(0, 2**32), st.integers(1, 1500), st.integers(1, 12), st.integers(0, 3))
 def test_a_tile_settles_any_number_of_ties_by_id(seed, n, k, top):
     rng = np.random.default_rng(seed)
     queries, corpus = (rng.integers(-top, top + 1, (rows, 2)).astype(float) for rows in (5, n))

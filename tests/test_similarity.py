@@ -81,14 +81,14 @@ def test_repeated_zero_and_negative_ratings_all_count(table):
     assert_rows(scored, [(10, 20, 2, 0.948683), (30, 40, 1, None), (50, 60, 1, -1)], 1e-6)
 
 
-@settings(max_examples=5, deadline=None, derandomize=True, database=None)
+@settings(max_examples=5)
 @given(rows=rating_rows)
 def test_split_users_and_movies_give_the_brute_force_sums(spark, rows):
     ratings = make_table(limited_session(spark, chunk_rows=3, hot_key_rows=2), "ratings", rows)
     assert_rows(pair_cosine(pair_stats(ratings)), brute_force(rows))
 
 
-@settings(max_examples=5, deadline=None, derandomize=True, database=None)
+@settings(max_examples=5)
 @given(rows=rating_rows, anchor=st.integers(-2, 9), scale=st.floats(0.1, 50))
 def test_anchor_scores_equal_all_pairs_whatever_the_scale_of_a_movie(spark, rows, anchor, scale):
     scaled = F.col("rating") * F.when(F.col("movie_id") == anchor, scale).otherwise(1)
