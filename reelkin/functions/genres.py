@@ -1,14 +1,13 @@
 """Expressions on genre lists. Genres compare exactly: case, spaces and Unicode form matter."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reelkin.functions.scalars import constant
 
-_WORD_BITS = 64
+MASK_BITS = 64
 
 
 def split_genres(text: Column | str) -> Column:
@@ -27,31 +26,22 @@ def multi_hot(genres: Column | str, vocabulary: Sequence[str]) -> Column:
     return F.transform(slots, lambda genre: F.array_contains(genres, genre).cast("double"))
 
 
-@dataclass(frozen=True)
-class GenreBits:
-    """Genre sets as bit masks, so that billions of pairs are compared without touching a string."""
+def genre_cosine(first: Column | str, second: Column | str) -> Column:
+    """The cosine of two lists of distinct genres; 0 if either is empty or null."""
+    return _set_cosine(*map(F.array_size, (F.array_intersect(first, second), first, second)))
 
-    vocabulary: Sequence[str]
 
-    def _words(self) -> dict[str, list[str]]:
-        starts = range(0, max(1, len(self.vocabulary)), _WORD_BITS)
-        return {f"from_{n}": list(self.vocabulary[n : n + _WORD_BITS]) for n in starts}
+def genre_mask(genres: Column | str, vocabulary: Sequence[str]) -> Column:
+    """A list of genres as one bit per entry of a vocabulary of at most :data:`MASK_BITS`."""
+    flags, empty = multi_hot(genres, vocabulary).cast("array<bigint>"), F.lit(0).cast("bigint")
+    return F.aggregate(flags, empty, lambda bits, flag: F.shiftleft(bits, 1).bitwiseOR(flag))
 
-    def mask(self, genres: Column | str) -> Column:
-        """A list of genres as a struct of 64-bit words."""
 
-        def word(slots: list[str]) -> Column:
-            flags, empty = multi_hot(genres, slots).cast("array<bigint>"), F.lit(0).cast("bigint")
-            return F.aggregate(flags, empty, lambda bits, bit: F.shiftleft(bits, 1).bitwiseOR(bit))
+def mask_cosine(first: Column, second: Column) -> Column:
+    """:func:`genre_cosine` for masks, which compares many pairs without touching a string."""
+    return _set_cosine(*map(F.bit_count, (first.bitwiseAND(second), first, second)))
 
-        return F.struct(*(word(slots).alias(name) for name, slots in self._words().items()))
 
-    def cosine(self, first: Column, second: Column) -> Column:
-        """The cosine of two masks; 0 if either is empty or null."""
-
-        def n_shared(x: Column, y: Column) -> Column:
-            counts = (F.bit_count(x[name].bitwiseAND(y[name])) for name in self._words())
-            return sum(counts, F.lit(0.0))
-
-        scale = F.sqrt(n_shared(first, first) * n_shared(second, second))
-        return F.coalesce(F.try_divide(n_shared(first, second), scale), F.lit(0.0))
+def _set_cosine(n_shared: Column, n_first: Column, n_second: Column) -> Column:
+    cosine = F.try_divide(n_shared, F.sqrt(n_first.cast("double") * n_second))
+    return F.coalesce(cosine, F.lit(0.0))

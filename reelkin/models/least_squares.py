@@ -20,6 +20,9 @@ Batches = Iterator[pa.RecordBatch]
 # The most values in a matrix that is summed over a whole table and then fetched.
 MAX_MATRIX_VALUES = 4096 * 4096
 
+# Adding a cell to its equations costs about as much as summing this many co-ratings.
+_PAIRS_PER_CELL = 4
+
 _EQUATIONS = "key bigint, n bigint, moments array<double>"
 _SOLUTIONS = "key bigint, n bigint, features array<double>"
 
@@ -56,7 +59,8 @@ class SideSolver:
         vectors = checkpoint(vectors.select(self.other, "features"))
         is_small = fits_broadcast(vectors)
         lookup = F.broadcast(vectors) if is_small else vectors
-        tasks = task_count(spark, self.split.n_rows, Limits.of(spark).pairs_per_task // 4 + 1)
+        work = self.split.n_rows * _PAIRS_PER_CELL
+        tasks = task_count(spark, work, Limits.of(spark).pairs_per_task)
 
         n = F.col("n")
         terms, background = {"weight": n, "target": F.col("total")}, 0.0

@@ -95,10 +95,13 @@ def assign_slots(appearances: DataFrame, first_slot: int = 0) -> DataFrame:
     return number_rows(appearances, SLOT_ORDER, "number").select("genre", slot, "n_movies")
 
 
-def vocabulary_of(rows: DataFrame, order: str = "movie_id") -> list[str]:
+def vocabulary_of(rows: DataFrame, order: str = "movie_id", min_movies: int = 1) -> list[str]:
     """The genres in slot order. The list is as long as one feature vector."""
-    genres = genre_appearances(rows, order).orderBy(*SLOT_ORDER).select("genre")
-    return [row.genre for row in collect_model(genres, "genres")]
+    genres = genre_appearances(rows, order)
+    if min_movies > 1:
+        genres = genres.where(F.col("n_movies") >= min_movies)
+    in_order = genres.orderBy(*SLOT_ORDER).select("genre")
+    return [row.genre for row in collect_model(in_order, "genres")]
 
 
 def genre_features(movies: DataFrame, vocabulary: Sequence[str]) -> DataFrame:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.defaults import LIST_LENGTH, MIN_COMMON, SHRINKAGE
-from reelkin.functions.genres import GenreBits, multi_hot
+from reelkin.functions.genres import MASK_BITS, genre_cosine, genre_mask, mask_cosine, multi_hot
 from reelkin.functions.vectors import dot, unit_vector
-from reelkin.operators.catalog import movie_genres, vocabulary_of
+from reelkin.operators.catalog import genre_appearances, movie_genres, vocabulary_of
 from reelkin.operators.pair_rows import attach_to_both, both_directions
 from reelkin.operators.ranking import best_first, top_k_per
 from reelkin.operators.ratings import CELL, rated_links
@@ -44,10 +44,12 @@ def neighbours_in_clusters(
 
 def with_genre_cosine(pairs: DataFrame, movies: DataFrame) -> DataFrame:
     """Add the cosine of each pair's two genre sets; 0 if either is empty or not in the catalog."""
-    bits = GenreBits(vocabulary_of(movies))
-    masks = movie_genres(movies).select("movie_id", bits.mask("genres").alias("mask"))
-    cosine = bits.cosine(F.col("mask_a"), F.col("mask_b")).alias("genre_cosine")
-    return attach_to_both(pairs, masks, "left").select(*pairs.columns, cosine)
+    sets, cosine = movie_genres(movies), genre_cosine
+    vocabulary = [row.genre for row in genre_appearances(movies).take(MASK_BITS + 1)]
+    if len(vocabulary) <= MASK_BITS:
+        sets, cosine = sets.withColumn("genres", genre_mask("genres", vocabulary)), mask_cosine
+    similarity = cosine(F.col("genres_a"), F.col("genres_b")).alias("genre_cosine")
+    return attach_to_both(pairs, sets, "left").select(*pairs.columns, similarity)
 
 
 def with_vector_cosine(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -84,7 +86,9 @@ def neighbours_by_genre(movies: DataFrame, ratings: DataFrame, k: int = LIST_LEN
     leaders = contenders.where(F.col("place") == 1)
     sets = leaders.select(F.col("match_id").alias("query_id"), "genres")
 
-    direction = unit_vector(multi_hot("genres", vocabulary_of(movies))).alias("vector")
+    # A stray token that only one movie has is never shared, so it counts in the norm alone.
+    flags = multi_hot("genres", vocabulary_of(movies, min_movies=2) or [""])
+    direction = F.transform(flags, lambda flag: flag / F.sqrt(F.size("genres"))).alias("vector")
     index = VectorIndex.for_exact_search(contenders.select("match_id", direction))
     matches = index.search(sets.select("query_id", direction), k + 1)
     neighbours = contenders.select("match_id", F.col("movie_id").alias("neighbour_id"), "n_raters")

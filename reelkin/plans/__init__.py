@@ -3,6 +3,6 @@
 The folder holds the tables of :data:`reelkin.sources.tables.SCHEMAS`. A query that stores tables
 takes an ``output`` folder, and uses scratch space without one.
 
-Beside each module, a ``*_sql`` module states in DuckDB's SQL what its queries return. Those
-statements are written for clarity, not for size, and the tests hold the queries to them.
+Where SQL can state what a query returns, the statement is in the ``*_sql`` module beside it. It is
+written for DuckDB and for clarity rather than size, and the tests hold the query to it.
 """

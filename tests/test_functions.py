@@ -9,7 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelkin.functions.fields import ID, NUMBER, Line
-from reelkin.functions.genres import GenreBits, genre_set, multi_hot, split_genres
+from reelkin.functions.genres import (
+    MASK_BITS,
+    genre_cosine,
+    genre_mask,
+    genre_set,
+    mask_cosine,
+    multi_hot,
+    split_genres,
+)
 from reelkin.functions.scalars import constant, is_finite, rounded, utc_date
 from reelkin.functions.vectors import vector_cosine, vector_state
 from reelkin.operators.catalog import genre_features, vocabulary_of
@@ -103,12 +111,13 @@ def test_a_lone_genre_still_sets_its_flag(table):
     assert_rows(genre_features(movies, vocabulary_of(movies)), [(3, [1.0])])
 
 
-def test_genre_masks_hold_any_number_of_genres(table):
-    genres = [str(n) for n in range(130)]
-    pairs = [(["0", "129"], ["0"]), (genres, genres[:65]), (["1"], []), (None, ["1"])]
-    rows, bits = table("x array<string>, y array<string>", pairs), GenreBits(genres)
-    cosines = values(rows, bits.cosine(bits.mask("x"), bits.mask("y")))
-    assert cosines == pytest.approx([0.5**0.5, 0.5**0.5, 0, 0])
+def test_genre_lists_and_masks_give_the_same_cosine(table):
+    genres = [str(n) for n in range(MASK_BITS)]
+    pairs = [(["0", "63"], ["0"]), (genres, genres[:32]), (["1"], []), (None, ["1"])]
+    rows = table("x array<string>, y array<string>", pairs)
+    by_masks = mask_cosine(genre_mask("x", genres), genre_mask("y", genres))
+    for cosine in (genre_cosine("x", "y"), by_masks):
+        assert values(rows, cosine) == pytest.approx([0.5**0.5, 0.5**0.5, 0, 0])
 
 
 def test_vector_cosine_holds_at_any_scale(table):

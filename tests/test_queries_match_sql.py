@@ -34,6 +34,7 @@ from reelkin.plans import (
     vectors,
     vectors_sql,
 )
+from tests import odd_tables
 from tests.comparing import assert_matches_sql
 
 STATEMENTS = {
@@ -133,6 +134,16 @@ def test_query_returns_what_its_sql_states(settings, query, setting):
     assert_matches_sql(query(session, data_dir), data_dir, STATEMENTS[query])
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("query", [neighbours.blended_neighbours, neighbours.genre_neighbours])
+def test_genre_queries_cope_with_hundreds_of_stray_tokens(spark, tmp_path, query):
+    tables = odd_tables.build()
+    strays = enumerate(odd_tables.MOVIES[::2] * 6)
+    tables["movies"] += [(movie, None, f"own {n}|shared {n // 3}") for n, movie in strays]
+    data_dir = odd_tables.write_folder(tmp_path, tables)
+    assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
+
+
 def _operators(node: dict) -> Iterator[dict]:
     yield node
     for child in node["children"]:
