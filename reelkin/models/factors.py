@@ -28,6 +28,9 @@ _MAX_BLOCK_SHARE = 0.25
 
 _MAX_CODES = 2**31 - 1
 
+# MLlib's default of 10 lets the lineage grow deep enough to overflow a task's default stack.
+_ITERATIONS_PER_CHECKPOINT = 5
+
 
 @dataclass(frozen=True)
 class FactorSettings:
@@ -111,6 +114,7 @@ class RatingMatrix:
             implicitPrefs=settings.confidence is not None,
             alpha=settings.confidence or 0.0,
             seed=settings.seed,
+            checkpointInterval=_ITERATIONS_PER_CHECKPOINT,
             numUserBlocks=blocks,
             numItemBlocks=blocks,
             userCol="user_part",
