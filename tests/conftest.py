@@ -28,7 +28,44 @@ hypothesis.settings.register_profile(
 )
 hypothesis.settings.load_profile("spark")
 
-CONCURRENT_TESTS = 6
+LOCAL_SESSION = {
+    "spark.master": "local[*]",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "6g",
+    "spark.stage.maxConsecutiveAttempts": "20",
+    # Like executors on a cluster, Python workers cannot import from the working directory.
+    "spark.executorEnv.PYTHONSAFEPATH": "1",
+}
+
+# On a few rows, Spark's time goes into compiling and into buffers and files sized for large data.
+SMALL_INPUTS = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages"
+    ),
+    "spark.default.parallelism": "3",
+    "spark.buffer.pageSize": "1m",
+    "spark.broadcast.blockSize": "256k",
+    "spark.shuffle.sort.bypassMergeThreshold": "1",
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "10",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
+EVENT_LOG = {
+    "spark.eventLog.enabled": "true",
+    "spark.eventLog.compress": "false",
+    "spark.eventLog.rolling.enabled": "false",
+    "spark.eventLog.excludedPatterns": (
+        "SparkListenerJobStart,SparkListenerStageSubmitted,SparkListenerStageCompleted,"
+        "SparkListenerTaskStart,SparkListenerTaskEnd,"
+        "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate"
+    ),
+}
+
+CONCURRENT_TESTS = 8
 OUTCOME = pytest.StashKey[Future]()
 
 
@@ -69,37 +106,8 @@ def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A local session whose event log records every plan that the tests execute."""
-    settings = {
-        "spark.master": "local[*]",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "6g",
-        # Small inputs finish before the optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        # Like executors on a cluster, Python workers cannot import from the working directory.
-        "spark.executorEnv.PYTHONSAFEPATH": "1",
-        "spark.stage.maxConsecutiveAttempts": "20",
-        "spark.default.parallelism": "3",
-        "spark.shuffle.sort.bypassMergeThreshold": "1",
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.ui.explainMode": "simple",
-        "spark.eventLog.enabled": "true",
-        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
-        "spark.eventLog.compress": "false",
-        "spark.eventLog.rolling.enabled": "false",
-        "spark.eventLog.excludedPatterns": ",".join(
-            [
-                "SparkListenerJobStart",
-                "SparkListenerStageSubmitted",
-                "SparkListenerStageCompleted",
-                "SparkListenerTaskStart",
-                "SparkListenerTaskEnd",
-                "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
-            ]
-        ),
-    }
-    session = get_session("tests", settings)
+    events = {**EVENT_LOG, "spark.eventLog.dir": str(tmp_path_factory.mktemp("events"))}
+    session = get_session("tests", {**LOCAL_SESSION, **SMALL_INPUTS, **events})
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
