@@ -19,6 +19,12 @@ def unique_suffix() -> str:
     return uuid.uuid4().hex[:16]
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute URI that Spark takes the path to mean."""
+    files, location = _resolve(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """True if a file or folder is at the path."""
     files, location = _resolve(spark, path)

@@ -14,14 +14,15 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out, since its tasks share one disk.
+    Only a local session may leave the setting out, since its tasks share one disk. It then gets a
+    temporary folder, which is removed when the application ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
         if folder is None and not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="reelkin-"))
+        context.setCheckpointDir(folder or OwnFolder(spark, tempfile.gettempdir(), "reelkin").path)
     return context.getCheckpointDir()
 
 
@@ -49,6 +50,16 @@ def sized_checkpoint(rows: DataFrame) -> DataFrame:
         cached.unpersist()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into a Parquet table that lasts until the application ends.
+
+    Unlike a checkpoint, it is compressed and can be read column by column.
+    """
+    path = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def temporary_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """The rows as a Parquet table, read through ``spark``, that lasts for the block."""
