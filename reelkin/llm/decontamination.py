@@ -98,7 +98,7 @@ class BenchmarkIndex:
             cosines = tile.take(close)
             own, wanted = np.add(np.divmod(close, tile.shape[1]), [[top], [left]])
             reaches = cosines * lengths[own] >= self._settings.min_reach * self._lengths[wanted]
-            yield from zip(*(part[reaches].tolist() for part in (own, wanted, cosines)), strict=True)
+            yield from zip(own[reaches], wanted[reaches], cosines[reaches].tolist(), strict=True)
 
     def confirm(self, passages: Passages, own: int, wanted: int) -> tuple[float, bool] | None:
         """If the pair is a leak, its share of common words and whether the answer is near."""
@@ -132,9 +132,9 @@ class BenchmarkIndex:
         if found:
             own, wanted, *figures = map(np.array, zip(*found, strict=True))
             keys = {name: chunk[name].take(passages.owners[own]) for name in ["doc_id", *KEY]}
-            items = self._item_ids.take(self.passages.owners[wanted])
+            items, starts = self._item_ids.take(self.passages.owners[wanted]), passages.starts[own]
             named = dict(zip(["cosine", "lcs_share", "has_answer"], figures, strict=True))
-            yield pa.record_batch({**keys, "item_id": items, "start": passages.starts[own], **named})
+            yield pa.record_batch({**keys, "item_id": items, "start": starts, **named})
 
 
 def _search(texts: DataFrame, items: pa.Table, space: Broadcast, settings: Settings) -> DataFrame:

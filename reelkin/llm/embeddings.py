@@ -104,7 +104,7 @@ def _screen(nodes: DataFrame, threshold: float, tile_size: int) -> DataFrame:
 
 
 def _confirm(suspects: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
-    """Per pair of tiles, each linked ``node`` with its ``n_links`` and a ``parent`` in its group."""
+    """Per pair of tiles, each linked ``node`` with its ``n_links`` and a linked ``parent``."""
 
     def confirm(rows: pa.Table) -> pa.Table:
         units, copies = unit_vectors(to_matrix(rows["vector"])), rows["n_rows"].to_numpy()

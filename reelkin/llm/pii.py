@@ -111,7 +111,8 @@ def _read_iban(text: Column) -> Column:
 
 
 def _write_iban(text: Column, places: Column) -> Column:
-    return let(_refill(text, _IBAN_ACCOUNT, places), lambda new: F.overlay(new, _iban_check(new), 3))
+    unchecked = _refill(text, _IBAN_ACCOUNT, places)
+    return let(unchecked, lambda account: F.overlay(account, _iban_check(account), 3))
 
 
 def _read_ssn(text: Column) -> Column:

@@ -80,7 +80,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = substrings.remove_repeats(read_corpus_table(spark, data_dir))
     single_spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\x09-\x0D]", " ")
     digest = F.sha2(F.trim(single_spaced), 256)
-    return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"), "repeats")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

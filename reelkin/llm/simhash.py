@@ -93,7 +93,7 @@ def surviving_pairs(table: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray,
         yield order[left], order[right]
 
 
-def _cells(nodes: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
+def deal_into_cells(nodes: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
     """Copy each ``node`` into a few ``cell``s, so that every linked pair shares one.
 
     The members of an overfull cell are dealt out again by bands of the bits not yet used. That
@@ -160,7 +160,8 @@ def simhash_groups(
             F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows")
         )
     )
-    links = _cells(nodes, max_distance, cell_size).groupBy("cell").applyInArrow(link_cell, LINKS)
+    cells = deal_into_cells(nodes, max_distance, cell_size)
+    links = cells.groupBy("cell").applyInArrow(link_cell, LINKS)
     labels = label_groups(nodes, links).withColumnRenamed("node", "fingerprint")
     return rows.join(broadcast_if_small(labels), "fingerprint", "left").select(
         *rows.columns,
@@ -184,5 +185,5 @@ def drop_near_duplicates(
         return single
     repeated = keep_listed(documents, tied)
     row = F.struct(repeated["*"])
-    chosen = repeated.groupBy(*key_columns(repeated)).agg(F.min_by(row, F.to_json(row)).alias("row"))
-    return single.union(chosen.select("row.*"))
+    first = F.min_by(row, F.to_json(row)).alias("row")
+    return single.union(repeated.groupBy(*key_columns(repeated)).agg(first).select("row.*"))

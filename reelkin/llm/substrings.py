@@ -27,7 +27,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.arrow import to_lists
-from reelkin.llm.arrays import SpanHashes, expand_ranges, offsets_of, run_starts, slices_of_size
+from reelkin.llm.arrays import (
+    SpanHashes,
+    expand_ranges,
+    offsets_of,
+    run_starts,
+    scramble,
+    slices_of_size,
+)
 from reelkin.llm.documents import KEY, keyed_texts
 from reelkin.llm.files import Batches
 from reelkin.llm.texts import as_bytes, text_chunks
