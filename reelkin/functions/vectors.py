@@ -1,16 +1,9 @@
 """Expressions on dense vectors held as ``array<double>``."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelkin.functions.scalars import as_column, is_finite
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once per row, however often ``body`` uses it inside a lambda."""
-    return F.get(F.transform(F.array(value), body), 0)
+from reelkin.functions.scalars import as_column, is_finite, let
 
 
 def _total(values: Column) -> Column:
@@ -45,11 +38,11 @@ def unit_vector(vector: Column | str) -> Column:
     """
 
     def divided(values: Column, divisor: Column) -> Column:
-        return _let(divisor, lambda by: F.when(by > 0, F.transform(values, lambda x: x / by)))
+        return let(divisor, lambda by: F.when(by > 0, F.transform(values, lambda x: x / by)))
 
     vector = as_column(vector)
     scaled = divided(vector, F.greatest(F.array_max(vector), -F.array_min(vector)))
-    unit = _let(scaled, lambda values: divided(values, F.sqrt(dot(values, values))))
+    unit = let(scaled, lambda values: divided(values, F.sqrt(dot(values, values))))
     return F.when(F.forall(vector, is_finite), unit)
 
 

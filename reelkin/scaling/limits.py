@@ -20,7 +20,8 @@ class Limits:
         ratings_per_block: The most ratings that one task of an iterative job holds in memory.
         model_rows: The most genres or centre weights in a model that is held in memory.
         tile_vectors: The most vectors that a search task scores its queries against.
-        cell_vectors: The number of vectors per cell that a search index aims for.
+        cell_vectors: The number of vectors per cell that an exact search aims for.
+        bucket_bytes: The size of the parts of a stored table that a lookup opens or skips.
     """
 
     broadcast_bytes: int = 64 * 2**20
@@ -31,7 +32,8 @@ class Limits:
     ratings_per_block: int = 4_000_000
     model_rows: int = 100_000
     tile_vectors: int = 65_536
-    cell_vectors: int = 1024
+    cell_vectors: int = 4096
+    bucket_bytes: int = 32 * 2**20
 
     @classmethod
     def of(cls, spark: SparkSession) -> "Limits":

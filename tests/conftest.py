@@ -123,7 +123,7 @@ def strained(spark) -> SparkSession:
         chunk_rows=16,
         pairs_per_lookup=0,
         tile_vectors=12,
-        cell_vectors=1,
+        cell_vectors=4,
     )
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")

@@ -6,12 +6,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from reelkin.plans import shared_sql
+from reelkin.plans.vectors import diversified_neighbours
 from reelkin.search.cells import divide_into_cells
 from reelkin.search.index import VectorIndex
 from reelkin.search.movies import diverse_movies, nearest_movies
 from reelkin.search.tiles import Ranking, match_tile
 from tests.building import limited_session, make_table
-from tests.comparing import as_tuples, assert_rows
+from tests.comparing import as_tuples, assert_rows, run_sql
 
 pytestmark = pytest.mark.side_by_side
 
@@ -51,7 +53,7 @@ def test_a_tile_settles_any_number_of_ties_by_id(seed, n, k, top):
 
 @pytest.mark.parametrize(
     "limits",
-    [{}, {"tile_vectors": 90}, {"tile_vectors": 30, "cell_vectors": 5}],
+    [{}, {"tile_vectors": 90}, {"tile_vectors": 30, "cell_vectors": 20}],
     ids=["one tile", "several tiles", "cells"],
 )
 def test_search_by_dot_product_is_exact_in_every_layout(spark, limits):
@@ -81,9 +83,22 @@ def test_cell_bounds_hold_and_rule_out_most_cells(spark):
     assert (bounds >= np.sort(scores)[:, [-10]]).mean() < 0.1
 
 
+def test_bands_of_length_rule_out_most_vectors_in_twenty_dimensions(spark):
+    rng = np.random.default_rng(2)
+    corpus = units(rng.normal(size=(4000, 20))) * rng.lognormal(size=(4000, 1))
+    labelled, cells = divide_into_cells(vector_table(spark, "match_id", corpus), 4000, 63)
+    cell_of = np.array([cell for _, cell in as_tuples(labelled.select("match_id", "cell"))])
+    queries = rng.normal(size=(100, 20))
+    scores = queries @ corpus.T
+    bounds = cells.best_possible(queries)[:, np.searchsorted(cells.ids, cell_of)]
+
+    assert (scores <= bounds + 1e-9).all()
+    assert (bounds >= np.sort(scores)[:, [-10]]).mean() < 0.3
+
+
 def test_approximate_search_reaches_its_recall_with_true_cosines(spark):
     vectors = np.random.default_rng(3).normal(size=(3000, 20))
-    movies = vector_table(limited_session(spark, cell_vectors=50), "movie_id", vectors, "features")
+    movies = vector_table(spark, "movie_id", vectors, "features")
     cosines = units(vectors) @ units(vectors).T
     np.fill_diagonal(cosines, -np.inf)
     found = np.array(as_tuples(nearest_movies(movies, recall=0.93)))
@@ -102,13 +117,10 @@ def test_a_third_of_the_vectors_may_be_copies(either_session):
     assert_rows(nearest_movies(movies), brute_force(units(vectors), units(vectors), 10, 6, itself))
 
 
-@pytest.mark.parametrize("n_movies", [1, 6, 90])
-def test_diverse_picks_follow_marginal_relevance(spark, table, n_movies):
-    vectors = np.random.default_rng(5).normal(size=(n_movies, 6))
-    vectors[n_movies // 2 :: 2] = vectors[0]
+def marginal_picks(vectors, anchors):
     cosines, expected = units(vectors) @ units(vectors).T, []
-    for anchor in {0, n_movies - 1}:
-        others = [movie for movie in range(n_movies) if movie != anchor]
+    for anchor in anchors:
+        others = [movie for movie in range(len(vectors)) if movie != anchor]
         left = sorted(sorted(others, key=lambda movie: -cosines[anchor, movie].round(6))[:50])
         picked = []
         while left and len(picked) < 10:
@@ -116,7 +128,22 @@ def test_diverse_picks_follow_marginal_relevance(spark, table, n_movies):
             gains = 0.7 * cosines[anchor, left] - 0.3 * nearest_pick
             picked.append(left.pop(gains.round(6).argmax()))
             expected.append((anchor, len(picked), picked[-1], cosines[anchor, picked[-1]]))
+    return expected
 
+
+@pytest.mark.parametrize("n_movies", [1, 6, 90])
+def test_diverse_picks_follow_marginal_relevance(spark, table, n_movies):
+    vectors = np.random.default_rng(5).normal(size=(n_movies, 6))
+    vectors[n_movies // 2 :: 2] = vectors[0]
     anchors = table("movie_id bigint", [(0,), (0,), (n_movies - 1,), (999,)])
     found = diverse_movies(vector_table(spark, "movie_id", vectors, "features"), anchors)
-    assert_rows(found, expected)
+    assert_rows(found, marginal_picks(vectors, {0, n_movies - 1}))
+
+
+def test_the_sample_requests_get_diverse_lists(spark, sample_data):
+    usable = run_sql(sample_data, f"WITH {shared_sql.USABLE} SELECT * FROM usable")
+    ids, vectors = zip(*as_tuples(usable), strict=True)
+    asked = run_sql(sample_data, "SELECT movie_id FROM anchor_requests")["movie_id"]
+    picks = marginal_picks(np.array(vectors), np.flatnonzero(np.isin(ids, asked)))
+    expected = [(ids[anchor], place, ids[movie], cosine) for anchor, place, movie, cosine in picks]
+    assert_rows(diversified_neighbours(spark, sample_data), expected)
