@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkin.defaults import FEATURE_WIDTH
 from reelkin.operators.audits import audit_files
 from reelkin.operators.catalog import merge_catalog_lines
 from reelkin.operators.parsing import OK, parse_rating_lines
@@ -39,7 +38,7 @@ def ingest_features(
     spark: SparkSession,
     features: str,
     output: str | None = None,
-    width: int = FEATURE_WIDTH,
+    width: int | None = None,
     file_format: FileFormat = FileFormat(),
 ) -> DataFrame:
     """Load a feature file into fixed-width vectors, and list what became of each line."""

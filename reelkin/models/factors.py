@@ -2,34 +2,32 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cache
+from typing import NamedTuple, Self
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.defaults import FACTOR_ITERATIONS, LIST_LENGTH, RANK, REGULARISATION, SEED
 from reelkin.functions.vectors import dot
-from reelkin.models.least_squares import SideSolver
-from reelkin.operators.ratings import CELL, finite_ratings, rated_links, rating_cells, stack_sides
+from reelkin.models.blocks import EXPLAINED, MESSAGES, RESULTS, HalfStep
+from reelkin.models.least_squares import SideSolver, sum_outer_products
+from reelkin.operators.ratings import CELL, rated_links, rating_cells, stack_sides
+from reelkin.scaling.concurrency import run_concurrently
 from reelkin.scaling.limits import Limits
 from reelkin.scaling.ordering import number_rows
 from reelkin.scaling.sizing import as_lookup, broadcast_if_small, scalar
 from reelkin.search.index import VectorIndex
+from reelkin.sources.runs import Run
 from reelkin.sources.scratch import checkpoint
 
 SIDES = ("user", "movie")
 
-# MLlib's result depends on its block count, so that count follows the data, not the cluster.
-_MIN_BLOCKS = 8
+# A task with fewer ratings than this would spend its time on starting.
+_LEAST_BLOCK_RATINGS = 100_000
 
-# A user or movie is split once it would fill more than this share of a block.
-_MAX_BLOCK_SHARE = 0.25
-
-_MAX_CODES = 2**31 - 1
-
-# MLlib's default of 10 lets the lineage grow deep enough to overflow a task's default stack.
-_ITERATIONS_PER_CHECKPOINT = 5
+_STEPS_PER_CHECKPOINT = 8
 
 
 @dataclass(frozen=True)
@@ -50,101 +48,150 @@ class FactorSettings:
     seed: int = SEED
     confidence: float | None = None
 
+    def __post_init__(self) -> None:
+        if min(self.rank, self.iterations, self.regularisation) <= 0:
+            raise ValueError("Rank, iterations and regularisation must be positive")
+
+
+class Fit(NamedTuple):
+    """A fitted model.
+
+    Attributes:
+        factors: One row per group, ``side`` and ``entity_id``, with ``n_ratings`` and ``features``.
+        train_rmse: The error on the fitted ratings; None if there are none or they are implicit.
+    """
+
+    factors: DataFrame
+    train_rmse: float | None
+
 
 class RatingMatrix:
-    """Finite ratings, prepared once for any number of fits by MLlib.
+    """Finite ratings, placed in blocks once for any number of fits inside a ``with`` block.
 
-    MLlib takes 32-bit ids and keeps all ratings of one id in one task. So ids are replaced by dense
-    codes, dealt out in order of size to balance the blocks, and a hot user or movie is given
-    several codes that share its ratings.
+    Ids are replaced by dense codes, dealt out in order of size to balance the blocks. The blocks
+    are cached, so an iteration moves only vectors, and a lost one is rebuilt from a checkpoint.
+    No hot user or movie has its ratings in one task; see :mod:`reelkin.models.blocks`. The number
+    of blocks and the choice of hot keys change a fit by rounding only.
 
-    Rows that differ in the ``group`` columns share no vector, so one fit yields a separate model
-    for every group.
+    Rows that differ in the ``group`` columns share no vector, so one explicit fit yields a separate
+    model for every group.
     """
 
     def __init__(self, ratings: DataFrame, group: Sequence[str] = ()) -> None:
-        self._spark = ratings.sparkSession
-        self._group = list(group)
-        self._block_size = Limits.of(self._spark).ratings_per_block
-        rows = finite_ratings(ratings).select(*group, *CELL, "rating")
-        self._entities = self._assign_codes(rows)
-        n_ends, n_entities, n_codes = self._entities.agg(
-            F.sum("n_ratings"), F.count("*"), F.sum("n_codes")
-        ).collect()[0]
-        if (n_codes or 0) > _MAX_CODES:
-            raise ValueError("One factor model cannot hold more than 2^31 users and movies")
-        self.n_ratings = (n_ends or 0) // 2
-        self._is_split = n_entities < (n_codes or 0)
-        self._rows = self._encode(rows)
-
-    def _assign_codes(self, rows: DataFrame) -> DataFrame:
-        size = F.count("*").alias("n_ratings")
-        users, movies = (rows.groupBy(*self._group, key).agg(size) for key in CELL)
-        n_codes = F.ceil(F.col("n_ratings") / (self._block_size * _MAX_BLOCK_SHARE))
-        part = F.explode(F.sequence(F.lit(1), n_codes)).alias("part")
-        parts = stack_sides(users, movies).select("*", n_codes.alias("n_codes"), part)
-        order = ["side", F.desc("n_ratings"), *self._group, "entity_id", "part"]
-        return number_rows(parts, order, "code").where(F.col("part") == 1)
-
-    def _encode(self, rows: DataFrame) -> DataFrame:
+        self._spark, self._group = ratings.sparkSession, list(group)
+        limits, size = Limits.of(self._spark), F.sum("n").alias("n_ratings")
+        cells = checkpoint(rating_cells(ratings, *group))
+        sizes = stack_sides(*(cells.groupBy(*group, key).agg(size) for key in CELL))
+        order = ["side", F.desc("n_ratings"), *group, "entity_id"]
+        entities, (self.n_ratings, self._squares) = run_concurrently(
+            self._spark,
+            lambda: number_rows(sizes, order, "code"),
+            cells.agg(size, F.sum("squares").alias("squares")).fillna(0).first,
+        )
+        cores = self._spark.sparkContext.defaultParallelism
+        worthwhile = min(cores, math.ceil(self.n_ratings / _LEAST_BLOCK_RATINGS))
+        self._n_blocks = max(1, worthwhile, math.ceil(self.n_ratings / limits.ratings_per_block))
+        # Summing a key's equations in every block pays once it has several cells in each.
+        is_hot = F.col("n_ratings") > max(limits.hot_key_rows, 4 * self._n_blocks)
+        sign = F.when(is_hot, -1).otherwise(1)
+        self._entities = entities.withColumn("code", sign * F.col("code"))
+        coded = self._encode(cells)
+        self.blocks = {sides[0]: self._place(coded, *sides) for sides in (SIDES, SIDES[::-1])}
+
+    def __enter__(self) -> Self:
+        # The planner trusts a cache's partitioning only once the cache is filled.
+        run_concurrently(self._spark, *(rows.persist().count for rows in self.blocks.values()))
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        for rows in self.blocks.values():
+            rows.unpersist()
+
+    def _encode(self, cells: DataFrame) -> DataFrame:
         for side, key in zip(SIDES, CELL, strict=True):
-            own = self._entities.where(F.col("side") == side)
-            codes = own.select(*self._group, "entity_id", "code", "n_codes")
-            lookup = broadcast_if_small(codes.toDF(*self._group, key, side, f"{side}_codes"))
-            rows = rows.join(lookup, [*self._group, key])
-        # Only where both sides are hot can copies of a single row be too many for one code.
-        both_hot = (F.col("user_codes") > 1) & (F.col("movie_codes") > 1)
-        draw = F.xxhash64(*CELL, F.when(both_hot, F.monotonically_increasing_id()))
-        parts = (
-            (F.col(side) + F.pmod(draw, F.col(f"{side}_codes"))).cast("int").alias(f"{side}_part")
-            for side in SIDES
+            codes = side_vectors(self._entities, side).withColumnRenamed("code", side)
+            cells = cells.join(broadcast_if_small(codes.drop("n_ratings")), [*self._group, key])
+        return cells
+
+    def _place(self, coded: DataFrame, side: str, other: str) -> DataFrame:
+        cells = coded.select(F.col(side).alias("key"), F.col(other).alias("other"), "n", "total")
+        keys = self._entities.where(F.col("side") == side).select(
+            F.col("code").alias("key"),
+            F.lit(0).alias("other"),
+            F.col("n_ratings").alias("n"),
+            F.xxhash64("entity_id").alias("lot"),
         )
-        return checkpoint(rows.select(*SIDES, *parts, "rating"))
-
-    def fit(self, settings: FactorSettings = FactorSettings()) -> DataFrame:
-        """One row per group, ``side`` and ``entity_id``, with ``n_ratings`` and ``features``."""
-        columns = [*self._group, "side", "entity_id", "n_ratings", "features"]
-        if self.n_ratings == 0:
-            return self._entities.withColumn("features", F.array(F.lit(0.0))).select(*columns)
-        blocks = max(_MIN_BLOCKS, math.ceil(self.n_ratings / self._block_size))
-        model = ALS(
-            rank=settings.rank,
-            maxIter=max(1, settings.iterations - 1) if self._is_split else settings.iterations,
-            regParam=settings.regularisation,
-            implicitPrefs=settings.confidence is not None,
-            alpha=settings.confidence or 0.0,
-            seed=settings.seed,
-            checkpointInterval=_ITERATIONS_PER_CHECKPOINT,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-            userCol="user_part",
-            itemCol="movie_part",
-        ).fit(self._rows)
-        users, movies = (
-            factors.select(F.col("id").cast("bigint"), F.col("features").cast("array<double>"))
-            for factors in (model.userFactors, model.itemFactors)
+        return (
+            cells.where((F.col("key") > 0) | (F.col("other") < 0))
+            .unionByName(keys, allowMissingColumns=True)
+            .withColumn("block", F.pmod("key", F.lit(self._n_blocks)).cast("int"))
+            .repartitionById(self._n_blocks, "block")
+            .sortWithinPartitions("block", "key", "other")
         )
-        if self._is_split:
-            users, movies = self._reunite(users, settings)
-        vectors = users.union(movies).toDF("code", "features")
-        return self._entities.join(vectors, "code").select(*columns)
 
-    def _reunite(self, users: DataFrame, settings: FactorSettings) -> tuple[DataFrame, DataFrame]:
-        """Run the last iteration with every split user and movie whole again."""
-        cells = checkpoint(rating_cells(self._rows.select(*SIDES, "rating").toDF(*CELL, "rating")))
+    def fit(self, settings: FactorSettings = FactorSettings()) -> Fit:
+        """Start from random user vectors, then solve movies and users in turn."""
+        rank, is_implicit = settings.rank, settings.confidence is not None
+        step = HalfStep(self._n_blocks, rank, settings.regularisation, settings.confidence)
+        vectors, last = {}, 2 * settings.iterations if self.n_ratings else 1
+        for number in range(last + 1):
+            side = SIDES[number % 2]
+            step = replace(step, with_results=is_implicit or number >= last - 1)
+            if number == 0:
+                messages = self.start(side, step, settings.seed)
+            else:
+                messages = self.half_step(side, step, messages)
+            if step.with_results or (number + 1) % _STEPS_PER_CHECKPOINT == 0:
+                messages = checkpoint(messages)
+                vectors[side] = _results(messages, rank)
+            if is_implicit:
+                background = sum_outer_products(vectors[side], "features", "features")
+                step = replace(step, background=background)
+        fitted = self._entities.join(vectors["user"].union(vectors["movie"]), "code")
+        factors = fitted.select(*self._group, "side", "entity_id", "n_ratings", "features")
+        if is_implicit or not self.n_ratings:
+            return Fit(factors, None)
+        explained = scalar(messages.where(F.col("block") == EXPLAINED), F.sum(F.get("values", 0)))
+        return Fit(factors, math.sqrt(max(0.0, self._squares - explained) / self.n_ratings))
+
+    def start(self, side: str, step: HalfStep, seed: int) -> DataFrame:
+        """The messages that a side's blocks send for their random start."""
+        blocks = self.blocks[side].groupBy("block")
+        return blocks.applyInArrow(lambda cells: step.start(cells, seed), MESSAGES)
+
+    def half_step(self, side: str, step: HalfStep, messages: DataFrame) -> DataFrame:
+        """The messages that a side's blocks send once they have received these."""
+        inboxes = messages.where(F.col("block") >= 0).repartitionById(self._n_blocks, "block")
+        # Renaming gives the columns new identities, as a plan may hold the blocks several times.
+        blocks = self.blocks[side].toDF(*self.blocks[side].columns)
+        paired = blocks.groupBy("block").cogroup(inboxes.groupBy("block"))
+        return paired.applyInArrow(lambda cells, inbox: step.run(cells, inbox), MESSAGES)
+
+
+def _results(messages: DataFrame, rank: int) -> DataFrame:
+    results = messages.where(F.col("block") == RESULTS)
+    vectors = F.transform("codes", lambda _, i: F.slice("values", i * rank + 1, rank))
+    return results.select(F.inline(F.arrays_zip("codes", vectors))).toDF("code", "features")
+
+
+def fit_factors(
+    ratings: DataFrame, settings: FactorSettings = FactorSettings(), group: Sequence[str] = ()
+) -> DataFrame:
+    """Fit one model, or one per group, to all finite ratings, uncentred and with repeats."""
+    with RatingMatrix(ratings, group) as matrix:
+        return matrix.fit(settings).factors
 
-        def solve(key: str, other: str, vectors: DataFrame) -> DataFrame:
-            solver, given = SideSolver.of(cells, key, other), vectors.toDF(other, "features")
-            solved = solver.solve(given, settings.regularisation, settings.confidence)
-            return checkpoint(solved.drop("n_ratings"))
 
-        movies = solve("movie_id", "user_id", users)
-        return solve("user_id", "movie_id", movies), movies
+def fit_as_stage(run: Run, ratings: DataFrame, settings: FactorSettings) -> Fit:
+    """Like :func:`fit_factors`, as a run's stage ``factors`` that is kept with its error."""
 
+    @cache
+    def fit() -> Fit:
+        with RatingMatrix(ratings) as matrix:
+            return matrix.fit(settings)
 
-def fit_factors(ratings: DataFrame, settings: FactorSettings = FactorSettings()) -> DataFrame:
-    """Fit one model to all finite ratings, uncentred and with repeats."""
-    return RatingMatrix(ratings).fit(settings)
+    train_rmse = run.figure("train_rmse", lambda: fit().train_rmse)
+    return Fit(run.table("factors", lambda: fit().factors), train_rmse)
 
 
 def fit_implicit_factors(
@@ -172,12 +219,6 @@ def with_predictions(rows: DataFrame, factors: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, dot(*SIDES).alias("predicted"))
 
 
-def fit_error(ratings: DataFrame, factors: DataFrame) -> float | None:
-    """The root mean squared error of stored factors on the finite ratings they can predict."""
-    predictions = with_predictions(finite_ratings(ratings), factors)
-    return scalar(predictions, F.sqrt(F.avg(F.pow(F.col("predicted") - F.col("rating"), 2))))
-
-
 def recommend_unseen(factors: DataFrame, ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Each user's exact ``k`` best movies by predicted rating, among those they have not rated."""
     users = side_vectors(factors, "user").select("user_id", "features")

@@ -13,7 +13,8 @@ from reelkin.functions.fields import quoted
 from reelkin.functions.genres import multi_hot, split_genres
 from reelkin.functions.vectors import vector_state
 from reelkin.scaling.ordering import number_rows
-from reelkin.scaling.sizing import as_lookup, collect_model
+from reelkin.scaling.sizing import as_lookup, broadcast_if_small, collect_model
+from reelkin.sources.scratch import checkpoint
 
 SLOT_ORDER = ["first_seen", "genre"]
 
@@ -32,8 +33,18 @@ def attach_titles(
     rows: DataFrame, movies: DataFrame, key: str = "movie_id", name: str = "title"
 ) -> DataFrame:
     """Put the title of the movie in ``key`` right after it; unknown movies get null."""
-    titles = as_lookup(movie_titles(movies).toDF(key, name))
-    columns = list(rows.columns)
+    return _joined_titles(rows, as_lookup(movie_titles(movies).toDF(key, name)))
+
+
+def title_list(places: DataFrame, movies: DataFrame) -> DataFrame:
+    """Like :func:`attach_titles` for a short list: only its own movies leave the catalog's scan."""
+    places = checkpoint(places)
+    listed = movies.join(broadcast_if_small(places.select("movie_id")), "movie_id", "left_semi")
+    return _joined_titles(places, movie_titles(listed))
+
+
+def _joined_titles(rows: DataFrame, titles: DataFrame) -> DataFrame:
+    columns, (key, name) = list(rows.columns), titles.columns
     columns.insert(columns.index(key) + 1, name)
     return rows.join(titles, key, "left").select(*columns)
 

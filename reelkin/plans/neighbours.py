@@ -7,7 +7,7 @@ from reelkin.defaults import LIST_ANCHOR, LIST_LENGTH, MIN_COMMON
 from reelkin.models.ranker import NeighbourRanker, later_outcomes, pair_signals
 from reelkin.operators import neighbours
 from reelkin.operators.anchor import nearest_by_ratings
-from reelkin.operators.catalog import attach_titles
+from reelkin.operators.catalog import attach_titles, title_list
 from reelkin.operators.pair_rows import PAIR
 from reelkin.operators.similarity import adjusted_cosine_pairs
 from reelkin.plans.clusters import assign_genre_clusters
@@ -22,7 +22,7 @@ def top_titles_by_ratings(
 ) -> DataFrame:
     """The titles most like the anchor, judged by the users who rated both."""
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
-    return attach_titles(nearest_by_ratings(ratings, anchor, k), movies).orderBy("place")
+    return title_list(nearest_by_ratings(ratings, anchor, k), movies).orderBy("place")
 
 
 def top_neighbours_by_ratings(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelkin.defaults import LIST_ANCHOR, LIST_LENGTH
 from reelkin.models.content import genres_from_vectors, vectors_from_genres
 from reelkin.operators.anchor import lookup_movie, nearest_by_features, score_against_movie
-from reelkin.operators.catalog import attach_titles, usable_vectors
+from reelkin.operators.catalog import attach_titles, title_list, usable_vectors
 from reelkin.operators.neighbours import with_vector_cosine
 from reelkin.plans.pairs import supported_pair_cosines
 from reelkin.search.movies import copy_groups, diverse_movies, nearest_movies
@@ -46,7 +46,7 @@ def nearest_by_vector(
 ) -> DataFrame:
     """The titles nearest the anchor by stored vector, without training again."""
     nearest = nearest_vectors(spark, data_dir, anchor, k)
-    return attach_titles(nearest, read_table(spark, data_dir, "movies")).orderBy("place")
+    return title_list(nearest, read_table(spark, data_dir, "movies")).orderBy("place")
 
 
 def pair_vector_cosines(spark: SparkSession, data_dir: str) -> DataFrame:

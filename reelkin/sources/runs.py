@@ -81,6 +81,13 @@ class Run:
             folders.write_json(self.spark, self.path(name + SCHEMA_SUFFIX), rows.schema.jsonValue())
         return write_table(rows, self.path(name), partition_by=partition_by)
 
+    def figure(self, name: str, compute: Callable[[], Any]) -> Any:
+        """A small value that is computed by the first attempt, and remembered for later ones."""
+        path = self.path(f"figures/{name}.json")
+        if not folders.exists(self.spark, path):
+            folders.write_json(self.spark, path, compute())
+        return folders.read_json(self.spark, path)
+
     def report(self, **figures: Any) -> None:
         """Log the run's headline figures and keep them beside its tables."""
         logger.info("%s: %s", self.job, json.dumps(figures))

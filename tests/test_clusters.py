@@ -6,9 +6,11 @@ import pytest
 from reelkin.models.content import genres_from_vectors
 from reelkin.models.genre_centres import GenreCentres
 from reelkin.models.kmeans import ClusterSettings, assign_clusters, fit_centres, weighted_points
+from reelkin.operators.catalog import vocabulary_of
 from reelkin.operators.clusters import cluster_cost
 from reelkin.plans import clusters, shared_sql, vectors
 from reelkin.sources.runs import read_report, read_stage
+from reelkin.sources.tables import read_table
 from tests.comparing import as_tuples, assert_is_converged, assert_rows, run_sql
 
 pytestmark = pytest.mark.side_by_side
@@ -52,6 +54,14 @@ def test_reruns_agree_whatever_the_layout(table):
     assert first == second
 
 
+def test_four_centres_are_fitted_to_the_sample_catalog(spark, sample_data):
+    genres = vocabulary_of(read_table(spark, sample_data, "movies"))
+    flags = flags_of(genre_sets(sample_data), genres)
+    centres = np.array([c for _, c in as_tuples(clusters.fit_genre_centres(spark, sample_data))])
+    cost = ((flags[:, None] - centres) ** 2).sum(axis=2).min(axis=1).sum()
+    assert set(assert_is_converged(flags, centres, cost)) == {0, 1, 2, 3}
+
+
 def test_each_cluster_count_is_fitted_to_convergence(spark, odd_data):
     sets = genre_sets(odd_data)
     flags = flags_of(sets, sorted({genre for own in sets.values() for genre in own}))

@@ -5,16 +5,17 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from reelkin.models.baseline import fit_baseline
-from reelkin.models.factors import FactorSettings, fit_factors, fit_implicit_factors, side_vectors
+from reelkin.models.blocks import HalfStep
+from reelkin.models.factors import FactorSettings, RatingMatrix, fit_factors, side_vectors
 from reelkin.models.selection import grid_search, neighbour_stability
 from reelkin.operators.anchor import nearest_by_features
 from reelkin.operators.evaluation import list_stability
 from reelkin.operators.ratings import hold_out_latest
 from reelkin.plans import factors, shared_sql
+from reelkin.plans.vectors import approx_vector_neighbours
 from reelkin.sources.runs import read_report, read_stage
 from reelkin.sources.tables import read_table
-from tests.building import limited_session
+from tests.building import executed_plan, limited_session
 from tests.comparing import as_tuples, assert_rows, run_sql
 
 pytestmark = pytest.mark.side_by_side
@@ -24,6 +25,9 @@ PLANTED = [(u, m, 5 if u % 2 == m % 2 else 1) for u in range(40) for m in range(
 
 QUICK = FactorSettings(iterations=5)
 
+# Limits under which the sample ratings fill several blocks, and many users and movies are hot.
+SPLITTING = {"ratings_per_block": 2000, "hot_key_rows": 40}
+
 
 def finite_rows(data_dir):
     statement = f"WITH {shared_sql.FINITE} SELECT user_id, movie_id, rating FROM finite"
@@ -73,17 +77,45 @@ def test_planted_tastes_are_recovered(table):
     assert {row.movie_id for row in nearest.collect()} == set(range(0, 20, 2))
 
 
-@pytest.mark.parametrize("limits", [{}, {"ratings_per_block": 700}], ids=["whole", "split"])
-def test_factors_fit_the_ratings_also_when_hot_movies_are_split(spark, sample_data, limits):
-    rows = finite_rows(sample_data)
-    fitted = factors.fit_rating_factors(limited_session(spark, **limits), sample_data)
+def test_factors_fit_the_ratings_and_are_the_same_when_hot_keys_are_split(spark, sample_data):
+    rows, splitting = finite_rows(sample_data), limited_session(spark, **SPLITTING)
+    fitted = factors.fit_rating_factors(spark, sample_data)
+    users, movies = by_side(fitted)
     assert_is_least_squares_fit(rows, fitted)
-    assert rmse(rows, *by_side(fitted)) <= 0.05 + np.std([row[2] for row in rows]) / 2
+    assert rmse(rows, users, movies) <= 0.05 + np.std([row[2] for row in rows]) / 2
     assert sum(row.n_ratings for row in fitted.collect()) == 2 * len(rows)
 
+    exported = [(movie, y.tolist()) for movie, y in movies.items()]
+    assert_rows(factors.movie_factors(splitting, sample_data), exported, tolerance=1e-7)
+    error = factors.factor_training_error(splitting, sample_data)
+    assert_rows(error, [(rmse(rows, users, movies),)], tolerance=1e-7)
+
+
+def test_the_default_fit_is_nineteen_iterations_past_the_first(spark, odd_data):
+    rows = finite_rows(odd_data)
+    first = factors.fit_rating_factors(spark, odd_data, model=FactorSettings(iterations=1))
+    users, by_movie = by_side(first)[0], [(movie, user, rating) for user, movie, rating in rows]
+    for _ in range(19):
+        movies = {movie: y for movie, (_, y) in ridge(by_movie, users).items()}
+        users = {user: x for user, (_, x) in ridge(rows, movies).items()}
+    expected = [(movie, y.tolist()) for movie, y in movies.items()]
+    assert_rows(factors.movie_factors(spark, odd_data), expected, tolerance=1e-6)
+
+
+def test_a_hot_movie_fills_no_block_and_iterations_move_only_vectors(spark):
+    session = limited_session(spark, ratings_per_block=1000, hot_key_rows=500)
+    ratings = session.range(6000).selectExpr(
+        "id div 3 AS user_id", "if(id % 3 = 0, 0, id % 500 + 1) AS movie_id", "3d AS rating"
+    )
+    with RatingMatrix(ratings) as matrix:
+        assert max(n for _, n in matrix.blocks["movie"].groupBy("block").count().collect()) < 1000
+        step = HalfStep(n_blocks=6, rank=4, regularisation=0.01, confidence=None)
+        plan = executed_plan(matrix.half_step("movie", step, matrix.start("user", step, seed=1)))
+    assert "hashpartitioning(block" not in plan
+
 
 def test_a_user_and_a_movie_may_both_be_hot(spark, odd_data):
-    session = limited_session(spark, ratings_per_block=400)
+    session = limited_session(spark, ratings_per_block=400, hot_key_rows=30)
     fitted = factors.fit_rating_factors(session, odd_data, model=QUICK)
     assert_is_least_squares_fit(finite_rows(odd_data), fitted)
 
@@ -106,11 +138,12 @@ def test_every_cluster_gets_its_own_loadable_model(spark, sample_data, tmp_path)
         assert rmse(rows, *by_side(alone)) <= 0.05 + np.std([row[2] for row in rows]) / 2
 
 
-@pytest.mark.parametrize("limits", [{}, {"ratings_per_block": 700}], ids=["whole", "split"])
-def test_implicit_factors_rank_rated_movies_above_others(spark, sample_data, limits):
-    ratings = read_table(limited_session(spark, **limits), sample_data, "ratings")
-    users, movies = by_side(fit_implicit_factors(ratings))
-    rated = set(as_tuples(ratings.select("user_id", "movie_id")))
+def test_implicit_factors_rank_rated_movies_above_others_split_or_not(spark, sample_data):
+    fitted = factors.implicit_factors(spark, sample_data)
+    split = factors.implicit_factors(limited_session(spark, **SPLITTING), sample_data)
+    assert_rows(split, as_tuples(fitted), tolerance=1e-7)
+    users, movies = by_side(fitted)
+    rated = set(as_tuples(read_table(spark, sample_data, "ratings").select("user_id", "movie_id")))
     y, wins = np.array(list(movies.values())), []
     for user, x in users.items():
         has_cell = np.array([(user, movie) in rated for movie in movies])
@@ -141,19 +174,36 @@ def test_stored_vectors_recommend_without_training(either_session, odd_data):
     assert_rows(found, best_unseen(rows, users, movies))
 
 
-def test_similar_users_are_nearly_always_among_the_true_nearest(spark, sample_data):
-    tastes = ridge(finite_rows(sample_data), stored_vectors(sample_data))
-    units = {user: x / np.linalg.norm(x) for user, (_, x) in tastes.items() if x.any()}
+def share_of_hits(found, vectors):
+    """Check lists of (owner, neighbour, cosine), and return their share of true top-ten entries."""
+    units = {key: x / np.linalg.norm(x) for key, x in vectors.items() if x.any()}
     matrix = np.array(list(units.values()))
-    tenth_best = dict(zip(units, np.sort(matrix @ matrix.T)[:, -11], strict=True))
-    found = as_tuples(factors.similar_users(limited_session(spark, cell_vectors=25), sample_data))
-    assert len({(user, other) for user, _, other, _ in found if user != other}) == 10 * len(units)
-    assert [row[3] for row in found] == pytest.approx([units[u] @ units[v] for u, _, v, _ in found])
-    assert np.mean([cosine >= tenth_best[user] - 1e-6 for user, _, _, cosine in found]) >= 0.9
+    tenth_best = {key: np.partition(matrix @ unit, -11)[-11] for key, unit in units.items()}
+    assert len({(key, other) for key, other, _ in found if key != other}) == 10 * len(units)
+    assert np.allclose([row[2] for row in found], [units[a] @ units[b] for a, b, _ in found])
+    return np.mean([cosine >= tenth_best[key] - 1e-6 for key, _, cosine in found])
+
+
+def test_similar_users_are_nearly_always_among_the_true_nearest(spark, larger_data):
+    tastes = ridge(finite_rows(larger_data), stored_vectors(larger_data))
+    found = as_tuples(factors.similar_users(spark, larger_data).drop("place"))
+    assert 0.9 <= share_of_hits(found, {user: x for user, (_, x) in tastes.items()}) < 1
+
+
+def test_the_cell_search_finds_nine_in_ten_neighbours_of_stored_vectors(spark, larger_data):
+    found = as_tuples(approx_vector_neighbours(spark, larger_data).drop("place"))
+    assert 0.9 <= share_of_hits(found, stored_vectors(larger_data)) < 1
+
+
+def test_the_cell_search_finds_nearly_all_neighbours_of_fitted_vectors(spark, larger_data):
+    lists = as_tuples(factors.factor_neighbours_all_movies(spark, larger_data))
+    found = [(row[0], *entry) for row in lists for entry in zip(*row[3:], strict=True)]
+    assert 0.95 <= share_of_hits(found, {row[0]: np.array(row[2]) for row in lists}) < 1
 
 
 def test_every_rated_movie_gets_its_nearest_by_factors(spark, odd_data, tmp_path):
-    found = as_tuples(factors.factor_neighbours_all_movies(spark, odd_data, str(tmp_path), QUICK))
+    exact = factors.factor_neighbours_all_movies(spark, odd_data, str(tmp_path), QUICK, recall=1)
+    found = as_tuples(exact)
     users, movies = by_side(read_stage(spark, str(tmp_path), "factors"))
     units = {movie: y / np.linalg.norm(y) for movie, y in movies.items() if y.any()}
     assert len(units) < len(movies) == len(found)
@@ -215,21 +265,21 @@ def test_a_warm_start_alternates_from_the_stored_vectors(either_session, odd_dat
     rows, stored = finite_rows(odd_data), stored_vectors(odd_data)
     movies = {movie: (0, vector) for movie, vector in stored.items()}
     by_movie = [(movie, user, rating) for user, movie, rating in rows if movie in stored]
-    for _ in range(2):
+    for _ in range(5):
         users = ridge(rows, {movie: vector for movie, (_, vector) in movies.items()})
         movies |= ridge(by_movie, {user: vector for user, (_, vector) in users.items()})
-    found = factors.warm_start_factors(either_session, odd_data, iterations=2)
+    found = factors.warm_start_factors(either_session, odd_data)
     assert_rows(found, [(movie, n, y.tolist()) for movie, (n, y) in movies.items()], 1e-7)
 
 
 def test_the_baseline_alternates_movie_and_user_offsets(either_session, odd_data):
     users, movies, ratings = map(np.array, zip(*finite_rows(odd_data), strict=True))
     offset_of_row, expected = np.zeros(len(ratings)), {}
-    for side, keys in [("movie", movies), ("user", users)] * 6:
+    for side, keys in [("movie", movies), ("user", users)] * 20:
         ids, position, n = np.unique(keys, return_inverse=True, return_counts=True)
         offsets = np.bincount(position, ratings - ratings.mean() - offset_of_row) / (n + 10)
         offset_of_row = offsets[position]
         baselines = ratings.mean() + offsets
         expected[side] = [(side, *row) for row in zip(ids, n, baselines, strict=True)]
-    found = fit_baseline(read_table(either_session, odd_data, "ratings"), iterations=6)
+    found = factors.rating_bias_baseline(either_session, odd_data)
     assert_rows(found, expected["movie"] + expected["user"])

@@ -4,6 +4,7 @@ import re
 import shutil
 from datetime import date
 from pathlib import Path
+from unittest import TestCase
 
 import numpy as np
 import pytest
@@ -17,6 +18,7 @@ from reelkin.operators.pair_rows import pairs_for_movie
 from reelkin.operators.parsing import MalformedLineError
 from reelkin.plans import archive, archive_sql
 from reelkin.sources.runs import Run, read_report, read_stage
+from reelkin.sources.text_files import LAYOUT_FILE
 from tests import odd_tables
 from tests.comparing import as_tuples, assert_is_converged, assert_matches_sql, assert_rows, run_sql
 from tests.test_queries_match_sql import STATEMENTS
@@ -117,6 +119,61 @@ def test_within_a_cluster_only_its_own_ratings_are_fitted(spark, odd_data, tmp_p
     assert_lists_the_nearest(spark, found, str(tmp_path), odd_data)
 
 
+def catalog_flags(data_dir):
+    lines = as_tuples(run_sql(data_dir, archive_sql.BUILD_GENRE_FEATURE_FILE))
+    points = np.array([out_line.split("::")[2:] for _, _, out_line in lines], dtype=float)
+    return tuple(movie for _, movie, _ in lines), points
+
+
+def test_the_whole_chain_ranks_in_a_cluster_of_all_genres(spark, larger_data, tmp_path):
+    found = archive.catalog_to_similar_titles(spark, larger_data, str(tmp_path))
+    (movies, points), report = catalog_flags(larger_data), read_report(spark, str(tmp_path))
+    labels = assert_is_converged(points, found.first().centres, report["wssse"])
+    cluster_of = dict(zip(movies, labels, strict=True))
+    rated = [movie for _, movie, _ in accepted(larger_data, archive_sql.INGEST_RATING_LINES)]
+
+    assert points.shape[1] > 18
+    assert found.first().n_ratings == sum(cluster_of.get(m) == cluster_of[2] for m in rated)
+    assert report["lines"]["features"] == {"accepted": len(movies), "rejected": 0}
+    assert report["lines"]["ratings"]["accepted"] == len(rated)
+    assert_lists_the_nearest(spark, found, str(tmp_path), larger_data)
+
+
+def test_a_wide_feature_file_is_read_at_its_stored_width(spark, files, tmp_path):
+    catalog, flags = tmp_path / "movies.dat", f"{tmp_path}/flags/{clustering.FEATURE_FILE}"
+    catalog.write_text("".join(f"{movie}::T::genre {movie % 27}\n" for movie in range(1075)))
+    clustering.build_genre_feature_file(spark, str(catalog), f"{tmp_path}/flags")
+    paths = files[0], str(catalog), flags
+    assert similar.similar_within_cluster(spark, *paths, model=QUICK).first().movie_id == 2
+
+    with TestCase().assertLogs("reelkin.sources.text_files", "WARNING"):
+        similar.similar_within_cluster(spark, *paths, f"{tmp_path}/narrow", width=18)
+    lines = read_report(spark, f"{tmp_path}/narrow")["lines"]["features"]
+    assert lines == {"accepted": 0, "rejected": 1075}
+
+
+def test_the_chain_fails_on_a_feature_file_without_a_good_line(spark, files, tmp_path):
+    clustering.build_genre_feature_file(spark, files[1], f"{tmp_path}/prepared")
+    # The stored width is falsified for the test, along with its checksum.
+    layout = tmp_path / "prepared" / clustering.FEATURE_FILE / LAYOUT_FILE
+    layout.write_text('{"width": 1}')
+    layout.with_name(f".{LAYOUT_FILE}.crc").unlink()
+    with pytest.raises(MalformedLineError, match="too_long"):
+        similar.catalog_to_similar_titles(spark, *files[:2], str(tmp_path))
+
+
+def test_the_sample_archive_is_clustered_to_convergence(spark, sample_data, tmp_path):
+    ranked = archive.cluster_and_rank(spark, sample_data, str(tmp_path))
+    flags = [features for _, features in accepted(sample_data, archive_sql.INGEST_FEATURE_LINES)]
+    assert_is_converged(flags, ranked.first().centres, ranked.first().wssse)
+    assert_lists_the_nearest(spark, ranked, str(tmp_path), sample_data)
+
+    labelled = as_tuples(archive.catalog_to_genre_clusters(spark, sample_data))
+    centres, wssse = np.unique([row[3] for row in labelled], axis=0), sum(r[4] for r in labelled)
+    labels = assert_is_converged(catalog_flags(sample_data)[1], centres, wssse)
+    assert len(centres) == 4 and labels.tolist() == [row[2] for row in labelled]
+
+
 def test_an_anchor_without_a_feature_line_has_no_list(spark, files):
     assert similar.similar_within_cluster(spark, *files, wanted=ListSettings(1068)).isEmpty()
 
@@ -129,11 +186,10 @@ def test_a_finished_feature_file_is_clustered_without_the_catalog(spark, files,
     three = ClusterSettings(n_clusters=3)
     found = clustering.catalog_to_genre_clusters(spark, catalog, output, prepared, three)
 
-    lines = as_tuples(run_sql(odd_data, archive_sql.BUILD_GENRE_FEATURE_FILE))
-    points = np.array([out_line.split("::")[2:] for _, _, out_line in lines], dtype=float)
+    listed, points = catalog_flags(odd_data)
     _, movies, labels, centres, sq_dists = zip(*as_tuples(found), strict=True)
     wssse = read_report(spark, output)["wssse"]
-    assert movies == tuple(movie for _, movie, _ in lines)
+    assert movies == listed
     assert labels == tuple(assert_is_converged(points, np.unique(centres, axis=0), wssse))
     assert sq_dists == pytest.approx(((points - centres) ** 2).sum(axis=1))
     assert set(labels) == {0, 1, 2}

@@ -54,6 +54,12 @@ def test_ratings_ignore_later_fields(spark, text_file):
     assert_rows(ratings.select(VALUES), [(1, 10, 4.0), (1, 2**33, 3.5)])
 
 
+def test_only_malformed_lines_are_stored_as_text(spark, text_file):
+    ratings = read_ratings(spark, text_file("1::10::4", "made up", "2::10::3"), FileFormat())
+    stored = spark.read.parquet(*ratings.inputFiles()).select("raw_line", "rating")
+    assert_rows(stored, [(None, 4.0), ("made up", None), (None, 3.0)])
+
+
 def test_ratings_take_another_separator(spark, text_file):
     ratings = read_ratings(spark, text_file("7,42,3.5", "1::2::3"), FileFormat(separator=","))
     assert_rows(ratings.select(VALUES), [(7, 42, 3.5)])
@@ -101,11 +107,12 @@ def test_a_written_feature_file_reads_back_the_same(spark, table, tmp_path):
         [(30, 1, 'Say "When":', "B"), (10, 2, "Two\rLines", "A|B|A"), (20, 2, "", None)],
     )
     folder = tmp_path / "features"
-    write_feature_file(format_feature_lines(lines, vocabulary_of(lines, "line_id")), str(folder))
+    genres = vocabulary_of(lines, "line_id")
+    write_feature_file(format_feature_lines(lines, genres), str(folder), len(genres))
 
     text = "".join(part.read_text() for part in sorted(folder.glob("part-*")))
     assert text == '2::"Two Lines"::1::1\n2::""::0::0\n1::"Say \\"When\\":"::0::1\n'
-    features = read_features(spark, str(folder), width=2)
+    features = read_features(spark, str(folder))
     assert_rows(features.drop("file_name"), [(1, 2, [1, 1]), (2, 2, [0, 0]), (3, 1, [0, 1])])
 
 
