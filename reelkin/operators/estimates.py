@@ -1,13 +1,16 @@
 """Estimates that cost far less than the exact pair tables."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.cooccurrence import CoRatings
+from reelkin.operators.pair_rows import PAIR
 from reelkin.operators.ratings import CELL, rating_cells
-from reelkin.scaling.sizing import as_lookup
+from reelkin.operators.similarity import cosine_statistics, pair_cosine, pair_terms
+from reelkin.scaling.sizing import as_lookup, scalar
 from reelkin.sources.scratch import checkpoint
 
 _HASH_RANGE = 2**53
@@ -15,6 +18,20 @@ _HASH_RANGE = 2**53
 # Percentiles are off by at most one part in this many, measured in ranks.
 _RANK_ACCURACY = 2000
 
+# Sampling leaves the average pair this many heavy co-raters.
+_SAMPLED_PER_PAIR = 200
+
+# At this chance, fewer than 2% of the pairs with 30 co-raters have none of them drawn.
+_LEAST_CHANCE = 1 / 8
+
+# An estimate is kept if so many standard errors stay within these bounds.
+_STANDARD_ERRORS, _COUNT_ERROR, _COSINE_ERROR = 2.5, 0.25, 0.02
+
+
+def _draw() -> Column:
+    """A number from 0 to 1 per user, which every rerun repeats."""
+    return F.pmod(F.xxhash64("user_id"), F.lit(_HASH_RANGE)) / _HASH_RANGE
+
 
 def high_column_cosines(
     ratings: DataFrame, threshold: float = 0.3, sketch_size: int = 128
@@ -32,8 +49,7 @@ def high_column_cosines(
     norms = as_lookup(means.groupBy("movie_id").agg(F.sqrt(F.sum(F.pow("x", 2))).alias("norm")))
     units = means.join(norms, "movie_id").select(*CELL, F.try_divide("x", "norm").alias("x"))
 
-    draw = F.pmod(F.xxhash64("user_id"), F.lit(_HASH_RANGE)) / _HASH_RANGE
-    sketches = units.where(draw < sketch_size * F.col("x") * F.col("x"))
+    sketches = units.where(_draw() < sketch_size * F.col("x") * F.col("x"))
     x_a, x_b = F.col("x_a"), F.col("x_b")
     chance_of_both = F.least(F.lit(1.0), sketch_size * x_a * x_a, sketch_size * x_b * x_b)
     estimates = CoRatings(sketches, {"estimate": (F.sum, x_a * x_b / chance_of_both)}).all_pairs()
@@ -43,6 +59,62 @@ def high_column_cosines(
     return scored.where(F.col("cosine") >= threshold)
 
 
+def sample_heavy_raters(ratings: DataFrame, min_common: int, heavy_movies: int) -> DataFrame:
+    """The stored cells of the movies that can reach ``min_common``, each with a ``weight``.
+
+    Users with more than ``heavy_movies`` of them are sampled as thinly as their overlap allows:
+    the average pair keeps enough of them. Those drawn weigh the inverse of their chance, and the
+    others 0. Every other user weighs 1.
+    """
+    cells = checkpoint(rating_cells(ratings))
+    repeats = as_lookup(cells.where("n > 1").groupBy("user_id").agg(F.max("n").alias("most")))
+    reach = F.sum(F.col("n") * F.coalesce("most", F.lit(1))).alias("reach")
+    reaches = cells.join(repeats, "user_id", "left").groupBy("movie_id").agg(reach)
+    movies = as_lookup(reaches.where(F.col("reach") >= min_common).select("movie_id"))
+    cells = cells.join(movies, "movie_id", "left_semi")
+
+    size = F.col("count")
+    heavy = as_lookup(cells.groupBy("user_id").count().where(size > heavy_movies))
+    n_co_ratings = scalar(heavy, F.sum(size / 2 * (size - 1))) or 1
+    enough = _SAMPLED_PER_PAIR * math.comb(movies.count(), 2) / n_co_ratings
+    chance = min(1.0, max(_LEAST_CHANCE, enough))
+    weight = F.when(size.isNull(), 1.0).when(_draw() < chance, 1 / chance).otherwise(0.0)
+    return checkpoint(cells.join(heavy, "user_id", "left").withColumn("weight", weight).drop(size))
+
+
+def sampled_similarities(
+    ratings: DataFrame, min_common: int = 20, heavy_movies: int = 200
+) -> DataFrame:
+    """``est_common`` and ``est_cosine`` of the pairs that seem to reach ``min_common``.
+
+    Only the users of :func:`sample_heavy_raters` are paired. Each pair's sampling error is
+    estimated along with its sums. Where that could put the count off by a quarter or the cosine by
+    0.02, the pair is summed exactly instead.
+    """
+    cells, exact = sample_heavy_raters(ratings, min_common, heavy_movies), cosine_statistics()
+    everyone = CoRatings(cells.drop("weight"), exact)
+    weight, n_skipped = cells.agg(F.max("weight"), F.count_if(F.col("weight") == 0)).first()
+    if not n_skipped or weight <= 1:
+        stats = everyone.supported_pairs(min_common)
+    else:
+        own, n = F.col("weight_a"), F.col("n_common")
+        weighted = {name: (F.sum, own * term) for name, term in pair_terms().items()}
+        weighted["variance"] = F.sum, own * (own - 1) * F.pow(pair_terms()["n_common"], 2)
+        sampled = CoRatings(cells.where(F.col("weight") > 0), weighted).all_pairs()
+        # One more heavy co-rater is assumed, since a pair may have some although none was drawn.
+        error = _STANDARD_ERRORS * F.sqrt(F.col("variance") + weight * (weight - 1)) / n
+        is_sure = (error <= _COUNT_ERROR) & (error * (1 - F.pow("cosine", 2)) <= _COSINE_ERROR)
+        sampled = checkpoint(pair_cosine(sampled).withColumn("is_sure", is_sure.eqNullSafe(True)))
+        repaired = everyone.listed_pairs(sampled.where(~F.col("is_sure")))
+        stats = repaired.unionByName(sampled.where("is_sure").select(*repaired.columns))
+    scored = pair_cosine(stats.where(F.col("n_common") >= min_common))
+    return scored.where(F.col("cosine").isNotNull()).select(
+        *PAIR,
+        F.rint("n_common").cast("bigint").alias("est_common"),
+        F.col("cosine").alias("est_cosine"),
+    )
+
+
 def cosine_quantiles(
     similarities: DataFrame,
     supports: Sequence[int] = (1, 2, 5, 20, 100),

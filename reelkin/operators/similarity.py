@@ -19,6 +19,9 @@ SUMS = ["n_common", "dot", "sq_a", "sq_b"]
 # Magnitudes below this are summation noise.
 NOISE = 1e-9
 
+# Any typical rating will do as a centre, so a median may be off by a twentieth of the ranks.
+_MEDIAN_ACCURACY = 20
+
 DRIFT_BOUNDARY = datetime(2023, 1, 1, tzinfo=UTC)
 
 
@@ -96,8 +99,13 @@ def pearson_pairs(
     """Each supported pair's correlation over its co-ratings, plain and shrunk towards zero.
 
     It is null if either side is constant. That is decided from the extreme ratings, because a
-    variance computed from sums need not come out as exactly zero.
+    variance computed from sums need not come out as exactly zero. Each movie's median is taken
+    off first, so that the sums keep their digits however far its ratings lie from zero.
     """
+    rows = finite_ratings(ratings)
+    median = F.percentile_approx("rating", 0.5, _MEDIAN_ACCURACY).alias("median")
+    centred = rows.join(as_lookup(rows.groupBy("movie_id").agg(median)), "movie_id")
+    centred = centred.withColumn("rating", F.col("rating") - F.col("median"))
     statistics = cosine_statistics()
     for side, other in ("ab", "ba"):
         statistics[f"sum_{side}"] = F.sum, F.col(f"total_{side}") * F.col(f"n_{other}")
@@ -108,7 +116,7 @@ def pearson_pairs(
     spread = (n * F.col("sq_a") - sum_a * sum_a) * (n * F.col("sq_b") - sum_b * sum_b)
     raw = F.when(varies & (spread > 0), (n * F.col("dot") - sum_a * sum_b) / F.sqrt(spread))
     return (
-        CoRatings(rating_cells(ratings, with_range=True), statistics)
+        CoRatings(rating_cells(centred, with_range=True), statistics)
         .supported_pairs(min_common)
         .select(*PAIR, n, F.when(F.abs(raw) < NOISE, 0.0).otherwise(raw).alias("correlation"))
         .withColumn("shrunk", F.col("correlation") * n / (n + shrinkage))

@@ -2,12 +2,12 @@
 
 A basket is usually one user's ratings. A stripe is one row per movie and basket that carries the
 basket's higher-numbered movies as an array. Stripes are shuffled by movie, so every pair is
-complete in the task that expands it. The single co-occurrences go straight into a hash aggregate
-and are never shuffled or stored, and a filter on the aggregates applies before anything else moves.
+complete in the task that expands it. A co-occurrence crosses that one exchange as an array entry,
+not as a row. It then goes straight into a hash aggregate, which is filtered before anything moves.
 
 Neither kind of hot key ends up in one task. A large basket is cut into chunks whose combinations
-are spread over the cluster. A popular movie's stripes are spread over shards, whose partial
-aggregates are then combined.
+are spread over the cluster. A movie with many stripes, or long ones, has them spread over shards,
+whose partial aggregates are then combined.
 """
 
 from collections.abc import Sequence
@@ -20,7 +20,7 @@ from reelkin.operators.pair_rows import PAIR
 from reelkin.scaling.concurrency import run_concurrently
 from reelkin.scaling.limits import Limits
 from reelkin.scaling.sizing import task_count
-from reelkin.scaling.skew import KeySplit
+from reelkin.scaling.skew import KeySplit, sample_for_sizes
 from reelkin.sources.scratch import checkpoint
 
 # Cutting stripes is this many times cheaper per pair than aggregating them.
@@ -43,11 +43,10 @@ class Stripes:
         """Measure the cells. This reads their keys, so store them first if they are costly."""
         spark = cells.sparkSession
         chunk_rows = Limits.of(spark).chunk_rows
-        owners = cells.withColumnRenamed("movie_id", "movie_a")
         baskets, movies = run_concurrently(
             spark,
             lambda: KeySplit.measure(cells, basket, ["movie_id"], chunk_rows, "_chunk"),
-            lambda: KeySplit.measure(owners, ["movie_a"], basket),
+            lambda: _split_by_work(cells, basket),
         )
         return cls(cells, baskets, movies)
 
@@ -95,6 +94,25 @@ class Stripes:
         return stripes.select(*baskets.keys, *own, "partners")
 
 
+def _split_by_work(cells: DataFrame, basket: Sequence[str]) -> KeySplit:
+    """Split movies by their number of stripes or, if that takes more tasks, by their length.
+
+    A stripe is taken to be as long as the rest of its basket.
+    """
+    limits = Limits.of(cells.sparkSession)
+    fewest_stripes = min(limits.hot_key_rows, limits.pairs_per_task // limits.chunk_rows)
+    owners = cells.select(*basket, F.col("movie_id").alias("movie_a"))
+    sample, stride = sample_for_sizes(owners, owners.columns, fewest_stripes)
+    lengths = sample.groupBy(*basket).agg(((F.count("*") - 1) * stride).alias("length"))
+    load = F.greatest(F.count("*") / limits.hot_key_rows, F.sum("length") / limits.pairs_per_task)
+    sizes = (
+        sample.join(lengths, list(basket))
+        .groupBy("movie_a")
+        .agg(F.count("*").alias("count"), (load * stride).alias("load"))
+    )
+    return KeySplit.of_sizes(sizes, stride, ["movie_a"], basket)
+
+
 def _expanded(stripes: DataFrame) -> DataFrame:
     # No stripe is empty. The outer form keeps Spark from building each one twice to check that.
     return stripes.select(*stripes.drop("partners").columns, F.inline_outer("partners"))

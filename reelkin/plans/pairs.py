@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.defaults import MIN_COMMON, PAIR_ANCHOR
 from reelkin.operators import estimates, similarity
-from reelkin.operators.anchor import co_ratings
-from reelkin.operators.pair_rows import PAIR, ordered_pairs, pairs_for_movie
+from reelkin.operators.anchor import anchor_similarities, co_ratings
+from reelkin.operators.pair_rows import PAIR, ordered_pairs
 from reelkin.sources.runs import Run
 from reelkin.sources.tables import read_table
 
@@ -34,8 +34,9 @@ def supported_pair_cosines(
 def supported_pairs_of_anchor(
     spark: SparkSession, data_dir: str, anchor: int = PAIR_ANCHOR
 ) -> DataFrame:
-    """The rows of the supported pair table that have the anchor on either side."""
-    return pairs_for_movie(supported_pair_cosines(spark, data_dir), anchor)
+    """The supported pairs that have the anchor on either side. No other pair is formed."""
+    pairs = anchor_similarities(read_table(spark, data_dir, "ratings"), anchor, MIN_COMMON)
+    return pairs.where(pairs["cosine"].isNotNull())
 
 
 def anchor_co_ratings(spark: SparkSession, data_dir: str, anchor: int = PAIR_ANCHOR) -> DataFrame:
@@ -77,13 +78,8 @@ def approx_column_cosine_pairs(
 
 
 def approx_pair_similarities(spark: SparkSession, data_dir: str, min_common: int = 20) -> DataFrame:
-    """Cosines of well-supported pairs, without the full cost of the heaviest raters.
-
-    A high minimum lets many heavy raters be looked up instead of paired, so no sampling is needed
-    and the estimates have no error.
-    """
-    pairs = supported_pair_cosines(spark, data_dir, min_common)
-    return pairs.toDF(*PAIR, "est_common", "est_cosine")
+    """Cosines of well-supported pairs, without the full cost of the heavy raters."""
+    return estimates.sampled_similarities(read_table(spark, data_dir, "ratings"), min_common)
 
 
 def approx_similarity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

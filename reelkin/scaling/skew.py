@@ -72,10 +72,26 @@ class KeySplit:
         shard: str = "_shard",
     ) -> "KeySplit":
         """Find the keys with more than about ``limit`` rows, in one light pass."""
-        spark = rows.sparkSession
-        limits = Limits.of(spark)
-        summary = _size_summary(rows, keys, spread_by, limit or limits.hot_key_rows)
-        most_keys = limits.broadcast_bytes // _BYTES_PER_HOT_KEY
+        limit = limit or Limits.of(rows.sparkSession).hot_key_rows
+        sample, stride = sample_for_sizes(rows, [*spread_by, *keys], limit)
+        sizes = sample.groupBy(*keys).count().withColumn("load", F.col("count") * stride / limit)
+        return cls.of_sizes(sizes, stride, keys, spread_by, shard)
+
+    @classmethod
+    def of_sizes(
+        cls,
+        sizes: DataFrame,
+        stride: int,
+        keys: Sequence[str],
+        spread_by: Sequence[str],
+        shard: str = "_shard",
+    ) -> "KeySplit":
+        """The split of keys with a ``count`` among every ``stride``-th row, and a ``load``.
+
+        The load is the number of tasks that a key's work would fill.
+        """
+        spark, summary = sizes.sparkSession, _size_summary(sizes, stride, keys)
+        most_keys = Limits.of(spark).broadcast_bytes // _BYTES_PER_HOT_KEY
         fetched = summary.take(most_keys + 2)
         hot_keys = [row.asDict() for row in fetched if row["_n_shards"] > 1]
         hot = None
@@ -129,18 +145,18 @@ class KeySplit:
         return ordinary(self.ordinary_rows(rows)).unionByName(hot(self.hot_rows(rows)))
 
 
-def _size_summary(
-    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], limit: int
-) -> DataFrame:
-    """One row of estimated sizes per hot key, and a single row for all other keys together."""
+def sample_for_sizes(rows: DataFrame, columns: Sequence[str], limit: int) -> tuple[DataFrame, int]:
+    """A share of the rows that shows which keys have ``limit`` of them, and the share's inverse."""
     stride = max(1, limit // _SIGHTINGS_AT_LIMIT)
+    return rows.where(F.pmod(F.hash(*columns), F.lit(stride)) == 0), stride
+
+
+def _size_summary(sizes: DataFrame, stride: int, keys: Sequence[str]) -> DataFrame:
+    """One row of estimated sizes per hot key, and a single row for all other keys together."""
     size = F.col("count") * stride
-    n_shards, n_pairs = F.ceil(size / limit).cast("int"), size / 2 * (size - stride)
+    n_shards, n_pairs = F.ceil("load").cast("int"), size / 2 * (size - stride)
     return (
-        rows.where(F.pmod(F.hash(*spread_by, *keys), F.lit(stride)) == 0)
-        .groupBy(*keys)
-        .count()
-        .groupBy(*(F.when(n_shards > 1, F.col(key)).alias(key) for key in keys))
+        sizes.groupBy(*(F.when(n_shards > 1, F.col(key)).alias(key) for key in keys))
         .agg(
             F.max(n_shards).alias("_n_shards"),
             F.sum(size).alias("n_rows"),

@@ -5,17 +5,28 @@ import random
 from collections import defaultdict
 from itertools import product
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from reelkin.operators.anchor import anchor_similarities, nearest_by_features, nearest_by_ratings
-from reelkin.operators.catalog import attach_titles
-from reelkin.operators.estimates import high_column_cosines
+from reelkin.operators.anchor import (
+    anchor_similarities,
+    lookup_movie,
+    nearest_by_features,
+    nearest_by_ratings,
+)
+from reelkin.operators.catalog import attach_titles, title_list
+from reelkin.operators.estimates import (
+    high_column_cosines,
+    sample_heavy_raters,
+    sampled_similarities,
+)
 from reelkin.operators.pair_rows import pairs_for_movie
 from reelkin.operators.ratings import count_users
-from reelkin.operators.similarity import listed_pair_stats, pair_cosine, pair_stats
+from reelkin.operators.similarity import listed_pair_stats, pair_cosine, pair_stats, pearson_pairs
+from reelkin.operators.stripes import Stripes
 from reelkin.plans import genres, genres_sql, pairs, pairs_sql
 from reelkin.sources.tables import read_table
 from tests.building import executed_plan, limited_session, make_table
@@ -104,13 +115,60 @@ def test_listed_pairs_are_the_only_ones_summed(either_session):
     assert_rows(stats, [row[:-1] for row in brute_force(TOY_ROWS) if row[:2] in listed])
 
 
-def test_pairs_are_complete_where_they_arise_and_never_shuffled(spark, sample_data):
+def test_pairs_are_complete_in_the_task_that_expands_them(spark, sample_data):
     plan = executed_plan(pair_stats(read_table(spark, sample_data, "ratings")))
     assert "Exchange" not in plan[: plan.index("Generate inline")]
     assert "ReadSchema: struct<user_id:bigint,movie_id:bigint,rating:double>" in plan
     assert "PushedFilters: [IsNotNull(rating)" in plan
 
 
+def test_the_anchors_pairs_are_the_only_ones_formed(spark, sample_data):
+    plan = executed_plan(pairs.supported_pairs_of_anchor(spark, sample_data))
+    assert "Generate" not in plan and "BroadcastHashJoin" in plan
+    of_anchor = lookup_movie(read_table(spark, sample_data, "ratings"), 231)
+    assert "EqualTo(movie_id,231)" in executed_plan(of_anchor)
+
+
+def test_a_movie_with_few_but_long_stripes_is_split(spark):
+    rows = [(user, movie) for user in range(30) for movie in [0, *range(user * 99, user * 99 + 99)]]
+    rows += [(user, -1) for user in range(100, 400)]
+    cells = make_table(limited_session(spark, pairs_per_task=1000), "ratings", [*set(rows)])
+    assert_rows(Stripes.of(cells, ["user_id"]).movies.hot, [(0, 3)])
+
+
+def test_a_correlation_ignores_a_huge_constant_added_to_one_movie(table):
+    first, second = [1, 2, 3, 4, 5, 4, 2.5], [1.5, 2, 4, 3, 5, 5, 1]
+    rows = [(user, 1, x + 1e8) for user, x in enumerate(first)]
+    found = pearson_pairs(table("ratings", rows + [(user, 2, y) for user, y in enumerate(second)]))
+    assert_rows(found.select("correlation"), [(np.corrcoef(first, second)[0, 1],)])
+
+
+def test_hundreds_of_heavy_raters_are_sampled_within_the_stated_error(table):
+    rng = np.random.default_rng(1)
+    matrix = rng.integers(5, 11, (1500, 40)) / 2 * (rng.random((1500, 40)) < 0.8)
+    matrix[40:, 0] = matrix[15:, 1] = 0
+    ratings = table("ratings", [(*cell, matrix[*cell]) for cell in np.argwhere(matrix)])
+    rated = (matrix > 0).astype(float)
+    counts, squares = rated.T @ rated, (matrix**2).T @ rated
+    cosines = matrix.T @ matrix / np.sqrt(squares * squares.T)
+
+    paired = sample_heavy_raters(ratings, 20, heavy_movies=10).where("weight > 0")
+    n_formed = sum(math.comb(n, 2) for _, n in paired.groupBy("user_id").count().collect())
+    assert n_formed < np.triu(counts, 1).sum() / 3 and paired.where("movie_id = 1").isEmpty()
+    a, b, n, cosine = zip(*as_tuples(sampled_similarities(ratings, 20, 10)), strict=True)
+    assert {*zip(a, b, strict=True)} == {*map(tuple, np.argwhere(np.triu(counts, 1) >= 20))}
+    is_close = (abs(n / counts[a, b] - 1) <= 0.25) & (abs(cosine - cosines[a, b]) <= 0.02)
+    assert is_close.mean() > 0.95 and np.mean(n == counts[a, b]) < 0.5
+
+
+def test_a_short_list_takes_only_its_own_titles_from_the_catalog(spark, sample_data):
+    places = make_table(spark, "movie_id bigint", [(2,), (-1,)])
+    titled = title_list(places, read_table(spark, sample_data, "movies"))
+    assert [row.title is None for row in titled.orderBy("movie_id").collect()] == [True, False]
+    plan = executed_plan(titled)
+    assert plan.index("partial_min(title") < plan.index("LeftSemi") < plan.index("FileScan")
+
+
 def test_an_unknown_anchor_has_no_neighbours(table):
     assert nearest_by_ratings(table("ratings", TOY_ROWS), 231).isEmpty()
     assert nearest_by_features(table("movie_vectors", [(1, [1.0])]), 2, 10, True).isEmpty()
@@ -164,12 +222,16 @@ def test_a_user_who_rates_a_huge_catalog_is_not_paired_up(spark, table):
     assert_rows(found, [sums[pair] for pair in listed])
 
 
-@pytest.mark.parametrize("sketch_size", [200, 128, 60])
+@pytest.mark.parametrize("sketch_size", [200, None, 60])
 def test_column_cosines_are_exact_and_nearly_all_found(spark, larger_data, sketch_size):
     exact = run_sql(larger_data, pairs_sql.EXACT_COLUMN_COSINES)
     truth = {(a, b): c for a, b, c in as_tuples(exact)}
     ratings = read_table(spark, larger_data, "ratings")
-    found = {(a, b): c for a, b, c in as_tuples(high_column_cosines(ratings, 0.3, sketch_size))}
+    if sketch_size is None:
+        estimated = pairs.approx_column_cosine_pairs(spark, larger_data)
+    else:
+        estimated = high_column_cosines(ratings, 0.3, sketch_size)
+    found = {(a, b): c for a, b, c in as_tuples(estimated)}
     clear = {pair for pair, cosine in truth.items() if cosine >= 0.35}
     assert len(clear & found.keys()) >= 0.95 * len(clear) > 0
     assert found == pytest.approx({pair: truth[pair] for pair in found})
