@@ -1,5 +1,7 @@
 """Exploring the graph outwards from one movie."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,10 +9,12 @@ from reelkin.operators.anchor import lookup_movie
 from reelkin.operators.pair_rows import LINK
 from reelkin.operators.ratings import rated_links
 from reelkin.scaling.edges import edges_by, iterate, rating_edges
-from reelkin.scaling.sizing import scalar
 from reelkin.sources.scratch import checkpoint
 from reelkin.sources.tables import empty_table
 
+# The reached movies are a union of frontiers, which is stored as one table this often.
+_FRONTIERS_PER_CHECKPOINT = 8
+
 
 def random_walk(
     ratings: DataFrame, anchor: int, steps: int = 10, restart: float = 0.15
@@ -42,24 +46,18 @@ def fewest_hops(links: DataFrame, sources: DataFrame) -> DataFrame:
     """Every movie that directed ``links`` lead to from the ``movie_id`` rows of ``sources``.
 
     ``hops`` is the length of the shortest way, and ``via_id`` the lowest id that is one hop nearer
-    and links to the movie. The search runs until it finds nothing new.
+    and links to the movie. Each pass follows only the links of the movies that the pass before
+    found, and the search runs until it finds nothing new.
     """
-    links = checkpoint(links.select(*LINK))
-    # A link of length 0 from each movie to itself carries what is known over to the next step.
-    nodes = links.select("neighbour_id").union(sources.select("movie_id")).distinct()
-    loops = nodes.select("neighbour_id", "neighbour_id", F.lit(0))
-    edges = checkpoint(links.withColumn("length", F.lit(1)).union(loops))
-    via_id = F.when(F.col("length") == 0, F.col("via_id")).otherwise(F.col("movie_id"))
-    way = F.struct((F.col("hops") + F.col("length")).alias("hops"), via_id.alias("via_id"))
-
-    with edges_by(edges, *LINK, order="movie_id") as follow:
-
-        def step(known: DataFrame) -> DataFrame:
-            best = follow(known).groupBy("neighbour_id").agg(F.min(way).alias("way"))
-            return best.select(F.col("neighbour_id").alias("movie_id"), "way.*")
-
-        origin = {"hops": F.lit(0), "via_id": F.lit(None).cast("bigint")}
-        reached, depth = sources.select("movie_id").withColumns(origin), 0
-        while scalar(reached, F.max("hops")) == depth:
-            reached, depth = checkpoint(step(step(reached))), depth + 2
-    return reached
+    origin = {"hops": F.lit(0), "via_id": F.lit(None).cast("bigint")}
+    reached = frontier = sources.select("movie_id").withColumns(origin)
+    with edges_by(checkpoint(links.select(*LINK)), *LINK, order="movie_id") as follow:
+        for hops in count(1):
+            nearest = follow(frontier.select("movie_id")).groupBy("neighbour_id").min("movie_id")
+            unseen = nearest.toDF("movie_id", "via_id").join(reached, "movie_id", "left_anti")
+            frontier = checkpoint(unseen.withColumn("hops", F.lit(hops)))
+            if frontier.isEmpty():
+                return reached
+            reached = reached.unionByName(frontier)
+            if hops % _FRONTIERS_PER_CHECKPOINT == 0:
+                reached = checkpoint(reached.repartition("movie_id"))

@@ -9,7 +9,7 @@ import pytest
 from reelkin.graph.communities import find_communities, taste_graph
 from reelkin.graph.components import connected_components
 from reelkin.graph.cores import dense_core
-from reelkin.graph.walks import fewest_hops, random_walk
+from reelkin.graph.walks import fewest_hops
 from reelkin.plans import graphs, shared_sql
 from reelkin.sources.runs import read_report
 from reelkin.sources.tables import read_table
@@ -58,7 +58,7 @@ def test_the_walk_passes_mass_through_users_and_back(either_session, odd_data):
     links = rated_links(odd_data)
     movies_of, users_of = degrees(links)
     mass = {2: 1.0}
-    for _ in range(5):
+    for _ in range(10):
         held = defaultdict(float)
         for user, movie in links:
             held[user] += mass.get(movie, 0) / users_of[movie]
@@ -66,7 +66,7 @@ def test_the_walk_passes_mass_through_users_and_back(either_session, odd_data):
         for user, movie in links:
             mass[movie] += 0.85 * held[user] / movies_of[user]
 
-    found = random_walk(read_table(either_session, odd_data, "ratings"), anchor=2, steps=5)
+    found = graphs.anchor_random_walk(either_session, odd_data)
     assert sum(mass.values()) == pytest.approx(1)
     assert_rows(found, [(movie, score) for movie, score in mass.items() if score > 0], 1e-12)
 
@@ -110,4 +110,4 @@ def test_taste_communities_cover_all_movies_with_clear_structure(spark, larger_d
     reached = modularity(pairs, {movie: community for movie, community, _ in found})
     assert [movie for movie, _, _ in found] == sorted({m for _, m in rated_links(larger_data)})
     assert read_report(spark, str(tmp_path))["modularity"] == pytest.approx(reached)
-    assert reached > 0.3
+    assert reached > 0.55
