@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelkin.functions.scalars import MICROS_PER_SECOND, time_slot
 from reelkin.operators.stripes import Stripes
 from reelkin.scaling.sizing import as_lookup
+from reelkin.scaling.skew import grid_join
 from reelkin.sources.scratch import checkpoint
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -59,58 +60,24 @@ def count_followups(
 ) -> DataFrame:
     """Per request, the user's ratings of other movies up to ``seconds`` after it.
 
-    Requests are never paired with events. A user's events near one slot of time are walked
-    backwards with running totals, and each request reads the totals at both ends of its period.
+    A request meets only its user's events near its own slot of time. A burst of both is cut into
+    tiles that are spread over the cluster, and each tile is summed before anything moves on.
     """
-    span = seconds * MICROS_PER_SECOND
-    start = F.unix_micros("requested_at")
-    ends = F.array(
-        F.struct(start.alias("moment"), F.lit(1).alias("sign")),
-        F.struct((start + span).alias("moment"), F.lit(-1).alias("sign")),
+    own = F.col("movie_id").alias("own")
+    asked = requests.select("user_id", request_slot(seconds), "request_id", "requested_at", own)
+    rated = events.select(
+        "user_id", followed_slots(seconds), "event_id", "rated_at", "movie_id", "rating"
     )
-    probes = requests.select(
-        "user_id", request_slot(seconds), "movie_id", "request_id", F.inline(ends)
-    )
-    moment = F.unix_micros("rated_at").alias("moment")
-    marks = events.select(
-        "user_id", followed_slots(seconds), "movie_id", "event_id", "rating", moment
-    )
-    timeline = _with_later_ratings(probes.unionByName(marks, allowMissingColumns=True))
-    sign = F.col("sign")
-    n_followups = F.sum(sign * F.col("n_later"))
-    first_movie = F.max(F.when(sign == 1, F.col("next_other_movie")))
-    return (
-        timeline.where(sign.isNotNull())
+    asked, rated = checkpoint(asked), checkpoint(rated)
+    delay = F.unix_micros("rated_at") - F.unix_micros("requested_at")
+    followups = (
+        grid_join(asked, rated, ["user_id", "slot"], "request_id", "event_id")
+        .where(delay.between(1, seconds * MICROS_PER_SECOND) & (F.col("movie_id") != F.col("own")))
         .groupBy("request_id")
         .agg(
-            n_followups.alias("n_followups"),
-            F.when(n_followups > 0, first_movie).alias("first_movie_id"),
-            F.try_divide(F.sum(sign * F.col("total_later")), n_followups).alias("mean_rating"),
+            F.count("*").alias("n_followups"),
+            F.min_by("movie_id", F.struct("rated_at", "event_id")).alias("first_movie_id"),
+            F.avg("rating").alias("mean_rating"),
         )
     )
-
-
-def _with_later_ratings(timeline: DataFrame) -> DataFrame:
-    """Add the count, sum and earliest movie of the later events on movies other than the row's."""
-
-    def later(*also_by: str) -> Window:
-        # A probe has no event id, so it is passed before the events at its very moment.
-        order = [F.desc("moment"), F.desc_nulls_first("event_id")]
-        walk = Window.partitionBy("user_id", "slot", *also_by).orderBy(*order)
-        return walk.rowsBetween(Window.unboundedPreceding, -1)
-
-    def on_other_movies(aggregate: Column) -> Column:
-        on_any, on_own = aggregate.over(later()), aggregate.over(later("movie_id"))
-        return F.coalesce(on_any, F.lit(0)) - F.coalesce(on_own, F.lit(0))
-
-    def of_next_event(value: Column) -> Column:
-        return F.last(F.when(F.col("event_id").isNotNull(), value), True).over(later())
-
-    # Where the next event is on the row's own movie, the answer is at the end of that streak.
-    differing = F.when(F.col("next_movie") != F.col("movie_id"), F.col("next_movie"))
-    return (
-        timeline.withColumn("next_movie", of_next_event(F.col("movie_id")))
-        .withColumn("next_other_movie", F.coalesce(differing, of_next_event(differing)))
-        .withColumn("n_later", on_other_movies(F.count("event_id")))
-        .withColumn("total_later", on_other_movies(F.sum("rating")))
-    )
+    return asked.select("request_id").join(followups, "request_id", "left").fillna(0, "n_followups")

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.defaults import PAIR_ANCHOR
 from reelkin.operators.catalog import attach_titles
-from reelkin.operators.neighbours import co_rater_neighbours
 from reelkin.plans.clusters import stored_centres
-from reelkin.sources.tables import read_table, stream_table
+from reelkin.sources.folders import fingerprint
+from reelkin.sources.tables import read_table, stream_table, table_path
 from reelkin.streaming.catalog import ClusterAssignments
 from reelkin.streaming.ingest import RatingIngest
 from reelkin.streaming.ratings import AnchorSimilarity, DailyCharts, MovieTotals, SessionPairs
@@ -62,10 +62,8 @@ def stream_answer_requests(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Answer more-like-this requests from stored lists, hiding what the user has rated."""
-    ratings = read_table(spark, data_dir, "ratings")
-    job = RequestAnswers(ratings, output)
-    if not job.lists.versions():
-        job.lists.publish(co_rater_neighbours(ratings))
+    job, state = RequestAnswers(spark, output), fingerprint(spark, table_path(data_dir, "ratings"))
+    job.publish(read_table(spark, data_dir, "ratings"), f"ratings-{state}")
     return job.run(stream_table(spark, data_dir, "anchor_requests"), every)
 
 

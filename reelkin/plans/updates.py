@@ -1,4 +1,8 @@
-"""Queries that bring stored tables up to date with the feeds of changes."""
+"""Queries that bring stored tables up to date with the feeds of changes.
+
+A store is loaded once from its base table, ``ratings`` or ``movies``, and after that only its feed
+may grow. A folder whose base table has changed is refused: load the new one into a new folder.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -14,6 +18,7 @@ from reelkin.operators.ranking import as_arrays
 from reelkin.scaling.concurrency import run_concurrently
 from reelkin.scaling.sizing import as_lookup
 from reelkin.sources.folders import fingerprint
+from reelkin.sources.runs import Run
 from reelkin.sources.scratch import checkpoint, scratch_folder
 from reelkin.sources.tables import read_table, read_tables, table_path
 from reelkin.sources.versioned import VersionedTable
@@ -26,22 +31,22 @@ NEIGHBOUR_LIST_SCHEMA = "movie_id bigint, neighbour_ids array<bigint>, cosines a
 
 def merge_rating_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a table of current ratings by merging new ratings, corrections and removals."""
-    return _current_ratings(spark, data_dir, output or scratch_folder(spark, "ratings")).read()
+    return _current_ratings(spark, data_dir, output).read()
 
 
 def merge_catalog_changes(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep a catalog with one row per movie by merging changes and removals."""
-    return _current_catalog(spark, data_dir, output or scratch_folder(spark, "catalog")).read()
+    return _current_catalog(spark, data_dir, output).read()
 
 
 def update_pair_similarities(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Update the stored pair table with added and withdrawn ratings, and list what changed."""
-    ratings = read_table(spark, data_dir, "ratings")
-    table = PairTable(ratings, output or scratch_folder(spark, "pairs"))
+    run = Run(spark, output, "update_pair_similarities")
+    table = PairTable(run.read_input(data_dir, "ratings"), run.folder)
     table.load()
     return table.apply(read_table(spark, data_dir, "rating_events"))
 
@@ -50,8 +55,9 @@ def extend_genre_features(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Encode changed movies against the stored genre slots, appending slots for new genres."""
-    features = GenreFeatures(spark, output or scratch_folder(spark, "features"))
-    features.load(read_table(spark, data_dir, "movies"))
+    run = Run(spark, output, "extend_genre_features")
+    features = GenreFeatures(spark, run.folder)
+    features.load(run.read_input(data_dir, "movies"))
     features.apply(read_table(spark, data_dir, "catalog_changes"))
     return features.read().where(F.col("change_id").isNotNull()).drop("change_id")
 
@@ -75,7 +81,7 @@ def refresh_neighbour_lists(
     """Apply both feeds, recompute similarities and publish every live movie's list at once.
 
     Run it on the same folder at every scheduled time, and after a stop. Each stage is labelled
-    with the input that it reflects, and is skipped if that input has not changed.
+    with the state of the feeds that it reflects, and is skipped if they have not changed.
     """
     output = output or scratch_folder(spark, "refresh")
     ratings, catalog = run_concurrently(
@@ -101,16 +107,18 @@ def neighbour_list_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_churn(co_rater_neighbours(ratings), co_rater_neighbours(updated))
 
 
-def _current_ratings(spark: SparkSession, data_dir: str, folder: str) -> CurrentRatings:
-    store = CurrentRatings(spark, folder)
-    store.load(read_table(spark, data_dir, "ratings"))
+def _current_ratings(spark: SparkSession, data_dir: str, folder: str | None) -> CurrentRatings:
+    run = Run(spark, folder, "merge_rating_events")
+    store = CurrentRatings(spark, run.folder)
+    store.load(run.read_input(data_dir, "ratings"))
     store.apply(*_feed(spark, data_dir, "rating_events"))
     return store
 
 
-def _current_catalog(spark: SparkSession, data_dir: str, folder: str) -> Catalog:
-    store = Catalog(spark, folder)
-    store.load(read_table(spark, data_dir, "movies"))
+def _current_catalog(spark: SparkSession, data_dir: str, folder: str | None) -> Catalog:
+    run = Run(spark, folder, "merge_catalog_changes")
+    store = Catalog(spark, run.folder)
+    store.load(run.read_input(data_dir, "movies"))
     store.apply(*_feed(spark, data_dir, "catalog_changes"))
     return store
 

@@ -1,13 +1,15 @@
 """Parquet tables that are changed by key while others read them."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelkin.scaling.limits import Limits
 from reelkin.scaling.sizing import keep_matching
 from reelkin.sources import folders
 from reelkin.sources.tables import empty_table, marked_writer
@@ -15,25 +17,33 @@ from reelkin.sources.tables import empty_table, marked_writer
 # A version holds the whole table, one merge's changes, or all changes since the last whole table.
 _FULL, _CHANGES, _FOLDED = "full", "changes", "folded"
 
+# Only recent writes are ever replayed, so older labels are forgotten.
+_REMEMBERED_LABELS = 100
+
 
 class Version(NamedTuple):
-    """A finished version, stored in a folder named ``number.kind.attempt.label``."""
+    """A finished version, stored in the folder ``name`` as one part or in ``n_buckets``."""
 
     number: int
     kind: str
-    label: str
-    path: str
+    label: str | None
+    name: str
+    n_bytes: int
+    n_buckets: int
 
 
 class VersionedTable:
     """A table kept as one Parquet folder per version, for a single writer.
 
-    A merge writes only the keys that changed. A version counts once Spark has marked its folder as
-    finished: readers never see half of one, and a stop leaves the last complete one in force. A
-    write whose label is already in the table is skipped, which makes replays harmless. Nothing is
+    A merge writes only the keys that changed. A version counts once its numbered pointer file is
+    there, which names the few folders that make up the table at that point. Readers never see half
+    a version, a stop leaves the last complete one in force, and no read lists the history. A write
+    whose label is among the recent ones is skipped, which makes replays harmless. Nothing is
     overwritten or removed.
 
     Key columns must not be null. Several rows may share a key, and are then replaced together.
+    With ``bucket_by``, some of the key columns, a large version is divided by their hash, and a
+    lookup by those columns opens only the buckets that it needs.
 
     Attributes:
         max_change_sets: Once a read has to combine this many change sets, they are folded into one.
@@ -50,45 +60,72 @@ class VersionedTable:
         schema: str,
         key: Sequence[str],
         partition_by: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.folder = folder
         self.schema = schema
         self.key = list(key)
         self.partition_by = partition_by
-        self.columns = StructType.fromDDL(schema).names
+        self.bucket_by = list(bucket_by)
+        self._types = StructType.fromDDL(schema)
+        self.columns = self._types.names
+        self._last_seen = 0
 
-    def versions(self) -> list[Version]:
-        """The finished versions, oldest first."""
-        found = []
-        for name in folders.finished_children(self.spark, self.folder):
-            number, kind, _, label = name.split(".", 3)
-            found.append(Version(int(number), kind, label, f"{self.folder}/{name}"))
-        return found
+    def pointer_path(self, number: int) -> str:
+        """The file whose appearance completes a version."""
+        return f"{self.folder}/_versions/{number:010d}.json"
+
+    def path(self, version: Version) -> str:
+        """The folder of a version's rows."""
+        return f"{self.folder}/{version.name}"
 
     def version_number(self) -> int:
-        """The number of the current version; 0 before the first write."""
-        return max((version.number for version in self.versions()), default=0)
+        """The number of the current version; 0 before the first write.
+
+        The search gallops on from the last number seen, so it takes one probe if nothing is new.
+        """
+        number, step = self._last_seen, 1
+        while step:
+            if folders.exists(self.spark, self.pointer_path(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        self._last_seen = number
+        return number
+
+    def live_versions(self, as_of: int | None = None) -> list[Version]:
+        """The last full version and the change sets after it, now or at version ``as_of``."""
+        return [Version(*fields) for fields in self._pointer(as_of)["live"]]
+
+    def versions(self) -> list[Version]:
+        """All finished versions, oldest first. This reads the whole history."""
+        return [self.live_versions(number + 1)[-1] for number in range(self.version_number())]
 
     def has(self, label: str | None) -> bool:
-        """True if a finished version carries the label."""
-        return any(version.label == label for version in self.versions())
+        """True if a recent version carries the label."""
+        return label is not None and label in self._pointer()["labels"]
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the current version no longer needs, for a retention job to expire."""
-        versions = self.versions()
-        return [version.path for version in sorted({*versions} - {*_in_use(versions)})]
+        """Folders that the current version does not need, for a retention job to expire."""
+        live = self.live_versions()
+        unused = set(folders.finished_children(self.spark, self.folder)) - {v.name for v in live}
+        in_progress = f"{live[-1].number + 1 if live else 0:010d}"
+        return [f"{self.folder}/{name}" for name in sorted(unused) if name < in_progress]
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current rows, or those of version ``as_of``; none before the first write."""
-        parts = _in_use([v for v in self.versions() if as_of is None or v.number <= as_of])
-        if not parts:
-            return empty_table(self.spark, self.schema)
-        return self._applied(*map(self._scan, parts)).select(*self.columns)
+        return self._read(self.live_versions(as_of))
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The current rows that agree with a row of ``wanted`` in all of its columns."""
-        return keep_matching(self.read(), wanted) if self.versions() else self.read()
+        parts, buckets = self.live_versions(), None
+        n_buckets = max((part.n_buckets for part in parts), default=1)
+        if n_buckets > 1 and {*self.bucket_by} <= {*wanted.columns}:
+            touched = wanted.select(self._bucket(n_buckets)).distinct()
+            buckets = [bucket for (bucket,) in touched.collect()]
+        rows = self._read(parts, buckets)
+        return keep_matching(rows, wanted) if parts else rows
 
     def publish(self, rows: DataFrame, label: str | None = None) -> None:
         """Replace the whole table at once."""
@@ -98,7 +135,7 @@ class VersionedTable:
         self, rows: DataFrame, remove: DataFrame | None = None, label: str | None = None
     ) -> None:
         """Insert or replace ``rows`` by key, and delete the keys of ``remove`` that get no row."""
-        parts = _in_use(self.versions())
+        parts = self.live_versions()
         if not parts:
             self.publish(rows, label)
             return
@@ -111,13 +148,25 @@ class VersionedTable:
         else:
             self._compact(parts, changes.withColumn("_version", F.lit(parts[-1].number + 1)), label)
 
+    def _pointer(self, number: int | None = None) -> dict[str, list]:
+        number = self.version_number() if number is None else number
+        if number == 0:
+            return {"live": [], "labels": []}
+        return folders.read_json(self.spark, self.pointer_path(number))
+
+    def _read(self, parts: list[Version], buckets: Sequence[int] | None = None) -> DataFrame:
+        if not parts:
+            return empty_table(self.spark, self.schema)
+        return self._applied(*(self._scan(part, buckets) for part in parts)).select(*self.columns)
+
     def _compact(self, parts: list[Version], changes: DataFrame, label: str | None) -> None:
-        full_size, *change_sizes = (folders.size_in_bytes(self.spark, part.path) for part in parts)
+        full_size, changed_size = parts[0].n_bytes, sum(part.n_bytes for part in parts[1:])
         full, *change_sets = map(self._scan, parts)
-        if sum(change_sizes) < self.max_changed_share * full_size:
-            self._write(self._newest(*change_sets, changes), _FOLDED, label)
+        if changed_size < self.max_changed_share * full_size:
+            self._write(self._newest(*change_sets, changes), _FOLDED, label, changed_size)
         else:
-            self._write(self._applied(full, *change_sets, changes), _FULL, label)
+            rows = self._applied(full, *change_sets, changes)
+            self._write(rows, _FULL, label, full_size + changed_size)
 
     def _newest(self, *change_sets: DataFrame) -> DataFrame:
         """Each key's rows and removal markers from the last change set that names it."""
@@ -132,27 +181,50 @@ class VersionedTable:
             return full
         changed_keys = reduce(DataFrame.union, (rows.select(*self.key) for rows in change_sets))
         changed = self._newest(*change_sets).where(~F.col("_removed"))
-        return full.join(changed_keys, self.key, "left_anti").unionByName(changed)
+        return full.join(changed_keys.distinct(), self.key, "left_anti").unionByName(changed)
 
     def _flagged(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.columns, F.lit(False).alias("_removed"))
 
-    def _scan(self, version: Version) -> DataFrame:
-        rows = self.spark.read.schema(f"{self.schema}, _removed boolean").parquet(version.path)
+    def _bucket(self, n_buckets: int) -> Column:
+        values = (F.col(name).cast(self._types[name].dataType) for name in self.bucket_by)
+        return F.pmod(F.xxhash64(*values), F.lit(n_buckets))
+
+    def _scan(self, version: Version, buckets: Sequence[int] | None = None) -> DataFrame:
+        """A version's rows. Bucket counts are powers of two, so finer buckets nest in coarser."""
+        paths = [self.path(version)]
+        if buckets is not None and version.n_buckets > 1:
+            named = {f"{paths[0]}/_bucket={bucket % version.n_buckets}" for bucket in buckets}
+            paths = [path for path in sorted(named) if folders.exists(self.spark, path)]
+        schema = f"{self.schema}, _removed boolean"
+        reader = self.spark.read.schema(schema)
+        rows = reader.parquet(*paths).drop("_bucket") if paths else empty_table(self.spark, schema)
         return rows.withColumn("_version", F.lit(version.number))
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
+    def _write(self, rows: DataFrame, kind: str, label: str | None, n_bytes: int = 0) -> None:
+        """Add a version, of about ``n_bytes`` if that is known."""
         if self.has(label):
             return
-        number = self.version_number() + 1
-        name = f"{number:010d}.{kind}.{folders.unique_suffix()}.{label or 'unlabelled'}"
-        marked_writer(rows.drop("_version"), self.partition_by).parquet(f"{self.folder}/{name}")
-
-
-def _in_use(versions: list[Version]) -> list[Version]:
-    """The last full version, followed by the change sets that lead from it to the present."""
-    parts = []
-    for version in versions:
-        earlier = {_FULL: [], _FOLDED: parts[:1], _CHANGES: parts}[version.kind]
-        parts = [*earlier, version]
-    return parts
+        pointer = self._pointer()
+        version = self._store(rows, Version(self.version_number() + 1, kind, label, "", n_bytes, 1))
+        if version.n_buckets == 1 and self._buckets_for(version.n_bytes) > 1:
+            version = self._store(self._scan(version), version)
+        earlier = {_FULL: [], _FOLDED: pointer["live"][:1], _CHANGES: pointer["live"]}[kind]
+        labels = [*pointer["labels"], label][-_REMEMBERED_LABELS:]
+        pointer = {"live": [*earlier, version], "labels": labels}
+        folders.write_json(self.spark, self.pointer_path(version.number), pointer)
+
+    def _buckets_for(self, n_bytes: int) -> int:
+        needed = math.ceil(n_bytes / Limits.of(self.spark).bucket_bytes) if self.bucket_by else 1
+        return 2 ** max(0, needed - 1).bit_length()
+
+    def _store(self, rows: DataFrame, planned: Version) -> Version:
+        """Write rows to a new folder, in as many buckets as the planned size calls for."""
+        name = f"{planned.number:010d}.{planned.kind}.{folders.unique_suffix()}"
+        version = planned._replace(name=name, n_buckets=self._buckets_for(planned.n_bytes))
+        rows, partition_by = rows.drop("_version"), self.partition_by
+        if version.n_buckets > 1:
+            rows = rows.withColumn("_bucket", self._bucket(version.n_buckets))
+            rows, partition_by = rows.hint("rebalance", "_bucket"), ["_bucket", *partition_by]
+        marked_writer(rows, partition_by).parquet(self.path(version))
+        return version._replace(n_bytes=folders.size_in_bytes(self.spark, self.path(version)))

@@ -79,7 +79,7 @@ class CurrentRatings:
 
     def load(self, ratings: DataFrame) -> None:
         """Fill the table from a ratings table, unless that was done before."""
-        if not self.table.versions():
+        if not self.table.version_number():
             no_event = F.lit(None).cast("bigint").alias("event_id")
             rows = finite_ratings(ratings).select(*CELL, "rating", "rated_at", no_event)
             self.table.publish(latest_per_key(rows, CELL, RATING_ORDER))
@@ -102,7 +102,7 @@ class Catalog:
 
     def load(self, movies: DataFrame) -> None:
         """Fill the table from a catalog, unless that was done before."""
-        if not self.table.versions():
+        if not self.table.version_number():
             rows = distinct_movies(movies).withColumn("was_loaded", F.lit(True))
             self.table.publish(_before_any_change(rows))
 
@@ -138,7 +138,7 @@ class GenreFeatures:
 
     def load(self, movies: DataFrame) -> None:
         """Encode a catalog, unless that was done before."""
-        if not self.table.versions():
+        if not self.table.version_number():
             self.slots.publish(assign_slots(genre_appearances(movies)))
             self.table.publish(_before_any_change(genre_features(movies, self.vocabulary())))
 

@@ -46,7 +46,7 @@ class PairTable:
 
     def load(self) -> None:
         """Store the sums of the base ratings, unless that was done before."""
-        if not self.sums.versions():
+        if not self.sums.version_number():
             self.sums.publish(pair_stats(self.base_ratings), label="0")
 
     def read(self) -> DataFrame:
@@ -56,7 +56,7 @@ class PairTable:
     def apply(self, events: DataFrame) -> DataFrame:
         """Add and withdraw ratings; returns the pairs whose count or rounded cosine changed."""
         self._log(events)
-        reflected = int(self.sums.versions()[-1].label)
+        reflected = int(self.sums.live_versions()[-1].label)
         logged = self.log.version_number()
         if reflected == logged:
             return empty_table(self.spark, CHANGE_SCHEMA)

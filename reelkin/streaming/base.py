@@ -57,7 +57,8 @@ class StreamJob(ABC):
         return self.read()
 
     def _table(self, name: str, schema: str, key: Sequence[str]) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key)
+        """A table in which a batch reads only the buckets of its values of the first key column."""
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key, bucket_by=key[:1])
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
         # Storing the batch runs its stateful operators once. It also moves the work to the job's

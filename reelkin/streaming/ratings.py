@@ -1,20 +1,25 @@
 """Streams over the feed of rating events."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.defaults import LIST_LENGTH, PAIR_ANCHOR
 from reelkin.functions.scalars import utc_date
 from reelkin.operators.activity import SESSION_GAP_SECONDS, session_pairs
-from reelkin.operators.anchor import anchor_similarities, lookup_movie
+from reelkin.operators.anchor import lookup_movie
 from reelkin.operators.changes import given_ratings, standing_ratings
 from reelkin.operators.pair_rows import PAIR, pair_of
 from reelkin.operators.ranking import top_k_per
 from reelkin.operators.ratings import CELL, finite_ratings
+from reelkin.operators.similarity import pair_cosine
+from reelkin.scaling.sizing import broadcast_if_small
 from reelkin.sources.scratch import checkpoint
+from reelkin.sources.versioned import VersionedTable
 from reelkin.stores.latest import STANDING_SCHEMA
 from reelkin.streaming.base import StreamJob
 
+RATING_TALLY_SCHEMA = "movie_id bigint, rating double, n bigint"
+ANCHOR_TALLY_SCHEMA = "movie_id bigint, rating double, of_anchor double, n bigint"
 TOTALS_SCHEMA = "movie_id bigint, n_raters bigint, mean_rating double, sum_squares double"
 SIMILARITY_SCHEMA = "movie_a bigint, movie_b bigint, n_common bigint, cosine double"
 CHART_SCHEMA = (
@@ -24,31 +29,61 @@ ACTIVITY_SCHEMA = "user_id bigint, movie_id bigint, rated_at timestamp"
 SESSION_PAIR_SCHEMA = "movie_a bigint, movie_b bigint, n_sessions bigint, n_users bigint"
 
 
+def add_to_counts(table: VersionedTable, moves: DataFrame, label: str) -> None:
+    """Add signed integers to those stored for each key, and remove the keys left with zeros."""
+    counts = [name for name in table.columns if name not in table.key]
+    is_zero = F.array(*counts) == F.array_repeat(F.lit(0).cast("bigint"), len(counts))
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*table.key).agg(*(F.sum(name).alias(name) for name in counts))
+
+    moves = summed(moves).where(~is_zero)
+    if table.version_number():
+        moves = checkpoint(moves)
+        moves = checkpoint(summed(table.read_matching(moves.select(*table.key)).unionByName(moves)))
+    table.merge(moves.where(~is_zero), remove=moves.where(is_zero), label=label)
+
+
+def _signed(after: DataFrame, before: DataFrame) -> DataFrame:
+    """The rows of a new state with ``n`` = 1, and those of the old one with -1."""
+    return after.withColumn("n", F.lit(1)).unionByName(before.withColumn("n", F.lit(-1)))
+
+
+def _total(value: Column) -> Column:
+    return F.sum(F.col("n") * value)
+
+
 class MovieTotals(StreamJob):
     """Each movie's number, mean and sum of squares of standing ratings.
 
-    Spark's state decides which event stands for each user and movie. The movies that a batch
-    touches are summed afresh from their standing ratings, so withdrawals leave no residue.
+    Spark's state decides which event stands for each user and movie. A batch moves the counts of
+    how many users give a movie each rating value, and the totals follow from those few rows. So a
+    popular movie is never summed afresh, and withdrawals leave no residue.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder)
         self.standing = self._table("standing", STANDING_SCHEMA, CELL)
+        self.tally = self._table("tally", RATING_TALLY_SCHEMA, ["movie_id", "rating"])
         self.totals = self._table("totals", TOTALS_SCHEMA, ["movie_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return standing_ratings(stream)
 
     def apply(self, batch: DataFrame, label: str) -> None:
+        # The tally goes first, because it needs the standing ratings as they were before the batch.
+        if not self.tally.has(label):
+            replaced = self.standing.read_matching(batch.select(*CELL))
+            add_to_counts(self.tally, finite_ratings(_signed(batch, replaced)), label)
         self.standing.merge(batch, label=label)
-        touched = batch.select("movie_id").distinct()
+        touched, rating = batch.select("movie_id").distinct(), F.col("rating")
         totals = (
-            finite_ratings(self.standing.read_matching(touched))
+            self.tally.read_matching(touched)
             .groupBy("movie_id")
             .agg(
-                F.count("*").alias("n_raters"),
-                F.avg("rating").alias("mean_rating"),
-                F.sum(F.pow("rating", 2)).alias("sum_squares"),
+                F.sum("n").alias("n_raters"),
+                (_total(rating) / F.sum("n")).alias("mean_rating"),
+                _total(rating * rating).alias("sum_squares"),
             )
         )
         self.totals.merge(totals, remove=touched, label=label)
@@ -58,7 +93,11 @@ class MovieTotals(StreamJob):
 
 
 class AnchorSimilarity(StreamJob):
-    """Co-rater cosines against one anchor, over the standing ratings."""
+    """Co-rater cosines against one anchor, over the standing ratings.
+
+    Per movie, a tally counts the users behind each combination of its rating and the anchor's. A
+    batch moves these counts for its own users, and reads nobody else's ratings.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str | None = None, anchor: int = PAIR_ANCHOR
@@ -66,24 +105,42 @@ class AnchorSimilarity(StreamJob):
         super().__init__(spark, folder, anchor=anchor)
         self.anchor = anchor
         self.standing = self._table("standing", STANDING_SCHEMA, CELL)
+        self.tally = self._table("tally", ANCHOR_TALLY_SCHEMA, ["movie_id", "rating", "of_anchor"])
         self.similarities = self._table("similarities", SIMILARITY_SCHEMA, PAIR)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return standing_ratings(stream)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self.standing.merge(batch, label=label)
-        # A user's new rating of the anchor touches every movie that the user has rated.
-        their_rows = self.standing.read_matching(lookup_movie(batch, self.anchor).select("user_id"))
-        touched = batch.unionByName(their_rows).where(F.col("movie_id") != self.anchor)
-        touched = checkpoint(touched.select("movie_id").distinct())
-        of_anchor = lookup_movie(self.standing.read(), self.anchor)
-        ratings = self.standing.read_matching(touched).unionByName(of_anchor)
-        self.similarities.merge(
-            anchor_similarities(ratings, self.anchor),
-            remove=touched.select(*pair_of("movie_id", F.lit(self.anchor))),
-            label=label,
+        # The standing ratings go last, because the other tables need them as they were before.
+        if self.standing.has(label):
+            return
+        moves = checkpoint(self._moves(batch))
+        add_to_counts(self.tally, moves, label)
+        touched, pair = moves.select("movie_id").distinct(), pair_of("movie_id", F.lit(self.anchor))
+        own, of_anchor = F.col("rating"), F.col("of_anchor")
+        stats = (
+            self.tally.read_matching(touched)
+            .groupBy(*pair)
+            .agg(
+                F.sum("n").alias("n_common"),
+                _total(own * of_anchor).alias("dot"),
+                _total(own * own).alias("sq_a"),
+                _total(of_anchor * of_anchor).alias("sq_b"),
+            )
         )
+        self.similarities.merge(pair_cosine(stats), remove=touched.select(*pair), label=label)
+        self.standing.merge(batch, label=label)
+
+    def _moves(self, batch: DataFrame) -> DataFrame:
+        """How the batch changes the tally: its users' co-ratings after it, less those before."""
+        before = self.standing.read_matching(batch.select("user_id"))
+        after = before.join(batch, CELL, "left_anti").unionByName(batch)
+        states = checkpoint(finite_ratings(_signed(after, before)).select(*CELL, "rating", "n"))
+        anchors = lookup_movie(states, self.anchor).select("user_id", "n", "rating")
+        anchors = broadcast_if_small(anchors.withColumnRenamed("rating", "of_anchor"))
+        co_rated = states.where(F.col("movie_id") != self.anchor).join(anchors, ["user_id", "n"])
+        return co_rated.groupBy(*self.tally.key).agg(F.sum("n").alias("n")).where("n != 0")
 
     def read(self) -> DataFrame:
         return self.similarities.read()
@@ -150,24 +207,11 @@ class SessionPairs(StreamJob):
 
     def _update_counts(self, batch: DataFrame, label: str) -> None:
         before = self.activity.read_matching(batch.select("user_id"))
-        after = before.unionByName(batch).withColumn("sign", F.lit(1))
-        both = after.unionByName(before.withColumn("sign", F.lit(-1)))
-        moves = checkpoint(
-            session_pairs(both, ["user_id", "sign"], self.gap_seconds)
-            .groupBy(*PAIR)
-            .agg(
-                F.sum(F.col("sign") * F.col("n_sessions")).alias("n_sessions"),
-                F.sum("sign").alias("n_users"),
-            )
-            .where((F.col("n_sessions") != 0) | (F.col("n_users") != 0))
-        )
-        counts = (
-            self.pairs.read_matching(moves.select(*PAIR))
-            .unionByName(moves)
-            .groupBy(*PAIR)
-            .agg(F.sum("n_sessions").alias("n_sessions"), F.sum("n_users").alias("n_users"))
+        states = _signed(before.unionByName(batch), before)
+        moves = session_pairs(states, ["user_id", "n"], self.gap_seconds).withColumns(
+            {"n_sessions": F.col("n") * F.col("n_sessions"), "n_users": F.col("n")}
         )
-        self.pairs.merge(counts, label=label)
+        add_to_counts(self.pairs, moves, label)
 
     def read(self) -> DataFrame:
         return self.pairs.read()

@@ -10,41 +10,50 @@ from reelkin.operators.activity import (
     request_slot,
 )
 from reelkin.operators.changes import given_ratings
+from reelkin.operators.neighbours import co_rater_neighbours
 from reelkin.operators.ranking import as_arrays
-from reelkin.operators.ratings import CELL, finite_ratings
+from reelkin.operators.ratings import rated_links
 from reelkin.scaling.concurrency import run_concurrently
-from reelkin.scaling.sizing import as_lookup, keep_matching
+from reelkin.scaling.sizing import as_lookup
 from reelkin.sources.scratch import checkpoint
 from reelkin.sources.tables import SCHEMAS
 from reelkin.streaming.base import StreamJob
 
 LIST_SCHEMA = "movie_id bigint, place int, neighbour_id bigint"
+RATED_SCHEMA = "user_id bigint, neighbour_id bigint"
 ANSWER_SCHEMA = "request_id bigint, anchor_id bigint, neighbour_ids array<bigint>"
+REQUEST_SCHEMA = SCHEMAS["anchor_requests"]
 EVENT_SCHEMA = "event_id bigint, user_id bigint, movie_id bigint, rating double, rated_at timestamp"
 FOLLOWUP_SCHEMA = "request_id bigint, n_followups bigint, first_movie_id bigint, mean_rating double"
 
+_OFFER = ["user_id", "neighbour_id"]
+
 
 class RequestAnswers(StreamJob):
     """Answers each request with its anchor's neighbours, less those that its user has rated.
 
-    Publish neighbour lists to :attr:`lists` before starting. Lists that are published later apply
-    from the next micro-batch on.
+    Call :meth:`publish` before starting. What is published later applies from the next
+    micro-batch on.
     """
 
-    def __init__(self, ratings: DataFrame, folder: str | None = None) -> None:
-        super().__init__(ratings.sparkSession, folder)
-        self.rated = finite_ratings(ratings).select(*CELL).toDF("user_id", "neighbour_id")
+    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+        super().__init__(spark, folder)
+        self.rated = self._table("rated", RATED_SCHEMA, _OFFER)
         self.lists = self._table("lists", LIST_SCHEMA, ["movie_id"])
         self.answers = self._table("answers", ANSWER_SCHEMA, ["request_id"])
 
+    def publish(self, ratings: DataFrame, label: str | None = None) -> None:
+        """Store the ratings' neighbour lists and who rated what, unless the label says it is so."""
+        if not self.lists.has(label):
+            self.rated.publish(rated_links(ratings).toDF(*_OFFER), label)
+            self.lists.publish(co_rater_neighbours(ratings), label)
+
     def apply(self, batch: DataFrame, label: str) -> None:
         lists = as_lookup(self.lists.read_matching(batch.select("movie_id")))
         offers = checkpoint(batch.join(lists, "movie_id"))
         signed_in = F.col("user_id").isNotNull()
-        offer = ["user_id", "neighbour_id"]
-        # The large ratings table is only scanned, for the few rows that this batch asks about.
-        seen = as_lookup(keep_matching(self.rated, offers.select(*offer)).distinct())
-        unseen = offers.where(signed_in).join(seen, offer, "left_anti")
+        seen = as_lookup(self.rated.read_matching(offers.where(signed_in).select(*_OFFER)))
+        unseen = offers.where(signed_in).join(seen, _OFFER, "left_anti")
         shown = unseen.unionByName(offers.where(~signed_in))
         requests = batch.select("request_id", F.col("movie_id").alias("anchor_id"))
         answers = as_arrays(shown, requests, "request_id", neighbour_ids="neighbour_id")
@@ -66,8 +75,8 @@ class RequestFollowups(StreamJob):
     ) -> None:
         super().__init__(spark, folder, seconds=seconds)
         self.seconds = seconds
-        self.requests = self._table("requests", SCHEMAS["anchor_requests"], ["request_id"])
-        self.events = self._table("events", EVENT_SCHEMA, ["event_id"])
+        self.requests = self._table("requests", REQUEST_SCHEMA, ["user_id", "request_id"])
+        self.events = self._table("events", EVENT_SCHEMA, ["user_id", "event_id"])
         self.followups = self._table("followups", FOLLOWUP_SCHEMA, ["request_id"])
 
     @staticmethod
@@ -88,8 +97,9 @@ class RequestFollowups(StreamJob):
             lambda: self.requests.merge(new_requests, label=label),
             lambda: self.events.merge(new_events.distinct(), label=label),
         )
-        requests = self.requests.read().select("*", request_slot(self.seconds))
-        events = self.events.read().select("*", followed_slots(self.seconds))
+        users = batch.select("user_id")
+        requests = self.requests.read_matching(users).select("*", request_slot(self.seconds))
+        events = self.events.read_matching(users).select("*", followed_slots(self.seconds))
         requests, events = (
             rows.join(touched, touched.columns, "left_semi").drop("slot")
             for rows in (requests, events)

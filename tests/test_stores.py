@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -16,7 +17,7 @@ from reelkin.stores.anchor_history import AnchorHistory
 from reelkin.stores.latest import Catalog, CurrentRatings, GenreFeatures
 from reelkin.stores.pair_table import PairTable
 from tests import odd_tables
-from tests.building import at, make_table
+from tests.building import at, limited_session, make_table
 from tests.comparing import as_tuples, assert_matches_sql, assert_rows
 
 pytestmark = pytest.mark.side_by_side
@@ -51,7 +52,8 @@ def test_a_failed_write_leaves_the_last_version_in_force(spark, table, tmp_path)
     with pytest.raises(PySparkException):
         stored.publish(stored.read().withColumn("value", F.raise_error("stop").cast("string")))
     stored.merge(table(SCHEMA, [(1, "unfinished")]))
-    Path(stored.versions()[-1].path, "_SUCCESS").unlink()
+    Path(stored.pointer_path(2)).unlink()
+    stored = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"])
     assert_rows(stored.read(), before)
     stored.merge(table(SCHEMA, [(5, "e")]))
     assert_rows(stored.read(), [*before, (5, "e")])
@@ -69,11 +71,52 @@ def test_a_table_is_rewritten_only_once_its_changes_are_large(spark, table, tmp_
     kinds = [version.kind for version in stored.versions()]
     assert kinds == ["full", "changes", "changes", kind, "changes"]
     superseded = stored.versions()[0 if kind == "full" else 1 : 3]
-    assert stored.superseded_folders() == [version.path for version in superseded]
+    assert stored.superseded_folders() == [stored.path(version) for version in superseded]
     kept = [(key, "old") for key in range(5, n_rows)]
     assert_rows(stored.read(), [*((-key, "new") for key in (1, 2, 3, 4)), (0, "edit 4"), *kept])
 
 
+def test_a_lookup_opens_only_its_own_buckets(spark, table, tmp_path):
+    session = limited_session(spark, bucket_bytes=2000)
+    stored = VersionedTable(session, str(tmp_path), SCHEMA, ["key"], bucket_by=["key"])
+    stored.publish(table(SCHEMA, [(key, "old") for key in range(6000)]))
+    stored.merge(table(SCHEMA, [(key, "new") for key in range(900)]), table(SCHEMA, [(1000,)]))
+    full, changes = stored.live_versions()
+    assert full.n_buckets >= 16 > changes.n_buckets > 1
+
+    found = stored.read_matching(table("key int", [(5,), (1000,), (5000,)]))
+    assert_rows(found, [(5, "new"), (5000, "old")])
+    assert len(found.inputFiles()) <= 6
+    assert stored.read().count() == 5999
+
+
+def test_the_current_version_is_found_without_reading_the_history(spark, tmp_path):
+    stored = filled_table(spark, tmp_path)
+    for number in range(2, 10_001):
+        Path(stored.pointer_path(number)).hardlink_to(stored.pointer_path(1))
+    reopened = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    with mock.patch.object(reopened, "pointer_path", wraps=reopened.pointer_path) as probes:
+        assert (reopened.version_number(), reopened.read().count()) == (10_000, 4)
+    assert probes.call_count < 60
+
+
+@pytest.mark.parametrize(
+    ("query", "base"),
+    [
+        (updates.merge_rating_events, "ratings"),
+        (updates.merge_catalog_changes, "movies"),
+        (updates.update_pair_similarities, "ratings"),
+        (updates.extend_genre_features, "movies"),
+        (updates.refresh_neighbour_lists, "ratings"),
+    ],
+)
+def test_a_store_refuses_a_changed_base_table(spark, tmp_path, query, base):
+    tables, output = {name: rows[:5] for name, rows in odd_tables.build().items()}, tmp_path / "out"
+    query(spark, odd_tables.write_folder(tmp_path, tables), str(output))
+    with pytest.raises(ValueError, match="holds another run"):
+        query(spark, odd_tables.write_folder(tmp_path, {base: tables[base][:1]}), str(output))
+
+
 @pytest.mark.parametrize(
     ("kind", "base", "feed", "statement"),
     [
@@ -139,7 +182,7 @@ def test_running_a_month_again_replaces_only_that_month(spark, table, tmp_path):
     history.backfill(ratings(*one_per_month))
     history.backfill(ratings((1, 8, -2.0, at(seconds=-1))), [date(2024, 11, 3), date(2024, 12, 1)])
     assert_rows(history.read(), [(8, date(2024, 12, 1), 1, 1, -1), (7, date(2025, 1, 1), 1, 1, 1)])
-    newest = Path(history.table.versions()[-1].path)
+    newest = Path(history.table.path(history.table.versions()[-1]))
     assert (newest / "month_start=2024-12-01").is_dir()
     assert not (newest / "month_start=2025-01-01").exists()
 

@@ -1,16 +1,19 @@
 """Streams across several deliveries, restarts and failures in the middle of a micro-batch."""
 
+import re
 import time
 
+import pyarrow.parquet as pq
 import pytest
 
+from reelkin.operators.activity import count_followups
 from reelkin.plans import streams, streams_sql
 from reelkin.sources.tables import stream_table
 from reelkin.sources.text_files import stream_lines
 from reelkin.streaming.ingest import RatingIngest
 from reelkin.streaming.ratings import AnchorSimilarity, MovieTotals, SessionPairs
 from tests import odd_tables
-from tests.building import at
+from tests.building import at, executed_plan, limited_session, make_table
 from tests.comparing import assert_matches_sql, assert_rows
 
 pytestmark = pytest.mark.side_by_side
@@ -85,6 +88,49 @@ def test_a_late_event_joins_two_sessions(spark, tmp_path):
     assert_rows(counts_after((3, 30)), [(1, 2, 1, 1), (1, 3, 1, 1), (2, 3, 1, 1)])
 
 
+def test_an_extreme_rating_outside_the_hour_leaves_the_mean_alone(table):
+    events = [(1, 7, 10, 3.5, False, at(minutes=5)), (2, 7, 11, 1e17, False, at(minutes=99))]
+    requests = table("anchor_requests", [(1, 7, 2, at()), (2, 8, 2, at())])
+    found = count_followups(requests, table("rating_events", events))
+    assert_rows(found, [(1, 1, 10, 3.5), (2, 0, None, None)])
+
+
+def test_one_users_burst_is_spread_over_tiles(strained):
+    asked = [(n, 7, 0, at(seconds=n)) for n in range(90)]
+    requests = make_table(strained, "anchor_requests", asked)
+    events = [(n, 7, n, 2.0, False, at(seconds=n)) for n in range(1, 101)]
+    found = count_followups(requests, make_table(strained, "rating_events", events))
+    assert_rows(found, [(n, 100 - n, n + 1, 2.0) for n in range(90)])
+    assert re.search(r"hashpartitioning\(user_id.*_left_chunk.*_right_chunk", executed_plan(found))
+
+
+@pytest.mark.parametrize(
+    ("stream", "large_table"),
+    [
+        (streams.stream_movie_rating_totals, "standing"),
+        (streams.stream_anchor_similarity, "standing"),
+        (streams.stream_session_pairs, "activity"),
+        (streams.stream_answer_requests, "rated"),
+        (streams.stream_request_followups, "events"),
+    ],
+)
+def test_a_small_batch_reads_only_its_users_bucket(spark, tmp_path, stream, large_table):
+    session, output = limited_session(spark, bucket_bytes=900), tmp_path / "output"
+    deliver_third(tmp_path, 0)
+    stream(session, str(tmp_path), str(output))
+    parts = (output / large_table).glob("*/_bucket=*/*.parquet")
+    of_others = [part for part in parts if 7 not in pq.read_table(part)["user_id"].to_pylist()]
+    assert of_others
+    for part in of_others:
+        # Damage made up for the test, so that any read of the file fails.
+        part.write_text("not a Parquet file")
+
+    odd_tables.deliver(tmp_path, "rating_events", [(9001, 7, 231, 1.5, False, at(days=2), at())])
+    odd_tables.deliver(tmp_path, "anchor_requests", [(9001, 7, 2, at(days=2, minutes=-5))])
+    found = stream(session, str(tmp_path), str(output))
+    assert_matches_sql(found, str(tmp_path), TABLE_STREAMS[stream])
+
+
 def test_a_running_stream_keeps_its_table_current(spark, tmp_path):
     job = MovieTotals(spark, str(tmp_path / "output"))
 
