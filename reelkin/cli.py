@@ -51,6 +51,13 @@ QUERY_MODULES = (
     streams,
 )
 
+# The first word of a command, its help, and the modules whose functions it runs.
+Kind = tuple[str, str, Sequence[ModuleType]]
+KINDS = (
+    ("job", "run a job on archive files", JOB_MODULES),
+    ("query", "run a query on a folder of Parquet tables", QUERY_MODULES),
+)
+
 
 def commands_of(modules: Sequence[ModuleType]) -> dict[str, Command]:
     """The public functions of the modules that take a session and return a DataFrame."""
@@ -66,15 +73,12 @@ def commands_of(modules: Sequence[ModuleType]) -> dict[str, Command]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(kinds: Sequence[Kind] = KINDS) -> argparse.ArgumentParser:
     """A parser with one sub-command per job and per query."""
-    parser = argparse.ArgumentParser("reelkin", description="Find similar movies with Spark.")
-    kinds = parser.add_subparsers(required=True, metavar="{job,query}")
-    for kind, about, modules in (
-        ("job", "run a job on archive files", JOB_MODULES),
-        ("query", "run a query on a folder of Parquet tables", QUERY_MODULES),
-    ):
-        names = kinds.add_parser(kind, help=about).add_subparsers(required=True, metavar="NAME")
+    parser = argparse.ArgumentParser("reelkin", description="Run a job or query on Spark.")
+    first = parser.add_subparsers(required=True)
+    for kind, about, modules in kinds:
+        names = first.add_parser(kind, help=about).add_subparsers(required=True, metavar="NAME")
         for name, command in commands_of(modules).items():
             text = inspect.getdoc(command)
             options = names.add_parser(name, help=text.splitlines()[0], description=text)
@@ -136,9 +140,9 @@ def run_command(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return write_table(result, options.output) if options.output else result
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, kinds: Sequence[Kind] = KINDS) -> None:
     """Parse the arguments, run the command and print the first rows of its result."""
-    options = build_parser().parse_args(argv)
+    options = build_parser(kinds).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("reelkin").setLevel(logging.INFO)
     result = run_command(get_session(f"reelkin {options.command.__name__}"), options)
