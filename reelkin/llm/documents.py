@@ -1,9 +1,10 @@
-"""Matching findings to the documents that they were made on, even if ids are null or repeat."""
+"""Reading a corpus, and matching findings to its documents even if ids are null or repeat."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.scaling.sizing import broadcast_if_small
+from reelkin.sources.tables import table_path
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -13,6 +14,11 @@ KEY = ["doc_order", "doc_hash"]
 _LAST = 2**63 - 1
 
 
+def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """Read ``documents``, ``benchmark``, ``pages`` or ``embeddings`` from a data folder."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def key_columns(documents: DataFrame) -> list[Column]:
     """The :data:`KEY` of each document, which is never null. A null id sorts last."""
     doc_id = documents["doc_id"].cast("bigint")

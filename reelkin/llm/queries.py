@@ -17,20 +17,14 @@ from reelkin.llm import (
     token_shards,
     warc,
 )
-from reelkin.llm.documents import KEY
+from reelkin.llm.documents import KEY, read_corpus_table
 from reelkin.sources.scratch import scratch_folder
-from reelkin.sources.tables import table_path
 
 SECRET_SETTING = "spark.reelkin.pseudonym_secret"
 
 _TRIAL_SECRET = "for trials only"
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Read ``documents``, ``benchmark``, ``pages`` or ``embeddings`` from a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
-
-
 def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive all pages, storing equal large payloads once, and describe each record read back."""
     folder = output or f"{scratch_folder(spark, 'warc')}/archives"

@@ -19,6 +19,7 @@ from reelkin.llm.decontamination import (
     flag_contaminated,
     lcs_length,
 )
+from reelkin.llm.documents import read_corpus_table
 from tests.building import make_table
 from tests.comparing import as_tuples, assert_rows
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns, words
@@ -104,7 +105,7 @@ def test_the_latent_search_recalls_what_checking_all_pairs_finds(spark):
 @side_by_side
 def test_the_sample_leaks_are_those_that_a_plain_search_finds(spark, larger_data):
     def normalised(name):
-        table = queries.read_corpus_table(spark, larger_data, name)
+        table = read_corpus_table(spark, larger_data, name)
         rows = as_tuples(table.select(table.columns[0], "text"))
         return [(key, re.sub(r"\W+", " ", f" {text.lower()} ")) for key, text in rows]
 

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelkin.llm import language, queries
+from reelkin.llm.documents import read_corpus_table
 from tests.comparing import as_tuples, assert_rows
 from tests.llm.corpora import SYLLABLES, documents, odd_rows, prose
 
@@ -58,7 +59,7 @@ def test_empty_tables_teach_and_yield_nothing(spark, model):
 
 
 def test_held_out_documents_are_right_whatever_their_labels_say(spark, larger_data, tmp_path):
-    corpus = queries.read_corpus_table(spark, larger_data)
+    corpus = read_corpus_table(spark, larger_data)
     found = queries.document_languages(spark, larger_data).drop("languages")
     tested = found.where("held_out").join(corpus, "doc_id").collect()
     assert len(tested) > 250 and np.mean([row.lang_pred == row.lang for row in tested]) >= 0.97

@@ -10,6 +10,7 @@ import pytest
 import xxhash
 
 from reelkin.llm import embeddings, queries, queries_sql, simhash
+from reelkin.llm.documents import read_corpus_table
 from reelkin.llm.links import LINKS, group_roots
 from tests.building import make_table
 from tests.comparing import as_tuples, assert_matches_sql, assert_rows
@@ -102,7 +103,7 @@ def test_simhash_groups_follow_chains_of_links(either_session):
 
 @side_by_side
 def test_the_sample_documents_are_grouped_like_all_their_pairs(spark, sample_data):
-    rows = as_tuples(queries.read_corpus_table(spark, sample_data).select("doc_id", "text"))
+    rows = as_tuples(read_corpus_table(spark, sample_data).select("doc_id", "text"))
     expected = [(doc_id, f"{value:016x}", group) for doc_id, value, group in plain_groups(rows)]
     assert_rows(queries.near_duplicate_documents(spark, sample_data), expected)
 

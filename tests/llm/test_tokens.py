@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from reelkin.llm import encoding, files, queries, token_counts, token_shards
+from reelkin.llm.documents import read_corpus_table
 from reelkin.llm.wavelet import WaveletMatrix
 from tests.comparing import as_tuples, assert_rows
 from tests.llm.corpora import ODD_TEXTS, documents, odd_rows, prose
@@ -135,7 +136,7 @@ def test_shards_return_count_and_locate_all_ids(spark, tokenizer, tmp_path):
 
 @side_by_side
 def test_the_sample_documents_lie_in_order_with_their_checksums(strained, tokenizer, sample_data):
-    texts, expected, start = queries.read_corpus_table(strained, sample_data), [], 0
+    texts, expected, start = read_corpus_table(strained, sample_data), [], 0
     for doc_id, text in as_tuples(texts.select("doc_id", "text")):
         ids = np.array([*plain_ids(tokenizer, text), 0], "<u4")
         expected.append((doc_id, start, len(ids), zlib.crc32(ids)))
