@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.scalars import let
 
-ROUNDS = 10
+N_PASSES = 10
 
 # The two centuries from this day have 17 × 4297 days, which makes a date two places.
 _FIRST_DAY, _LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
@@ -47,7 +47,7 @@ def permute(places: Column, sizes: Column, tweak: Column, secret: str) -> Column
             lambda digest: F.transform(state, lambda value, i: shifted(digest, value, i)),
         )
 
-    return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), places, shift_half)
+    return F.aggregate(F.sequence(F.lit(0), F.lit(N_PASSES - 1)), places, shift_half)
 
 
 def _all(text: Column, pattern: str) -> Column:
