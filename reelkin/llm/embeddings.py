@@ -6,6 +6,9 @@ e + e' + e·e'. Pairs that stay below the threshold even with that margin are di
 vectors of the remaining pairs travel in full precision, so no link is lost and none is wrong.
 """
 
+from collections.abc import Iterator
+from itertools import combinations_with_replacement, product
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,7 +23,8 @@ from reelkin.sources.scratch import scratch_table
 
 _CODES = "node bigint, family bigint, codes binary, scale double, error double"
 _TILE_PAIR = ["family", "low_tile", "high_tile"]
-_TILE_PAIRS_PER_TASK = 256
+_TILE_PAIRS_PER_TASK = 8
+_BLOCK_ROWS = 512
 
 # Sums of this many int8 products stay below 2^24, so single precision computes them exactly.
 _EXACT_TERMS = 2**24 // 127**2
@@ -57,13 +61,26 @@ def cosine_ceilings(left: tuple[np.ndarray, ...], right: tuple[np.ndarray, ...])
 
 def _possible_pairs(
     rows: pa.Table, quantised: tuple[np.ndarray, ...], threshold: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of row numbers, across two tiles or within one, that may reach the threshold."""
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of row numbers, across two tiles or within one, that may reach the threshold.
+
+    They come in batches, each from one block of the product that fits the processor's cache.
+    """
     low, high, tiles = rows["low_tile"][0].as_py(), rows["high_tile"][0].as_py(), rows["tile"]
-    sides = [np.flatnonzero(tiles.to_numpy() == tile) for tile in (low, high)]
-    possible = cosine_ceilings(*([part[side] for part in quantised] for side in sides)) >= threshold
-    left, right = np.nonzero(np.triu(possible, 1) if low == high else possible)
-    return sides[0][left], sides[1][right]
+    sides = (np.flatnonzero(tiles.to_numpy() == tile) for tile in (low, high))
+    blocks = [np.array_split(side, len(side) // _BLOCK_ROWS + 1) for side in sides]
+    combinations = combinations_with_replacement(blocks[0], 2) if low == high else product(*blocks)
+    for a, b in combinations:
+        ceilings = cosine_ceilings(*([part[side] for part in quantised] for side in (a, b)))
+        left, right = np.unravel_index(np.flatnonzero(ceilings >= threshold), ceilings.shape)
+        is_new = (left < right) | (a is not b)
+        yield a[left[is_new]], b[right[is_new]]
+
+
+def _exact_cosines(units: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    n_parts = len(left) * units.shape[1] // _VALUES_AT_ONCE + 1
+    parts = zip(np.array_split(left, n_parts), np.array_split(right, n_parts), strict=True)
+    return np.concatenate([np.einsum("ij,ij->i", units[a], units[b]) for a, b in parts])
 
 
 def _encode(batches: Batches) -> Batches:
@@ -96,8 +113,8 @@ def _screen(nodes: DataFrame, threshold: float, tile_size: int) -> DataFrame:
         codes = np.frombuffer(b"".join(rows["codes"].to_numpy()), np.int8).reshape(len(rows), -1)
         quantised = codes, rows["scale"].to_numpy(), rows["error"].to_numpy()
         involved = np.zeros(len(rows), bool)
-        for side in _possible_pairs(rows, quantised, threshold):
-            involved[side] = True
+        for left, right in _possible_pairs(rows, quantised, threshold):
+            involved[left] = involved[right] = True
         return rows.select(kept).filter(involved)
 
     return tiled.groupBy(*_TILE_PAIR).applyInArrow(screen, tiled.select(*kept).schema)
@@ -108,11 +125,9 @@ def _confirm(suspects: DataFrame, nodes: DataFrame, threshold: float) -> DataFra
 
     def confirm(rows: pa.Table) -> pa.Table:
         units, copies = unit_vectors(to_matrix(rows["vector"])), rows["n_rows"].to_numpy()
-        pairs = np.array(_possible_pairs(rows, quantise(units), threshold))
         forest, n_links = Forest(len(rows)), np.zeros(len(rows), np.int64)
-        step = max(1, _VALUES_AT_ONCE // units.shape[1])
-        for left, right in (pairs[:, i : i + step] for i in range(0, pairs.shape[1], step)):
-            is_link = np.einsum("ij,ij->i", units[left], units[right]) >= threshold
+        for left, right in _possible_pairs(rows, quantise(units), threshold):
+            is_link = _exact_cosines(units, left, right) >= threshold
             left, right = left[is_link], right[is_link]
             forest.link(left, right)
             np.add.at(n_links, left, copies[right])
@@ -129,7 +144,7 @@ def _confirm(suspects: DataFrame, nodes: DataFrame, threshold: float) -> DataFra
 
 
 def embedding_groups(
-    embeddings: DataFrame, threshold: float = 0.98, tile_size: int = 2048
+    embeddings: DataFrame, threshold: float = 0.98, tile_size: int = 8192
 ) -> DataFrame:
     """Link the rows of ``vec_id, embedding, label`` whose cosine reaches the threshold.
 
