@@ -169,5 +169,6 @@ def identify_languages(
         return pa.array(predictions, arrow_type)
 
     # The mark keeps the optimizer from evaluating the function once more for a later filter.
-    predicted = documents.withColumn("languages", predict.asNondeterministic()("text"))
+    prediction = predict.asNondeterministic()(F.col("text").cast("string"))
+    predicted = documents.withColumn("languages", prediction)
     return predicted.withColumns({name: F.col("languages")[name] for name in schema.names})
