@@ -1,6 +1,6 @@
 """Rating models, against their defining equations and on held-out ratings."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -255,6 +255,17 @@ def test_planted_neighbours_survive_every_random_start(table):
     assert_rows(stability, [(movie, 40, 9, 9, 1.0, ids) for movie, ids in alike.items()])
 
 
+def test_the_sample_lists_partly_survive_three_random_starts(spark, sample_data):
+    sizes = Counter(movie for _, movie, _ in finite_rows(sample_data))
+    found = as_tuples(factors.factor_neighbour_stability(spark, sample_data))
+    assert len(found) >= 0.95 * len(sizes) and 0.2 < np.mean([row[4] for row in found]) < 1
+    for movie, n_ratings, n_listed, n_stable, overlap, stable_ids in found:
+        assert (n_ratings, n_stable) == (sizes[movie], len(stable_ids))
+        # Three lists of ten have 30 entries, so these two counts fix how many lie in two of them.
+        n_in_two = 30 - n_listed - 2 * n_stable
+        assert overlap == pytest.approx((3 * n_stable + n_in_two) / 30)
+
+
 def test_folded_in_users_solve_their_normal_equations(either_session, odd_data):
     exact = ridge(finite_rows(odd_data), stored_vectors(odd_data))
     expected = [(user, n, x.tolist()) for user, (n, x) in exact.items()]

@@ -203,6 +203,11 @@ def test_a_run_resumes_only_with_the_same_settings(spark, tmp_path):
         Run(spark, str(tmp_path), "job", model=FactorSettings())
 
 
+def test_a_figure_is_computed_by_the_first_attempt_only(spark, tmp_path):
+    assert Run(spark, str(tmp_path), "job").figure("error", lambda: 0.25) == 0.25
+    assert Run(spark, str(tmp_path), "job").figure("error", pytest.fail) == 0.25
+
+
 def test_a_run_does_not_resume_on_changed_input(spark, tmp_path):
     def attempt():
         return Run(spark, str(tmp_path / "output"), "job").read_input(str(tmp_path), "ratings")

@@ -17,7 +17,7 @@ from reelkin.stores.anchor_history import AnchorHistory
 from reelkin.stores.latest import Catalog, CurrentRatings, GenreFeatures
 from reelkin.stores.pair_table import PairTable
 from tests import odd_tables
-from tests.building import at, limited_session, make_table
+from tests.building import at, executed_plan, limited_session, make_table
 from tests.comparing import as_tuples, assert_matches_sql, assert_rows
 
 pytestmark = pytest.mark.side_by_side
@@ -39,6 +39,13 @@ def test_a_merge_inserts_replaces_and_deletes_by_key(spark, table, tmp_path):
     assert_rows(stored.read(as_of=2), [(1, "a"), (2, "x"), (4, "y")])
 
 
+def test_a_read_makes_the_changed_keys_distinct_before_it_joins_them(strained, table, tmp_path):
+    stored = filled_table(strained, tmp_path)
+    stored.merge(table(SCHEMA, [(2, str(n)) for n in range(50)]))
+    plan = executed_plan(stored.read())
+    assert "HashAggregate(keys=[key" in plan[plan.index("LeftAnti") :]
+
+
 def test_a_label_is_written_only_once(spark, table, tmp_path):
     stored = filled_table(spark, tmp_path)
     for value in ("first", "replayed"):
