@@ -50,6 +50,7 @@ class Settings:
         min_weight: The least share of the item passage's IDF that the shared words must carry.
         copy_share: The share of its words in the common subsequence that confirms a leak alone.
         paraphrase_share: The share that confirms a leak if the item's answer stands nearby.
+        quote_words: The length of an unbroken common run that confirms a leak of part of an item.
         block_bytes: The size of the parts of the benchmark that are broadcast, one per pass.
     """
 
@@ -57,11 +58,12 @@ class Settings:
     sample_passages: int = 8192
     seed: int = 42
     min_cosine: float = 0.3
-    min_reach: float = 0.35
+    min_reach: float = 0.25
     min_words: int = 8
     min_weight: float = 0.4
     copy_share: float = 0.7
     paraphrase_share: float = 0.5
+    quote_words: int = 13
     block_bytes: int = 2**22
 
 
@@ -76,6 +78,12 @@ def lcs_length(first: Sequence[int], second: Sequence[int]) -> int:
     return len(first) - row.bit_count()
 
 
+def _shares_run(first: np.ndarray, second: np.ndarray, length: int) -> bool:
+    """True if two sequences of word hashes have ``length`` consecutive words in common."""
+    runs = (first[start : start + length].tobytes() for start in range(len(first) - length + 1))
+    return any(map(second.tobytes().__contains__, runs))
+
+
 class BenchmarkIndex:
     """A block of benchmark items in the latent space, as one task holds it."""
 
@@ -109,25 +117,26 @@ class BenchmarkIndex:
             return words[max(0, start - margin) : start + PASSAGE_WORDS + margin]
 
         sought = item_words[self.passages.starts[wanted] :][:PASSAGE_WORDS]
-        length = lcs_length(sought.tolist(), around(BLOCK_WORDS).tolist())
-        if length < max(limits.min_words, limits.paraphrase_share * len(sought)):
-            return None
-        weights = self._idf[terms_of(sought)]
-        if weights[np.isin(sought, around(BLOCK_WORDS))].sum() < limits.min_weight * weights.sum():
+        nearby = around(BLOCK_WORDS)
+        length = lcs_length(sought.tolist(), nearby.tolist())
+        if length < limits.min_words:
             return None
+        share, weights = length / len(sought), self._idf[terms_of(sought)]
+        is_telling = weights[np.isin(sought, nearby)].sum() >= limits.min_weight * weights.sum()
         answer = self._answers.words_of(item)
         answer = answer if len(answer) else item_words[-_CLOSING_WORDS:]
-        has_answer = answer.tobytes() in around(2 * len(item_words) + len(answer)).tobytes()
-        share = length / len(sought)
-        return (share, has_answer) if has_answer or share >= limits.copy_share else None
+        has_answer = _shares_run(answer, around(2 * len(item_words) + len(answer)), len(answer))
+        needed = limits.paraphrase_share if has_answer else limits.copy_share
+        is_leak = is_telling and share >= needed or _shares_run(sought, nearby, limits.quote_words)
+        return (share, has_answer) if is_leak else None
 
     def matches(self, chunk: pa.RecordBatch) -> Batches:
         """The confirmed pairs of passages for a chunk of documents."""
         passages = Passages(chunk["text"])
         found = [
-            (own, wanted, cosine, *verdict)
+            (own, wanted, cosine, *evidence)
             for own, wanted, cosine in self.candidates(passages)
-            if (verdict := self.confirm(passages, own, wanted))
+            if (evidence := self.confirm(passages, own, wanted))
         ]
         if found:
             own, wanted, *figures = map(np.array, zip(*found, strict=True))

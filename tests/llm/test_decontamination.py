@@ -71,6 +71,8 @@ def test_copies_are_found_and_paraphrases_need_their_answer(either_session):
         112: f"{reworded(question, 0.4, 2)} The answer is Forty-two.",
         113: " ".join(long[70:130]),
         114: prose(4, 25),
+        115: " ".join(long[33:48]),
+        116: f"{'spam ' * 40} {' '.join(short)} {'spam ' * 40}",
         120: f"{reworded(question, 0.4, 2)} The answer is seven.",
         121: " ".join(short[:6]),
         122: " ".join(reversed(question)),
@@ -80,7 +82,7 @@ def test_copies_are_found_and_paraphrases_need_their_answer(either_session):
     benchmark = with_clashing_columns(make_table(either_session, BENCHMARK, items))
     corpus = documents(either_session, rows + odd_rows())
     found = find_leaks(corpus, benchmark, Settings(block_bytes=1000)).select("doc_id", "item_id")
-    assert_rows(found, [(110, 1), (111, 2), (112, 2), (113, 3), (114, None), (None, 1), (300, 1)])
+    assert_rows(found, [*enumerate([1, 2, 2, 3, None, 3, 1], start=110), (None, 1), (300, 1)])
 
 
 @side_by_side
