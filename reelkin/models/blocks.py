@@ -149,13 +149,21 @@ def _moments(vectors: np.ndarray, weights: np.ndarray, targets: np.ndarray) -> n
     return vectors.mT @ np.concatenate([weights[..., None] * vectors, targets[..., None]], axis=2)
 
 
+def _solve(matrices: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    try:
+        return np.linalg.solve(matrices, sides)
+    except np.linalg.LinAlgError:
+        # Beside absurdly large ratings the ridge is rounded away, which can leave no inverse.
+        return np.linalg.pinv(matrices) @ sides
+
+
 def _solve_moments(
     moments: np.ndarray, ridges: np.ndarray, background: np.ndarray | None
 ) -> np.ndarray:
     rank = moments.shape[1]
     gram = moments[..., :rank] + (0.0 if background is None else background)
     gram[:, range(rank), range(rank)] += ridges[:, None]
-    return np.linalg.solve(gram, moments[..., rank:])[..., 0]
+    return _solve(gram, moments[..., rank:])[..., 0]
 
 
 def _solve_few(
@@ -164,7 +172,7 @@ def _solve_few(
     """The same solutions from one equation per cell, for keys with fewer cells than factors."""
     kernel, cells = weights[..., None] * (vectors @ vectors.mT), range(vectors.shape[1])
     kernel[:, cells, cells] += ridges[:, None]
-    return (vectors.mT @ np.linalg.solve(kernel, targets[..., None]))[..., 0]
+    return (vectors.mT @ _solve(kernel, targets[..., None]))[..., 0]
 
 
 def _pack(blocks: np.ndarray, codes: np.ndarray, values: np.ndarray) -> pa.Table:

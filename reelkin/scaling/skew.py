@@ -155,15 +155,12 @@ def _size_summary(sizes: DataFrame, stride: int, keys: Sequence[str]) -> DataFra
     """One row of estimated sizes per hot key, and a single row for all other keys together."""
     size = F.col("count") * stride
     n_shards, n_pairs = F.ceil("load").cast("int"), size / 2 * (size - stride)
-    return (
-        sizes.groupBy(*(F.when(n_shards > 1, F.col(key)).alias(key) for key in keys))
-        .agg(
-            F.max(n_shards).alias("_n_shards"),
-            F.sum(size).alias("n_rows"),
-            F.sum(n_pairs).alias("n_pairs"),
-            F.count_if(n_shards > 1).alias("n_hot_keys"),
-            F.sum(F.when(n_shards > 1, n_pairs).otherwise(0)).alias("n_hot_pairs"),
-        )
+    return sizes.groupBy(*(F.when(n_shards > 1, F.col(key)).alias(key) for key in keys)).agg(
+        F.max(n_shards).alias("_n_shards"),
+        F.sum(size).alias("n_rows"),
+        F.sum(n_pairs).alias("n_pairs"),
+        F.count_if(n_shards > 1).alias("n_hot_keys"),
+        F.sum(F.when(n_shards > 1, n_pairs).otherwise(0)).alias("n_hot_pairs"),
     )
 
 

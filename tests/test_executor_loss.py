@@ -20,6 +20,7 @@ QUERIES = [
     audits.rater_influence,
     graphs.anchor_random_walk,
     factors.fold_in_user_vectors,
+    factors.movie_factors,
     updates.merge_rating_events,
 ]
 

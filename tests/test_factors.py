@@ -120,6 +120,12 @@ def test_a_user_and_a_movie_may_both_be_hot(spark, odd_data):
     assert_is_least_squares_fit(finite_rows(odd_data), fitted)
 
 
+def test_absurdly_large_ratings_still_give_finite_vectors(table):
+    rows = [(1, 10, 1e17), (1, 11, 1e17), (2, 12, 3.0)]
+    users, movies = by_side(fit_factors(table("ratings", rows), QUICK))
+    assert [users[u] @ movies[m] for u, m, _ in rows] == pytest.approx([1e17, 1e17, 3], rel=0.01)
+
+
 def test_reruns_agree_whatever_the_layout(spark, sample_data):
     ratings = read_table(spark, sample_data, "ratings")
     first = as_tuples(fit_factors(ratings, QUICK))
