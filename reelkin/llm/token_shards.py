@@ -21,8 +21,10 @@ from reelkin.llm.documents import KEY, keyed_texts
 from reelkin.llm.texts import text_chunks
 from reelkin.llm.wavelet import WaveletMatrix
 from reelkin.scaling.ordering import running_totals
+from reelkin.scaling.sizing import task_count
 
 _MANIFEST = "file string, n_documents bigint, n_tokens bigint"
+_SHARDS_PER_TASK = 8
 _POSITIONS_AT_ONCE = 2**16
 
 
@@ -115,7 +117,9 @@ def _visit(
             for row in batch.to_pylist():
                 yield from map(pa.record_batch, visit(Shard.load(row["path"]), row["start"]))
 
-    return shards.mapInArrow(read, schema)
+    # The manifest is tiny, so Spark alone would leave all shards to one task.
+    n_tasks = task_count(shards.sparkSession, shards.count(), _SHARDS_PER_TASK)
+    return shards.repartition(n_tasks).mapInArrow(read, schema)
 
 
 def read_documents(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
