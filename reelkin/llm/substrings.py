@@ -11,7 +11,8 @@ Overlapping copies join into maximal repeats. There are four steps:
 3. Suffixes go to the group of their prefix, where the subtrees are built from the top down.
 4. The later leaves of deep nodes return to their documents as spans of words.
 
-Edges carry 16-bit hashes of words, and each path ends in a 64-bit hash of the whole passage.
+Edges carry one byte of each word's hash. That can only delay a branching, since every path ends in
+a 64-bit hash of the whole passage.
 """
 
 import math
@@ -39,12 +40,18 @@ from reelkin.llm.documents import KEY, keyed_texts
 from reelkin.llm.files import Batches
 from reelkin.llm.texts import as_bytes, text_chunks
 from reelkin.scaling.limits import Limits
-from reelkin.scaling.sizing import broadcast_if_small, keep_matching, scalar, shuffle_partitions
+from reelkin.scaling.sizing import (
+    broadcast_if_small,
+    keep_matching,
+    scalar,
+    shuffle_partitions,
+    task_count,
+)
 from reelkin.sources.scratch import scratch_table, temporary_table
 
 _SPANS = "doc_order bigint, doc_hash bigint, start int, end int"
 _PASSAGES = "doc_order bigint, doc_hash bigint, start int, words array<bigint>"
-_PARCELS = "group bigint, suffixes binary, spans binary"
+_PARCELS = "group int, suffixes binary, spans binary"
 _REPEATS = "array<struct<start: int, end: int>>"
 
 _PLACE = [("doc_order", "<i8"), ("doc_hash", "<i8"), ("start", "<i4")]
@@ -136,8 +143,18 @@ def _candidate_passages(texts: DataFrame, depth: int) -> DataFrame:
 
 
 def _suffix_type(depth: int) -> np.dtype:
-    """A suffix's place, and its path in steps of two words that end with the passage's hash."""
-    return np.dtype([*_PLACE, ("path", "<u4", (math.ceil(depth / 2) + 2,))])
+    """A suffix's place, and its path in steps of four words that end with the passage's hash."""
+    return np.dtype([*_PLACE, ("path", "<u4", (math.ceil(depth / 4) + 2,))])
+
+
+def _pack(records: np.ndarray) -> bytes:
+    """Records byte column by byte column, in which form the shuffle compresses their places."""
+    return records.view(np.uint8).reshape(-1, records.itemsize).T.tobytes()
+
+
+def _unpack(parcels: pa.Array, kind: np.dtype) -> np.ndarray:
+    planes = [np.frombuffer(raw, np.uint8).reshape(kind.itemsize, -1) for raw in as_bytes(parcels)]
+    return np.frombuffer(np.hstack(planes).T.tobytes(), kind)
 
 
 class _Suffixes:
@@ -180,8 +197,8 @@ class _Suffixes:
         records = np.zeros(len(self._firsts), _suffix_type(self._depth))
         for name, values in self.places().items():
             records[name] = values
-        windows = sliding_window_view(self._words.astype("<u2"), self._depth)
-        records["path"].view("<u2")[:, : self._depth] = windows[self._firsts]
+        windows = sliding_window_view(self._words.astype(np.uint8), self._depth)
+        records["path"].view(np.uint8)[:, : self._depth] = windows[self._firsts]
         records["path"][:, -2:] = self.prefixes(self._depth).view("<u4").reshape(-1, 2)
         return records
 
@@ -259,30 +276,29 @@ def find_repeats(documents: DataFrame, min_words: int = 20, group_size: int = 2*
 
     def deal(batches: Batches) -> Batches:
         for suffixes in _Suffixes.of(batches, min_words, group_size):
-            groups = (suffixes.shortest_rare_prefixes(frequent.value) % n_groups).astype(np.int64)
+            groups = (suffixes.shortest_rare_prefixes(frequent.value) % n_groups).astype(np.int32)
             records = suffixes.records()
             kept, spans = _first_suffixes(records, min_words)
             kept = kept[np.argsort(groups[kept], kind="stable")]
             firsts = np.flatnonzero(run_starts(groups[kept]))
-            parcels = [part.tobytes() for part in np.split(records.take(kept), firsts[1:])]
+            parcels = [*map(_pack, np.split(records.take(kept), firsts[1:]))]
             # The copies found so far ride along with any one of the parcels.
             riders = [b""] * len(parcels)
-            riders[len(records) % len(riders)] = spans.tobytes()
+            riders[len(records) % len(riders)] = _pack(spans)
             addressed = {"group": groups[kept[firsts]], "suffixes": parcels, "spans": riders}
             yield pa.record_batch(addressed)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         suffixes = np.zeros(0, suffix_type)
         for batch in batches:
-            arrived = np.frombuffer(b"".join(as_bytes(batch["suffixes"])), suffix_type)
-            found_before = np.frombuffer(b"".join(as_bytes(batch["spans"])), _SPAN)
-            suffixes = np.concatenate([suffixes, arrived])
+            suffixes = np.concatenate([suffixes, _unpack(batch["suffixes"], suffix_type)])
             kept, spans = _first_suffixes(suffixes, min_words)
             suffixes = suffixes.take(kept)
-            yield pa.record_batch(_columns(np.concatenate([found_before, spans])))
+            yield pa.record_batch(_columns(np.concatenate([_unpack(batch["spans"], _SPAN), spans])))
 
-    subtrees = passages.mapInArrow(deal, _PARCELS).groupBy("group")
-    return scratch_table(_merged_spans(subtrees.applyInArrow(build, _SPANS)))
+    n_tasks = task_count(spark, n_groups, per_task=1)
+    parcels = passages.mapInArrow(deal, _PARCELS).repartitionById(n_tasks, "group")
+    return scratch_table(_merged_spans(parcels.groupBy("group").applyInArrow(build, _SPANS)))
 
 
 def _without_spans(text: bytes, spans: list[dict]) -> bytes:
