@@ -9,27 +9,115 @@ its equations and send the sums instead of vectors. That changes where terms are
 else: every key has one vector, solved from all of its cells, in every iteration.
 """
 
+import math
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from reelkin.functions.arrow import to_lists
+from reelkin.functions.arrow import from_matrix
 
-MESSAGES = "block int, is_sum boolean, codes array<bigint>, values array<double>"
+# Arrays travel as bytes, which the JVM copies whole instead of value by value.
+BLOCK_PARTS = "block int, part bigint, data binary"
+MESSAGES = "block int, is_sum boolean, codes binary, values binary"
+VECTORS = "code bigint, features array<double>, explained double"
 
-# Messages to these blocks are the results of a step: all new vectors, and by how much the squared
-# error of their predictions lies below the sum of the squared ratings.
-RESULTS, EXPLAINED = -1, -2
+_MESSAGE_TYPES = pa.schema(
+    {"block": pa.int32(), "is_sum": pa.bool_(), "codes": pa.binary(), "values": pa.binary()}
+)
 
-# A key is solved or summed with others of its size, this many matrix values at a time.
-_VALUES_AT_ONCE = 2**19
+# Messages to this block are the results of a step.
+RESULTS = -1
+
+# Keys of like size are solved together, and messages are cut, at this many values.
+_VALUES_AT_ONCE = 2**18
+_PART_BYTES = 2**23
+
+# Keys count as of like size if their numbers of cells differ by less than this factor.
+_PADDING = 1.2
 
 # The multipliers of the SplitMix64 generator.
 _SPLIT_MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
+# Some keys and, in one padded row per key, each cell's vector index, ``n`` and ``total``.
+Stack = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
+
+@dataclass(frozen=True)
+class Block:
+    """All that stays the same about a block from one iteration to the next.
+
+    Attributes:
+        keys: Its codes in ascending order, and so the hot ones first.
+        n_ratings: The number of ratings of each key, wherever they lie.
+        lots: A hash of each key's id.
+        others: The sorted codes whose vectors it needs.
+        cells: The cells by index in ``keys``, with indexes into ``others``.
+        lent_cells: The cells of hot partners by their code, with indexes into ``keys``.
+        routes: Sorted blocks, and the index of a key whose vector each of them needs.
+    """
+
+    keys: np.ndarray
+    n_ratings: np.ndarray
+    lots: np.ndarray
+    others: np.ndarray
+    cells: list[Stack]
+    lent_cells: list[Stack]
+    routes: tuple[np.ndarray, np.ndarray]
+
+    @classmethod
+    def of(cls, rows: pa.Table, n_blocks: int) -> "Block":
+        """Arrange rows that have ``n`` ratings of a ``key`` and an ``other`` with their ``total``.
+
+        Each key also has a row without ``other``, with all its ratings as ``n`` and its ``lot``.
+        """
+        own = rows.filter(rows["other"].is_null()).sort_by("key")
+        cells = rows.filter(rows["other"].is_valid()).sort_by("other")
+        keys, n_ratings, lots = (own[name].to_numpy() for name in ("key", "n", "lot"))
+        key, other, n, total = (cells[name].to_numpy() for name in ("key", "other", "n", "total"))
+        others, sources = np.unique(other, return_inverse=True)
+        owners, lent = np.searchsorted(keys, key), (key > 0) & (other < 0)
+        wanted = (other % n_blocks * len(keys) + owners)[(key > 0) & (other > 0)]
+        everywhere = np.add.outer(np.arange(n_blocks) * len(keys), np.flatnonzero(keys < 0))
+        return cls(
+            keys,
+            n_ratings,
+            lots,
+            others,
+            cells=list(_stacks(owners, sources, n, total)),
+            lent_cells=list(_stacks(other[lent], owners[lent], n[lent], total[lent])),
+            routes=np.divmod(np.union1d(wanted, everywhere), len(keys)),
+        )
+
+    def to_parts(self, number: int) -> pa.Table:
+        """The block as rows of :data:`BLOCK_PARTS`."""
+        data = pickle.dumps(vars(self))
+        parts = [data[start : start + _PART_BYTES] for start in range(0, len(data), _PART_BYTES)]
+        numbers = np.full(len(parts), number, np.int32)
+        return pa.table({"block": numbers, "part": range(len(parts)), "data": parts})
+
+    @classmethod
+    def from_parts(cls, parts: pa.Table) -> "Block":
+        """The block that :meth:`to_parts` was called on."""
+        return cls(**pickle.loads(b"".join(parts.sort_by("part")["data"].to_pylist())))
+
+
+def _stacks(
+    labels: np.ndarray, sources: np.ndarray, n: np.ndarray, totals: np.ndarray
+) -> Iterator[Stack]:
+    """Cells by label, with labels of like size stacked and padded with cells of no ratings."""
+    order = np.argsort(labels, kind="stable")
+    distinct, starts, lengths = np.unique(labels[order], return_index=True, return_counts=True)
+    sizes = np.log(lengths) // math.log(_PADDING)
+    for alike in (sizes == size for size in np.unique(sizes)):
+        places = np.arange(lengths[alike].max())
+        is_real = places < lengths[alike, None]
+        cells = order[starts[alike, None] + places * is_real]
+        yield distinct[alike], sources[cells], n[cells] * is_real, totals[cells] * is_real
+
 
 @dataclass(frozen=True)
 class HalfStep:
@@ -41,7 +129,7 @@ class HalfStep:
         regularisation: The ridge penalty per rating.
         confidence: If set, feedback is implicit: the extra weight of a cell.
         background: For implicit feedback, the sum of y·y' over all vectors of the other side.
-        with_results: Whether messages also go to :data:`RESULTS` and :data:`EXPLAINED`.
+        with_results: Whether all new vectors also go to :data:`RESULTS`.
     """
 
     n_blocks: int
@@ -51,97 +139,72 @@ class HalfStep:
     background: np.ndarray | None = None
     with_results: bool = False
 
-    def run(self, cells: pa.Table, inbox: pa.Table) -> pa.Table:
-        """The messages of one block, given its cells and the messages to it.
-
-        A row of ``cells`` has ``n`` ratings of a ``key`` and an ``other`` that add up to ``total``.
-        Each key also has a row whose ``other`` is 0, with all its ratings as ``n`` and its ``lot``.
-        """
-        block = _Block(cells, self)
-        return pa.concat_tables(block.messages(block.solve(inbox)))
-
-    def start(self, cells: pa.Table, seed: int) -> pa.Table:
-        """Like :meth:`run`, with random vectors instead of solved ones."""
-        block = _Block(cells, self)
-        return pa.concat_tables(block.messages(block.random_start(seed)))
-
-
-class _Block:
-    def __init__(self, rows: pa.Table, step: HalfStep) -> None:
-        is_key = pc.equal(rows["other"], 0)
-        own, cells = rows.filter(is_key).sort_by("key"), rows.filter(pc.invert(is_key))
-        self.step, self.keys, self.lots = step, own["key"].to_numpy(), own["lot"].to_numpy()
-        self.ridges, self.explained = step.regularisation * own["n"].to_numpy(), 0.0
-        self.owners = np.searchsorted(self.keys, cells["key"].to_numpy())
-        self.others, n = cells["other"].to_numpy(), cells["n"].to_numpy()
-        self.weights, self.targets = n.astype(float), cells["total"].to_numpy()
-        if step.confidence is not None:
-            self.weights, self.targets = step.confidence * n, (1 + step.confidence) * n
-
-    def random_start(self, seed: int) -> np.ndarray:
-        """Unit vectors that depend on the seed and on each key's id alone."""
-        seeded = np.random.default_rng(seed % 2**64).integers(2**63, size=self.step.rank)
-        bits = (self.lots[:, None] ^ seeded).view(np.uint64)
+    def start(self, block: Block, seed: int) -> pa.Table:
+        """A block's messages for unit vectors that depend on the seed and each key's id alone."""
+        seeded = np.random.default_rng(seed % 2**64).integers(2**63, size=self.rank)
+        bits = (block.lots[:, None] ^ seeded).view(np.uint64)
         for multiplier in _SPLIT_MIX:
             bits = (bits ^ bits >> 31) * multiplier
-        return bits / np.linalg.norm(bits, axis=1, keepdims=True)
-
-    def solve(self, inbox: pa.Table) -> np.ndarray:
-        """Every key's vector of least regularised error."""
-        rank, background = self.step.rank, self.step.background
-        codes, given = _unpack(inbox.filter(pc.invert(inbox["is_sum"])), rank)
-        sources = pc.index_in(self.others, pa.array(codes)).to_numpy()
-        hot, sums = _unpack(inbox.filter(inbox["is_sum"]), rank, rank + 1)
-        n_hot = np.count_nonzero(self.keys < 0)
-        hot_moments, vectors = np.zeros((n_hot, rank, rank + 1)), np.empty((len(self.keys), rank))
-        np.add.at(hot_moments, np.searchsorted(self.keys, hot), sums)
-        pulls = np.empty_like(vectors)
-        for keys, cells in _equal_runs(self.owners, rank):
-            terms = given[sources[cells]], self.weights[cells], self.targets[cells]
-            if self.step.with_results:
-                pulls[keys] = np.einsum("kcr,kc->kr", terms[0], terms[2])
-            if cells.shape[1] < rank and background is None:
-                vectors[keys] = _solve_few(*terms, self.ridges[keys])
+        vectors = bits / np.linalg.norm(bits, axis=1, keepdims=True)
+        return self._messages(block, vectors, np.zeros(len(vectors)))
+
+    def run(self, block: Block, inbox: pa.Table) -> pa.Table:
+        """A block's messages for the vectors of least regularised error, given those sent to it."""
+        rank, ridges = self.rank, self.regularisation * block.n_ratings
+        codes, given = _unpack(inbox, rank)
+        order = np.argsort(codes, kind="stable")
+        rows = order[np.searchsorted(codes[order], block.others)]
+        hot_codes, sums = _unpack(inbox, rank, rank + 1)
+        hot = slice(np.count_nonzero(block.keys < 0))
+        hot_moments = np.zeros((hot.stop, rank, rank + 1))
+        np.add.at(hot_moments, np.searchsorted(block.keys, hot_codes), sums)
+
+        vectors, pulls = np.zeros((2, len(block.keys), rank))
+        for keys, sources, weights, targets in self._terms(block.cells):
+            terms = given.take(rows[sources], axis=0), weights, targets
+            if sources.shape[1] < rank and self.background is None:
+                vectors[keys] = _solve_few(*terms, ridges[keys])
             else:
-                vectors[keys] = _solve_moments(_moments(*terms), self.ridges[keys], background)
-            if (is_hot := keys < n_hot).any():
+                vectors[keys] = _solve_moments(_moments(*terms), ridges[keys], self.background)
+            if (is_hot := keys < hot.stop).any():
                 hot_moments[keys[is_hot]] += _moments(*(part[is_hot] for part in terms))
-        vectors[:n_hot] = _solve_moments(hot_moments, self.ridges[:n_hot], background)
-        if self.step.with_results:
-            # A solution x of (A + ridge)x = b lowers the squared error by x.b + ridge·x.x.
-            pulls[:n_hot] = hot_moments[..., rank]
-            self.explained = np.sum(vectors * (pulls + self.ridges[:, None] * vectors))
-        return vectors
-
-    def messages(self, vectors: np.ndarray) -> Iterator[pa.Table]:
+            if self.with_results:
+                pulls[keys] = np.einsum("kcr,kc->kr", terms[0], targets)
+        vectors[hot] = _solve_moments(hot_moments, ridges[hot], self.background)
+        pulls[hot] = hot_moments[..., rank]
+        # A solution x of (A + ridge)x = b lowers the squared error by x.b + ridge·x.x.
+        return self._messages(block, vectors, np.vecdot(vectors, pulls + ridges[:, None] * vectors))
+
+    def _terms(self, stacks: list[Stack]) -> Iterator[Stack]:
+        """The stacks in bounded slices, with each cell's weight and target."""
+        for stack in stacks:
+            size = max(1, _VALUES_AT_ONCE // (self.rank * max(stack[1].shape[1], self.rank)))
+            for start in range(0, len(stack[0]), size):
+                labels, sources, n, totals = (part[start : start + size] for part in stack)
+                if self.confidence is None:
+                    yield labels, sources, n.astype(float), totals
+                else:
+                    yield labels, sources, self.confidence * n, (1 + self.confidence) * n
+
+    def _messages(self, block: Block, vectors: np.ndarray, explained: np.ndarray) -> pa.Table:
         """Vectors for the blocks that hold the keys' partners, and sums for hot partners."""
-        n_blocks, n_keys = self.step.n_blocks, len(self.keys)
-        is_ordinary = self.keys[self.owners] > 0
-        wanted = (self.others % n_blocks * n_keys + self.owners)[is_ordinary & (self.others > 0)]
-        everywhere = np.add.outer(np.arange(n_blocks) * n_keys, np.flatnonzero(self.keys < 0))
-        routes = np.sort(np.append(wanted, everywhere))
-        blocks, sent = np.divmod(routes[np.diff(routes, prepend=-1) > 0], n_keys)
-        yield _pack(blocks, self.keys[sent], vectors[sent])
-        if self.step.with_results:
-            yield _pack(np.full(n_keys, RESULTS), self.keys, vectors)
-            yield _pack(np.array([EXPLAINED]), np.array([0]), np.array([[self.explained]]))
-
-        lent = np.flatnonzero(is_ordinary & (self.others < 0))
-        for partners, places in _equal_runs(self.others[lent], self.step.rank):
-            cells = lent[places]
-            sums = _moments(vectors[self.owners[cells]], self.weights[cells], self.targets[cells])
-            yield _pack(partners % n_blocks, partners, sums)
-
-
-def _equal_runs(labels: np.ndarray, rank: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Labels that occur equally often, in bounded groups, with a row of places for each."""
-    order = np.argsort(labels, kind="stable")
-    distinct, starts, lengths = np.unique(labels[order], return_index=True, return_counts=True)
-    for length in np.unique(lengths):
-        runs = np.flatnonzero(lengths == length)
-        size = max(1, _VALUES_AT_ONCE // (rank * max(length, rank)))
-        for group in np.split(runs, range(size, len(runs), size)):
-            yield distinct[group], order[starts[group, None] + np.arange(length)]
+        blocks, sent = block.routes
+        messages = list(_pack(blocks, block.keys[sent], vectors.take(sent, axis=0)))
+        for partners, owners, weights, targets in self._terms(block.lent_cells):
+            sums = _moments(vectors[owners], weights, targets)
+            messages += _pack(partners % self.n_blocks, partners, sums)
+        if self.with_results:
+            results = np.column_stack([vectors, explained])
+            messages += _pack(np.full(len(results), RESULTS), block.keys, results)
+        return pa.Table.from_pylist(messages, _MESSAGE_TYPES)
+
+
+def read_results(batches: Iterator[pa.RecordBatch], rank: int) -> Iterator[pa.RecordBatch]:
+    """Each key's vector, and how much of the sum of its squared ratings that has ``explained``."""
+    for batch in batches:
+        codes, values = _unpack(batch, rank + 1)
+        features, explained = from_matrix(values[:, :rank]), values[:, rank]
+        yield pa.record_batch({"code": codes, "features": features, "explained": explained})
 
 
 def _moments(vectors: np.ndarray, weights: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -175,22 +238,19 @@ def _solve_few(
     return (vectors.mT @ _solve(kernel, targets[..., None]))[..., 0]
 
 
-def _pack(blocks: np.ndarray, codes: np.ndarray, values: np.ndarray) -> pa.Table:
-    """Vectors or sums as few messages of bounded size, one or more per run of equal blocks."""
-    width = np.prod(values.shape[1:])
-    is_cut = np.arange(len(codes)) % max(1, _VALUES_AT_ONCE // width) == 0
-    starts = np.flatnonzero(is_cut | (np.diff(blocks, prepend=0) != 0))
-    lengths = np.diff(starts, append=len(codes))
-    return pa.table(
-        {
-            "block": blocks[starts].astype(np.int32),
-            "is_sum": np.full(len(starts), values.ndim == 3),
-            "codes": to_lists(codes, lengths),
-            "values": to_lists(values.ravel(), lengths * width),
-        }
-    )
+def _pack(blocks: np.ndarray, codes: np.ndarray, values: np.ndarray) -> Iterator[dict]:
+    """Vectors or sums as messages of bounded size, one or more per run of equal blocks."""
+    size = max(1, _VALUES_AT_ONCE // math.prod(values.shape[1:]))
+    starts = {*range(0, len(codes), size), *(np.flatnonzero(np.diff(blocks)) + 1).tolist()}
+    for start, stop in pairwise([*sorted(starts), len(codes)]):
+        content = {"codes": codes[start:stop].tobytes(), "values": values[start:stop].tobytes()}
+        yield {"block": blocks[start], "is_sum": values.ndim == 3, **content}
 
 
-def _unpack(messages: pa.Table, *shape: int) -> tuple[np.ndarray, np.ndarray]:
-    codes, values = (pc.list_flatten(messages[name]).to_numpy() for name in ("codes", "values"))
-    return codes, values.reshape(-1, *shape)
+def _unpack(messages: pa.Table | pa.RecordBatch, *shape: int) -> tuple[np.ndarray, np.ndarray]:
+    """The codes and values of the messages that hold vectors, or sums, of this shape."""
+    wanted = np.flatnonzero(np.asarray(messages["is_sum"]) == (len(shape) == 2))
+    codes, values = (
+        b"".join(messages[name][row].as_buffer() for row in wanted) for name in ("codes", "values")
+    )
+    return np.frombuffer(codes, np.int64), np.frombuffer(values).reshape(-1, *shape)

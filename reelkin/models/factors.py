@@ -3,15 +3,24 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cache
+from functools import cache, partial
 from typing import NamedTuple, Self
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.defaults import FACTOR_ITERATIONS, LIST_LENGTH, RANK, REGULARISATION, SEED
 from reelkin.functions.vectors import dot
-from reelkin.models.blocks import EXPLAINED, MESSAGES, RESULTS, HalfStep
+from reelkin.models.blocks import (
+    BLOCK_PARTS,
+    MESSAGES,
+    RESULTS,
+    VECTORS,
+    Block,
+    HalfStep,
+    read_results,
+)
 from reelkin.models.least_squares import SideSolver, sum_outer_products
 from reelkin.operators.ratings import CELL, rated_links, rating_cells, stack_sides
 from reelkin.scaling.concurrency import run_concurrently
@@ -96,7 +105,8 @@ class RatingMatrix:
         sign = F.when(is_hot, -1).otherwise(1)
         self._entities = entities.withColumn("code", sign * F.col("code"))
         coded = self._encode(cells)
-        self.blocks = {sides[0]: self._place(coded, *sides) for sides in (SIDES, SIDES[::-1])}
+        placing = (partial(self._place, coded, *sides) for sides in (SIDES, SIDES[::-1]))
+        self.blocks = dict(zip(SIDES, run_concurrently(self._spark, *placing), strict=True))
 
     def __enter__(self) -> Self:
         # The planner trusts a cache's partitioning only once the cache is filled.
@@ -114,20 +124,24 @@ class RatingMatrix:
         return cells
 
     def _place(self, coded: DataFrame, side: str, other: str) -> DataFrame:
+        n_blocks = self._n_blocks
+
+        def arrange(rows: pa.Table) -> pa.Table:
+            return Block.of(rows, n_blocks).to_parts(rows["block"][0].as_py())
+
         cells = coded.select(F.col(side).alias("key"), F.col(other).alias("other"), "n", "total")
-        keys = self._entities.where(F.col("side") == side).select(
-            F.col("code").alias("key"),
-            F.lit(0).alias("other"),
-            F.col("n_ratings").alias("n"),
-            F.xxhash64("entity_id").alias("lot"),
-        )
-        return (
+        own = self._entities.where(F.col("side") == side)
+        keys = own.select("code", "n_ratings", F.xxhash64("entity_id")).toDF("key", "n", "lot")
+        rows = (
             cells.where((F.col("key") > 0) | (F.col("other") < 0))
             .unionByName(keys, allowMissingColumns=True)
-            .withColumn("block", F.pmod("key", F.lit(self._n_blocks)).cast("int"))
-            .repartitionById(self._n_blocks, "block")
-            .sortWithinPartitions("block", "key", "other")
+            .withColumn("block", F.pmod("key", F.lit(n_blocks)).cast("int"))
         )
+        parts = self._by_block(rows).groupBy("block").applyInArrow(arrange, BLOCK_PARTS)
+        return self._by_block(checkpoint(parts)).sortWithinPartitions("block")
+
+    def _by_block(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self._n_blocks, "block")
 
     def fit(self, settings: FactorSettings = FactorSettings()) -> Fit:
         """Start from random user vectors, then solve movies and users in turn."""
@@ -143,7 +157,9 @@ class RatingMatrix:
                 messages = self.half_step(side, step, messages)
             if step.with_results or (number + 1) % _STEPS_PER_CHECKPOINT == 0:
                 messages = checkpoint(messages)
-                vectors[side] = _results(messages, rank)
+            if step.with_results:
+                results = messages.where(F.col("block") == RESULTS)
+                vectors[side] = results.mapInArrow(partial(read_results, rank=rank), VECTORS)
             if is_implicit:
                 background = sum_outer_products(vectors[side], "features", "features")
                 step = replace(step, background=background)
@@ -151,27 +167,24 @@ class RatingMatrix:
         factors = fitted.select(*self._group, "side", "entity_id", "n_ratings", "features")
         if is_implicit or not self.n_ratings:
             return Fit(factors, None)
-        explained = scalar(messages.where(F.col("block") == EXPLAINED), F.sum(F.get("values", 0)))
-        return Fit(factors, math.sqrt(max(0.0, self._squares - explained) / self.n_ratings))
+        left = self._squares - scalar(vectors["user"], F.sum("explained"))
+        return Fit(factors, math.sqrt(max(0.0, left) / self.n_ratings))
 
     def start(self, side: str, step: HalfStep, seed: int) -> DataFrame:
         """The messages that a side's blocks send for their random start."""
         blocks = self.blocks[side].groupBy("block")
-        return blocks.applyInArrow(lambda cells: step.start(cells, seed), MESSAGES)
+        return blocks.applyInArrow(lambda own: step.start(Block.from_parts(own), seed), MESSAGES)
 
     def half_step(self, side: str, step: HalfStep, messages: DataFrame) -> DataFrame:
         """The messages that a side's blocks send once they have received these."""
-        inboxes = messages.where(F.col("block") >= 0).repartitionById(self._n_blocks, "block")
-        # Renaming gives the columns new identities, as a plan may hold the blocks several times.
-        blocks = self.blocks[side].toDF(*self.blocks[side].columns)
-        paired = blocks.groupBy("block").cogroup(inboxes.groupBy("block"))
-        return paired.applyInArrow(lambda cells, inbox: step.run(cells, inbox), MESSAGES)
 
+        def run(parts: pa.Table, inbox: pa.Table) -> pa.Table:
+            return step.run(Block.from_parts(parts), inbox)
 
-def _results(messages: DataFrame, rank: int) -> DataFrame:
-    results = messages.where(F.col("block") == RESULTS)
-    vectors = F.transform("codes", lambda _, i: F.slice("values", i * rank + 1, rank))
-    return results.select(F.inline(F.arrays_zip("codes", vectors))).toDF("code", "features")
+        inboxes = self._by_block(messages.where(F.col("block") != RESULTS))
+        # Renaming gives the columns new identities, as a plan may hold the blocks several times.
+        blocks = self.blocks[side].toDF(*self.blocks[side].columns)
+        return blocks.groupBy("block").cogroup(inboxes.groupBy("block")).applyInArrow(run, MESSAGES)
 
 
 def fit_factors(

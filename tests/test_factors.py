@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from reelkin.models.blocks import HalfStep
+from reelkin.models.blocks import Block, HalfStep
 from reelkin.models.factors import FactorSettings, RatingMatrix, fit_factors, side_vectors
 from reelkin.models.selection import grid_search, neighbour_stability
 from reelkin.operators.anchor import nearest_by_features
@@ -108,10 +108,12 @@ def test_a_hot_movie_fills_no_block_and_iterations_move_only_vectors(spark):
         "id div 3 AS user_id", "if(id % 3 = 0, 0, id % 500 + 1) AS movie_id", "3d AS rating"
     )
     with RatingMatrix(ratings) as matrix:
-        assert max(n for _, n in matrix.blocks["movie"].groupBy("block").count().collect()) < 1000
+        parts = matrix.blocks["movie"].toArrow()
         step = HalfStep(n_blocks=6, rank=4, regularisation=0.01, confidence=None)
         plan = executed_plan(matrix.half_step("movie", step, matrix.start("user", step, seed=1)))
     assert "hashpartitioning(block" not in plan
+    for block in (Block.from_parts(parts[number : number + 1]) for number in range(6)):
+        assert sum(n.sum() for _, _, n, _ in block.cells) < 1000
 
 
 def test_a_user_and_a_movie_may_both_be_hot(spark, odd_data):
