@@ -6,6 +6,7 @@ e + e' + e·e'. Pairs that stay below the threshold even with that margin are di
 vectors of the remaining pairs travel in full precision, so no link is lost and none is wrong.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import combinations_with_replacement, product
 
@@ -18,13 +19,13 @@ from reelkin.functions.arrow import to_matrix
 from reelkin.functions.scalars import is_finite
 from reelkin.llm.files import Batches
 from reelkin.llm.links import Forest, label_groups
-from reelkin.scaling.sizing import broadcast_if_small, scalar, task_count
+from reelkin.scaling.sizing import broadcast_if_small, scalar, shuffle_partitions, task_count
 from reelkin.sources.scratch import scratch_table
 
 _CODES = "node bigint, family bigint, codes binary, scale double, error double"
 _TILE_PAIR = ["family", "low_tile", "high_tile"]
 _TILE_PAIRS_PER_TASK = 8
-_BLOCK_ROWS = 512
+_BLOCK_ROWS = 256
 
 # Sums of this many int8 products stay below 2^24, so single precision computes them exactly.
 _EXACT_TERMS = 2**24 // 127**2
@@ -94,8 +95,12 @@ def _encode(batches: Batches) -> Batches:
 
 def _screen(nodes: DataFrame, threshold: float, tile_size: int) -> DataFrame:
     """For each pair of tiles, the nodes that may have a link across them."""
-    n_tiles = F.ceil(F.count("*") / tile_size).cast("int").alias("n_tiles")
-    families = scratch_table(nodes.groupBy("family").agg(n_tiles))
+    spark, sizes = nodes.sparkSession, scratch_table(nodes.groupBy("family").count())
+    # Tiles shrink until there is a pair of them for every task, but not below one block.
+    pairs_per_task = (scalar(sizes, F.sum(F.pow("count", 2) / 2)) or 0) / shuffle_partitions(spark)
+    tile_size = min(tile_size, max(_BLOCK_ROWS, math.sqrt(pairs_per_task)))
+    n_tiles = F.ceil(F.col("count") / tile_size).cast("int")
+    families = sizes.select("family", n_tiles.alias("n_tiles"))
     n_pairs = scalar(families, F.sum(F.col("n_tiles") / 2 * (F.col("n_tiles") + 1))) or 0
     encoded = scratch_table(nodes.select("node", "family", "vector").mapInArrow(_encode, _CODES))
     tiled = (
@@ -105,7 +110,7 @@ def _screen(nodes: DataFrame, threshold: float, tile_size: int) -> DataFrame:
         .withColumn("low_tile", F.least("tile", "other"))
         .withColumn("high_tile", F.greatest("tile", "other"))
         .drop("n_tiles", "other")
-        .repartition(task_count(nodes.sparkSession, n_pairs, _TILE_PAIRS_PER_TASK), *_TILE_PAIR)
+        .repartition(task_count(spark, n_pairs, _TILE_PAIRS_PER_TASK), *_TILE_PAIR)
     )
     kept = [*_TILE_PAIR, "tile", "node"]
 
@@ -151,7 +156,7 @@ def embedding_groups(
     Rows are compared only if their labels are equal and not null, and their lengths are equal. A
     vector that is null, empty or zero, or has a null or non-finite value, links with nothing.
     Copies of a vector, repeated rows among them, link with each other and are compared only once.
-    Each label is cut into tiles, so a task holds two tiles however large the label is.
+    Each label is cut into tiles of about ``tile_size`` at most, of which a task holds two.
 
     Returns:
         Per input row its ``vec_id``, the ``n_links`` to other rows, the smallest id reachable as
