@@ -17,8 +17,8 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 # Larger chunks repeat more of their words, and each distinct word is looked up once per chunk.
 CHUNK_BYTES = 2**21
 
-_CACHED_PIECES = 2**20
-_CACHED_IDS = 2**23
+_CACHED_PIECES = 2**19
+_CACHED_IDS = 2**22
 _PIECES_PER_CALL = 256
 
 # Kinds of bytes. The last kind are first bytes of characters that may be Unicode white space.
