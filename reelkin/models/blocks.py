@@ -82,6 +82,7 @@ class Block:
         owners, lent = np.searchsorted(keys, key), (key > 0) & (other < 0)
         wanted = (other % n_blocks * len(keys) + owners)[(key > 0) & (other > 0)]
         everywhere = np.add.outer(np.arange(n_blocks) * len(keys), np.flatnonzero(keys < 0))
+        blocks, sent = np.divmod(np.union1d(wanted, everywhere), len(keys))
         return cls(
             keys,
             n_ratings,
@@ -89,7 +90,7 @@ class Block:
             others,
             cells=list(_stacks(owners, sources, n, total)),
             lent_cells=list(_stacks(other[lent], owners[lent], n[lent], total[lent])),
-            routes=np.divmod(np.union1d(wanted, everywhere), len(keys)),
+            routes=(_narrow(blocks), _narrow(sent)),
         )
 
     def to_parts(self, number: int) -> pa.Table:
@@ -105,10 +106,20 @@ class Block:
         return cls(**pickle.loads(b"".join(parts.sort_by("part")["data"].to_pylist())))
 
 
+def _narrow(values: np.ndarray) -> np.ndarray:
+    """Indexes, counts or totals in the smallest type that holds them exactly."""
+    if values.dtype.kind == "i":
+        return values.astype(np.min_scalar_type(values.max(initial=0)))
+    with np.errstate(over="ignore"):
+        single = values.astype(np.float32)
+    return single if np.array_equal(single, values) else values
+
+
 def _stacks(
     labels: np.ndarray, sources: np.ndarray, n: np.ndarray, totals: np.ndarray
 ) -> Iterator[Stack]:
     """Cells by label, with labels of like size stacked and padded with cells of no ratings."""
+    sources, n, totals = map(_narrow, (sources, n, totals))
     order = np.argsort(labels, kind="stable")
     distinct, starts, lengths = np.unique(labels[order], return_index=True, return_counts=True)
     sizes = np.log(lengths) // math.log(_PADDING)
@@ -154,10 +165,10 @@ class HalfStep:
         codes, given = _unpack(inbox, rank)
         order = np.argsort(codes, kind="stable")
         rows = order[np.searchsorted(codes[order], block.others)]
-        hot_codes, sums = _unpack(inbox, rank, rank + 1)
         hot = slice(np.count_nonzero(block.keys < 0))
         hot_moments = np.zeros((hot.stop, rank, rank + 1))
-        np.add.at(hot_moments, np.searchsorted(block.keys, hot_codes), sums)
+        for hot_codes, sums in _contents(inbox, rank, rank + 1):
+            hot_moments[np.searchsorted(block.keys, hot_codes)] += sums
 
         vectors, pulls = np.zeros((2, len(block.keys), rank))
         for keys, sources, weights, targets in self._terms(block.cells):
@@ -181,8 +192,9 @@ class HalfStep:
             size = max(1, _VALUES_AT_ONCE // (self.rank * max(stack[1].shape[1], self.rank)))
             for start in range(0, len(stack[0]), size):
                 labels, sources, n, totals = (part[start : start + size] for part in stack)
+                n = n.astype(float)
                 if self.confidence is None:
-                    yield labels, sources, n.astype(float), totals
+                    yield labels, sources, n, totals.astype(float)
                 else:
                     yield labels, sources, self.confidence * n, (1 + self.confidence) * n
 
@@ -191,8 +203,9 @@ class HalfStep:
         blocks, sent = block.routes
         messages = list(_pack(blocks, block.keys[sent], vectors.take(sent, axis=0)))
         for partners, owners, weights, targets in self._terms(block.lent_cells):
-            sums = _moments(vectors[owners], weights, targets)
-            messages += _pack(partners % self.n_blocks, partners, sums)
+            sums = _moments(vectors.take(owners, axis=0), weights, targets)
+            by_home = np.argsort(partners % self.n_blocks)
+            messages += _pack(partners[by_home] % self.n_blocks, partners[by_home], sums[by_home])
         if self.with_results:
             results = np.column_stack([vectors, explained])
             messages += _pack(np.full(len(results), RESULTS), block.keys, results)
@@ -209,7 +222,8 @@ def read_results(batches: Iterator[pa.RecordBatch], rank: int) -> Iterator[pa.Re
 
 def _moments(vectors: np.ndarray, weights: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Per key, the matrix [sum of weight·yy' | sum of target·y]."""
-    return vectors.mT @ np.concatenate([weights[..., None] * vectors, targets[..., None]], axis=2)
+    sides = (weights[..., None] * vectors, targets[..., None])
+    return np.concatenate([vectors.mT @ side for side in sides], axis=2)
 
 
 def _solve(matrices: np.ndarray, sides: np.ndarray) -> np.ndarray:
@@ -247,10 +261,17 @@ def _pack(blocks: np.ndarray, codes: np.ndarray, values: np.ndarray) -> Iterator
         yield {"block": blocks[start], "is_sum": values.ndim == 3, **content}
 
 
-def _unpack(messages: pa.Table | pa.RecordBatch, *shape: int) -> tuple[np.ndarray, np.ndarray]:
-    """The codes and values of the messages that hold vectors, or sums, of this shape."""
-    wanted = np.flatnonzero(np.asarray(messages["is_sum"]) == (len(shape) == 2))
-    codes, values = (
-        b"".join(messages[name][row].as_buffer() for row in wanted) for name in ("codes", "values")
-    )
-    return np.frombuffer(codes, np.int64), np.frombuffer(values).reshape(-1, *shape)
+def _contents(
+    messages: pa.Table | pa.RecordBatch, *shape: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The distinct codes and the values of each message with vectors, or sums, of this shape."""
+    for row in np.flatnonzero(np.asarray(messages["is_sum"]) == (len(shape) == 2)):
+        codes, values = (messages[name][row].as_buffer() for name in ("codes", "values"))
+        yield np.frombuffer(codes, np.int64), np.frombuffer(values).reshape(-1, *shape)
+
+
+def _unpack(messages: pa.Table | pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The codes and vectors of all messages together."""
+    nothing = np.zeros(0, np.int64), np.zeros((0, width))
+    codes, vectors = zip(nothing, *_contents(messages, width), strict=True)
+    return np.concatenate(codes), np.concatenate(vectors)

@@ -36,6 +36,9 @@ SIDES = ("user", "movie")
 # A task with fewer ratings than this would spend its time on starting.
 _LEAST_BLOCK_RATINGS = 100_000
 
+# With this many cells per block, a key's summed equations are far smaller than their vectors.
+_CELLS_PER_SUM = 64
+
 _STEPS_PER_CHECKPOINT = 8
 
 
@@ -100,9 +103,7 @@ class RatingMatrix:
         cores = self._spark.sparkContext.defaultParallelism
         worthwhile = min(cores, math.ceil(self.n_ratings / _LEAST_BLOCK_RATINGS))
         self._n_blocks = max(1, worthwhile, math.ceil(self.n_ratings / limits.ratings_per_block))
-        # Summing a key's equations in every block pays once it has several cells in each.
-        is_hot = F.col("n_ratings") > max(limits.hot_key_rows, 4 * self._n_blocks)
-        sign = F.when(is_hot, -1).otherwise(1)
+        sign = F.when(F.col("n_ratings") > self._hot_size(limits), -1).otherwise(1)
         self._entities = entities.withColumn("code", sign * F.col("code"))
         coded = self._encode(cells)
         placing = (partial(self._place, coded, *sides) for sides in (SIDES, SIDES[::-1]))
@@ -117,6 +118,15 @@ class RatingMatrix:
         for rows in self.blocks.values():
             rows.unpersist()
 
+    def _hot_size(self, limits: Limits) -> int:
+        """The number of ratings above which a key's equations are summed in every block.
+
+        That spreads a key that is too large for one task, if it has several cells for each block.
+        It also saves traffic between blocks for any key that has many cells in each.
+        """
+        too_large = max(limits.hot_key_rows, 4 * self._n_blocks)
+        return min(too_large, _CELLS_PER_SUM * self._n_blocks) if self._n_blocks > 1 else too_large
+
     def _encode(self, cells: DataFrame) -> DataFrame:
         for side, key in zip(SIDES, CELL, strict=True):
             codes = side_vectors(self._entities, side).withColumnRenamed("code", side)
