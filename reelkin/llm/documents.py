@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkin.scaling.sizing import broadcast_if_small
+from reelkin.llm.findings import join_findings
 from reelkin.sources.tables import table_path
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -34,15 +34,9 @@ def keyed_texts(documents: DataFrame, *columns: str) -> DataFrame:
 
 def keep_listed(documents: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """The unchanged rows whose :data:`KEY` is in a stored table."""
-    return _filter(documents, stored_keys, "left_semi")
+    return join_findings(documents, stored_keys, key_columns(documents), "semi")
 
 
 def drop_listed(documents: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """The unchanged rows whose :data:`KEY` is not in a stored table."""
-    return _filter(documents, stored_keys, "left_anti")
-
-
-def _filter(documents: DataFrame, stored_keys: DataFrame, how: str) -> DataFrame:
-    listed = broadcast_if_small(stored_keys.select(*KEY))
-    own_key = zip(KEY, key_columns(documents), strict=True)
-    return documents.join(listed, [listed[name] == value for name, value in own_key], how)
+    return join_findings(documents, stored_keys, key_columns(documents), "anti")

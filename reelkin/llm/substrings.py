@@ -38,15 +38,10 @@ from reelkin.llm.arrays import (
 )
 from reelkin.llm.documents import KEY, keyed_texts
 from reelkin.llm.files import Batches
+from reelkin.llm.findings import join_findings
 from reelkin.llm.texts import as_bytes, text_chunks
 from reelkin.scaling.limits import Limits
-from reelkin.scaling.sizing import (
-    broadcast_if_small,
-    keep_matching,
-    scalar,
-    shuffle_partitions,
-    task_count,
-)
+from reelkin.scaling.sizing import keep_matching, scalar, shuffle_partitions, task_count
 from reelkin.sources.scratch import scratch_table, temporary_table
 
 _SPANS = "doc_order bigint, doc_hash bigint, start int, end int"
@@ -139,7 +134,7 @@ def _candidate_passages(texts: DataFrame, depth: int) -> DataFrame:
     with temporary_table(texts.sparkSession, minimized) as runs:
         shared = runs.groupBy("hash").count().where(F.col("count") > 1).select("hash")
         candidates = scratch_table(_merged_spans(keep_matching(runs, shared)))
-    return scratch_table(texts.join(broadcast_if_small(candidates), KEY).mapInArrow(cut, _PASSAGES))
+    return scratch_table(join_findings(texts, candidates, KEY, "inner").mapInArrow(cut, _PASSAGES))
 
 
 def _suffix_type(depth: int) -> np.dtype:
@@ -343,11 +338,10 @@ def remove_repeats(documents: DataFrame, min_words: int = 20, group_size: int =
             }
             yield pa.record_batch(columns)
 
-    repeats = broadcast_if_small(find_repeats(documents, min_words, group_size))
+    repeats = find_repeats(documents, min_words, group_size)
     schema = f"doc_id bigint, text string, n_words bigint, n_removed bigint, repeats {_REPEATS}"
     return (
-        keyed_texts(documents)
-        .join(repeats, KEY, "left")
+        join_findings(keyed_texts(documents), repeats, KEY, "left")
         .select("doc_id", "text", F.coalesce("spans", F.array()).alias("spans"))
         .mapInArrow(remove, schema)
     )

@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelkin.llm import files
+from reelkin.llm.findings import join_findings
 from reelkin.llm.texts import text_slices
 from reelkin.scaling.sizing import broadcast_if_small
 from reelkin.sources.scratch import scratch_table
@@ -92,7 +93,7 @@ def write_warc(
             places = {"file": names, "offset": offsets, "length": [*map(len, members)]}
             yield pa.record_batch({"page_id": chunk["page_id"], **places})
 
-    planned = rows.join(broadcast_if_small(originals), "content", "left").drop("content")
+    planned = join_findings(rows, originals, ["content"], "left").drop("content")
     schema = "page_id bigint, file string, offset bigint, length bigint"
     return files.write_files(planned, folder, write, schema, ".warc.gz", file_bytes)
 
