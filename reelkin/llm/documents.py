@@ -26,7 +26,7 @@ def key_columns(documents: DataFrame) -> list[Column]:
     return [order.alias("doc_order"), tie.alias("doc_hash")]
 
 
-def keyed_texts(documents: DataFrame, *columns: str) -> DataFrame:
+def keyed_texts(documents: DataFrame, *columns: Column | str) -> DataFrame:
     """The ``doc_id``, ``text`` and :data:`KEY` of each document, and any further columns."""
     named = [F.col("doc_id").cast("bigint"), F.col("text").cast("string")]
     return documents.select(*named, *key_columns(documents), *columns)

@@ -62,29 +62,32 @@ def _topics(texts: pa.Array, n_topics: int) -> np.ndarray:
 
 
 def profile_documents(
-    documents: DataFrame, vocabulary: str | None = None, n_topics: int = 8
+    documents: DataFrame,
+    vocabulary: str | None = None,
+    n_topics: int = 8,
+    topic_column: str | None = None,
 ) -> DataFrame:
     """Each row's ``doc_id``, key, ``source`` and ``lang``, with its ``n_tokens`` and ``topic``.
 
-    The topic stands in for a label where a corpus has none: the vocabulary is hashed into
-    ``n_topics`` parts, and a text belongs to the part with most of its longer words. Ties, and so
-    null and empty texts, go to the lowest. Such texts have no tokens.
+    The topic is the label in ``topic_column``, null or not. Where a corpus has none, a stand-in is
+    used: the vocabulary is hashed into ``n_topics`` parts, and a text belongs to the part with most
+    of its longer words. Ties, and so null and empty texts, go to the lowest. Such texts have no
+    tokens.
     """
     tokenizer = encoding.SharedTokenizer(documents.sparkSession, vocabulary)
 
     def profile(batches: Batches) -> Batches:
         for chunk in text_chunks(batches, encoding.CHUNK_BYTES):
-            texts = chunk["text"]
-            topics = np.concatenate([_topics(texts[run], n_topics) for run in text_slices(texts)])
-            yield (
-                chunk.drop_columns("text")
-                .append_column("topic", pa.array(topics, pa.int32()))
-                .append_column("n_tokens", pa.array(tokenizer.encoder().encode(texts)[1]))
-            )
+            texts, rows = chunk["text"], chunk.drop_columns("text")
+            if topic_column is None:
+                topics = np.hstack([_topics(texts[run], n_topics) for run in text_slices(texts)])
+                rows = rows.drop_columns("topic").append_column("topic", pa.array(topics, "int32"))
+            yield rows.append_column("n_tokens", pa.array(tokenizer.encoder().encode(texts)[1]))
 
-    texts = keyed_texts(documents, "source", "lang")
-    added = {"topic": F.lit(None).cast("int"), "n_tokens": F.lit(None).cast("bigint")}
-    return texts.mapInArrow(profile, texts.drop("text").withColumns(added).schema)
+    topic = F.lit(None).cast("int") if topic_column is None else documents[topic_column]
+    texts = keyed_texts(documents, "source", "lang", topic.alias("topic"))
+    schema = texts.drop("text").withColumn("n_tokens", F.lit(None).cast("bigint")).schema
+    return texts.mapInArrow(profile, schema)
 
 
 def _token_total() -> Column:
@@ -200,16 +203,17 @@ def balanced_mixture(
     token_share: float = 0.5,
     vocabulary: str | None = None,
     seed: int = 42,
+    topic_column: str | None = None,
 ) -> DataFrame:
     """Draw ``token_share`` of the tokens, without repeats, evening out the large values.
 
     Each dimension's targets are its :func:`tempered_shares`, by default with
-    :data:`DEFAULT_EXPONENTS`. A null source or language is a value like any other.
+    :data:`DEFAULT_EXPONENTS`. A null source, language or topic is a value like any other.
 
     Returns:
         For every row, the columns of :func:`profile_documents` and :func:`sample_mixture`.
     """
-    rows = scratch_table(profile_documents(documents, vocabulary))
+    rows = scratch_table(profile_documents(documents, vocabulary, topic_column=topic_column))
     tempering = (exponents or DEFAULT_EXPONENTS).items()
     targets = {column: tempered_shares(rows, column, exponent) for column, exponent in tempering}
     budget = token_share * (scalar(rows, _token_total()) or 0)

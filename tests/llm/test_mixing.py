@@ -82,6 +82,16 @@ def test_every_odd_row_gets_a_rate(spark):
     assert mixing.balanced_mixture(documents(spark, [])).collect() == []
 
 
+@side_by_side
+def test_a_corpus_may_bring_its_own_topics(spark):
+    corpus = documents(spark, [(n, prose(0, 20), "north", "web") for n in range(40)])
+    subject = F.expr("CASE WHEN doc_id < 25 THEN 'sport' WHEN doc_id < 35 THEN 'law' END")
+    labelled = corpus.withColumn("subject", subject)
+    found = mixing.balanced_mixture(labelled, {"topic": 0}, 0.3, topic_column="subject")
+    rates = dict(as_tuples(found.select("topic", "rate")))
+    assert rates == pytest.approx({"sport": 4 / 25, "law": 4 / 10, None: 4 / 5})
+
+
 @side_by_side
 def test_the_sample_documents_are_raked_to_tempered_shares(spark, larger_data):
     found = queries.source_mixture(spark, larger_data).withColumn("all", F.lit(1))
