@@ -20,6 +20,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows iterative jobs noticeably.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Reaching Python workers without TCP halves the fixed cost of a stage that calls them.
+    "spark.python.unix.domain.socket.enabled": "true",
+    # A socket holds no data, but its path must be shorter than a container's own folder often is.
+    "spark.python.unix.domain.socket.dir": "/tmp",
 }
 
 
