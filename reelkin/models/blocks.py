@@ -18,7 +18,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from reelkin.functions.arrow import from_matrix
+from reelkin.functions.arrow import from_matrix, to_matrix
 
 # Arrays travel as bytes, which the JVM copies whole instead of value by value.
 BLOCK_PARTS = "block int, part bigint, data binary"
@@ -159,6 +159,12 @@ class HalfStep:
         vectors = bits / np.linalg.norm(bits, axis=1, keepdims=True)
         return self._messages(block, vectors, np.zeros(len(vectors)))
 
+    def resume(self, block: Block, stored: pa.Table) -> pa.Table:
+        """A block's messages for the ``features`` that are stored for each ``code`` of its keys."""
+        stored = stored.sort_by("code")
+        rows = np.searchsorted(stored["code"].to_numpy(), block.keys)
+        return self._messages(block, to_matrix(stored["features"])[rows], np.zeros(len(rows)))
+
     def run(self, block: Block, inbox: pa.Table) -> pa.Table:
         """A block's messages for the vectors of least regularised error, given those sent to it."""
         rank, ridges = self.rank, self.regularisation * block.n_ratings

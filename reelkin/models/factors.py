@@ -1,13 +1,13 @@
 """User and movie vectors by alternating least squares."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cache, partial
 from typing import NamedTuple, Self
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.defaults import FACTOR_ITERATIONS, LIST_LENGTH, RANK, REGULARISATION, SEED
@@ -145,26 +145,38 @@ class RatingMatrix:
         rows = (
             cells.where((F.col("key") > 0) | (F.col("other") < 0))
             .unionByName(keys, allowMissingColumns=True)
-            .withColumn("block", F.pmod("key", F.lit(n_blocks)).cast("int"))
+            .select("*", self._home("key"))
         )
         parts = self._by_block(rows).groupBy("block").applyInArrow(arrange, BLOCK_PARTS)
         return self._by_block(checkpoint(parts)).sortWithinPartitions("block")
 
+    def _home(self, code: str) -> Column:
+        return F.pmod(code, F.lit(self._n_blocks)).cast("int").alias("block")
+
     def _by_block(self, rows: DataFrame) -> DataFrame:
         return rows.repartitionById(self._n_blocks, "block")
 
-    def fit(self, settings: FactorSettings = FactorSettings()) -> Fit:
-        """Start from random user vectors, then solve movies and users in turn."""
+    def fit(
+        self, settings: FactorSettings = FactorSettings(), movie_vectors: DataFrame | None = None
+    ) -> Fit:
+        """Start from random user vectors, then solve movies and users in turn.
+
+        With ``movie_vectors``, which must cover all of the matrix's movies, start from those
+        instead, and solve users and movies in turn.
+        """
+        sides = SIDES if movie_vectors is None else SIDES[::-1]
         rank, is_implicit = settings.rank, settings.confidence is not None
         step = HalfStep(self._n_blocks, rank, settings.regularisation, settings.confidence)
         vectors, last = {}, 2 * settings.iterations if self.n_ratings else 1
         for number in range(last + 1):
-            side = SIDES[number % 2]
+            side = sides[number % 2]
             step = replace(step, with_results=is_implicit or number >= last - 1)
-            if number == 0:
+            if number > 0:
+                messages = self.half_step(side, step, messages)
+            elif movie_vectors is None:
                 messages = self.start(side, step, settings.seed)
             else:
-                messages = self.half_step(side, step, messages)
+                messages = self._deliver(side, self._addressed(movie_vectors), step.resume)
             if step.with_results or (number + 1) % _STEPS_PER_CHECKPOINT == 0:
                 messages = checkpoint(messages)
             if step.with_results:
@@ -177,7 +189,7 @@ class RatingMatrix:
         factors = fitted.select(*self._group, "side", "entity_id", "n_ratings", "features")
         if is_implicit or not self.n_ratings:
             return Fit(factors, None)
-        left = self._squares - scalar(vectors["user"], F.sum("explained"))
+        left = self._squares - scalar(vectors[sides[0]], F.sum("explained"))
         return Fit(factors, math.sqrt(max(0.0, left) / self.n_ratings))
 
     def start(self, side: str, step: HalfStep, seed: int) -> DataFrame:
@@ -187,11 +199,23 @@ class RatingMatrix:
 
     def half_step(self, side: str, step: HalfStep, messages: DataFrame) -> DataFrame:
         """The messages that a side's blocks send once they have received these."""
+        return self._deliver(side, messages.where(F.col("block") != RESULTS), step.run)
+
+    def _addressed(self, movie_vectors: DataFrame) -> DataFrame:
+        """The ``features`` of the matrix's movies, each with its ``code`` and home ``block``."""
+        codes = side_vectors(self._entities, "movie")
+        known = codes.join(movie_vectors, [*self._group, "movie_id"])
+        return known.select(self._home("code"), "code", F.col("features").cast("array<double>"))
+
+    def _deliver(
+        self, side: str, rows: DataFrame, answer: Callable[[Block, pa.Table], pa.Table]
+    ) -> DataFrame:
+        """The messages with which a side's blocks answer the rows that name their ``block``."""
 
         def run(parts: pa.Table, inbox: pa.Table) -> pa.Table:
-            return step.run(Block.from_parts(parts), inbox)
+            return answer(Block.from_parts(parts), inbox)
 
-        inboxes = self._by_block(messages.where(F.col("block") != RESULTS))
+        inboxes = self._by_block(rows)
         # Renaming gives the columns new identities, as a plan may hold the blocks several times.
         blocks = self.blocks[side].toDF(*self.blocks[side].columns)
         return blocks.groupBy("block").cogroup(inboxes.groupBy("block")).applyInArrow(run, MESSAGES)
@@ -269,11 +293,9 @@ def adapt_movie_vectors(
     """Continue alternating least squares from given movie vectors; unrated movies keep theirs."""
     stored = checkpoint(movie_vectors.select("movie_id", "features"))
     known = as_lookup(stored.select("movie_id"))
-    cells = checkpoint(rating_cells(ratings.join(known, "movie_id", "left_semi")))
-    for_users = SideSolver.of(cells, "user_id", "movie_id")
-    for_movies = SideSolver.of(cells, "movie_id", "user_id")
-    movies = unrated = stored.select("movie_id", F.lit(0).alias("n_ratings"), "features")
-    for _ in range(iterations):
-        movies = for_movies.solve(for_users.solve(movies, regularisation), regularisation)
-    movies = checkpoint(movies)
+    rank = scalar(stored, F.max(F.array_size("features"))) or RANK
+    with RatingMatrix(ratings.join(known, "movie_id", "left_semi")) as matrix:
+        fit = matrix.fit(FactorSettings(rank, iterations, regularisation), stored)
+    movies = checkpoint(side_vectors(fit.factors, "movie"))
+    unrated = stored.select("movie_id", F.lit(0).alias("n_ratings"), "features")
     return movies.unionByName(unrated.join(movies, "movie_id", "left_anti"))

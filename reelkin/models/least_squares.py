@@ -46,14 +46,11 @@ class SideSolver:
         cells = cells.select(F.col(key).cast("bigint").alias("key"), other, "n", "total")
         return cls(cells, key, other, KeySplit.measure(cells, ["key"], [other]))
 
-    def solve(
-        self, vectors: DataFrame, regularisation: float, confidence: float | None = None
-    ) -> DataFrame:
+    def solve(self, vectors: DataFrame, regularisation: float) -> DataFrame:
         """Each key with ``n_ratings`` and the ``features`` x of least regularised error.
 
         That is the sum of (rating - x.y)² plus ``regularisation * n_ratings * x.x``, over the
-        ratings whose other side has ``features`` y in ``vectors``. With a ``confidence``, cells
-        instead have target 1 and weight 1 + confidence, and all else target 0 and weight 1.
+        ratings whose other side has ``features`` y in ``vectors``.
         """
         spark = vectors.sparkSession
         vectors = checkpoint(vectors.select(self.other, "features"))
@@ -61,32 +58,26 @@ class SideSolver:
         lookup = F.broadcast(vectors) if is_small else vectors
         work = self.split.n_rows * _PAIRS_PER_CELL
         tasks = task_count(spark, work, Limits.of(spark).pairs_per_task)
-
-        n = F.col("n")
-        terms, background = {"weight": n, "target": F.col("total")}, 0.0
-        if confidence is not None:
-            terms = {"weight": confidence * n, "target": (1 + confidence) * n}
-            background = sum_outer_products(vectors, "features", "features")
-        solve = partial(_solve, regularisation=regularisation, background=background)
+        solve = partial(_solve, regularisation=regularisation)
 
         def ordinary(cells: DataFrame) -> DataFrame:
             if is_small:
                 rows = cells.repartition(tasks, "key").join(lookup, self.other)
             else:
                 rows = cells.join(lookup, self.other).repartition(tasks, "key")
-            by_key = rows.select("key", "n", *terms, "features").sortWithinPartitions("key")
+            by_key = rows.select("key", "n", "total", "features").sortWithinPartitions("key")
             return by_key.mapInArrow(lambda batches: solve(_equations(batches)), _SOLUTIONS)
 
         def hot(cells: DataFrame) -> DataFrame:
             by_key = cells.join(lookup, self.other).sortWithinPartitions("key")
             return _add_up(by_key.mapInArrow(_equations, _EQUATIONS)).mapInArrow(solve, _SOLUTIONS)
 
-        solved = self.split.branch(self.cells.withColumns(terms), ordinary, hot)
+        solved = self.split.branch(self.cells, ordinary, hot)
         return solved.toDF(self.key, "n_ratings", "features")
 
 
 def _equations(batches: Batches) -> Batches:
-    """Per run of equal keys, the flattened matrix [sum of weight·yy' | sum of target·y]."""
+    """Per run of equal keys, the flattened matrix [sum of n·yy' | sum of total·y]."""
     carried = None
     for batch in filter(len, batches):
         keys, counts, moments = _sum_runs(batch)
@@ -105,7 +96,7 @@ def _equations(batches: Batches) -> Batches:
 
 def _sum_runs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     keys, vectors = batch["key"].to_numpy(), to_matrix(batch["features"])
-    weights, targets = (batch[name].to_numpy()[:, None] for name in ("weight", "target"))
+    weights, targets = (batch[name].to_numpy()[:, None] for name in ("n", "total"))
     right = np.hstack([weights * vectors, targets])
     starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
     lengths = np.diff(starts, append=len(keys))
@@ -119,12 +110,12 @@ def _sum_runs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return keys[starts], counts, moments.reshape(len(starts), -1)
 
 
-def _solve(batches: Batches, regularisation: float, background: np.ndarray | float) -> Batches:
+def _solve(batches: Batches, regularisation: float) -> Batches:
     for batch in filter(len, batches):
         flat = to_matrix(batch["moments"])
         width = int(np.sqrt(flat.shape[1]))
         moments = flat.reshape(len(flat), width, width + 1)
-        gram = moments[:, :, :width] + background
+        gram = moments[:, :, :width].copy()
         gram[:, range(width), range(width)] += regularisation * batch["n"].to_numpy()[:, None]
         features = from_matrix(np.linalg.solve(gram, moments[:, :, width:])[:, :, 0])
         yield pa.record_batch({"key": batch["key"], "n": batch["n"], "features": features})

@@ -291,6 +291,11 @@ def test_a_warm_start_alternates_from_the_stored_vectors(either_session, odd_dat
     assert_rows(found, [(movie, n, y.tolist()) for movie, (n, y) in movies.items()], 1e-7)
 
 
+def test_a_warm_start_is_the_same_in_several_blocks_with_hot_keys(spark, sample_data):
+    split = factors.warm_start_factors(limited_session(spark, **SPLITTING), sample_data)
+    assert_rows(split, as_tuples(factors.warm_start_factors(spark, sample_data)), tolerance=1e-7)
+
+
 def test_the_baseline_alternates_movie_and_user_offsets(either_session, odd_data):
     users, movies, ratings = map(np.array, zip(*finite_rows(odd_data), strict=True))
     offset_of_row, expected = np.zeros(len(ratings)), {}
