@@ -21,6 +21,13 @@ N_PASSES = 10
 _FIRST_DAY, _LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 _DAY_PLACES = [17, 4297]
 
+# The English months. Their first three letters are their short names.
+_MONTHS = (
+    "January February March April May June July August September October November December"
+).split()
+_SHORT_MONTHS = [name[:3] for name in _MONTHS]
+_MONTH = f"(?:{'|'.join(_MONTHS + _SHORT_MONTHS)})"
+
 # A number must not continue a word or a longer number, such as a decimal or a version.
 _BEFORE = r"(?<![A-Za-z0-9])(?<![0-9][.-])"
 _AFTER = r"(?![A-Za-z0-9])(?![.-][0-9])"
@@ -170,8 +177,17 @@ def _date_fields(text: Column, fields: Column, dotted: list[int], slashed: list[
     )
 
 
+def _month_name(text: Column) -> Column:
+    """The name of a date's month, which is empty in a date of numbers alone."""
+    return F.regexp_extract(text, "[A-Za-z]+", 0)
+
+
 def _read_date(text: Column) -> Column:
-    fields = _date_fields(text, _all(text, "[0-9]+"), dotted=[2, 1, 0], slashed=[2, 0, 1])
+    numbers = _all(text, "[0-9]+")
+    month = F.array_position(F.lit(_SHORT_MONTHS), F.substring(_month_name(text), 1, 3))
+    fields = F.when(month > 0, F.array(numbers[1], month.cast("string"), numbers[0])).otherwise(
+        _date_fields(text, numbers, dotted=[2, 1, 0], slashed=[2, 0, 1])
+    )
 
     def as_places(day: Column) -> Column:
         number, width = F.datediff(day, F.lit(_FIRST_DAY)), _DAY_PLACES[1]
@@ -181,10 +197,22 @@ def _read_date(text: Column) -> Column:
     return let(F.array_join(fields, "-").try_cast("date"), as_places)
 
 
+def _spell_date(text: Column, day: Column) -> Column:
+    """The day in the text's layout, with a short month or a leading zero if the text has one."""
+    old_name, name = _month_name(text), F.element_at(F.lit(_MONTHS), F.month(day))
+    name = F.when(old_name.isin(_MONTHS), name).otherwise(F.substring(name, 1, 3))
+    number = F.dayofmonth(day).cast("string")
+    number = F.when(text.rlike(r"\b0"), F.lpad(number, 2, "0")).otherwise(number)
+    numbers = F.array(number, F.year(day).cast("string"))
+    return _refill(F.replace(text, old_name, name), "[0-9]+", numbers)
+
+
 def _write_date(text: Column, places: Column) -> Column:
     day = F.date_add(F.lit(_FIRST_DAY), places[0] * _DAY_PLACES[1] + places[1])
     fields = F.split(day.cast("string"), "-")
-    return _refill(text, "[0-9]+", _date_fields(text, fields, dotted=[2, 1, 0], slashed=[1, 2, 0]))
+    fields = _date_fields(text, fields, dotted=[2, 1, 0], slashed=[1, 2, 0])
+    in_numbers = F.when(_month_name(text) == "", _refill(text, "[0-9]+", fields))
+    return in_numbers.otherwise(_spell_date(text, day))
 
 
 _MAILBOX_SYMBOL = "[A-Za-z0-9](?=.*@)"
@@ -244,7 +272,8 @@ FORMATS = {
     ),
     "ipv4": Format(r"\d{1,3}(?:\.\d{1,3}){3}" + _AFTER, _read_address, _write_address),
     "date": Format(
-        r"(?:\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})"
+        r"(?:\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}"
+        rf"|(?:\d\d? {_MONTH}|{_MONTH} \d\d?),? \d{{4}})"
         rf"(?:(?=T\d)|{_AFTER})",
         _read_date,
         _write_date,
@@ -283,9 +312,9 @@ def pseudonymise(documents: DataFrame, secret: str) -> DataFrame:
 
     Cards must pass the Luhn check and accounts the IBAN check. Social security numbers, IPv4
     addresses and dates from 1900 to 2099 must be possible ones. Candidates that fail stay as they
-    are. Dates are read as ``2020-12-31``, ``2020/12/31``, ``31.12.2020`` or ``12/31/2020``. A
-    card's network, country codes and a mailbox's domain are kept. A value gets the same pseudonym
-    in every layout.
+    are. Dates are read as ``2020-12-31``, ``2020/12/31``, ``31.12.2020``, ``12/31/2020``,
+    ``31 December 2020`` or ``Dec 31, 2020``. A card's network, country codes and a mailbox's domain
+    are kept. A value gets the same pseudonym in every layout.
 
     Each row is treated alone, so repeated rows stay repeated. A null text stays null and has no
     pseudonyms. The secret is part of the query plan: hide it with
