@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from reelkin.llm.documents import KEY, drop_listed, keyed_texts
 from reelkin.llm.files import Batches
 from reelkin.llm.latent import BLOCK_WORDS, PASSAGE_WORDS, Passages, fit_space, terms_of
-from reelkin.llm.texts import text_chunks
+from reelkin.llm.texts import text_chunks, use_small_batches
 from reelkin.scaling.sizing import broadcast_if_small, scalar
 from reelkin.sources.scratch import scratch_table
 
@@ -173,6 +173,7 @@ def find_leaks(
         A stored table of ``doc_id``, the document key, ``item_id``, the word near which the leak
         has its ``start``, its best ``cosine`` and ``lcs_share``, and ``has_answer``.
     """
+    use_small_batches(documents.sparkSession)
     settings, texts = settings or Settings(), keyed_texts(documents)
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.select(

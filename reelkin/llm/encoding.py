@@ -15,7 +15,7 @@ from reelkin.llm.texts import as_bytes
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 # Larger chunks repeat more of their words, and each distinct word is looked up once per chunk.
-CHUNK_BYTES = 2**21
+CHUNK_BYTES = 2**19
 
 _CACHED_PIECES = 2**19
 _CACHED_IDS = 2**22

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from reelkin.llm.arrays import offsets_of
 from reelkin.llm.files import Batches
-from reelkin.llm.texts import Words, text_chunks, text_slices
+from reelkin.llm.texts import Words, text_chunks, text_slices, use_small_batches
 
 UNDETERMINED = "und"
 
@@ -62,6 +62,7 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
 
     Tasks sum their own counts first, so a dominant language is no hot key.
     """
+    use_small_batches(labelled.sparkSession)
     texts = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string"))
     texts = texts.where(F.col("lang").isNotNull())
     names = sorted(row.lang for row in texts.select("lang").distinct().take(MAX_LANGUAGES + 1))
@@ -155,6 +156,7 @@ def identify_languages(
         model: From :func:`fit_languages`.
         penalty: What a further language costs, in multiples of the logarithm of the word count.
     """
+    use_small_batches(documents.sparkSession)
     names, schema = model.languages, StructType.fromDDL(_PREDICTION)
     table = documents.sparkSession.sparkContext.broadcast(model.log_likelihoods)
     arrow_type = to_arrow_type(schema)

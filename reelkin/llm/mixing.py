@@ -18,7 +18,7 @@ from reelkin.functions.scalars import constant
 from reelkin.llm import encoding
 from reelkin.llm.documents import KEY, keyed_texts
 from reelkin.llm.files import Batches
-from reelkin.llm.texts import Words, text_chunks, text_slices
+from reelkin.llm.texts import Words, text_chunks, text_slices, use_small_batches
 from reelkin.scaling.sizing import collect_model, scalar
 from reelkin.sources.scratch import scratch_table
 from reelkin.sources.tables import small_table
@@ -74,6 +74,7 @@ def profile_documents(
     of its longer words. Ties, and so null and empty texts, go to the lowest. Such texts have no
     tokens.
     """
+    use_small_batches(documents.sparkSession)
     tokenizer = encoding.SharedTokenizer(documents.sparkSession, vocabulary)
 
     def profile(batches: Batches) -> Batches:

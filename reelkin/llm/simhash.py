@@ -24,7 +24,7 @@ from reelkin.llm.arrays import expand_ranges, scramble, slices_of_size
 from reelkin.llm.documents import KEY, keep_listed, key_columns, keyed_texts
 from reelkin.llm.files import Batches
 from reelkin.llm.links import LINKS, Forest, label_groups
-from reelkin.llm.texts import as_bytes, text_chunks
+from reelkin.llm.texts import as_bytes, text_chunks, use_small_batches
 from reelkin.scaling.sizing import broadcast_if_small, scalar
 from reelkin.sources.scratch import scratch_table
 
@@ -60,6 +60,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
             values = [fingerprint(text, shingle_words) for text in as_bytes(chunk["text"])]
             yield chunk.drop_columns("text").append_column("fingerprint", pa.array(values, "int64"))
 
+    use_small_batches(documents.sparkSession)
     schema = "doc_id bigint, doc_order bigint, doc_hash bigint, fingerprint bigint"
     return keyed_texts(documents).mapInArrow(compute, schema)
 

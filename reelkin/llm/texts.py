@@ -5,16 +5,30 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from reelkin.llm.arrays import SpanHashes, offsets_of, slices_of_size
 
 # Working arrays are some tens of times larger than the text that they describe.
 CHUNK_BYTES = 2**18
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2**21
+
 # Kana and CJK ideographs, which are written without spaces. Each counts as a word.
 _UNSPACED = slice(0x3040, 0xA000)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Make the session send rows to Python in small batches, unless it has a size of its own.
+
+    Spark's default suits narrow rows. A batch of texts reaches tens of megabytes, and each task
+    holds several copies of it outside the JVM's heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
 def text_slices(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Runs of whole texts with about ``limit`` bytes each."""
     return slices_of_size(pc.binary_length(texts).fill_null(0).to_numpy() + 1, limit)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reelkin.llm import encoding, files
 from reelkin.llm.arrays import offsets_of
 from reelkin.llm.documents import KEY, keyed_texts
-from reelkin.llm.texts import text_chunks
+from reelkin.llm.texts import text_chunks, use_small_batches
 from reelkin.llm.wavelet import WaveletMatrix
 from reelkin.scaling.ordering import running_totals
 from reelkin.scaling.sizing import task_count
@@ -74,6 +74,7 @@ def write_shards(
     Returns:
         The manifest: each shard's ``file``, ``n_documents`` and ``n_tokens``. Names sort in order.
     """
+    use_small_batches(documents.sparkSession)
     tokenizer = encoding.SharedTokenizer(documents.sparkSession, vocabulary)
 
     def full_shards(batches: files.Batches) -> Iterator[list[tuple]]:
