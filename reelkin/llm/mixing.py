@@ -8,10 +8,11 @@ is met. Of all mixtures with those marginals, the result is the closest to the c
 import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.functions.scalars import constant
@@ -19,18 +20,24 @@ from reelkin.llm import encoding
 from reelkin.llm.documents import KEY, keyed_texts
 from reelkin.llm.files import Batches
 from reelkin.llm.texts import Words, text_chunks, text_slices, use_small_batches
-from reelkin.scaling.sizing import collect_model, scalar
-from reelkin.sources.scratch import scratch_table
+from reelkin.scaling.limits import Limits
+from reelkin.scaling.sizing import as_lookup, broadcast_if_small, scalar
+from reelkin.sources.scratch import scratch_table, sized_checkpoint
 from reelkin.sources.tables import small_table
 
-# Target shares by column and value. The key None stands for null and for all values not named.
-Targets = Mapping[str, Mapping[str | None, float]]
+# A dimension's target shares. In a mapping, the key None stands for null and all values not named.
+# In a table of ``value`` and ``share``, null is a value like any other, and unlisted values get 0.
+Shares = Mapping[str | None, float] | DataFrame
+Targets = Mapping[str, Shares]
 
 DEFAULT_EXPONENTS = {"topic": 0.8, "lang": 0.8, "source": 0.5}
 
 _TOLERANCE = 1e-9
 _MAX_SWEEPS = 10_000
 
+# Where targets are out of reach, raking ends once a sweep moves no more than this share of tokens.
+_STANDSTILL = 1e-11
+
 # Weights of cells whose targets are out of reach would otherwise grow without end.
 _WEIGHT_RANGE = 1e12
 
@@ -43,14 +50,14 @@ class Calibration:
 
     Attributes:
         targets: The shares that were asked for.
-        cells: Per cell, the index of its value among each dimension's targets.
-        rates: Per cell, the expected number of copies of each of its documents.
-        gap: The largest difference between a marginal and its target, as a share of the budget.
+        rates: Per cell, its ``value_0``, ``value_1`` and so on in the order of the targets, and its
+            ``rate``: the expected number of copies of each of its documents.
+        gap: The differences between the marginals and their targets, summed over the values of the
+            dimension that is furthest off, as a share of the budget.
     """
 
     targets: Targets
-    cells: list[list[int]]
-    rates: np.ndarray
+    rates: DataFrame
     gap: float
 
 
@@ -95,34 +102,55 @@ def _token_total() -> Column:
     return F.sum(F.greatest(F.col("n_tokens"), F.lit(0))).cast("double").alias("tokens")
 
 
-def tempered_shares(
-    rows: DataFrame, column: str, exponent: float, n_named: int = 50
-) -> dict[str | None, float]:
-    """Targets in proportion to each value's ``n_tokens`` raised to ``exponent``.
+def tempered_shares(rows: DataFrame, column: str, exponent: float) -> DataFrame:
+    """Each ``value`` with a ``share`` in proportion to its ``n_tokens`` raised to ``exponent``.
 
-    An exponent of 1 keeps the corpus's shares, and 0 makes them equal. The ``n_named`` largest
-    values get targets of their own; null and the rest share the sum of theirs.
+    An exponent of 1 keeps the corpus's shares, and 0 makes them equal. Every value that has tokens
+    gets a target of its own, and so does null.
     """
     totals = rows.groupBy(F.col(column).cast("string").alias("value")).agg(_token_total())
-    weights = totals.where("tokens > 0").select("value", F.pow("tokens", exponent).alias("weight"))
-    named = dict(weights.dropna().orderBy(F.desc("weight"), "value").take(n_named))
-    unnamed = weights.where(F.col("value").isNull() | ~F.col("value").isin(*named))
-    shares = named | {None: unnamed.agg(F.sum("weight")).first()[0] or 0.0}
-    total = sum(shares.values()) or 1.0
-    return {value: weight / total for value, weight in shares.items()}
-
-
-def _named(shares: Mapping[str | None, float]) -> list[str]:
-    return [value for value in shares if value is not None]
-
-
-def _cell_of(rows: DataFrame, targets: Targets) -> Column:
-    """Per dimension, the place of the row's value among the named ones from 1, or else 0."""
-    places = [
-        F.array_position(constant(_named(shares), "array<string>"), rows[column].cast("string"))
-        for column, shares in targets.items()
-    ]
-    return F.array(*(F.coalesce(place, F.lit(0)) for place in places))
+    weight = F.pow("tokens", exponent).alias("weight")
+    weights = scratch_table(totals.where("tokens > 0").select("value", weight))
+    total = scalar(weights, F.sum("weight")) or 1.0
+    return weights.select("value", (F.col("weight") / total).alias("share"))
+
+
+def _cell_of(rows: DataFrame, targets: Targets) -> dict[str, Column]:
+    """Per dimension, the row's value by the name that it has in a table of cells."""
+    cell = {}
+    for dimension, (column, shares) in enumerate(targets.items()):
+        value = rows[column].cast("string")
+        if not isinstance(shares, DataFrame):
+            named = constant([name for name in shares if name is not None], "array<string>")
+            value = F.when(F.array_contains(named, value), value)
+        cell[f"value_{dimension}"] = value
+    return cell
+
+
+def _share_table(spark: SparkSession, shares: Shares) -> DataFrame:
+    """The shares with one row for each ``value``."""
+    if not isinstance(shares, DataFrame):
+        listed = [{"value": value, "share": float(share)} for value, share in shares.items()]
+        shares = small_table(spark, listed, "value string, share double")
+    if not shares.where("share < 0").isEmpty():
+        raise ValueError("Give no negative share")
+    by_value = shares.groupBy(F.col("value").cast("string").alias("value"))
+    return by_value.agg(F.sum("share").cast("double").alias("share"))
+
+
+def _cell_table(rows: DataFrame, targets: Targets, token_budget: float) -> DataFrame:
+    """Each cell's ``tokens`` and, per dimension, its value and the tokens wanted of that value."""
+    values = [value.alias(name) for name, value in _cell_of(rows, targets).items()]
+    cells = totals = scratch_table(rows.groupBy(*values).agg(_token_total()).where("tokens > 0"))
+    for dimension, shares in enumerate(targets.values()):
+        is_same = F.col("value").eqNullSafe(F.col(f"value_{dimension}"))
+        occurring = totals.select(f"value_{dimension}").distinct()
+        listed = _share_table(rows.sparkSession, shares)
+        present = as_lookup(listed.join(occurring, is_same, "semi"))
+        scale = token_budget / (scalar(present, F.sum("share")) or 1.0)
+        wanted = (F.coalesce("share", F.lit(0.0)) * scale).alias(f"wanted_{dimension}")
+        cells = cells.join(present, is_same, "left").select(*cells.columns, wanted)
+    return scratch_table(cells)
 
 
 def rake(
@@ -131,52 +159,98 @@ def rake(
     """Rates of at most ``max_rate`` that give the cells' tokens the wanted sums per dimension.
 
     Returns:
-        The rates, and the largest amount by which a sum still differs from the wanted one.
+        The rates, and the most by which one dimension's sums together differ from the wanted ones.
     """
 
     def marginal(dimension: int) -> np.ndarray:
         taken = tokens * np.minimum(weights, max_rate)
         return np.bincount(cells[:, dimension], taken, len(wanted[dimension]))
 
-    weights = np.full(len(tokens), wanted[0].sum() / tokens.sum())
+    budget = wanted[0].sum()
+    weights = np.full(len(tokens), budget / tokens.sum())
     for _ in range(_MAX_SWEEPS):
+        before = weights
         for dimension, sums in enumerate(wanted):
             reached = marginal(dimension)
             factors = np.divide(sums, reached, out=np.zeros_like(sums), where=reached > 0)
             weights = np.minimum(weights * factors[cells[:, dimension]], max_rate * _WEIGHT_RANGE)
-        gap = max(np.abs(marginal(i) - sums).max() for i, sums in enumerate(wanted))
-        if gap <= _TOLERANCE * wanted[0].sum():
+        gap = max(np.abs(marginal(i) - sums).sum() for i, sums in enumerate(wanted))
+        # A weight that sinks towards the highest rate is still moving, although its rate is not.
+        after = np.minimum(weights / np.maximum(before / max_rate, 1.0), max_rate)
+        moved = (tokens * np.abs(after - np.minimum(before, max_rate))).sum()
+        if gap <= _TOLERANCE * budget or moved <= _STANDSTILL * budget:
             break
     return np.minimum(weights, max_rate), gap
 
 
+def _rake_fetched(cells: DataFrame, values: list[str], max_rate: float) -> tuple[DataFrame, float]:
+    """Fetch a small table of cells and :func:`rake` it."""
+    fetched = cells.toArrow().sort_by([(name, "ascending") for name in values])
+    places, wanted = [], []
+    for dimension, name in enumerate(values):
+        codes = fetched[name].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+        _, firsts = np.unique(codes, return_index=True)
+        places.append(codes)
+        wanted.append(fetched[f"wanted_{dimension}"].to_numpy()[firsts])
+    rates, gap = rake(np.column_stack(places), fetched["tokens"].to_numpy(), wanted, max_rate)
+    rated = fetched.select(values).append_column("rate", pa.array(rates))
+    return cells.sparkSession.createDataFrame(rated), gap
+
+
+def _rake_by_joins(cells: DataFrame, values: list[str], max_rate: float) -> tuple[DataFrame, float]:
+    """The steps of :func:`rake` on a table of any number of cells, none of which is fetched."""
+    tokens, weight, before = F.col("tokens"), F.col("weight"), F.col("before")
+    highest = F.lit(float(max_rate))
+
+    def marginal(dimension: int) -> DataFrame:
+        return cells.groupBy(F.col(values[dimension]).alias("value")).agg(
+            F.max(f"wanted_{dimension}").alias("wanted"),
+            F.sum(tokens * F.least(weight, highest)).alias("reached"),
+        )
+
+    factor = F.coalesce(F.try_divide("wanted", "reached"), F.lit(0.0)).alias("factor")
+    scaled = F.least(weight * F.col("factor"), highest * _WEIGHT_RANGE)
+    miss = F.sum(F.abs(F.col("reached") - F.col("wanted"))).alias("miss")
+    after = F.least(weight / F.greatest(F.try_divide(before, highest), F.lit(1.0)), highest)
+    budget = scalar(cells.select(values[0], "wanted_0").distinct(), F.sum("wanted_0"))
+    cells = cells.withColumn("weight", F.lit(budget / scalar(cells, F.sum(tokens))))
+    for _ in range(_MAX_SWEEPS):
+        cells = cells.withColumn("before", weight)
+        for dimension, name in enumerate(values):
+            factors = as_lookup(marginal(dimension).select("value", factor))
+            joined = cells.join(factors, F.col(name).eqNullSafe(F.col("value")), "left")
+            cells = joined.withColumn("weight", scaled).drop("value", "factor")
+        cells = sized_checkpoint(cells)
+        misses = (marginal(dimension).agg(miss) for dimension in range(len(values)))
+        gap = scalar(reduce(DataFrame.union, misses), F.max("miss"))
+        moved = scalar(cells, F.sum(tokens * F.abs(after - F.least(before, highest))))
+        if gap <= _TOLERANCE * budget or moved <= _STANDSTILL * budget:
+            break
+    return cells.select(*values, F.least(weight, highest).alias("rate")), gap
+
+
 def calibrate(
     rows: DataFrame, targets: Targets, token_budget: float, max_copies: float = 1.0
 ) -> Calibration:
     """Find the sampling rates that yield ``token_budget`` tokens in the target shares.
 
-    Spark sums ``n_tokens`` per cell over all rows, with null and negative counts as 0. Only the
-    cells are fetched, and the targets bound their number. Shares are rescaled over the values that
-    have tokens. If the corpus cannot meet them within ``max_copies``, there is a warning, and the
-    last dimension comes closest.
+    Spark sums ``n_tokens`` per cell over all rows, with null and negative counts as 0. Up to
+    ``spark.reelkin.model_rows`` cells are raked in memory, and more by joins, with the same result.
+    Shares are rescaled over the values that have tokens. If the corpus cannot meet them within
+    ``max_copies``, there is a warning, and the last dimension comes closest.
     """
-    if not targets or any(share < 0 for shares in targets.values() for share in shares.values()):
-        raise ValueError("Give at least one dimension, and no negative share")
-    totals = rows.groupBy(_cell_of(rows, targets).alias("cell")).agg(_token_total())
-    fetched = sorted(collect_model(totals.where("tokens > 0"), "mixture cells"))
-    if not fetched or token_budget <= 0:
-        return Calibration(targets, [], np.zeros(0), 0.0)
-    cells, tokens = map(np.array, zip(*fetched, strict=True))
-    wanted = []
-    for places, shares in zip(cells.T, targets.values(), strict=True):
-        listed = np.array([shares.get(value, 0.0) for value in [None, *_named(shares)]], float)
-        present = listed * np.isin(np.arange(len(listed)), places)
-        wanted.append(token_budget * present / (present.sum() or 1.0))
-    rates, gap = rake(cells, tokens, wanted, max_copies)
+    if not targets:
+        raise ValueError("Give at least one dimension")
+    cells, values = _cell_table(rows, targets, token_budget), list(_cell_of(rows, targets))
+    n_cells = cells.count()
+    if not n_cells or token_budget <= 0:
+        return Calibration(targets, cells.select(*values, F.lit(0.0).alias("rate")), 0.0)
+    is_small = n_cells <= Limits.of(rows.sparkSession).model_rows
+    rates, gap = (_rake_fetched if is_small else _rake_by_joins)(cells, values, max_copies)
     if gap > 1e-3 * token_budget:
-        message = f"The corpus misses a target by {gap / token_budget:.1%} of the token budget"
+        message = f"The corpus misses a target mixture by {gap / token_budget:.1%} of the budget"
         warnings.warn(message, stacklevel=2)
-    return Calibration(targets, cells.tolist(), rates, gap / token_budget)
+    return Calibration(targets, scratch_table(rates), gap / token_budget)
 
 
 def sample_mixture(rows: DataFrame, calibration: Calibration, seed: int = 42) -> DataFrame:
@@ -187,13 +261,12 @@ def sample_mixture(rows: DataFrame, calibration: Calibration, seed: int = 42) ->
     seed and the key, so retries and reruns agree, and so do repeated rows. A cell without tokens
     has rate 0. Input columns with the two names are replaced.
     """
-    listed = zip(calibration.cells, calibration.rates.tolist(), strict=True)
-    cells = [{"cell": cell, "rate": rate} for cell, rate in listed]
-    rates = F.broadcast(small_table(rows.sparkSession, cells, "cell array<bigint>, rate double"))
-    rows = rows.drop("rate", "n_copies")
+    rows, rates = rows.drop("rate", "n_copies"), broadcast_if_small(calibration.rates)
+    cell = _cell_of(rows, calibration.targets)
+    is_same = [value.eqNullSafe(rates[name]) for name, value in cell.items()]
     rate = F.coalesce(rates["rate"], F.lit(0.0))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *KEY), 16) / 2.0**48
-    return rows.join(rates, _cell_of(rows, calibration.targets) == rates["cell"], "left").select(
+    return rows.join(rates, is_same, "left").select(
         rows["*"], rate.alias("rate"), F.floor(rate + draw).alias("n_copies")
     )
 
@@ -209,7 +282,8 @@ def balanced_mixture(
     """Draw ``token_share`` of the tokens, without repeats, evening out the large values.
 
     Each dimension's targets are its :func:`tempered_shares`, by default with
-    :data:`DEFAULT_EXPONENTS`. A null source, language or topic is a value like any other.
+    :data:`DEFAULT_EXPONENTS`. A null source, language or topic is a value like any other. A value
+    with fewer tokens than its target cannot meet it, so the draw may fall short, with a warning.
 
     Returns:
         For every row, the columns of :func:`profile_documents` and :func:`sample_mixture`.

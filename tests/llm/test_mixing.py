@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelkin.llm import mixing, queries
-from tests.building import make_table
+from tests.building import limited_session, make_table
 from tests.comparing import as_tuples, assert_rows
 from tests.llm.corpora import documents, odd_rows, prose
 
@@ -37,13 +37,28 @@ def tokens_by(rows, column, factor):
     return dict(as_tuples(totals))
 
 
+def rates_of(calibration):
+    return {row.rate for row in calibration.rates.collect()}
+
+
+def long_tail(spark):
+    """One hot source, a null one, and 300 made-up ones that differ up to 100-fold in tokens."""
+    sizes = {"hot": 50_000, None: 70} | {f"site{n}": 10 * (1 + n % 100) for n in range(300)}
+    cells = [
+        (source, lang, 0, size * (weight + n % 2))
+        for n, (source, size) in enumerate(sizes.items())
+        for lang, weight in [("north", 20), (None, 10)]
+    ]
+    return make_table(spark, PROFILES, [(n, n, *cell) for n, cell in enumerate(cells)])
+
+
 @side_by_side
 @pytest.mark.parametrize(("budget", "max_copies"), [(400_000, 1), (3_000_000, 20)])
 def test_the_sample_meets_all_three_marginals(spark, budget, max_copies):
     rows = profiles(spark)
     calibration = mixing.calibrate(rows, TARGETS, budget, max_copies)
     drawn = mixing.sample_mixture(rows, calibration)
-    assert calibration.gap < 1e-8 and calibration.rates.max() <= max_copies
+    assert calibration.gap < 1e-8 and max(rates_of(calibration)) <= max_copies
     for factor, tolerance in [("rate", 1e-6), ("n_copies", 0.03)]:
         for column, shares in TARGETS.items():
             reached = {str(k): n / budget for k, n in tokens_by(drawn, column, factor).items()}
@@ -62,15 +77,55 @@ def test_raking_keeps_the_odds_of_the_corpus():
 def test_targets_out_of_reach_are_reported(spark):
     with pytest.warns(UserWarning, match="misses a target"):
         calibration = mixing.calibrate(profiles(spark), TARGETS, 10**7)
-    assert calibration.gap > 0.1 and set(calibration.rates) == {0, 1}
+    assert calibration.gap > 0.1 and rates_of(calibration) == {0, 1}
 
 
 @side_by_side
-def test_small_values_share_one_target(spark):
+def test_every_value_with_tokens_has_its_own_target(spark):
     sizes = {"a": 100, "b": 9, "c": 4, None: 1, "d": 0}
     rows = make_table(spark, PROFILES, [(0, 0, name, None, 0, n) for name, n in sizes.items()])
-    shares = mixing.tempered_shares(rows, "source", 0.5, n_named=2)
-    assert shares == pytest.approx({"a": 10 / 16, "b": 3 / 16, None: 3 / 16})
+    shares = dict(as_tuples(mixing.tempered_shares(rows, "source", 0.5)))
+    assert shares == pytest.approx({"a": 10 / 16, "b": 3 / 16, "c": 2 / 16, None: 1 / 16})
+
+
+@side_by_side
+def test_hundreds_of_skewed_values_each_meet_their_marginal(spark):
+    chance = random.Random(0)
+    sources = ["hot"] * 900 + [None] * 9
+    sources += [f"site{n}" for n in range(300) for _ in range(3 + n % 9)]
+    languages = [None, *(f"lang{n}" for n in range(70) for _ in range(1 + n % 4))]
+    rows = [(n, prose(n, 10), chance.choice(languages), name) for n, name in enumerate(sources)]
+    corpus = documents(spark, rows).withColumn("subject", F.expr("doc_id % 97 % 60"))
+    found = mixing.balanced_mixture(corpus, token_share=0.1, topic_column="subject")
+    for column, exponent in mixing.DEFAULT_EXPONENTS.items():
+        natural = tokens_by(found.withColumn("all", F.lit(1)), column, "all")
+        scale = sum(natural.values()) / 10 / sum(n**exponent for n in natural.values())
+        expected = {value: scale * n**exponent for value, n in natural.items()}
+        assert tokens_by(found, column, "rate") == pytest.approx(expected, rel=1e-6)
+
+
+@side_by_side
+@pytest.mark.parametrize("budget", [100_000, 3_000_000])
+def test_cells_too_many_to_fetch_get_the_same_rates(spark, budget):
+    def fit(session):
+        rows = long_tail(session)
+        targets = {name: mixing.tempered_shares(rows, name, 0.5) for name in ("lang", "source")}
+        calibration = mixing.calibrate(rows, targets, budget)
+        drawn = mixing.sample_mixture(rows, calibration).select("doc_order", "rate")
+        return dict(as_tuples(drawn)) | {"gap": calibration.gap}
+
+    crowded = limited_session(spark, model_rows=100, broadcast_bytes=1000)
+    assert fit(crowded) == pytest.approx(fit(spark), rel=1e-9)
+
+
+def test_many_small_misses_add_up_to_a_warning(spark):
+    small = [(n, n, f"site{n}", None, 0, 1) for n in range(2000)]
+    rows = make_table(spark, PROFILES, [*small, (-1, -1, "hot", None, 0, 10**6)])
+    with pytest.warns(UserWarning, match="misses a target"):
+        targets = {"source": mixing.tempered_shares(rows, "source", 0.5)}
+        calibration = mixing.calibrate(rows, targets, 30_000)
+    assert calibration.gap == pytest.approx(0.6)
+    assert sorted(rates_of(calibration)) == pytest.approx([0.01, 1])
 
 
 @side_by_side
