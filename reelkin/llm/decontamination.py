@@ -3,9 +3,12 @@
 Every passage of the corpus is placed in a latent semantic space, and compared by cosine with the
 benchmark's passages. A candidate is confirmed in the same task, where its text is at hand, by the
 longest common subsequence of the two passages and by a search for the item's answer.
+
+An item of a few words hardly moves a passage in that space, so it is also looked up word for word.
 """
 
 import math
+import warnings
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -13,6 +16,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +24,7 @@ from pyspark.sql import functions as F
 from reelkin.llm.documents import KEY, drop_listed, keyed_texts
 from reelkin.llm.files import Batches
 from reelkin.llm.latent import BLOCK_WORDS, PASSAGE_WORDS, Passages, fit_space, terms_of
-from reelkin.llm.texts import text_chunks, use_small_batches
+from reelkin.llm.texts import Words, text_chunks, use_small_batches
 from reelkin.scaling.sizing import broadcast_if_small, scalar
 from reelkin.sources.scratch import scratch_table
 
@@ -46,7 +50,8 @@ class Settings:
         min_cosine: The least latent cosine of a candidate.
         min_reach: The least part of the item passage's latent length that a candidate must reach
             in its direction. A passage that shares one rare word has a high cosine but no reach.
-        min_words: The shortest common subsequence that is not put down to chance.
+        min_words: The shortest common subsequence that is not put down to chance. An item with
+            fewer words must occur whole, as one run, with its stated answer nearby.
         min_weight: The least share of the item passage's IDF that the shared words must carry.
         copy_share: The share of its words in the common subsequence that confirms a leak alone.
         paraphrase_share: The share that confirms a leak if the item's answer stands nearby.
@@ -84,6 +89,20 @@ def _shares_run(first: np.ndarray, second: np.ndarray, length: int) -> bool:
     return any(map(second.tobytes().__contains__, runs))
 
 
+def _holds_answered(words: np.ndarray, start: int, item: np.ndarray, answer: np.ndarray) -> bool:
+    """True if the whole item begins in the passage at ``start``, with its answer beside it."""
+    reach = words[start : start + PASSAGE_WORDS + len(item) - 1]
+    if not len(answer) or len(reach) < len(item):
+        return False
+    copies = start + np.flatnonzero((sliding_window_view(reach, len(item)) == item).all(axis=1))
+    margin = PASSAGE_WORDS + len(answer)
+    return any(
+        _shares_run(answer, side, len(answer))
+        for first in copies
+        for side in (words[:first][-margin:], words[first + len(item) :][:margin])
+    )
+
+
 class BenchmarkIndex:
     """A block of benchmark items in the latent space, as one task holds it."""
 
@@ -95,9 +114,26 @@ class BenchmarkIndex:
         self._answers = Passages(items["answer"].combine_chunks())
         self.passages = Passages(items["text"].combine_chunks())
         self._directions, self._lengths = self.passages.project(term_vectors)
+        counts = self.passages.counts
+        is_short = (counts > 0) & (counts < settings.min_words) & (self._answers.counts > 0)
+        self._short_items = {}
+        for length in np.unique(counts[is_short]).tolist():
+            hashes, wanted = self.passages.runs(length)
+            whole = np.flatnonzero((is_short & (counts == length))[self.passages.owners[wanted]])
+            in_order = whole[np.argsort(hashes[whole])]
+            self._short_items[length] = hashes[in_order], wanted[in_order]
+
+    def _short_candidates(self, passages: Passages) -> Iterator[tuple[int, int]]:
+        """The pairs of a given passage and a short item of which a whole copy begins in it."""
+        for length, (sought, wanted) in self._short_items.items():
+            hashes, own = passages.runs(length)
+            firsts = np.searchsorted(sought, hashes)
+            for run in np.flatnonzero(sought.take(firsts, mode="clip") == hashes):
+                stop = np.searchsorted(sought, hashes[run], "right")
+                yield from product([own[run]], wanted[firsts[run] : stop])
 
     def candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
-        """The pairs of a given passage and an item passage that lie close, with their cosine."""
+        """The pairs of a given passage and an item passage that may match, with their cosine."""
         directions, lengths = passages.project(self._term_vectors)
         sides = (range(0, len(side), _TILE_PASSAGES) for side in (lengths, self._lengths))
         for top, left in product(*sides):
@@ -107,11 +143,16 @@ class BenchmarkIndex:
             own, wanted = np.add(np.divmod(close, tile.shape[1]), [[top], [left]])
             reaches = cosines * lengths[own] >= self._settings.min_reach * self._lengths[wanted]
             yield from zip(own[reaches], wanted[reaches], cosines[reaches].tolist(), strict=True)
+        for own, wanted in self._short_candidates(passages):
+            yield own, wanted, float(directions[own] @ self._directions[wanted])
 
     def confirm(self, passages: Passages, own: int, wanted: int) -> tuple[float, bool] | None:
         """If the pair is a leak, its share of common words and whether the answer is near."""
         limits, item, start = self._settings, self.passages.owners[wanted], passages.starts[own]
         item_words, words = self.passages.words_of(item), passages.words_of(passages.owners[own])
+        answer = self._answers.words_of(item)
+        if len(item_words) < limits.min_words:
+            return (1.0, True) if _holds_answered(words, start, item_words, answer) else None
 
         def around(margin: int) -> np.ndarray:
             return words[max(0, start - margin) : start + PASSAGE_WORDS + margin]
@@ -123,7 +164,6 @@ class BenchmarkIndex:
             return None
         share, weights = length / len(sought), self._idf[terms_of(sought)]
         is_telling = weights[np.isin(sought, nearby)].sum() >= limits.min_weight * weights.sum()
-        answer = self._answers.words_of(item)
         answer = answer if len(answer) else item_words[-_CLOSING_WORDS:]
         has_answer = _shares_run(answer, around(2 * len(item_words) + len(answer)), len(answer))
         needed = limits.paraphrase_share if has_answer else limits.copy_share
@@ -160,14 +200,25 @@ def _search(texts: DataFrame, items: pa.Table, space: Broadcast, settings: Setti
     return matches
 
 
+def _count_too_short(items: pa.Table, min_words: int) -> int:
+    """The items with some words but too few to tell a leak from chance, and no answer to help."""
+    total = 0
+    for chunk in text_chunks(items.to_batches()):
+        counts, has_answer = Words(chunk["text"]).counts, Words(chunk["answer"]).counts > 0
+        total += np.count_nonzero((counts > 0) & (counts < min_words) & ~has_answer)
+    return total
+
+
 def find_leaks(
     documents: DataFrame, benchmark: DataFrame, settings: Settings | None = None
 ) -> DataFrame:
     """The pairs of a document and a benchmark item of which it holds a passage.
 
     The benchmark has ``item_id``, ``text`` and optionally ``answer``. Case and punctuation are
-    ignored. Null and empty texts, and items of fewer than ``min_words``, match nothing. Repeated
-    rows on either side give one pair, and items that share an id count as one.
+    ignored. Null and empty texts match nothing. An item of fewer than ``min_words`` is found where
+    it occurs whole within a passage's length of its answer; those that state no answer cannot be
+    told from chance, and a warning gives their number. Repeated rows on either side give one pair,
+    and items that share an id count as one.
 
     Returns:
         A stored table of ``doc_id``, the document key, ``item_id``, the word near which the leak
@@ -187,8 +238,15 @@ def find_leaks(
     n_blocks = math.ceil(n_bytes / settings.block_bytes)
     block_of = F.pmod(F.xxhash64(*items.columns), F.lit(n_blocks))
     blocks = (items.where(block_of == block).toArrow() for block in range(n_blocks))
-    matches = reduce(DataFrame.union, (_search(texts, block, space, settings) for block in blocks))
+    found, n_too_short = [], 0
+    for block in blocks:
+        found.append(_search(texts, block, space, settings))
+        n_too_short += _count_too_short(block, settings.min_words)
     space.destroy()
+    if n_too_short:
+        reason = f"fewer than {settings.min_words} words and no answer"
+        warnings.warn(f"Benchmark items not searched for ({reason}): {n_too_short}", stacklevel=2)
+    matches = reduce(DataFrame.union, found)
     best = [F.max(name).alias(name) for name in ("cosine", "lcs_share", "has_answer")]
     pairs = matches.groupBy("doc_id", *KEY, "item_id")
     return scratch_table(pairs.agg(F.min("start").alias("start"), *best))

@@ -85,6 +85,31 @@ def test_copies_are_found_and_paraphrases_need_their_answer(either_session):
     assert_rows(found, [*enumerate([1, 2, 2, 3, None, 3, 1], start=110), (None, 1), (300, 1)])
 
 
+@side_by_side
+@pytest.mark.parametrize("settings", [Settings(), Settings(min_cosine=2)], ids=["usual", "exact"])
+def test_short_items_are_found_whole_and_beside_their_answer(spark, settings):
+    # The questions and answers are made up for the test.
+    question = "Who founded the town of Quillmere?"
+    items = [(n, " ".join(f"q{n}w{i}" for i in range(n)), f"reply{n}") for n in range(1, 8)]
+    items += [(8, question, "Oda Brandt"), (9, question, "Oda"), (10, "Zinc or tin?", "tin")]
+    planted = [(n, place) for n in range(1, 8) for place in range(50)]
+    rows = [(100 * n + at, f"{prose(at, at)} {items[n - 1][1]} reply{n}") for n, at in planted]
+    passages = {
+        1: f"{question.upper()} {prose(1, 32)} Oda Brandt.",
+        2: f"Oda! {question}",
+        3: "Zinc or tin? Tin.",
+        4: f"{question} Nobody knows.",
+        5: f"{question} {prose(1, 33)} Oda Brandt.",
+        6: "Who founded the old town of Quillmere? Oda Brandt.",
+        7: "Zinc or tin?",
+    }
+    rows += [(n, within_prose(40 + n, passage)) for n, passage in passages.items()]
+    benchmark = make_table(spark, BENCHMARK, items)
+    found = find_leaks(documents(spark, rows + odd_rows()), benchmark, settings)
+    expected = [(100 * n + at, n) for n, at in planted] + [(1, 8), (1, 9), (2, 9), (3, 10)]
+    assert_rows(found.select("doc_id", "item_id"), expected)
+
+
 @side_by_side
 def test_the_latent_search_recalls_what_checking_all_pairs_finds(spark):
     items = [(n, prose(5000 + n, 14 + n % 45)) for n in range(600)]
@@ -124,3 +149,10 @@ def test_either_table_may_be_empty(spark):
     assert drop_contaminated(corpus, nothing).collect() == corpus.collect()
     benchmark = make_table(spark, BENCHMARK, [(1, prose(1, 50))])
     assert flag_contaminated(documents(spark, []), benchmark).collect() == []
+
+
+def test_short_items_without_an_answer_are_counted_in_a_warning(spark):
+    items = [(1, prose(1, 7)), (2, prose(2, 3), "?"), (3, prose(3, 3), "yes"), (4, prose(4, 8))]
+    corpus, benchmark = documents(spark, [(1, prose(1, 50))]), make_table(spark, BENCHMARK, items)
+    with pytest.warns(UserWarning, match=r"fewer than 8 words and no answer\): 2$"):
+        assert find_leaks(corpus, benchmark).collect() == []
