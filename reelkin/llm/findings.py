@@ -1,49 +1,21 @@
-"""Bringing findings back to their documents without shuffling the texts.
+"""Bringing findings back to their documents.
 
 An operator reduces a corpus to narrow findings: the keys to keep, or the spans to cut. Few findings
-are broadcast. Those of a large corpus are too many for that, and a shuffle join would move every
-text to meet them. Instead they are sorted into sidecars, one for each stretch of consecutive rows
-of an input file, and the task that scans a stretch reads its sidecar from shared storage.
-
-A stretch is named by its file and row numbers, so retries and other splits find the same sidecar.
+are broadcast, which leaves the texts in place. Those of a large corpus meet the texts in a shuffle
+join, where adaptive execution splits the partitions of hot keys.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import lru_cache
-from itertools import groupby, pairwise
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-from reelkin.llm import files
-from reelkin.llm.arrays import run_starts
-from reelkin.scaling.sizing import broadcast_if_small, fits_broadcast
-from reelkin.sources import folders
-from reelkin.sources.scratch import scratch_folder
-
-# The most rows of a stretch, and so the most findings that a task holds at a time.
-STRETCH_ROWS = 2**17
 
-_INDEX = "stretch bigint, file string, offset bigint, length bigint"
-_FILE_BYTES = 2**28
-_ARROW_JOINS = {"inner": "inner", "left": "left outer", "semi": "left semi", "anti": "left anti"}
+from reelkin.scaling.sizing import broadcast_if_small
 
 
 def join_findings(
-    rows: DataFrame,
-    findings: DataFrame,
-    keys: Sequence[Column | str],
-    how: str,
-    stretch_rows: int = STRETCH_ROWS,
+    rows: DataFrame, findings: DataFrame, keys: Sequence[Column | str], how: str
 ) -> DataFrame:
-    """Join wide rows with a stored table of findings, leaving the rows in place where possible.
-
-    Rows that do not come straight from Parquet files have no stretches. They take a shuffle join
-    if the findings are too large to broadcast. The result is the same in every case.
+    """Join wide rows with a stored table of findings, which is broadcast if it measures small.
 
     Args:
         rows: The documents, with any columns.
@@ -54,74 +26,6 @@ def join_findings(
     keys = [rows[key] if isinstance(key, str) else key for key in keys]
     names = rows.select(*keys).columns
     added = [] if how in ("semi", "anti") else findings.drop(*names).columns
-    findings = findings.select(*names, *added)
-    if fits_broadcast(findings):
-        findings = F.broadcast(findings)
-    elif _is_parquet_scan(rows):
-        origin = rows.metadataColumn("_metadata")
-        stretch = F.xxhash64(origin["file_path"], F.floor(origin["row_index"] / stretch_rows))
-        placed = rows.select(F.struct(rows["*"]).alias("row"), stretch.alias("stretch"), *keys)
-        return _join_sidecars(placed, findings, names, how).select("row.*", *added)
+    findings = broadcast_if_small(findings.select(*names, *added))
     matches = [findings[name] == key for name, key in zip(names, keys, strict=True)]
     return rows.join(findings, matches, how).select(rows["*"], *(findings[name] for name in added))
-
-
-def _is_parquet_scan(rows: DataFrame) -> bool:
-    """True if nothing but projections and filters lies between the rows and Parquet files."""
-    plan = rows._jdf.queryExecution().analyzed()
-    while plan.nodeName() in ("Project", "Filter"):
-        plan = plan.child()
-    return plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
-
-
-def _join_sidecars(placed: DataFrame, findings: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Each ``row`` with its findings. Only keys and findings pass through a shuffle."""
-    spark, added = placed.sparkSession, findings.drop(*keys).columns
-    folder = folders.qualified(spark, f"{scratch_folder(spark, 'findings')}/sidecars")
-    places = placed.select("stretch", *keys).distinct()
-    located = places.join(findings, keys, "inner" if added else "semi")
-    in_order = located.repartition("stretch").sortWithinPartitions("stretch")
-    index = files.write_files(in_order, folder, _write_sidecars, _INDEX, ".arrow", _FILE_BYTES)
-    sidecar_schema = to_arrow_schema(located.schema)
-
-    def load(file: str | None, offset: int | None, length: int | None) -> pa.Table:
-        if file is None:
-            return sidecar_schema.empty_table()
-        with files.open_file(f"{files.data_folder(folder)}/{file}") as source:
-            return pa.ipc.open_stream(source.read_at(length, offset)).read_all()
-
-    def join(batches: files.Batches) -> files.Batches:
-        load_once = lru_cache(maxsize=1)(load)
-        for part in _stretch_parts(batches):
-            found = load_once(*(part[name][0].as_py() for name in ("file", "offset", "length")))
-            own, other = _numbered(part, keys, "own"), _numbered(found, keys, "other")
-            pairs = own.join(other, keys, join_type=_ARROW_JOINS[how], use_threads=False)
-            pairs = pairs.sort_by("own")
-            columns = {name: found[name].take(pairs["other"]) for name in added}
-            yield from pa.table({"row": part["row"].take(pairs["own"]), **columns}).to_batches()
-
-    schema = StructType([placed.schema["row"], *findings.select(*added).schema.toNullable()])
-    return placed.join(broadcast_if_small(index), "stretch", "left").mapInArrow(join, schema)
-
-
-def _write_sidecars(batches: files.Batches, drafts: files.Drafts) -> files.Batches:
-    """Append each stretch's findings to the task's files, and yield where they lie."""
-    for stretch, parts in groupby(_stretch_parts(batches), lambda part: part["stretch"][0].as_py()):
-        found, sink = pa.Table.from_batches(parts), pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, found.schema) as stream:
-            stream.write_table(found)
-        data = sink.getvalue().to_pybytes()
-        name, offset = drafts.append(data)
-        place = {"stretch": stretch, "file": name, "offset": offset, "length": len(data)}
-        yield pa.RecordBatch.from_pylist([place])
-
-
-def _stretch_parts(batches: files.Batches) -> Iterator[pa.RecordBatch]:
-    """The same rows, cut wherever a new stretch begins."""
-    for batch in batches:
-        firsts = np.flatnonzero(run_starts(batch["stretch"].to_numpy())).tolist()
-        yield from (batch[start:stop] for start, stop in pairwise([*firsts, len(batch)]))
-
-
-def _numbered(rows: pa.Table | pa.RecordBatch, keys: list[str], name: str) -> pa.Table:
-    return pa.table({key: rows[key] for key in keys} | {name: np.arange(len(rows))})

@@ -1,4 +1,4 @@
-"""Findings reach their documents through sidecars just as they do through a plain join."""
+"""Findings that are too large to broadcast reach their documents through Spark's own join."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ ROWS = [(n, f"{prose(n % 250, 40)} {prose(n % 7, 25)}") for n in range(300)] + o
 
 @pytest.fixture(scope="module")
 def crowded(spark):
-    """A session that can broadcast the index of a few sidecars, but not the findings."""
+    """A session that cannot broadcast the findings."""
     session = limited_session(spark, broadcast_bytes=2000)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
@@ -33,30 +33,43 @@ def findings_for(corpus):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_sidecars_give_the_plain_join_and_shuffle_no_text(crowded, how):
+def test_large_findings_take_the_plain_join_without_python(crowded, how):
     corpus = scratch_table(documents(crowded, ROWS).withColumn("stretch", F.current_timestamp()))
     findings, keys = findings_for(corpus), key_columns(corpus)
-    joined = join_findings(corpus, findings, keys, how, stretch_rows=32)
+    joined = join_findings(corpus, findings, keys, how)
     matches = [findings[name] == key for name, key in zip(KEY, keys, strict=True)]
     expected = corpus.join(findings, matches, how).drop(*(findings[name] for name in KEY))
     assert joined.dtypes == expected.dtypes
     assert sorted(map(repr, joined.collect())) == sorted(map(repr, expected.collect()))
     plan = executed_plan(joined)
-    assert "MapInArrow" in plan and "ShuffleQueryStage" not in plan
+    assert "SortMergeJoin" in plan and "MapInArrow" not in plan and "Broadcast" not in plan
 
 
-def test_stretches_may_have_no_findings_and_filter_keys_may_repeat(crowded):
+def test_rows_may_have_no_findings_and_filter_keys_may_repeat(crowded):
     corpus = scratch_table(crowded.range(1000, numPartitions=2)).where("id != 5")
     listed = scratch_table(crowded.range(900).selectExpr("id % 150 AS id"))
-    kept, rest = (join_findings(corpus, listed, ["id"], how, 100) for how in ("semi", "anti"))
+    kept, rest = (join_findings(corpus, listed, ["id"], how) for how in ("semi", "anti"))
     assert_rows(kept, [(n,) for n in range(150) if n != 5])
     assert_rows(rest, [(n,) for n in range(150, 1000)])
     assert join_findings(corpus.where("id < 0"), listed, ["id"], "anti").collect() == []
 
 
-def test_the_index_of_sidecars_need_not_fit_a_broadcast(strained):
+def test_nothing_needs_to_fit_a_broadcast(strained):
     corpus, listed = (scratch_table(strained.range(0, 200, step)) for step in (1, 3))
-    assert_rows(join_findings(corpus, listed, ["id"], "semi", 16), as_tuples(listed))
+    assert_rows(join_findings(corpus, listed, ["id"], "semi"), as_tuples(listed))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_the_rows_of_a_hot_key_are_split_among_tasks(spark, how):
+    session = limited_session(spark, broadcast_bytes=0)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
+    rows = session.range(9000, numPartitions=3).selectExpr("id", "IF(id < 100, id, 0) AS content")
+    listed = scratch_table(session.range(0, 100, 2).toDF("content"))
+    joined = join_findings(scratch_table(rows), listed, ["content"], how)
+    assert "skew=true" in executed_plan(joined)
+    assert joined.count() == {"inner": 8950, "left": 9000, "semi": 8950, "anti": 50}[how]
 
 
 def test_rows_that_have_left_their_files_take_a_shuffle_join(crowded):
@@ -67,14 +80,15 @@ def test_rows_that_have_left_their_files_take_a_shuffle_join(crowded):
 
 
 @pytest.mark.parametrize("operator", [simhash.drop_near_duplicates, substrings.remove_repeats])
-def test_operators_give_the_same_rows_through_sidecars(spark, crowded, operator):
+def test_operators_give_the_same_rows_through_a_shuffle(spark, crowded, operator):
     found = operator(scratch_table(documents(crowded, ROWS)))
     expected = operator(documents(spark, ROWS))
     assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
-    assert "row_index" in executed_plan(found)
+    plan = executed_plan(found)
+    assert "SortMergeJoin" in plan and "row_index" not in plan
 
 
-def test_archives_hold_the_same_records_through_sidecars(spark, crowded, tmp_path):
+def test_archives_hold_the_same_records_through_a_shuffle(spark, crowded, tmp_path):
     pages = [(n, None, prose(n % 40, 300) if n % 9 else None) for n in range(160)]
     table = make_table(spark, "page_id bigint, url string, html string", pages)
     table.write.parquet(f"{tmp_path}/pages.parquet")
