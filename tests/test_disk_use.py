@@ -2,13 +2,15 @@
 
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from reelkin.models.factors import FactorSettings, RatingMatrix
 from reelkin.models.selection import grid_search
 from reelkin.operators.ratings import Holdout
+from reelkin.search.index import VectorIndex
 from reelkin.sources.scratch import checkpoint_root
-from tests.building import limited_session
+from tests.building import limited_session, make_table
 
 
 def scratch_files(spark):
@@ -53,3 +55,14 @@ def test_a_grid_search_keeps_none_of_its_models(spark, ratings):
     trials = grid_search(holdout, [20], [0.01, 0.1], FactorSettings(iterations=1))
     assert bytes_added(spark, before) < MODEL_BYTES
     assert [trial.n_test for trial in trials.collect()] == [27, 27]
+
+
+def test_a_query_is_not_copied_for_every_cell_that_it_visits(spark):
+    vectors = np.random.default_rng(0).normal(size=(6000, 20))
+    rows = make_table(spark, "query_id bigint, vector array<double>", [*enumerate(vectors)])
+    corpus = rows.where("query_id < 900").toDF("match_id", "vector")
+    index = VectorIndex.for_approximate_search(corpus)
+    before = scratch_files(spark)
+    found = index.search(rows, 10)
+    assert found.toArrow().num_rows == 60_000
+    assert bytes_added(spark, before) < 5 * vectors.nbytes

@@ -73,6 +73,17 @@ def test_search_by_dot_product_is_exact_in_every_layout(spark, limits):
     assert_rows(found, brute_force(queries, corpus, 10, places=None, barred=barred))
 
 
+def test_a_search_in_waves_of_shelves_is_exact_with_a_cell_on_several(spark):
+    session, rng = limited_session(spark, tile_vectors=12), np.random.default_rng(6)
+    corpus, queries = units(rng.normal(size=(300, 8))), rng.normal(size=(200, 8))
+    corpus[:120] = units(corpus[0] + 1e-3 * rng.normal(size=(120, 8)))
+    labelled, cells = divide_into_cells(vector_table(session, "match_id", corpus), 300, 6)
+    assert (cells.shelves[:, 1] > cells.shelves[:, 0]).any()
+    index = VectorIndex(labelled, int(cells.shelves.max()) + 1, cells)
+    found = index.search(vector_table(session, "query_id", queries), 10)
+    assert_rows(found, brute_force(queries, corpus, 10))
+
+
 def test_cell_bounds_hold_and_rule_out_most_cells(spark):
     corpus = units(np.random.default_rng(2).normal(size=(3000, 4)))
     labelled, cells = divide_into_cells(vector_table(spark, "match_id", corpus), 3000, 100)
