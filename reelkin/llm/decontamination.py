@@ -45,8 +45,7 @@ class Settings:
 
     Attributes:
         rank: The number of latent dimensions.
-        sample_passages: The most passages of the corpus that the SVD is fitted on.
-        seed: Chooses that sample and the SVD's random start.
+        seed: Chooses the SVD's random start.
         min_cosine: The least latent cosine of a candidate.
         min_reach: The least part of the item passage's latent length that a candidate must reach
             in its direction. A passage that shares one rare word has a high cosine but no reach.
@@ -60,7 +59,6 @@ class Settings:
     """
 
     rank: int = 128
-    sample_passages: int = 8192
     seed: int = 42
     min_cosine: float = 0.3
     min_reach: float = 0.25
@@ -232,7 +230,7 @@ def find_leaks(
         F.col("text").cast("string"),
         answer.cast("string").alias("answer"),
     ).distinct()
-    fitted = fit_space(texts, items, settings.rank, settings.sample_passages, settings.seed)
+    fitted = fit_space(texts, items, settings.rank, settings.seed)
     space = documents.sparkSession.sparkContext.broadcast(vars(fitted))
     n_bytes = scalar(items, F.sum(F.octet_length(F.concat_ws(" ", *items.columns)))) or 1
     n_blocks = math.ceil(n_bytes / settings.block_bytes)

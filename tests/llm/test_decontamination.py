@@ -60,6 +60,27 @@ def test_the_distributed_svd_finds_the_largest_singular_values(spark):
     assert np.abs(exact_vectors[:5] @ vectors[:60]) == pytest.approx(np.eye(5), abs=0.01)
 
 
+@side_by_side
+def test_every_document_of_a_large_corpus_shapes_the_space(spark):
+    rare = [f"rare{n}" for n in range(12)]
+    corpus = documents(spark, [*enumerate(["common"] * 20_000 + rare)])
+    benchmark = make_table(spark, BENCHMARK, [(1, prose(1, 30))])
+    space = latent.fit_space(corpus, benchmark, rank=14, seed=1)
+    terms = latent.Passages(pa.array(rare)).terms().max(axis=1)
+    kept = np.linalg.norm(space.term_vectors[terms], axis=1) / space.idf[terms]
+    assert kept == pytest.approx(1, abs=0.01)
+
+
+@side_by_side
+def test_the_product_over_texts_equals_that_over_their_rows(spark):
+    texts = documents(spark, [(n, prose(n, 7 * n)) for n in range(40)] + odd_rows()).select("text")
+    idf, _ = latent.inverse_frequencies(texts)
+    basis = np.random.default_rng(0).standard_normal((latent.N_TERMS, 3), "f4")
+    expected = latent._gram_product(latent._tf_idf_rows(texts, idf), lambda: basis)
+    found = latent._passage_gram_product(texts, idf, lambda: basis)
+    assert np.allclose(found, expected, rtol=1e-3, atol=1e-3)
+
+
 @side_by_side
 def test_copies_are_found_and_paraphrases_need_their_answer(either_session):
     short, question, long = words(1, 14), words(2, 30), words(3, 200)
@@ -115,7 +136,7 @@ def test_the_latent_search_recalls_what_checking_all_pairs_finds(spark):
     items = [(n, prose(5000 + n, 14 + n % 45)) for n in range(600)]
     texts = [within_prose(n, reworded(items[n][1].split(), n % 4 / 10, n)) for n in range(200)]
     benchmark, settings = make_table(spark, BENCHMARK, items), Settings()
-    space = latent.fit_space(documents(spark, [*enumerate(texts)]), benchmark, 128, 8192, 42)
+    space = latent.fit_space(documents(spark, [*enumerate(texts)]), benchmark, 128, 42)
     index = BenchmarkIndex(benchmark.toArrow(), space.idf, space.term_vectors, settings)
     passages = latent.Passages(pa.array(texts))
 
