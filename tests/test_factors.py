@@ -116,6 +116,15 @@ def test_a_hot_movie_fills_no_block_and_iterations_move_only_vectors(spark):
         assert sum(n.sum() for _, _, n, _ in block.cells) < 1000
 
 
+def test_no_block_receives_or_sends_more_vectors_than_the_limit(spark):
+    rows = limited_session(spark, vectors_per_block=500).range(2000)
+    ratings = rows.selectExpr("id AS user_id", "id % 100 AS movie_id", "3d AS rating")
+    with RatingMatrix(ratings) as matrix:
+        for parts in (side.toArrow() for side in matrix.blocks.values()):
+            for block in (Block.from_parts(parts[n : n + 1]) for n in range(len(parts))):
+                assert max(len(block.others), len(block.routes[0])) <= 500
+
+
 def test_a_user_and_a_movie_may_both_be_hot(spark, odd_data):
     session = limited_session(spark, ratings_per_block=400, hot_key_rows=30)
     fitted = factors.fit_rating_factors(session, odd_data, model=QUICK)
