@@ -110,7 +110,7 @@ class CoRatings:
     def _pair_up_listed(self, stripes: Stripes, pairs: DataFrame) -> DataFrame:
         if fits_broadcast(pairs):
             return self._aggregate(stripes.co_occurrences_of(pairs))
-        return self._pair_up(stripes).join(pairs, PAIR, "left_semi")
+        return self._aggregate(stripes.co_occurrences_around(pairs)).join(pairs, PAIR, "left_semi")
 
     def _look_up(self, pairs: DataFrame, first: DataFrame, second: DataFrame) -> DataFrame:
         """The co-ratings of given pairs with side a in ``first`` and side b in ``second``."""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from reelkin.operators.pair_rows import PAIR
 from reelkin.scaling.concurrency import run_concurrently
 from reelkin.scaling.limits import Limits
-from reelkin.scaling.sizing import task_count
+from reelkin.scaling.sizing import keep_likely_matching, task_count
 from reelkin.scaling.skew import KeySplit, sample_for_sizes
 from reelkin.sources.scratch import checkpoint
 
@@ -69,13 +69,17 @@ class Stripes:
         """The co-occurrences of pairs that are known to fit a broadcast; no stripe moves."""
         return _expanded(self._cut(read_twice=False)).join(F.broadcast(few_pairs), PAIR, "semi")
 
+    def co_occurrences_around(self, pairs: DataFrame) -> DataFrame:
+        """The co-occurrences of any number of stored pairs, and of some others; no stripe moves."""
+        return keep_likely_matching(_expanded(self._cut(read_twice=False, speedup=1)), pairs)
+
     def _tasks(self, speedup: int) -> int:
         spark = self.cells.sparkSession
         return task_count(spark, self.baskets.n_pairs, Limits.of(spark).pairs_per_task * speedup)
 
-    def _cut(self, read_twice: bool) -> DataFrame:
+    def _cut(self, read_twice: bool, speedup: int = _CUTTING_SPEEDUP) -> DataFrame:
         """Each cell as ``*_a`` columns, with higher movies of its basket as ``partners``."""
-        baskets, tasks = self.baskets, self._tasks(_CUTTING_SPEEDUP)
+        baskets, tasks = self.baskets, self._tasks(speedup)
         values = ["movie", *self.cells.drop(*baskets.keys, "movie_id").columns]
         entry = F.struct(*(F.col(name).alias(f"{name}_b") for name in values))
         chunks = (

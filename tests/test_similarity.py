@@ -115,6 +115,17 @@ def test_listed_pairs_are_the_only_ones_summed(either_session):
     assert_rows(stats, [row[:-1] for row in brute_force(TOY_ROWS) if row[:2] in listed])
 
 
+def test_unlisted_pairs_are_dropped_before_any_shuffle_however_long_the_list(spark):
+    session = limited_session(spark, broadcast_bytes=32)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    listed = [(101, 102), (100, 110), (105, 106), (1, 2)]
+    wanted = make_table(session, "movie_a bigint, movie_b bigint", listed)
+    stats = listed_pair_stats(make_table(session, "ratings", TOY_ROWS), wanted)
+    plan = executed_plan(stats)
+    assert "hashpartitioning(movie_a" not in plan.split("Generate inline")[1].split("posexplode")[0]
+    assert_rows(stats, [row[:-1] for row in brute_force(TOY_ROWS) if row[:2] in listed])
+
+
 def test_pairs_are_complete_in_the_task_that_expands_them(spark, sample_data):
     plan = executed_plan(pair_stats(read_table(spark, sample_data, "ratings")))
     assert "Exchange" not in plan[: plan.index("Generate inline")]
