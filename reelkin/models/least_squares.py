@@ -1,8 +1,6 @@
 """Ridge regressions whose normal equations are summed across the cluster."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,115 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.arrow import from_matrix, to_matrix
-from reelkin.scaling.limits import Limits
-from reelkin.scaling.sizing import fits_broadcast, task_count
-from reelkin.scaling.skew import KeySplit
-from reelkin.sources.scratch import checkpoint
 
 Batches = Iterator[pa.RecordBatch]
 
 # The most values in a matrix that is summed over a whole table and then fetched.
 MAX_MATRIX_VALUES = 4096 * 4096
 
-# Adding a cell to its equations costs about as much as summing this many co-ratings.
-_PAIRS_PER_CELL = 4
-
 _EQUATIONS = "key bigint, n bigint, moments array<double>"
-_SOLUTIONS = "key bigint, n bigint, features array<double>"
-
-
-@dataclass(frozen=True)
-class SideSolver:
-    """Finds the best vector of every user, or of every movie, given those of the other side.
-
-    An ordinary key's cells are streamed through one task, which solves it on the spot. A hot
-    key's equations are summed wherever its cells lie, and only those sums are shuffled.
-    """
-
-    cells: DataFrame
-    key: str
-    other: str
-    split: KeySplit
-
-    @classmethod
-    def of(cls, cells: DataFrame, key: str, other: str) -> "SideSolver":
-        """Prepare to solve for ``key`` from cells with ``n`` ratings that add up to ``total``."""
-        cells = cells.select(F.col(key).cast("bigint").alias("key"), other, "n", "total")
-        return cls(cells, key, other, KeySplit.measure(cells, ["key"], [other]))
-
-    def solve(self, vectors: DataFrame, regularisation: float) -> DataFrame:
-        """Each key with ``n_ratings`` and the ``features`` x of least regularised error.
-
-        That is the sum of (rating - x.y)² plus ``regularisation * n_ratings * x.x``, over the
-        ratings whose other side has ``features`` y in ``vectors``.
-        """
-        spark = vectors.sparkSession
-        vectors = checkpoint(vectors.select(self.other, "features"))
-        is_small = fits_broadcast(vectors)
-        lookup = F.broadcast(vectors) if is_small else vectors
-        work = self.split.n_rows * _PAIRS_PER_CELL
-        tasks = task_count(spark, work, Limits.of(spark).pairs_per_task)
-        solve = partial(_solve, regularisation=regularisation)
-
-        def ordinary(cells: DataFrame) -> DataFrame:
-            if is_small:
-                rows = cells.repartition(tasks, "key").join(lookup, self.other)
-            else:
-                rows = cells.join(lookup, self.other).repartition(tasks, "key")
-            by_key = rows.select("key", "n", "total", "features").sortWithinPartitions("key")
-            return by_key.mapInArrow(lambda batches: solve(_equations(batches)), _SOLUTIONS)
-
-        def hot(cells: DataFrame) -> DataFrame:
-            by_key = cells.join(lookup, self.other).sortWithinPartitions("key")
-            return _add_up(by_key.mapInArrow(_equations, _EQUATIONS)).mapInArrow(solve, _SOLUTIONS)
-
-        solved = self.split.branch(self.cells, ordinary, hot)
-        return solved.toDF(self.key, "n_ratings", "features")
-
-
-def _equations(batches: Batches) -> Batches:
-    """Per run of equal keys, the flattened matrix [sum of n·yy' | sum of total·y]."""
-    carried = None
-    for batch in filter(len, batches):
-        keys, counts, moments = _sum_runs(batch)
-        if carried is not None and carried["key"][0].as_py() == keys[0]:
-            counts[0] += carried["n"][0].as_py()
-            moments[0] += to_matrix(carried["moments"])[0]
-        elif carried is not None:
-            yield carried
-        sums = pa.record_batch({"key": keys, "n": counts, "moments": from_matrix(moments)})
-        # The last key may go on in the next batch.
-        carried = sums.slice(len(sums) - 1)
-        yield sums.slice(0, len(sums) - 1)
-    if carried is not None:
-        yield carried
-
-
-def _sum_runs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    keys, vectors = batch["key"].to_numpy(), to_matrix(batch["features"])
-    weights, targets = (batch[name].to_numpy()[:, None] for name in ("n", "total"))
-    right = np.hstack([weights * vectors, targets])
-    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    lengths = np.diff(starts, append=len(keys))
-    moments = np.empty((len(starts), vectors.shape[1], right.shape[1]))
-    # Runs of one length stack into a single batched matrix product.
-    for length in np.unique(lengths):
-        runs = np.flatnonzero(lengths == length)
-        rows = starts[runs, None] + np.arange(length)
-        moments[runs] = vectors[rows].transpose(0, 2, 1) @ right[rows]
-    counts = np.add.reduceat(batch["n"].to_numpy(), starts)
-    return keys[starts], counts, moments.reshape(len(starts), -1)
-
-
-def _solve(batches: Batches, regularisation: float) -> Batches:
-    for batch in filter(len, batches):
-        flat = to_matrix(batch["moments"])
-        width = int(np.sqrt(flat.shape[1]))
-        moments = flat.reshape(len(flat), width, width + 1)
-        gram = moments[:, :, :width].copy()
-        gram[:, range(width), range(width)] += regularisation * batch["n"].to_numpy()[:, None]
-        features = from_matrix(np.linalg.solve(gram, moments[:, :, width:])[:, :, 0])
-        yield pa.record_batch({"key": batch["key"], "n": batch["n"], "features": features})
 
 
 def _add_up(equations: DataFrame) -> DataFrame:

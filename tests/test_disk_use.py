@@ -1,16 +1,17 @@
 """Jobs leave on disk little more than their results need."""
 
+import re
 from pathlib import Path
 
 import numpy as np
 import pytest
 
-from reelkin.models.factors import FactorSettings, RatingMatrix
+from reelkin.models.factors import FactorSettings, RatingMatrix, fold_in_users
 from reelkin.models.selection import grid_search
 from reelkin.operators.ratings import Holdout
 from reelkin.search.index import VectorIndex
 from reelkin.sources.scratch import checkpoint_root
-from tests.building import limited_session, make_table
+from tests.building import executed_plan, limited_session, make_table
 
 
 def scratch_files(spark):
@@ -66,3 +67,17 @@ def test_a_query_is_not_copied_for_every_cell_that_it_visits(spark):
     found = index.search(rows, 10)
     assert found.toArrow().num_rows == 60_000
     assert bytes_added(spark, before) < 5 * vectors.nbytes
+
+
+def test_folding_in_does_not_copy_a_vector_for_every_rating(spark):
+    session = limited_session(spark, broadcast_bytes=0)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    vectors = np.random.default_rng(0).normal(size=(1000, 20))
+    ratings = session.range(8000).selectExpr(
+        "id % 97 AS user_id", "id div 8 AS movie_id", "3d AS rating"
+    )
+    before = scratch_files(spark)
+    users = fold_in_users(ratings, make_table(session, "movie_vectors", [*enumerate(vectors)]))
+    assert not re.search(r"SortMergeJoin.* \[movie_id", executed_plan(users))
+    assert bytes_added(spark, before) < 4 * vectors.nbytes
+    assert users.count() == 97
