@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from reelkin.operators.pair_rows import PAIR
 from reelkin.scaling.concurrency import run_concurrently
 from reelkin.scaling.limits import Limits
-from reelkin.scaling.sizing import keep_likely_matching, task_count
+from reelkin.scaling.sizing import keep_likely_matching, pair_task_count
 from reelkin.scaling.skew import KeySplit, sample_for_sizes
 from reelkin.sources.scratch import checkpoint
 
@@ -74,8 +74,7 @@ class Stripes:
         return keep_likely_matching(_expanded(self._cut(read_twice=False, speedup=1)), pairs)
 
     def _tasks(self, speedup: int) -> int:
-        spark = self.cells.sparkSession
-        return task_count(spark, self.baskets.n_pairs, Limits.of(spark).pairs_per_task * speedup)
+        return pair_task_count(self.cells.sparkSession, self.baskets.n_pairs / speedup)
 
     def _cut(self, read_twice: bool, speedup: int = _CUTTING_SPEEDUP) -> DataFrame:
         """Each cell as ``*_a`` columns, with higher movies of its basket as ``partners``."""

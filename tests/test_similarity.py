@@ -3,6 +3,7 @@
 import math
 import random
 from collections import defaultdict
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -147,6 +148,12 @@ def test_a_movie_with_few_but_long_stripes_is_split(spark):
     assert_rows(Stripes.of(cells, ["user_id"]).movies.hot, [(0, 3)])
 
 
+def test_the_pairs_of_a_task_stay_bounded_however_many_there_are(table):
+    stripes = Stripes.of(table("ratings", TOY_ROWS), ["user_id"])
+    huge = replace(stripes, baskets=replace(stripes.baskets, n_pairs=6e9))
+    assert huge.baskets.n_pairs / huge._tasks(1) <= 3_000_000
+
+
 def test_a_correlation_ignores_a_huge_constant_added_to_one_movie(table):
     first, second = [1, 2, 3, 4, 5, 4, 2.5], [1.5, 2, 4, 3, 5, 5, 1]
     rows = [(user, 1, x + 1e8) for user, x in enumerate(first)]
