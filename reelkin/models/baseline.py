@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.defaults import SHRINKAGE
-from reelkin.operators.ratings import finite_ratings, rating_cells, stack_sides
-from reelkin.scaling.edges import iterate, rating_edges
+from reelkin.models.factors import RatingMatrix
+from reelkin.operators.ratings import finite_ratings
 from reelkin.scaling.sizing import scalar
-from reelkin.scaling.skew import Transform
-from reelkin.sources.scratch import checkpoint
 
 
 def fit_baseline(ratings: DataFrame, iterations: int = 20, damping: float = SHRINKAGE) -> DataFrame:
@@ -18,22 +16,6 @@ def fit_baseline(ratings: DataFrame, iterations: int = 20, damping: float = SHRI
     divided by its number of ratings plus ``damping``. ``baseline`` is the mean plus the offset.
     """
     mean = scalar(finite_ratings(ratings), F.avg("rating")) or 0.0
-    cells = checkpoint(rating_cells(ratings).drop("squares"))
-    unexplained = F.sum(F.col("total") - F.col("n") * (mean + F.col("offset")))
-
-    def offsets(key: str, cells_with_offsets: DataFrame) -> DataFrame:
-        return cells_with_offsets.groupBy(key).agg(
-            F.sum("n").alias("n_ratings"), (unexplained / (F.sum("n") + damping)).alias("offset")
-        )
-
-    def half_step(key: str, attach: Transform, other: DataFrame) -> DataFrame:
-        return offsets(key, attach(other.drop("n_ratings")))
-
-    with rating_edges(cells) as (by_movie, by_user):
-        movies = iterate(
-            offsets("movie_id", cells.withColumn("offset", F.lit(0.0))),
-            lambda current: half_step("movie_id", by_user, half_step("user_id", by_movie, current)),
-            iterations - 1,
-        )
-        users = checkpoint(half_step("user_id", by_movie, movies))
-    return stack_sides(users, movies).withColumn("baseline", mean + F.col("offset")).drop("offset")
+    with RatingMatrix(ratings, offsets_only=True) as matrix:
+        offsets = matrix.fit_offsets(mean, max(1, iterations), damping)
+    return offsets.withColumn("baseline", mean + F.col("offset")).drop("offset")

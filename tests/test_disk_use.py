@@ -6,6 +6,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from reelkin.models.baseline import fit_baseline
 from reelkin.models.factors import FactorSettings, RatingMatrix, fold_in_users
 from reelkin.models.selection import grid_search
 from reelkin.operators.ratings import Holdout
@@ -81,3 +82,10 @@ def test_folding_in_does_not_copy_a_vector_for_every_rating(spark):
     assert not re.search(r"SortMergeJoin.* \[movie_id", executed_plan(users))
     assert bytes_added(spark, before) < 4 * vectors.nbytes
     assert users.count() == 97
+
+
+def test_the_baseline_leaves_no_more_after_more_iterations(spark, ratings):
+    before = scratch_files(spark)
+    fitted = fit_baseline(ratings, iterations=6)
+    assert bytes_added(spark, before) < 50 * 6000
+    assert fitted.count() == 2000 + 499
