@@ -89,3 +89,12 @@ def test_the_baseline_leaves_no_more_after_more_iterations(spark, ratings):
     fitted = fit_baseline(ratings, iterations=6)
     assert bytes_added(spark, before) < 50 * 6000
     assert fitted.count() == 2000 + 499
+
+
+def test_placed_ratings_are_stored_only_in_their_blocks(spark, ratings):
+    before = scratch_files(spark)
+    matrix = RatingMatrix(ratings)
+    added = scratch_files(spark).keys() - before.keys()
+    checkpoints = {path.parent for path in added if path.name.startswith("part-")}
+    # One more checkpoint names the users and movies.
+    assert len(checkpoints) == len(matrix.blocks) + 1
