@@ -186,11 +186,15 @@ def _as_slabs(matrix: np.ndarray) -> pa.RecordBatch:
 
 
 def _sum_of_slabs(parts: DataFrame) -> np.ndarray:
+    """The sum of the tasks' matrices; a column of zeros if no task had any rows."""
+
     def add(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(to_matrix(batch["values"]).sum(axis=0, keepdims=True) for batch in batches)
         yield pa.record_batch({"slab": [key[0].as_py()], "values": from_matrix(total)})
 
     slabs = parts.groupBy("slab").applyInArrow(add, _SLABS).toArrow()
+    if not slabs.num_rows:
+        return np.zeros((N_TERMS, 1), np.float32)
     return to_matrix(slabs.sort_by("slab")["values"]).reshape(N_TERMS, -1)
 
 
