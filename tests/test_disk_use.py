@@ -2,6 +2,7 @@
 
 import re
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from reelkin.models.factors import FactorSettings, RatingMatrix, fold_in_users
 from reelkin.models.selection import grid_search
 from reelkin.operators.ratings import Holdout
 from reelkin.search.index import VectorIndex
+from reelkin.sources import scratch
 from reelkin.sources.scratch import checkpoint_root
 from tests.building import executed_plan, limited_session, make_table
 
@@ -52,6 +54,26 @@ def test_a_fit_leaves_one_copy_of_its_vectors(spark, ratings, confidence):
     assert fit.factors.count() == 2000 + 499
 
 
+def test_a_fit_never_has_all_messages_of_an_iteration_on_disk(spark):
+    rows = limited_session(spark, ratings_per_block=1000).range(12_000)
+    ratings = rows.selectExpr(
+        "id div 6 AS user_id", "pmod(hash(id), 500) AS movie_id", "id % 7 + 1d AS rating"
+    )
+    model_bytes, sizes, store = (2000 + 500) * 20 * 8, [], scratch.checkpoint
+
+    def store_and_measure(rows):
+        stored = store(rows)
+        sizes.append(bytes_added(spark, before))
+        return stored
+
+    with RatingMatrix(ratings) as matrix:
+        before = scratch_files(spark)
+        measuring = mock.patch.object(scratch, "checkpoint", store_and_measure)
+        with measuring, matrix.temporary_fit(FactorSettings(iterations=2)):
+            assert max(sizes) < 3 * model_bytes
+        assert bytes_added(spark, before) < 0.1 * model_bytes
+
+
 def test_a_grid_search_keeps_none_of_its_models(spark, ratings):
     before, holdout = scratch_files(spark), Holdout(ratings, ratings.where("user_id < 9"))
     trials = grid_search(holdout, [20], [0.01, 0.1], FactorSettings(iterations=1))
