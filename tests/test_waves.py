@@ -31,3 +31,9 @@ def test_waves_do_not_change_a_warm_start(spark):
         return adapt_movie_vectors(ratings, stored, iterations=2)
 
     assert_same_in_waves(spark, fit)
+
+
+@pytest.mark.side_by_side
+def test_waves_do_not_change_an_implicit_fit(spark):
+    settings = FactorSettings(rank=4, iterations=2, confidence=10.0)
+    assert_same_in_waves(spark, lambda ratings: fit_factors(ratings, settings))
