@@ -37,3 +37,12 @@ def test_waves_do_not_change_a_warm_start(spark):
 def test_waves_do_not_change_an_implicit_fit(spark):
     settings = FactorSettings(rank=4, iterations=2, confidence=10.0)
     assert_same_in_waves(spark, lambda ratings: fit_factors(ratings, settings))
+
+
+@pytest.mark.side_by_side
+def test_waves_do_not_change_the_models_of_groups(spark):
+    def fit(ratings):
+        grouped = ratings.withColumn("cluster_id", ratings["movie_id"] % 3)
+        return fit_factors(grouped, FactorSettings(rank=4, iterations=2), ["cluster_id"])
+
+    assert_same_in_waves(spark, fit)
