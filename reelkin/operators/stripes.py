@@ -3,7 +3,8 @@
 A basket is usually one user's ratings. A stripe is one row per movie and basket that carries the
 basket's higher-numbered movies as an array. Stripes are shuffled by movie, so every pair is
 complete in the task that expands it. A co-occurrence crosses that one exchange as an array entry,
-not as a row. It then goes straight into a hash aggregate, which is filtered before anything moves.
+not as a row, and mostly in four bytes; see :mod:`reelkin.operators.packing`. It then goes straight
+into a hash aggregate, which is filtered before anything moves.
 
 Neither kind of hot key ends up in one task. A large basket is cut into chunks whose combinations
 are spread over the cluster. A movie with many stripes, or long ones, has them spread over shards,
@@ -16,12 +17,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelkin.operators.packing import ARRAYS, Packing, cells_above, entries, is_above
 from reelkin.operators.pair_rows import PAIR
 from reelkin.scaling.concurrency import run_concurrently
 from reelkin.scaling.limits import Limits
 from reelkin.scaling.sizing import keep_likely_matching, pair_task_count
 from reelkin.scaling.skew import KeySplit, sample_for_sizes
-from reelkin.sources.scratch import checkpoint
+from reelkin.sources.scratch import lean_checkpoint
 
 # Cutting stripes is this many times cheaper per pair than aggregating them.
 _CUTTING_SPEEDUP = 4
@@ -37,18 +39,20 @@ class Stripes:
     cells: DataFrame
     baskets: KeySplit
     movies: KeySplit
+    packing: Packing
 
     @classmethod
     def of(cls, cells: DataFrame, basket: Sequence[str]) -> "Stripes":
-        """Measure the cells. This reads their keys, so store them first if they are costly."""
+        """Measure the cells. This reads them, so store them first if they are costly."""
         spark = cells.sparkSession
         chunk_rows = Limits.of(spark).chunk_rows
-        baskets, movies = run_concurrently(
+        baskets, movies, packing = run_concurrently(
             spark,
             lambda: KeySplit.measure(cells, basket, ["movie_id"], chunk_rows, "_chunk"),
             lambda: _split_by_work(cells, basket),
+            lambda: Packing.of(cells, basket),
         )
-        return cls(cells, baskets, movies)
+        return cls(cells, baskets, movies, packing)
 
     def aggregate(self, aggregates: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
         """Aggregate per ``movie_a`` < ``movie_b``, and per value of the basket columns ``by``."""
@@ -57,7 +61,7 @@ class Stripes:
         def expand(stripes: DataFrame, placement: Sequence[str]) -> DataFrame:
             # Sorting keeps the aggregate's working set to one movie's partners at a time.
             placed = stripes.repartition(tasks, *placement).sortWithinPartitions("movie_a")
-            return _expanded(placed).groupBy(*by, *PAIR).agg(*aggregates)
+            return self._expanded(placed).groupBy(*by, *PAIR).agg(*aggregates)
 
         return self.movies.branch(
             self._cut(read_twice=self.movies.hot is not None),
@@ -67,34 +71,43 @@ class Stripes:
 
     def co_occurrences_of(self, few_pairs: DataFrame) -> DataFrame:
         """The co-occurrences of pairs that are known to fit a broadcast; no stripe moves."""
-        return _expanded(self._cut(read_twice=False)).join(F.broadcast(few_pairs), PAIR, "semi")
+        formed = self._expanded(self._cut(read_twice=False))
+        return formed.join(F.broadcast(few_pairs), PAIR, "semi")
 
     def co_occurrences_around(self, pairs: DataFrame) -> DataFrame:
         """The co-occurrences of any number of stored pairs, and of some others; no stripe moves."""
-        return keep_likely_matching(_expanded(self._cut(read_twice=False, speedup=1)), pairs)
+        return keep_likely_matching(self._expanded(self._cut(read_twice=False, speedup=1)), pairs)
 
     def _tasks(self, speedup: int) -> int:
         return pair_task_count(self.cells.sparkSession, self.baskets.n_pairs / speedup)
 
     def _cut(self, read_twice: bool, speedup: int = _CUTTING_SPEEDUP) -> DataFrame:
-        """Each cell as ``*_a`` columns, with higher movies of its basket as ``partners``."""
+        """Each cell as ``*_a`` columns, with higher movies of its basket as a packed list."""
         baskets, tasks = self.baskets, self._tasks(speedup)
-        values = ["movie", *self.cells.drop(*baskets.keys, "movie_id").columns]
-        entry = F.struct(*(F.col(name).alias(f"{name}_b") for name in values))
-        chunks = (
-            baskets.scatter(self.cells)
-            .withColumnRenamed("movie_id", "movie")
-            .repartition(tasks, *baskets.group_columns)
-            .groupBy(*baskets.group_columns)
-            .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        )
+        chunks = self.packing.lists(baskets.scatter(self.cells), baskets.group_columns, tasks)
         if read_twice or baskets.hot is not None:
-            chunks = checkpoint(chunks)
-        stripes = _stripes_within_chunks(chunks, baskets)
+            chunks = lean_checkpoint(chunks)
+        listed = chunks.select("*", F.posexplode_outer(entries()).alias("position", "own"))
+        stripes = self._stripes(listed, F.col("position"))
         if baskets.hot is not None:
-            stripes = stripes.unionByName(_stripes_across_chunks(chunks, baskets, tasks))
-        own = (F.col(f"own.{name}_b").alias(f"{name}_a") for name in values)
-        return stripes.select(*baskets.keys, *own, "partners")
+            stripes = stripes.unionByName(self._stripes(_across_chunks(chunks, baskets, tasks)))
+        return stripes
+
+    def _stripes(self, listed: DataFrame, position: Column | None = None) -> DataFrame:
+        """Cut the list in each row down to the movies above that of the entry ``own``."""
+        own = self.packing.unpack("a", *(F.col("own")[name] for name in ARRAYS))
+        movie, values = F.col("movie_a"), (f"{name}_a" for name in self.packing.common)
+        return (
+            listed.select("*", *own)
+            .where(is_above(F.col("highest"), movie))
+            .select(*self.baskets.keys, movie, *values, *cells_above(movie, position))
+        )
+
+    def _expanded(self, stripes: DataFrame) -> DataFrame:
+        own = stripes.drop(*ARRAYS).columns
+        # No stripe is empty. The outer form keeps Spark from building each one twice to check that.
+        packed = stripes.select(*own, F.inline_outer(entries()))
+        return packed.select(*own, *self.packing.unpack("b", *map(F.col, ARRAYS)))
 
 
 def _split_by_work(cells: DataFrame, basket: Sequence[str]) -> KeySplit:
@@ -116,32 +129,16 @@ def _split_by_work(cells: DataFrame, basket: Sequence[str]) -> KeySplit:
     return KeySplit.of_sizes(sizes, stride, ["movie_a"], basket)
 
 
-def _expanded(stripes: DataFrame) -> DataFrame:
-    # No stripe is empty. The outer form keeps Spark from building each one twice to check that.
-    return stripes.select(*stripes.drop("partners").columns, F.inline_outer("partners"))
-
-
-def _stripes_within_chunks(chunks: DataFrame, baskets: KeySplit) -> DataFrame:
-    n_higher = F.size("entries") - F.col("position") - 1
-    higher = F.slice("entries", F.col("position") + 2, n_higher)
-    return (
-        chunks.select("*", F.posexplode("entries").alias("position", "own"))
-        .where(n_higher > 0)
-        .select(*baskets.keys, "own", higher.alias("partners"))
-    )
-
-
-def _stripes_across_chunks(chunks: DataFrame, baskets: KeySplit, tasks: int) -> DataFrame:
+def _across_chunks(chunks: DataFrame, baskets: KeySplit, tasks: int) -> DataFrame:
+    """Each entry of a large basket, as ``own``, beside the list of each of its other chunks."""
     tile = [*baskets.keys, baskets.shard, "_other_chunk"]
     large = baskets.hot_rows(chunks)
-    others = large.withColumnsRenamed({baskets.shard: "_other_chunk", "entries": "others"})
-    rows = replace(baskets, shard="_other_chunk").replicate(large).repartition(tasks, *tile)
+    owners = large.select(*baskets.group_columns, entries().alias("entries"))
+    others = large.withColumnRenamed(baskets.shard, "_other_chunk")
+    rows = replace(baskets, shard="_other_chunk").replicate(owners).repartition(tasks, *tile)
     columns = baskets.replicate(others).repartition(tasks, *tile)
-    higher = F.filter("others", lambda other: other["movie_b"] > F.col("own.movie_b"))
     return (
         rows.join(columns.hint("merge"), tile)
         .where(F.col(baskets.shard) != F.col("_other_chunk"))
-        .select(*baskets.keys, "others", F.explode("entries").alias("own"))
-        .where(F.col("own.movie_b") < F.element_at("others", -1)["movie_b"])
-        .select(*baskets.keys, "own", higher.alias("partners"))
+        .withColumn("own", F.explode_outer("entries"))
     )
