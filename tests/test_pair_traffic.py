@@ -50,3 +50,7 @@ def test_extreme_ids_and_rare_ratings_survive_packing(spark, chunk_rows):
     ]
     ratings = make_table(limited_session(spark, chunk_rows=chunk_rows), "ratings", rows)
     assert_rows(pair_stats(ratings), [row[:-1] for row in brute_force(rows)])
+
+
+def test_the_further_values_of_a_correlation_do_not_travel_with_every_co_rating(spark):
+    assert bytes_per_co_rating(spark, pearson_pairs) < 5
