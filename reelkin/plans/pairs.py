@@ -16,7 +16,12 @@ def all_pair_similarities(
     """Store the co-rater cosine of every co-rated pair, with the sums behind it."""
     run = Run(spark, output, "all_pair_similarities")
     ratings = run.read_input(data_dir, "ratings")
-    return run.table("similarities", lambda: similarity.pair_cosine(similarity.pair_stats(ratings)))
+
+    def build() -> DataFrame:
+        return similarity.pair_cosine(similarity.pair_stats(ratings))
+
+    # The table is several times the size of the ratings, so it is worth a stronger codec.
+    return run.table("similarities", build, compression="zstd")
 
 
 def pair_sums(spark: SparkSession, data_dir: str) -> DataFrame:

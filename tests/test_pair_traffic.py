@@ -54,3 +54,10 @@ def test_extreme_ids_and_rare_ratings_survive_packing(spark, chunk_rows):
 
 def test_the_further_values_of_a_correlation_do_not_travel_with_every_co_rating(spark):
     assert bytes_per_co_rating(spark, pearson_pairs) < 5
+
+
+def test_the_table_of_all_pairs_is_stored_with_a_strong_codec(spark, tmp_path):
+    pq.write_table(to_arrow("ratings", TOY_ROWS), tmp_path / "ratings.parquet")
+    stored = all_pair_similarities(spark, str(tmp_path))
+    assert {name.split(".")[-2] for name in stored.inputFiles()} == {"zstd"}
+    assert_rows(stored, brute_force(TOY_ROWS))
