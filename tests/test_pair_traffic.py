@@ -61,3 +61,16 @@ def test_the_table_of_all_pairs_is_stored_with_a_strong_codec(spark, tmp_path):
     stored = all_pair_similarities(spark, str(tmp_path))
     assert {name.split(".")[-2] for name in stored.inputFiles()} == {"zstd"}
     assert_rows(stored, brute_force(TOY_ROWS))
+
+
+def test_predictions_from_a_long_list_of_pairs_shuffle_no_partial_sums(spark):
+    def predict(session):
+        cases = session.range(100).selectExpr("id AS user_id", "997 * id AS movie_id")
+        return predict_by_cosine(make_table(session, "ratings", long_histories(1000)), cases)
+
+    before = scratch_files(spark)
+    found = predict(limited_session(spark, broadcast_bytes=32))
+    assert bytes_added(spark, before) < 8 * N_CO_RATINGS
+    expected = as_tuples(predict(spark))
+    assert any(n_used for *_, n_used in expected)
+    assert_rows(found, expected)
