@@ -46,3 +46,18 @@ def test_waves_do_not_change_the_models_of_groups(spark):
         return fit_factors(grouped, FactorSettings(rank=4, iterations=2), ["cluster_id"])
 
     assert_same_in_waves(spark, fit)
+
+
+def test_a_task_holds_each_vector_once_however_many_blocks_need_it():
+    keys, n_blocks = 8 * np.arange(1, 30_001), 8
+    own = pa.table({"key": keys, "n": 0 * keys + n_blocks, "lot": keys})
+    key, other = np.repeat(keys, n_blocks), np.tile(np.arange(1, n_blocks + 1), len(keys))
+    cells = pa.table({"key": key, "other": other, "n": 0 * key + 1, "total": 0 * key + 3.0})
+    block = Block.of(pa.concat_tables([own, cells], promote_options="default"), n_blocks)
+    step = HalfStep(n_blocks, rank=20, regularisation=0.01, confidence=None)
+    outbox = replace(step, defers=True).start(block, seed=1)
+    assert outbox.nbytes < 1.25 * len(keys) * 20 * 8
+
+    due = pa.Table.from_batches(messages_for(outbox.to_batches(), range(5, 8, 8), rank=20))
+    assert set(due["block"].to_pylist()) == {5}
+    assert np.array_equal(_gather(due, keys, 20), _gather(step.start(block, seed=1), keys, 20))
