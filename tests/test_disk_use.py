@@ -36,6 +36,28 @@ def bytes_added(spark, before):
     return sum(size for path, size in scratch_files(spark).items() if path not in before)
 
 
+def peak_bytes(spark, job):
+    """The most that a job has added at the end of any of its lean checkpoints."""
+    before, sizes, store = scratch_files(spark), [], scratch.checkpoint
+
+    def store_and_measure(rows):
+        stored = store(rows)
+        sizes.append(bytes_added(spark, before))
+        return stored
+
+    with mock.patch.object(scratch, "checkpoint", store_and_measure):
+        job()
+    return max(sizes)
+
+
+@pytest.fixture
+def ratings_in_waves(spark):
+    rows = limited_session(spark, ratings_per_block=600).range(6000)
+    return rows.selectExpr(
+        "id div 3 AS user_id", "pmod(hash(id), 499) AS movie_id", "id % 7 + 1d AS rating"
+    )
+
+
 @pytest.fixture
 def ratings(spark):
     rows = limited_session(spark, ratings_per_block=3000).range(6000)
@@ -120,3 +142,16 @@ def test_placed_ratings_are_stored_only_in_their_blocks(spark, ratings):
     checkpoints = {path.parent for path in added if path.name.startswith("part-")}
     # One more checkpoint names the users and movies.
     assert len(checkpoints) == len(matrix.blocks) + 1
+
+
+def test_a_warm_start_never_has_two_copies_of_the_user_vectors(spark, ratings_in_waves):
+    vectors = [*enumerate(np.random.default_rng(0).normal(size=(499, 20)))]
+    stored = make_table(ratings_in_waves.sparkSession, "movie_vectors", vectors)
+    with RatingMatrix(ratings_in_waves) as matrix:
+        peak = peak_bytes(spark, lambda: matrix.fit(FactorSettings(iterations=1), stored))
+    assert peak < 2 * MODEL_BYTES
+
+
+def test_a_placed_rating_takes_a_few_bytes(ratings):
+    with RatingMatrix(ratings) as matrix:
+        assert sum(side.toArrow()["data"].nbytes for side in matrix.blocks.values()) < 16 * 6000
