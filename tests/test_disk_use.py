@@ -155,3 +155,14 @@ def test_a_warm_start_never_has_two_copies_of_the_user_vectors(spark, ratings_in
 def test_a_placed_rating_takes_a_few_bytes(ratings):
     with RatingMatrix(ratings) as matrix:
         assert sum(side.toArrow()["data"].nbytes for side in matrix.blocks.values()) < 16 * 6000
+
+
+def test_a_closed_matrix_keeps_only_the_names_of_its_users_and_movies(spark, ratings):
+    before = scratch_files(spark)
+    matrix = RatingMatrix(ratings)
+    placed = scratch_files(spark)
+    with matrix:
+        assert bytes_added(spark, placed) > 0
+    assert bytes_added(spark, placed) < 1000
+    left = scratch_files(spark).keys() - before.keys()
+    assert len({path.parent for path in left if path.name.startswith("part-")}) == 1
