@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from reelkin.models.baseline import fit_baseline
-from reelkin.models.factors import FactorSettings, RatingMatrix, fold_in_users
+from reelkin.models.factors import FactorSettings, RatingMatrix, fit_factors, fold_in_users
 from reelkin.models.selection import grid_search
 from reelkin.operators.ratings import Holdout
 from reelkin.search.index import VectorIndex
@@ -166,3 +166,11 @@ def test_a_closed_matrix_keeps_only_the_names_of_its_users_and_movies(spark, rat
     assert bytes_added(spark, placed) < 1000
     left = scratch_files(spark).keys() - before.keys()
     assert len({path.parent for path in left if path.name.startswith("part-")}) == 1
+
+
+def test_a_model_fitted_in_waves_is_read_without_a_shuffle(spark, ratings_in_waves):
+    before = scratch_files(spark)
+    fitted = fit_factors(ratings_in_waves, FactorSettings(iterations=1))
+    assert "Exchange" not in executed_plan(fitted)
+    assert bytes_added(spark, before) < 1.4 * MODEL_BYTES
+    assert fitted.count() == 2000 + 499
