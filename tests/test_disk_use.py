@@ -174,3 +174,15 @@ def test_a_model_fitted_in_waves_is_read_without_a_shuffle(spark, ratings_in_wav
     assert "Exchange" not in executed_plan(fitted)
     assert bytes_added(spark, before) < 1.4 * MODEL_BYTES
     assert fitted.count() == 2000 + 499
+
+
+def test_a_search_for_many_queries_leaves_no_copy_of_them(spark):
+    session = limited_session(spark, tile_vectors=128, cell_vectors=32)
+    vectors = np.random.default_rng(0).normal(size=(3000, 20))
+    rows = make_table(session, "query_id bigint, vector array<double>", [*enumerate(vectors)])
+    index = VectorIndex.for_exact_search(rows.where("query_id < 600").toDF("match_id", "vector"))
+    before = scratch_files(spark)
+    found = index.search(rows, 2, places=None)
+    assert bytes_added(spark, before) < 0.5 * vectors.nbytes
+    best = np.argsort(-vectors @ vectors[:600].T)[:, :2]
+    assert [row.match_id for row in sorted(found.collect())] == best.ravel().tolist()
