@@ -7,6 +7,7 @@ from unittest import mock
 import numpy as np
 import pytest
 
+from reelkin.models import selection
 from reelkin.models.baseline import fit_baseline
 from reelkin.models.factors import FactorSettings, RatingMatrix, fit_factors, fold_in_users
 from reelkin.models.selection import grid_search
@@ -186,3 +187,16 @@ def test_a_search_for_many_queries_leaves_no_copy_of_them(spark):
     assert bytes_added(spark, before) < 0.5 * vectors.nbytes
     best = np.argsort(-vectors @ vectors[:600].T)[:, :2]
     assert [row.match_id for row in sorted(found.collect())] == best.ravel().tolist()
+
+
+def test_lists_are_compared_after_the_user_vectors_have_left_the_disk(spark, ratings):
+    before, sizes = scratch_files(spark), []
+
+    def measure_instead_of_searching(movies, k, recall):
+        sizes.append(bytes_added(spark, before))
+        return movies.selectExpr("movie_id", "0L AS neighbour_id")
+
+    with mock.patch.object(selection, "nearest_movies", measure_instead_of_searching):
+        found = selection.neighbour_stability(ratings, 2, settings=FactorSettings(iterations=1))
+    assert max(sizes) < 0.75 * MODEL_BYTES
+    assert found.count() == 499
