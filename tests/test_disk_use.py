@@ -12,8 +12,9 @@ from reelkin.models.baseline import fit_baseline
 from reelkin.models.factors import FactorSettings, RatingMatrix, fit_factors, fold_in_users
 from reelkin.models.selection import grid_search
 from reelkin.operators.ratings import Holdout
+from reelkin.plans import factors
 from reelkin.search.index import VectorIndex
-from reelkin.sources import scratch
+from reelkin.sources import runs, scratch
 from reelkin.sources.scratch import checkpoint_root
 from tests.building import executed_plan, limited_session, make_table
 
@@ -200,3 +201,19 @@ def test_lists_are_compared_after_the_user_vectors_have_left_the_disk(spark, rat
         found = selection.neighbour_stability(ratings, 2, settings=FactorSettings(iterations=1))
     assert max(sizes) < 0.75 * MODEL_BYTES
     assert found.count() == 499
+
+
+def test_neighbours_are_searched_beside_one_scratch_copy_of_the_model(ratings_in_waves, tmp_path):
+    session, plans, store = ratings_in_waves.sparkSession, [], runs.write_table
+    ratings = ratings_in_waves.withColumn("movie_id", ratings_in_waves["movie_id"].cast("bigint"))
+    ratings.write.parquet(f"{tmp_path}/ratings.parquet")
+
+    def store_and_explain(rows, *arguments, **options):
+        plans.append(executed_plan(rows))
+        return store(rows, *arguments, **options)
+
+    with mock.patch.object(runs, "write_table", store_and_explain):
+        model = FactorSettings(iterations=1)
+        found = factors.factor_neighbours_all_movies(session, str(tmp_path), model=model, recall=1)
+    assert "Exchange" not in plans[0]
+    assert found.count() == 499
