@@ -9,7 +9,13 @@ import pytest
 
 from reelkin.models import selection
 from reelkin.models.baseline import fit_baseline
-from reelkin.models.factors import FactorSettings, RatingMatrix, fit_factors, fold_in_users
+from reelkin.models.factors import (
+    FactorSettings,
+    RatingMatrix,
+    fit_factors,
+    fit_implicit_factors,
+    fold_in_users,
+)
 from reelkin.models.selection import grid_search
 from reelkin.operators.ratings import Holdout
 from reelkin.plans import factors
@@ -217,3 +223,11 @@ def test_neighbours_are_searched_beside_one_scratch_copy_of_the_model(ratings_in
         found = factors.factor_neighbours_all_movies(session, str(tmp_path), model=model, recall=1)
     assert "Exchange" not in plans[0]
     assert found.count() == 499
+
+
+def test_an_implicit_fit_keeps_no_copy_of_its_distinct_cells(spark):
+    ratings = spark.range(60_000).selectExpr("id % 307 AS user_id", "id % 211 AS movie_id")
+    before = scratch_files(spark)
+    fitted = fit_implicit_factors(ratings, FactorSettings(rank=2, iterations=1, confidence=10.0))
+    assert bytes_added(spark, before) < 2 * 60_000
+    assert fitted.count() == 307 + 211
