@@ -17,7 +17,7 @@ from reelkin.models.factors import (
     fold_in_users,
 )
 from reelkin.models.selection import grid_search
-from reelkin.operators.ratings import Holdout
+from reelkin.operators.ratings import Holdout, hold_out_latest
 from reelkin.plans import factors
 from reelkin.search.index import VectorIndex
 from reelkin.sources import runs, scratch
@@ -231,3 +231,12 @@ def test_an_implicit_fit_keeps_no_copy_of_its_distinct_cells(spark):
     fitted = fit_implicit_factors(ratings, FactorSettings(rank=2, iterations=1, confidence=10.0))
     assert bytes_added(spark, before) < 2 * 60_000
     assert fitted.count() == 307 + 211
+
+
+def test_a_large_holdout_does_not_shuffle_the_ratings_for_every_use(strained):
+    rows = [(user, movie, 3.0) for user in range(8) for movie in range(user)]
+    training, test = hold_out_latest(make_table(strained, "ratings", [*rows, (7, 6, 1.0)]))
+    assert "Exchange" not in executed_plan(training)
+    held = [(5, 4, 3.0), (6, 5, 3.0), (7, 6, 1.0), (7, 6, 3.0)]
+    assert sorted(map(tuple, test.collect())) == held
+    assert sorted(map(tuple, training.collect())) == [row for row in rows if row not in held]
