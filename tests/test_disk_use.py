@@ -240,3 +240,10 @@ def test_a_large_holdout_does_not_shuffle_the_ratings_for_every_use(strained):
     held = [(5, 4, 3.0), (6, 5, 3.0), (7, 6, 1.0), (7, 6, 3.0)]
     assert sorted(map(tuple, test.collect())) == held
     assert sorted(map(tuple, training.collect())) == [row for row in rows if row not in held]
+
+
+def test_the_models_of_groups_are_read_without_a_shuffle(ratings_in_waves):
+    grouped = ratings_in_waves.withColumn("cluster_id", ratings_in_waves["movie_id"] % 3)
+    fitted = fit_factors(grouped, FactorSettings(iterations=1), ["cluster_id"])
+    assert "Exchange" not in executed_plan(fitted)
+    assert fitted.count() == grouped.select("cluster_id", "user_id").distinct().count() + 499
