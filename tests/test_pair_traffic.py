@@ -1,9 +1,13 @@
 """Co-ratings travel in few bytes, and lose nothing by it."""
 
+from unittest import mock
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from reelkin.operators import evaluation
+from reelkin.operators.ratings import Holdout
 from reelkin.operators.recommend import predict_by_cosine
 from reelkin.operators.similarity import pair_stats, pearson_pairs
 from reelkin.plans.pairs import all_pair_similarities
@@ -74,3 +78,14 @@ def test_predictions_from_a_long_list_of_pairs_shuffle_no_partial_sums(spark):
     expected = as_tuples(predict(spark))
     assert any(n_used for *_, n_used in expected)
     assert_rows(found, expected)
+
+
+def test_neighbour_lists_travel_only_to_users_who_can_have_a_hit(table):
+    training = [(user, movie, 4.0) for user in range(5) for movie in (1, 2)]
+    training += [(user, 1, 4.0) for user in range(10, 30)]
+    test = [(user, 2 if user == 10 else 3, 4.0) for user in range(10, 30)]
+    scoring = mock.Mock(wraps=evaluation.recommend_from_neighbours)
+    with mock.patch.object(evaluation, "recommend_from_neighbours", scoring):
+        rates = evaluation.hit_rates(Holdout(table("ratings", training), table("ratings", test)))
+    assert {row.user_id for row in scoring.call_args.args[0].collect()} == {10}
+    assert_rows(rates, [("neighbours", 20, 1, 0.05), ("popular", 20, 1, 0.05)])
