@@ -10,7 +10,7 @@ from reelkin.operators.catalog import genre_appearances, movie_genres, vocabular
 from reelkin.operators.pair_rows import attach_to_both, both_directions
 from reelkin.operators.ranking import best_first, top_k_per
 from reelkin.operators.ratings import CELL, rated_links
-from reelkin.operators.similarity import pair_similarities
+from reelkin.operators.similarity import Ratings, pair_similarities
 from reelkin.scaling.ordering import number_rows, with_next
 from reelkin.scaling.sizing import as_lookup
 from reelkin.search.index import VectorIndex
@@ -28,7 +28,7 @@ def neighbours_from_pairs(similarities: DataFrame, k: int = LIST_LENGTH) -> Data
 
 
 def co_rater_neighbours(
-    ratings: DataFrame, k: int = LIST_LENGTH, min_common: int = MIN_COMMON
+    ratings: Ratings, k: int = LIST_LENGTH, min_common: int = MIN_COMMON
 ) -> DataFrame:
     """Each movie's ``k`` best well-supported partners by co-rater cosine."""
     return neighbours_from_pairs(pair_similarities(ratings, min_common), k)

@@ -1,7 +1,9 @@
 """Similarity of movie pairs, judged by the users who rated both movies."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import cache, partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +12,16 @@ from reelkin.defaults import MIN_COMMON, SHRINKAGE
 from reelkin.functions.scalars import rounded
 from reelkin.operators.cooccurrence import CoRatings, Statistic
 from reelkin.operators.pair_rows import PAIR, attach_to_both
-from reelkin.operators.ratings import CELL, count_users, finite_ratings, rating_cells
+from reelkin.operators.ratings import (
+    CELL,
+    CELL_VALUES,
+    count_users,
+    finite_ratings,
+    rating_cells,
+    single_cells,
+)
 from reelkin.scaling.sizing import as_lookup
-from reelkin.sources.scratch import checkpoint
+from reelkin.sources.scratch import checkpoint, lean_checkpoint
 
 SUMS = ["n_common", "dot", "sq_a", "sq_b"]
 
@@ -53,8 +62,54 @@ def cosine_statistics() -> dict[str, Statistic]:
     return {name: (F.sum, term) for name, term in pair_terms().items()}
 
 
-def pair_stats(ratings: DataFrame, min_common: int = 1, within: Sequence[str] = ()) -> DataFrame:
+@dataclass(frozen=True)
+class RatingVersion:
+    """One of several rating tables that are paired together; see :func:`rating_versions`."""
+
+    prefix: str
+    joint_stats: Callable[..., DataFrame]
+
+    def stats(self, min_common: int, within: Sequence[str]) -> DataFrame:
+        """This version's :func:`pair_stats`."""
+        sums = (F.col(self.prefix + name).alias(name) for name in SUMS)
+        own = self.joint_stats(min_common, *within).select(*within, *PAIR, *sums)
+        return own.where(F.col("n_common") >= max(1, min_common))
+
+
+Ratings = DataFrame | RatingVersion
+
+
+def rating_versions(*tables: DataFrame) -> list[RatingVersion]:
+    """Tables with mostly the same ratings, whose common co-ratings are then shuffled only once."""
+    prefixed = {f"v{number}_": table for number, table in enumerate(tables)}
+    joint_stats = cache(partial(_joint_stats, prefixed))
+    return [RatingVersion(prefix, joint_stats) for prefix in prefixed]
+
+
+def _joint_stats(tables: Mapping[str, DataFrame], min_common: int, *within: str) -> DataFrame:
+    """Each table's :data:`SUMS` under its prefix, for the pairs that any of them may support."""
+    keys, rows, statistics = [*CELL, *within], [], {}
+    for prefix, table in tables.items():
+        rows.append(single_cells(table, *within).toDF(*keys, *(prefix + n for n in CELL_VALUES)))
+        terms = pair_terms(prefix)
+        for name, term in terms.items():
+            statistics[prefix + name] = F.sum, F.when(terms["n_common"] > 0, term)
+    values = [prefix + name for prefix in tables for name in CELL_VALUES]
+    cells = (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), rows)
+        .groupBy(*keys)
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in values))
+        .withColumn("n", F.greatest(F.lit(0), *(f"{prefix}n" for prefix in tables)))
+    )
+    # With each cell's highest count, no table gives a pair more support than this.
+    statistics["n_common"] = F.sum, pair_terms()["n_common"]
+    return lean_checkpoint(CoRatings(cells, statistics, within).supported_pairs(min_common))
+
+
+def pair_stats(ratings: Ratings, min_common: int = 1, within: Sequence[str] = ()) -> DataFrame:
     """The :data:`SUMS` of pairs with enough support; rows pair only if they agree in ``within``."""
+    if isinstance(ratings, RatingVersion):
+        return ratings.stats(min_common, within)
     cells = rating_cells(ratings, *within)
     return CoRatings(cells, cosine_statistics(), within).supported_pairs(min_common)
 
@@ -74,7 +129,7 @@ def pair_cosine(stats: DataFrame) -> DataFrame:
 
 
 def pair_similarities(
-    ratings: DataFrame, min_common: int = 1, within: Sequence[str] = ()
+    ratings: Ratings, min_common: int = 1, within: Sequence[str] = ()
 ) -> DataFrame:
     """``n_common`` and ``cosine`` of the pairs that have enough support and a defined cosine."""
     scored = pair_cosine(pair_stats(ratings, min_common, within))

@@ -15,6 +15,7 @@ from reelkin.operators.changes import ratings_after
 from reelkin.operators.evaluation import list_churn
 from reelkin.operators.neighbours import co_rater_neighbours
 from reelkin.operators.ranking import as_arrays
+from reelkin.operators.similarity import rating_versions
 from reelkin.scaling.concurrency import run_concurrently
 from reelkin.scaling.sizing import as_lookup
 from reelkin.sources.folders import fingerprint
@@ -104,7 +105,8 @@ def neighbour_list_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the rating feed would change each movie's list, as a check before publishing."""
     ratings, events = read_tables(spark, data_dir, "ratings", "rating_events")
     updated = ratings_after(ratings, checkpoint(events.distinct()))
-    return list_churn(co_rater_neighbours(ratings), co_rater_neighbours(updated))
+    before, after = rating_versions(ratings, updated)
+    return list_churn(co_rater_neighbours(before), co_rater_neighbours(after))
 
 
 def _current_ratings(spark: SparkSession, data_dir: str, folder: str | None) -> CurrentRatings:

@@ -9,11 +9,11 @@ import pytest
 from reelkin.operators import evaluation
 from reelkin.operators.ratings import Holdout
 from reelkin.operators.recommend import predict_by_cosine
-from reelkin.operators.similarity import pair_stats, pearson_pairs
+from reelkin.operators.similarity import pair_stats, pearson_pairs, rating_versions
 from reelkin.plans.pairs import all_pair_similarities
 from tests.building import limited_session, make_table, to_arrow
 from tests.comparing import as_tuples, assert_rows
-from tests.test_disk_use import bytes_added, scratch_files
+from tests.test_disk_use import bytes_added, peak_bytes, scratch_files
 from tests.test_similarity import TOY_ROWS, brute_force
 
 N_CO_RATINGS = 100 * (100 * 99 // 2)
@@ -89,3 +89,19 @@ def test_neighbour_lists_travel_only_to_users_who_can_have_a_hit(table):
         rates = evaluation.hit_rates(Holdout(table("ratings", training), table("ratings", test)))
     assert {row.user_id for row in scoring.call_args.args[0].collect()} == {10}
     assert_rows(rates, [("neighbours", 20, 1, 0.05), ("popular", 20, 1, 0.05)])
+
+
+def test_two_versions_of_the_ratings_share_one_shuffle_of_their_co_ratings(spark):
+    session, rows = limited_session(spark, pairs_per_task=12_000), long_histories(2000)
+    versions = rating_versions(*(make_table(session, "ratings", own) for own in (rows, rows[50:])))
+    peak = peak_bytes(spark, lambda: [pair_stats(version, 5) for version in versions])
+    assert peak < 5 * N_CO_RATINGS
+
+
+@pytest.mark.parametrize("min_common", [1, 3])
+def test_each_version_keeps_its_own_sums(either_session, min_common):
+    tables = TOY_ROWS, [*TOY_ROWS[2:], TOY_ROWS[5], (9, 101, 2.0), (9, 102, 0.0)]
+    versions = rating_versions(*(make_table(either_session, "ratings", rows) for rows in tables))
+    for version, rows in zip(versions, tables, strict=True):
+        expected = [row[:-1] for row in brute_force(rows) if row[2] >= min_common]
+        assert_rows(pair_stats(version, min_common), expected)
