@@ -6,7 +6,7 @@ cells are looked up for those pairs instead of being paired. The results are the
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +57,10 @@ class CoRatings:
         """Every pair with a co-rater."""
         return self._pair_up(Stripes.of(self.cells, self._basket))
 
+    def all_pairs_both_ways(self) -> DataFrame:
+        """Like :meth:`all_pairs` in either order, with an ordinary ``movie_a`` in a single task."""
+        return self._pair_up(replace(Stripes.of(self.cells, self._basket), both_ways=True))
+
     def supported_pairs(self, min_common: int) -> DataFrame:
         """The pairs whose statistic ``n_common``, the sum of ``n_a * n_b``, reaches a minimum."""
         stripes = Stripes.of(self.cells, self._basket)

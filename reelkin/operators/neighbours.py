@@ -7,10 +7,10 @@ from reelkin.defaults import LIST_LENGTH, MIN_COMMON, SHRINKAGE
 from reelkin.functions.genres import MASK_BITS, genre_cosine, genre_mask, mask_cosine, multi_hot
 from reelkin.functions.vectors import dot, unit_vector
 from reelkin.operators.catalog import genre_appearances, movie_genres, vocabulary_of
-from reelkin.operators.pair_rows import attach_to_both, both_directions
+from reelkin.operators.pair_rows import LINK, PAIR, MovieBundles, attach_to_both, both_directions
 from reelkin.operators.ranking import best_first, top_k_per
 from reelkin.operators.ratings import CELL, rated_links
-from reelkin.operators.similarity import Ratings, pair_similarities
+from reelkin.operators.similarity import Ratings, pair_similarities, similarities_both_ways
 from reelkin.scaling.ordering import number_rows, with_next
 from reelkin.scaling.sizing import as_lookup
 from reelkin.search.index import VectorIndex
@@ -42,14 +42,30 @@ def neighbours_in_clusters(
     return neighbours_from_pairs(pair_similarities(labelled, min_common, ["cluster_id"]), k)
 
 
+class _GenreSets:
+    """The catalog's genres in the form that is cheapest to compare, and bundled if that fits."""
+
+    def __init__(self, movies: DataFrame) -> None:
+        sets, self._cosine = movie_genres(movies), genre_cosine
+        vocabulary = [row.genre for row in genre_appearances(movies).take(MASK_BITS + 1)]
+        if len(vocabulary) <= MASK_BITS:
+            sets = sets.withColumn("genres", genre_mask("genres", vocabulary))
+            self._cosine = mask_cosine
+        self._sets = checkpoint(sets)
+        self.bundles = MovieBundles.if_small(self._sets, "genres")
+
+    def with_cosine(self, pairs: DataFrame) -> DataFrame:
+        if self.bundles is None:
+            tagged = attach_to_both(pairs, self._sets, "left")
+        else:
+            tagged = self.bundles.attach_to_both(pairs)
+        similarity = self._cosine(F.col("genres_a"), F.col("genres_b")).alias("genre_cosine")
+        return tagged.select(*pairs.columns, similarity)
+
+
 def with_genre_cosine(pairs: DataFrame, movies: DataFrame) -> DataFrame:
     """Add the cosine of each pair's two genre sets; 0 if either is empty or not in the catalog."""
-    sets, cosine = movie_genres(movies), genre_cosine
-    vocabulary = [row.genre for row in genre_appearances(movies).take(MASK_BITS + 1)]
-    if len(vocabulary) <= MASK_BITS:
-        sets, cosine = sets.withColumn("genres", genre_mask("genres", vocabulary)), mask_cosine
-    similarity = cosine(F.col("genres_a"), F.col("genres_b")).alias("genre_cosine")
-    return attach_to_both(pairs, sets, "left").select(*pairs.columns, similarity)
+    return _GenreSets(movies).with_cosine(pairs)
 
 
 def with_vector_cosine(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -62,11 +78,20 @@ def with_vector_cosine(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
 def blend_with_genres(
     ratings: DataFrame, movies: DataFrame, k: int = LIST_LENGTH, shrinkage: float = SHRINKAGE
 ) -> DataFrame:
-    """Rank co-rated partners by their cosine, shrunk towards their genre cosine."""
+    """Rank co-rated partners by their cosine, shrunk towards their genre cosine.
+
+    A pair takes far more room than a packed co-rating. So while the genres can be broadcast, each
+    pair is summed at both of its movies, and only the best partners leave a task.
+    """
     support = F.col("n_common")
     score = (support * F.col("cosine") + shrinkage * F.col("genre_cosine")) / (support + shrinkage)
-    pairs = with_genre_cosine(pair_similarities(ratings), movies)
-    return rank_partners(pairs.withColumn("score", score), "score", k)
+    genres = _GenreSets(movies)
+    if genres.bundles is None:
+        pairs = genres.with_cosine(pair_similarities(ratings))
+        return rank_partners(pairs.withColumn("score", score), "score", k)
+    pairs = genres.with_cosine(similarities_both_ways(ratings)).withColumn("score", score)
+    links = pairs.withColumnsRenamed(dict(zip(PAIR, LINK, strict=True)))
+    return top_k_per(links, "movie_id", best_first("score", "neighbour_id"), k)
 
 
 def neighbours_by_genre(movies: DataFrame, ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:

@@ -132,7 +132,17 @@ def pair_similarities(
     ratings: Ratings, min_common: int = 1, within: Sequence[str] = ()
 ) -> DataFrame:
     """``n_common`` and ``cosine`` of the pairs that have enough support and a defined cosine."""
-    scored = pair_cosine(pair_stats(ratings, min_common, within))
+    return _defined_cosines(pair_stats(ratings, min_common, within), within)
+
+
+def similarities_both_ways(ratings: DataFrame) -> DataFrame:
+    """All :func:`pair_similarities` in either order, to be ranked where they are summed."""
+    co_ratings = CoRatings(rating_cells(ratings), cosine_statistics())
+    return _defined_cosines(co_ratings.all_pairs_both_ways())
+
+
+def _defined_cosines(stats: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    scored = pair_cosine(stats)
     return scored.where(F.col("cosine").isNotNull()).select(*within, *PAIR, "n_common", "cosine")
 
 

@@ -33,13 +33,15 @@ _CUTTING_SPEEDUP = 4
 class Stripes:
     """Cells, one row per basket and ``movie_id``, with their hot baskets and hot movies.
 
-    In a co-occurrence, a value column ``x`` of the cells appears as ``x_a`` and ``x_b``.
+    In a co-occurrence, a value column ``x`` of the cells appears as ``x_a`` and ``x_b``. With
+    ``both_ways`` a stripe carries its whole basket, and every pair comes in either order.
     """
 
     cells: DataFrame
     baskets: KeySplit
     movies: KeySplit
     packing: Packing
+    both_ways: bool = False
 
     @classmethod
     def of(cls, cells: DataFrame, basket: Sequence[str]) -> "Stripes":
@@ -79,7 +81,8 @@ class Stripes:
         return keep_likely_matching(self._expanded(self._cut(read_twice=False, speedup=1)), pairs)
 
     def _tasks(self, speedup: int) -> int:
-        return pair_task_count(self.cells.sparkSession, self.baskets.n_pairs / speedup)
+        n_pairs = self.baskets.n_pairs * (2 if self.both_ways else 1)
+        return pair_task_count(self.cells.sparkSession, n_pairs / speedup)
 
     def _cut(self, read_twice: bool, speedup: int = _CUTTING_SPEEDUP) -> DataFrame:
         """Each cell as ``*_a`` columns, with higher movies of its basket as a packed list."""
@@ -97,6 +100,8 @@ class Stripes:
         """Cut the list in each row down to the movies above that of the entry ``own``."""
         own = self.packing.unpack("a", *(F.col("own")[name] for name in ARRAYS))
         movie, values = F.col("movie_a"), (f"{name}_a" for name in self.packing.common)
+        if self.both_ways:
+            return listed.select(*self.baskets.keys, *own, *ARRAYS)
         return (
             listed.select("*", *own)
             .where(is_above(F.col("highest"), movie))
@@ -107,7 +112,8 @@ class Stripes:
         own = stripes.drop(*ARRAYS).columns
         # No stripe is empty. The outer form keeps Spark from building each one twice to check that.
         packed = stripes.select(*own, F.inline_outer(entries()))
-        return packed.select(*own, *self.packing.unpack("b", *map(F.col, ARRAYS)))
+        formed = packed.select(*own, *self.packing.unpack("b", *map(F.col, ARRAYS)))
+        return formed.where(~F.equal_null(*PAIR)) if self.both_ways else formed
 
 
 def _split_by_work(cells: DataFrame, basket: Sequence[str]) -> KeySplit:

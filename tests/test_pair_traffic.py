@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from reelkin.operators import evaluation
+from reelkin.operators.neighbours import blend_with_genres
 from reelkin.operators.ratings import Holdout
 from reelkin.operators.recommend import predict_by_cosine
 from reelkin.operators.similarity import pair_stats, pearson_pairs, rating_versions
@@ -105,3 +106,15 @@ def test_each_version_keeps_its_own_sums(either_session, min_common):
     for version, rows in zip(versions, tables, strict=True):
         expected = [row[:-1] for row in brute_force(rows) if row[2] >= min_common]
         assert_rows(pair_stats(version, min_common), expected)
+
+
+def catalog_of(session, n_movies):
+    rows = [(997 * n, None, f"kind {n % 5}|mood {n % 7}") for n in range(n_movies)]
+    return make_table(session, "movies", rows)
+
+
+def test_blending_shuffles_no_pair_that_misses_its_list(spark):
+    def blend(ratings):
+        return blend_with_genres(ratings, catalog_of(ratings.sparkSession, 2000))
+
+    assert bytes_per_co_rating(spark, blend) < 9
