@@ -15,12 +15,13 @@ from reelkin.operators.changes import ratings_after
 from reelkin.operators.evaluation import list_churn
 from reelkin.operators.neighbours import co_rater_neighbours
 from reelkin.operators.ranking import as_arrays
+from reelkin.operators.ratings import CELL
 from reelkin.operators.similarity import rating_versions
 from reelkin.scaling.concurrency import run_concurrently
 from reelkin.scaling.sizing import as_lookup
 from reelkin.sources.folders import fingerprint
 from reelkin.sources.runs import Run
-from reelkin.sources.scratch import checkpoint, scratch_folder
+from reelkin.sources.scratch import checkpoint, lean_checkpoint, scratch_folder
 from reelkin.sources.tables import read_table, read_tables, table_path
 from reelkin.sources.versioned import VersionedTable
 from reelkin.stores.anchor_history import AnchorHistory
@@ -94,7 +95,8 @@ def refresh_neighbour_lists(
     label = f"ratings-{ratings.table.version_number()}-catalog-{catalog.table.version_number()}"
     if not published.has(label):
         live = catalog.read().select("movie_id")
-        of_live = checkpoint(ratings.read().join(as_lookup(live), "movie_id", "left_semi"))
+        current = ratings.read().select(*CELL, "rating")
+        of_live = lean_checkpoint(current.join(as_lookup(live), "movie_id", "left_semi"))
         arrays = {"neighbour_ids": "neighbour_id", "cosines": "cosine"}
         lists = as_arrays(co_rater_neighbours(of_live), live, "movie_id", **arrays)
         published.publish(lists, label)

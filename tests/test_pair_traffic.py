@@ -11,6 +11,7 @@ from reelkin.operators.neighbours import blend_with_genres
 from reelkin.operators.ratings import Holdout
 from reelkin.operators.recommend import predict_by_cosine
 from reelkin.operators.similarity import pair_stats, pearson_pairs, rating_versions
+from reelkin.plans import updates
 from reelkin.plans.pairs import all_pair_similarities
 from tests.building import limited_session, make_table, to_arrow
 from tests.comparing import as_tuples, assert_rows
@@ -118,3 +119,10 @@ def test_blending_shuffles_no_pair_that_misses_its_list(spark):
         return blend_with_genres(ratings, catalog_of(ratings.sparkSession, 2000))
 
     assert bytes_per_co_rating(spark, blend) < 9
+
+
+def test_a_refresh_moves_no_times_or_event_ids_towards_its_pairs(spark, odd_data):
+    pairing = mock.Mock(wraps=updates.co_rater_neighbours)
+    with mock.patch.object(updates, "co_rater_neighbours", pairing):
+        updates.refresh_neighbour_lists(spark, odd_data)
+    assert pairing.call_args.args[0].columns == ["movie_id", "user_id", "rating"]
