@@ -7,7 +7,14 @@ from reelkin.defaults import LIST_LENGTH, MIN_COMMON, SHRINKAGE
 from reelkin.functions.genres import MASK_BITS, genre_cosine, genre_mask, mask_cosine, multi_hot
 from reelkin.functions.vectors import dot, unit_vector
 from reelkin.operators.catalog import genre_appearances, movie_genres, vocabulary_of
-from reelkin.operators.pair_rows import LINK, PAIR, MovieBundles, attach_to_both, both_directions
+from reelkin.operators.pair_rows import (
+    LINK,
+    PAIR,
+    MovieBundles,
+    attach_to_both,
+    attach_vectors,
+    both_directions,
+)
 from reelkin.operators.ranking import best_first, top_k_per
 from reelkin.operators.ratings import CELL, rated_links
 from reelkin.operators.similarity import Ratings, pair_similarities, similarities_both_ways
@@ -72,7 +79,7 @@ def with_vector_cosine(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     """Add the cosine of each pair's two ``features``; null if either is missing or unusable."""
     units = vectors.select("movie_id", unit_vector("features").alias("unit"))
     cosine = dot("unit_a", "unit_b").alias("vector_cosine")
-    return attach_to_both(pairs, units, "left").select(*pairs.columns, cosine)
+    return attach_vectors(pairs, units).select(*pairs.columns, cosine)
 
 
 def blend_with_genres(

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from reelkin.operators import evaluation
-from reelkin.operators.neighbours import blend_with_genres
+from reelkin.operators.neighbours import blend_with_genres, with_vector_cosine
 from reelkin.operators.ratings import Holdout
 from reelkin.operators.recommend import predict_by_cosine
 from reelkin.operators.similarity import pair_stats, pearson_pairs, rating_versions
@@ -126,3 +126,22 @@ def test_a_refresh_moves_no_times_or_event_ids_towards_its_pairs(spark, odd_data
     with mock.patch.object(updates, "co_rater_neighbours", pairing):
         updates.refresh_neighbour_lists(spark, odd_data)
     assert pairing.call_args.args[0].columns == ["movie_id", "user_id", "rating"]
+
+
+def widely_shuffling(spark):
+    """A session that broadcasts nothing, and spreads a shuffle as a large cluster would."""
+    session = limited_session(spark, broadcast_bytes=0)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "200")
+    return session
+
+
+def test_a_vector_is_not_shuffled_once_for_each_of_its_pairs(spark):
+    session, vectors = widely_shuffling(spark), np.random.default_rng(0).normal(size=(200, 20))
+    pairs = session.range(10_000).selectExpr("id div 100 AS movie_a", "100 + id % 100 AS movie_b")
+    before = scratch_files(spark)
+    scored = with_vector_cosine(pairs, make_table(session, "movie_vectors", [*enumerate(vectors)]))
+    cosines = [row.vector_cosine for row in sorted(scored.collect())]
+    assert bytes_added(spark, before) < 60 * 10_000
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert np.allclose(cosines, (units[:100] @ units[100:].T).ravel())
