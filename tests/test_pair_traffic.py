@@ -145,3 +145,13 @@ def test_a_vector_is_not_shuffled_once_for_each_of_its_pairs(spark):
     assert bytes_added(spark, before) < 60 * 10_000
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     assert np.allclose(cosines, (units[:100] @ units[100:].T).ravel())
+
+
+def test_methods_are_compared_without_a_shuffled_vector_per_pair(spark):
+    session, vectors = widely_shuffling(spark), np.random.default_rng(0).normal(size=(150, 100))
+    ratings = make_table(session, "ratings", [(u, m, 4.0) for u in range(5) for m in range(150)])
+    stored = make_table(session, "movie_vectors", [*enumerate(vectors)])
+    before = scratch_files(spark)
+    found = evaluation.method_agreement(ratings, stored, width=100)
+    assert bytes_added(spark, before) < 200 * (150 * 149 // 2)
+    assert [row.n_partners for row in found.collect()] == [149] * 150
