@@ -61,3 +61,13 @@ def test_a_task_holds_each_vector_once_however_many_blocks_need_it():
     due = pa.Table.from_batches(messages_for(outbox.to_batches(), range(5, 8, 8), rank=20))
     assert set(due["block"].to_pylist()) == {5}
     assert np.array_equal(_gather(due, keys, 20), _gather(step.start(block, seed=1), keys, 20))
+
+
+def test_the_sums_for_a_hot_key_travel_without_their_mirrored_half():
+    keys, hot = np.arange(1, 51), -np.arange(51, 151)
+    own = pa.table({"key": keys, "n": 0 * keys + len(hot), "lot": keys})
+    key, other = np.repeat(keys, len(hot)), np.tile(hot, len(keys))
+    cells = pa.table({"key": key, "other": other, "n": 0 * key + 1, "total": 0 * key + 3.0})
+    block = Block.of(pa.concat_tables([own, cells], promote_options="default"), 1)
+    messages = HalfStep(1, rank=20, regularisation=0.01, confidence=None).start(block, seed=1)
+    assert messages.nbytes < 0.6 * len(hot) * 20 * 21 * 8
