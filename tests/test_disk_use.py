@@ -19,6 +19,7 @@ from reelkin.models.factors import (
 from reelkin.models.selection import grid_search
 from reelkin.operators.ratings import Holdout, hold_out_latest
 from reelkin.plans import factors
+from reelkin.scaling.concurrency import run_concurrently
 from reelkin.search.index import VectorIndex
 from reelkin.sources import runs, scratch
 from reelkin.sources.scratch import checkpoint_root
@@ -247,3 +248,28 @@ def test_the_models_of_groups_are_read_without_a_shuffle(ratings_in_waves):
     fitted = fit_factors(grouped, FactorSettings(iterations=1), ["cluster_id"])
     assert "Exchange" not in executed_plan(fitted)
     assert fitted.count() == grouped.select("cluster_id", "user_id").distinct().count() + 499
+
+
+def test_neighbours_are_searched_after_the_fit_has_left_the_disk(spark, ratings_in_waves, tmp_path):
+    ratings = ratings_in_waves.withColumn("movie_id", ratings_in_waves["movie_id"].cast("bigint"))
+    ratings.write.parquet(f"{tmp_path}/ratings.parquet")
+    before, sizes, search = scratch_files(spark), [], factors.nearest_movies
+
+    def measure_and_search(*arguments, **options):
+        sizes.append(bytes_added(spark, before))
+        return search(*arguments, **options)
+
+    with mock.patch.object(factors, "nearest_movies", measure_and_search):
+        session, model = ratings.sparkSession, FactorSettings(iterations=1)
+        found = factors.factor_neighbours_all_movies(session, str(tmp_path), model=model, recall=1)
+    assert sizes[0] < 0.1 * MODEL_BYTES
+    assert found.where("size(neighbour_ids) = 10").count() == 499
+
+
+def test_a_block_removes_its_own_checkpoints_and_no_others(spark):
+    earlier, before = scratch.checkpoint(spark.range(5)), scratch_files(spark)
+    with scratch.temporary_checkpoints():
+        made = run_concurrently(spark, *[lambda: scratch.checkpoint(earlier)] * 2)
+        assert [len(rows.collect()) for rows in made] == [5, 5]
+    assert bytes_added(spark, before) == 0
+    assert earlier.count() == 5
