@@ -24,6 +24,7 @@ from reelkin.search.index import VectorIndex
 from reelkin.sources import runs, scratch
 from reelkin.sources.scratch import checkpoint_root
 from tests.building import executed_plan, limited_session, make_table
+from tests.comparing import as_tuples, assert_rows
 
 
 def scratch_files(spark):
@@ -273,3 +274,22 @@ def test_a_block_removes_its_own_checkpoints_and_no_others(spark):
         assert [len(rows.collect()) for rows in made] == [5, 5]
     assert bytes_added(spark, before) == 0
     assert earlier.count() == 5
+
+
+def test_large_clusters_are_fitted_in_turn_and_get_the_same_models(spark, ratings, tmp_path):
+    session, model = limited_session(spark, ratings_per_block=600), FactorSettings(iterations=1)
+    ratings.write.parquet(f"{tmp_path}/ratings.parquet")
+    catalog = {
+        "movies": [(movie, "Title", f"genre {movie % 4}") for movie in range(499)],
+        "genre_centroids": [(cluster, f"genre {cluster}", 1.0) for cluster in range(4)],
+    }
+    for name, rows in catalog.items():
+        make_table(spark, name, rows).write.parquet(f"{tmp_path}/{name}.parquet")
+
+    def fit():
+        return factors.per_cluster_factors(session, str(tmp_path), f"{tmp_path}/run", model)
+
+    grouped = ratings.withColumn("cluster_id", ratings["movie_id"] % 4)
+    together = as_tuples(fit_factors(grouped, model, ["cluster_id"]))
+    assert peak_bytes(spark, fit) < len(together) * 20 * 8
+    assert_rows(fit(), together, tolerance=1e-7)
