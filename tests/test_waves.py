@@ -1,5 +1,6 @@
 """Factor models with more blocks than cores need little disk, and give the same vectors."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -71,3 +72,19 @@ def test_the_sums_for_a_hot_key_travel_without_their_mirrored_half():
     block = Block.of(pa.concat_tables([own, cells], promote_options="default"), 1)
     messages = HalfStep(1, rank=20, regularisation=0.01, confidence=None).start(block, seed=1)
     assert messages.nbytes < 0.6 * len(hot) * 20 * 21 * 8
+
+
+def test_arranging_a_block_takes_little_more_memory_than_its_rows():
+    keys, rng = np.arange(1, 20_001), np.random.default_rng(0)
+    own = pa.table({"key": keys, "n": 0 * keys + 10, "lot": keys})
+    key, other = np.repeat(keys, 10), rng.integers(1, 50_000, 10 * len(keys))
+    cells = pa.table({"key": key, "other": other, "n": 0 * key + 1, "total": 0 * key + 3.0})
+    rows = pa.concat_tables([own, cells], promote_options="default")
+    tracemalloc.start()
+    try:
+        block = Block.of(rows, 8)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.4 * rows.nbytes
+    assert sum(n.sum() for _, _, n, _ in block.cells) == len(cells)
