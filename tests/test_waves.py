@@ -7,8 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelkin.models.blocks import Block, HalfStep, _gather, messages_for
-from reelkin.models.factors import FactorSettings, adapt_movie_vectors, fit_factors
+from reelkin.models.blocks import Block, HalfStep, _gather, _pack, messages_for
+from reelkin.models.factors import FactorSettings, RatingMatrix, adapt_movie_vectors, fit_factors
 from tests.building import limited_session, make_table
 from tests.comparing import as_tuples, assert_rows
 
@@ -88,3 +88,32 @@ def test_arranging_a_block_takes_little_more_memory_than_its_rows():
         tracemalloc.stop()
     assert peak < 1.4 * rows.nbytes
     assert sum(n.sum() for _, _, n, _ in block.cells) == len(cells)
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("confidence", [None, 10.0])
+def test_blocks_that_share_a_task_give_the_same_fit(spark, confidence):
+    in_sets = limited_session(spark, vectors_per_block=70, hot_key_rows=30)
+    settings = FactorSettings(rank=4, iterations=2, confidence=confidence)
+    ratings = (make_table(session, "ratings", SKEWED) for session in (spark, in_sets))
+    whole, split = (fit_factors(rows, settings) for rows in ratings)
+    assert_rows(split, as_tuples(whole), tolerance=1e-7)
+
+
+@pytest.mark.side_by_side
+def test_a_movie_vector_is_sent_once_to_the_blocks_that_share_a_task(spark):
+    rows = limited_session(spark, vectors_per_block=1000).range(12_000)
+    ratings = rows.selectExpr("id div 6 user_id", "pmod(hash(id), 300) movie_id", "3d rating")
+    step = HalfStep(n_blocks=12, rank=20, regularisation=0.01, confidence=None)
+    with RatingMatrix(ratings) as matrix:
+        sent = matrix.start("movie", step, seed=1).toArrow()
+    assert sent["values"].nbytes < 3 * 300 * 20 * 8
+
+
+def test_values_travel_in_fewer_bytes_and_keep_every_bit():
+    values = np.random.default_rng(0).normal(size=(500, 20))
+    values[0, :6] = [-0.0, 5e-324, 1.7e308, np.inf, -np.inf, np.nan]
+    codes = np.arange(1, 501)
+    messages = pa.Table.from_batches(_pack(codes // 250, codes, values))
+    assert messages["values"].nbytes < 0.93 * values.nbytes
+    assert _gather(messages, codes, 20).tobytes() == values.tobytes()
