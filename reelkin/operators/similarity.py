@@ -20,7 +20,7 @@ from reelkin.operators.ratings import (
     rating_cells,
     single_cells,
 )
-from reelkin.scaling.sizing import as_lookup
+from reelkin.scaling.sizing import as_lookup, keep_matching
 from reelkin.sources.scratch import checkpoint, lean_checkpoint
 
 SUMS = ["n_common", "dot", "sq_a", "sq_b"]
@@ -31,6 +31,9 @@ NOISE = 1e-9
 # Any typical rating will do as a centre, so a median may be off by a twentieth of the ranks.
 _MEDIAN_ACCURACY = 20
 
+# Half steps up to this size have exact sums, and exact products of sums over millions of raters.
+_LARGEST_EXACT_RATING = 16
+
 DRIFT_BOUNDARY = datetime(2023, 1, 1, tzinfo=UTC)
 
 
@@ -163,31 +166,41 @@ def pearson_pairs(
 ) -> DataFrame:
     """Each supported pair's correlation over its co-ratings, plain and shrunk towards zero.
 
-    It is null if either side is constant. That is decided from the extreme ratings, because a
-    variance computed from sums need not come out as exactly zero. Each movie's median is taken
-    off first, so that the sums keep their digits however far its ratings lie from zero.
+    It is null if either side is constant. Small half steps are summed without rounding. A movie
+    with any other rating has its median taken off first, so that the sums keep their digits. Its
+    variance need not come out as exactly zero, so the extreme ratings then decide what is constant.
     """
-    rows = finite_ratings(ratings)
-    median = F.percentile_approx("rating", 0.5, _MEDIAN_ACCURACY).alias("median")
-    centred = rows.join(as_lookup(rows.groupBy("movie_id").agg(median)), "movie_id")
-    centred = centred.withColumn("rating", F.col("rating") - F.col("median"))
-    statistics = cosine_statistics()
+    rows, rating = finite_ratings(ratings).where(F.col("movie_id").isNotNull()), F.col("rating")
+    is_exact = (F.abs(rating) <= _LARGEST_EXACT_RATING) & (rating % 0.5 == 0)
+    inexact = checkpoint(rows.where(~is_exact).select("movie_id").distinct())
+    may_round = not inexact.isEmpty()
+    cells = rating_cells(_centred(rows, inexact) if may_round else rows, with_range=may_round)
+    statistics, varies = cosine_statistics(), F.lit(True)
     for side, other in ("ab", "ba"):
         statistics[f"sum_{side}"] = F.sum, F.col(f"total_{side}") * F.col(f"n_{other}")
-        statistics[f"low_{side}"] = F.min, F.col(f"low_{side}")
-        statistics[f"high_{side}"] = F.max, F.col(f"high_{side}")
-    varies = (F.col("low_a") < F.col("high_a")) & (F.col("low_b") < F.col("high_b"))
+        if may_round:
+            statistics[f"low_{side}"] = F.min, F.col(f"low_{side}")
+            statistics[f"high_{side}"] = F.max, F.col(f"high_{side}")
+            varies &= F.col(f"low_{side}") < F.col(f"high_{side}")
     n, sum_a, sum_b = F.col("n_common"), F.col("sum_a"), F.col("sum_b")
     spread = (n * F.col("sq_a") - sum_a * sum_a) * (n * F.col("sq_b") - sum_b * sum_b)
     raw = F.when(varies & (spread > 0), (n * F.col("dot") - sum_a * sum_b) / F.sqrt(spread))
     return (
-        CoRatings(rating_cells(centred, with_range=True), statistics)
+        CoRatings(cells, statistics)
         .supported_pairs(min_common)
         .select(*PAIR, n, F.when(F.abs(raw) < NOISE, 0.0).otherwise(raw).alias("correlation"))
         .withColumn("shrunk", F.col("correlation") * n / (n + shrinkage))
     )
 
 
+def _centred(rows: DataFrame, movies: DataFrame) -> DataFrame:
+    """Take the medians of some movies off their ratings; each costs a sketch per input split."""
+    median = F.percentile_approx("rating", 0.5, _MEDIAN_ACCURACY).alias("median")
+    medians = as_lookup(keep_matching(rows, movies).groupBy("movie_id").agg(median))
+    centred = F.col("rating") - F.coalesce("median", F.lit(0))
+    return rows.join(medians, "movie_id", "left").withColumn("rating", centred)
+
+
 def audience_overlaps(ratings: DataFrame, min_common: int = MIN_COMMON) -> DataFrame:
     """Jaccard overlap and lift of the audiences of two movies, whatever the ratings were."""
     links = checkpoint(ratings.select(*CELL).distinct())

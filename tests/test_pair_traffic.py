@@ -13,7 +13,7 @@ from reelkin.operators.recommend import predict_by_cosine
 from reelkin.operators.similarity import pair_stats, pearson_pairs, rating_versions
 from reelkin.plans import updates
 from reelkin.plans.pairs import all_pair_similarities
-from tests.building import limited_session, make_table, to_arrow
+from tests.building import executed_plan, limited_session, make_table, to_arrow
 from tests.comparing import as_tuples, assert_rows
 from tests.test_disk_use import bytes_added, peak_bytes, scratch_files
 from tests.test_similarity import TOY_ROWS, brute_force
@@ -155,3 +155,15 @@ def test_methods_are_compared_without_a_shuffled_vector_per_pair(spark):
     found = evaluation.method_agreement(ratings, stored, width=100)
     assert bytes_added(spark, before) < 200 * (150 * 149 // 2)
     assert [row.n_partners for row in found.collect()] == [149] * 150
+
+
+@pytest.mark.parametrize("shifts", [{}, {0: 1e12, 1: 0.1}])
+def test_a_correlation_shuffles_no_ratings_for_medians_that_it_does_not_need(spark, shifts):
+    session = limited_session(spark, broadcast_bytes=1000)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    halves = np.random.default_rng(0).integers(1, 11, (100, 12)) / 2
+    rows = [(user, movie, r + shifts.get(movie, 0)) for (movie, user), r in np.ndenumerate(halves)]
+    found = pearson_pairs(make_table(session, "ratings", rows)).drop("shrunk")
+    assert "SortMergeJoin" not in executed_plan(found)
+    exact = np.ndenumerate(np.corrcoef(halves))
+    assert_rows(found, [(a, b, 12, correlation) for (a, b), correlation in exact if a < b])
