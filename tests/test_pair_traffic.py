@@ -167,3 +167,14 @@ def test_a_correlation_shuffles_no_ratings_for_medians_that_it_does_not_need(spa
     assert "SortMergeJoin" not in executed_plan(found)
     exact = np.ndenumerate(np.corrcoef(halves))
     assert_rows(found, [(a, b, 12, correlation) for (a, b), correlation in exact if a < b])
+
+
+def test_movies_without_a_usable_vector_are_not_paired_to_compare_methods(table):
+    rows = [(user, movie, 1.0 + user * movie % 4) for user in range(5) for movie in range(9)]
+    vectors = [(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [0.0, 1.0]), (3, [0.0, 0.0]), (4, [1.0])]
+    tables = table("ratings", rows), table("movie_vectors", vectors)
+    pairing = mock.Mock(wraps=evaluation.pair_similarities)
+    with mock.patch.object(evaluation, "pair_similarities", pairing):
+        found = evaluation.method_agreement(*tables, k=1, min_partners=2, width=2)
+    assert {row.movie_id for row in pairing.call_args.args[0].collect()} == {0, 1, 2}
+    assert_rows(found, [(0, 2, 1, 1.0), (1, 2, 0, -1.0), (2, 2, 1, 1.0)])
